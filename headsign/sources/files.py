@@ -1,0 +1,40 @@
+"""The few file operations that tables need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern below this folder."""
+        found = self._system.globStatus(self._new_path(self._path, pattern)) or []
+        return sorted(status.getPath().getName() for status in found)
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Write a small file, which must not exist yet."""
+        stream = self._system.create(self._new_path(self._path, name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
