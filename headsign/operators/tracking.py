@@ -18,8 +18,9 @@ def match_to_next_step(points: DataFrame, keys: Sequence[str], tolerance: int) -
     steps are merged into one sorted list, so points are never paired with all their candidates.
     """
     value, is_later = F.col("value"), F.col("_is_later")
-    roles = F.when(F.col("step") > 0, F.array(F.lit(False), F.lit(True)))
-    merged = points.withColumn("_is_later", F.explode(roles.otherwise(F.array(F.lit(False)))))
+    roles = F.when(F.col("step") > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    # One shuffle by key serves the matching and every pass of follow_chains.
+    merged = points.repartition(*keys).withColumn("_is_later", F.explode(roles))
     merged = merged.withColumns(
         {
             "_pair": F.col("step") - is_later.cast("int"),

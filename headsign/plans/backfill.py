@@ -47,6 +47,12 @@ def backfill_silver_and_dimensions(warehouse: Warehouse) -> None:
     def calls_and_directions() -> None:
         backfill_directions(warehouse, backfill_silver_calls(warehouse).rows)
 
+    in_parallel(warehouse.spark, calls_and_directions, lambda: backfill_stops_and_lines(warehouse))
+
+
+def backfill_stops_and_lines(warehouse: Warehouse) -> None:
+    """Replace the stops and the lines in silver and gold with the newest that bronze describes."""
+
     def stops() -> None:
         current = rules.current_stops(warehouse[BRONZE_STOPS].read())
         warehouse[DIM_STOPS].replace(warehouse[SILVER_STOPS].replace(current).rows)
@@ -55,7 +61,7 @@ def backfill_silver_and_dimensions(warehouse: Warehouse) -> None:
         current = rules.current_lines(warehouse[BRONZE_LINES].read())
         warehouse[DIM_LINES].replace(warehouse[SILVER_LINES].replace(current).rows)
 
-    in_parallel(warehouse.spark, calls_and_directions, stops, lines)
+    in_parallel(warehouse.spark, stops, lines)
 
 
 def backfill_silver_calls(warehouse: Warehouse, bronze: DataFrame | None = None) -> Load:

@@ -1,53 +1,69 @@
 """Load a long history one day at a time, so that a failed run resumes instead of starting over.
 
 Each day's silver load and fact load is published under the day's label. The labels are the only
-record of progress: a new run reads them and does exactly the writes that are missing.
+record of progress: a new run reads them and makes exactly the writes that are missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headsign.model import rules
-from headsign.model.tables import BRONZE_CALLS, DIM_DIRECTIONS, FACTS, POLL, POLL_DATE, SILVER_CALLS
+from headsign.model.tables import (
+    BRONZE_CALLS,
+    DIM_DIRECTIONS,
+    FACTS,
+    POLL,
+    POLL_DATE,
+    SILVER_CALLS,
+)
+from headsign.operators.running import number_rows
 from headsign.plans.gold import facts_of
-from headsign.sources.tables import Load
+from headsign.session import materialize
 from headsign.sources.warehouse import Warehouse
 
+DAYS_PER_PASS = 7
 
-def load_history(warehouse: Warehouse) -> int:
-    """Promote every unfinished day of bronze calls to silver and facts. Counts the writes made.
 
-    The stop and line dimensions must be loaded first; directions are loaded along the way.
+class Write(NamedTuple):
+    """A day's load of one table that has just been published."""
+
+    day: date
+    table: str
+    days_left: int
+
+
+def load_history(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> list[Write]:
+    """Promote every unfinished day of bronze calls to silver and facts, oldest first.
+
+    The stop and line dimensions must be loaded already; directions are loaded along the way.
+    """
+    return list(write_days(warehouse, days_per_pass))
+
+
+def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iterator[Write]:
+    """Make the writes of :func:`load_history` one by one. The caller may stop after any of them.
+
+    Several days are cleaned and numbered in one pass over bronze. A failure loses that pass at most.
     """
-    writes = pending_writes(warehouse)
-    for write in writes:
-        write()
-    return len(writes)
-
-
-def pending_writes(warehouse: Warehouse) -> list[Callable[[], Load]]:
-    """The writes that remain, in the order in which they must be made: oldest day first."""
-    bronze = warehouse[BRONZE_CALLS]
-    if bronze.has_adopted_files():
-        # One pass lays the history out by date; without it, every day would scan all of it.
-        bronze.compact()
-    days = bronze.read(F.isnotnull(POLL_DATE)).select(F.to_date(POLL)).distinct().collect()
-    steps = [
-        (_load_silver, warehouse[SILVER_CALLS].labels()),
-        (_load_facts, warehouse[FACTS].labels()),
-    ]
-    return [
-        partial(step, warehouse, day)
-        for (day,) in sorted(days)
-        for step, finished in steps
-        if _label(day) not in finished
-    ]
+    silver, facts = warehouse[SILVER_CALLS], warehouse[FACTS]
+    in_silver, finished = silver.labels(), facts.labels()
+    days = [day for day in _poll_dates(warehouse) if _label(day) not in finished]
+    for start in range(0, len(days), days_per_pass):
+        pass_days = days[start : start + days_per_pass]
+        unpromoted = [day for day in pass_days if _label(day) not in in_silver]
+        prepared = _prepare(warehouse, unpromoted) if unpromoted else None
+        for done, day in enumerate(pass_days, start=start + 1):
+            if day in unpromoted:
+                silver.append(prepared.where(F.col(POLL_DATE) == day), _label(day))
+                yield Write(day, SILVER_CALLS.name, len(days) - done)
+            facts.append(facts_of(warehouse, silver.read_load(_label(day))), _label(day))
+            yield Write(day, FACTS.name, len(days) - done)
 
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
@@ -66,17 +82,20 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _load_silver(warehouse: Warehouse, day: date) -> Load:
-    calls = rules.clean_calls(warehouse[BRONZE_CALLS].read(F.col(POLL_DATE) == day))
-    silver = warehouse[SILVER_CALLS]
-    fresh = silver.unseen(calls, rules.POLL_ORDER)
-    return silver.append_numbered(fresh, rules.silver_id_order(), _label(day))
+def _poll_dates(warehouse: Warehouse) -> list[date]:
+    dated = warehouse[BRONZE_CALLS].read(F.isnotnull(POLL_DATE))
+    return sorted(day for (day,) in dated.select(F.to_date(POLL)).distinct().collect())
 
 
-def _load_facts(warehouse: Warehouse, day: date) -> Load:
-    calls = warehouse[SILVER_CALLS].read_load(_label(day))
-    warehouse[DIM_DIRECTIONS].upsert(rules.current_directions(calls))
-    return warehouse[FACTS].append(facts_of(warehouse, calls), _label(day))
+def _prepare(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """The numbered silver calls that these days add. Their directions are published at once."""
+    silver = warehouse[SILVER_CALLS]
+    calls = rules.clean_calls(warehouse[BRONZE_CALLS].read(F.col(POLL_DATE).isin(days)))
+    fresh = silver.unseen(calls, rules.POLL_ORDER)
+    numbered = number_rows(fresh, "id", rules.silver_id_order(), after=silver.last_id())
+    prepared = materialize(numbered.withColumn(POLL_DATE, F.to_date(POLL)), partition_by=[POLL_DATE])
+    warehouse[DIM_DIRECTIONS].upsert(rules.current_directions(prepared))
+    return prepared
 
 
 def _label(day: date) -> str:

@@ -13,6 +13,7 @@ from headsign.model.feeds import LINES, STOPS, Feed
 from headsign.model.tables import (
     BRONZE_CALLS,
     CALL_KEY,
+    DIM_DIRECTIONS,
     DIM_LINES,
     DIM_STOPS,
     FACTS,
@@ -78,14 +79,18 @@ def recover_orphan_calls(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Add the stops and lines that landed responses newly describe, then the facts they unlock.
 
     Returns the added facts. ``was_missing`` says what this run supplied for each: "stop", "line"
-    or "both". It is null for a fact that an earlier run unlocked but did not get to store.
+    or "both". It is null for a fact that was missing for another reason, such as a late call or a
+    rejected load; its direction is added too if need be.
     """
     new_stops, new_lines = in_parallel(
         warehouse.spark,
         lambda: _add_newly_described(warehouse, DIM_STOPS, STOPS, landing),
         lambda: _add_newly_described(warehouse, DIM_LINES, LINES, landing),
     )
-    added = warehouse[FACTS].append(_unpublished_facts(warehouse)).rows
+    calls = materialize(_calls_without_facts(warehouse))
+    directions = warehouse[DIM_DIRECTIONS]
+    directions.append(rules.current_directions(calls).join(directions.read(), "id", "left_anti"))
+    added = warehouse[FACTS].append(rules.as_facts(calls)).rows
     new_stop, new_line = F.col("has_stop"), F.col("has_line")
     was_missing = F.when(new_stop & new_line, "both").when(new_stop, "stop").when(new_line, "line")
     return flag_matches(added, rules.stop_and_line_parents(new_stops, new_lines)).select(
@@ -127,8 +132,8 @@ def _add_newly_described(
     return table.append(rules.with_display_colors(last) if feed is LINES else last).rows
 
 
-def _unpublished_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that silver and the dimensions now allow but the fact table lacks.
+def _calls_without_facts(warehouse: Warehouse) -> DataFrame:
+    """The silver calls at known stops on known lines that the fact table lacks.
 
     Counts per stop and line show where facts are missing, so ids are compared only there.
     """
@@ -138,5 +143,5 @@ def _unpublished_facts(warehouse: Warehouse) -> DataFrame:
     balance = calls.select(*pair, F.lit(1).alias("owed")).union(facts.select(*pair, F.lit(-1)))
     owed = balance.groupBy(*pair).agg(F.sum("owed").alias("owed")).where("owed > 0")
     short = materialize(keep_matched(owed, known))
-    due = rules.as_facts(calls.join(short, pair, "left_semi"))
-    return due.join(facts.join(short, pair, "left_semi"), "id", "left_anti")
+    stored_ids = facts.join(short, pair, "left_semi").select(F.col("id").cast("bigint"))
+    return calls.join(short, pair, "left_semi").join(stored_ids, "id", "left_anti")

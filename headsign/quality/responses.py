@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,18 @@ ANY_OBJECT = MapType(TEXT, TEXT)
 
 def faulty_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """The responses that are malformed, lack the record path or carry an undeclared field."""
-    own_fields = [path for path in feed.declared_paths if "." not in path]
 
-    def has_undeclared_field(record: Column) -> Column:
-        own = F.exists(F.map_keys(record), lambda name: ~name.isin(own_fields))
-        nested = F.exists(_nested_fields(record), lambda field: ~field["path"].isin(*feed.fields))
-        return own | nested
+    def has_undeclared(objects: Column, holder: str = "") -> Column:
+        paths = (path.rpartition(".") for path in feed.declared_paths)
+        declared = [name for parent, _, name in paths if parent == holder]
+        found = F.flatten(F.transform(F.array_compact(objects), F.map_keys))
+        return F.size(F.array_except(found, F.lit(declared))) > 0
 
-    undeclared = F.exists(record_list(feed), has_undeclared_field)
+    def has_undeclared_field(records: Column) -> Column:
+        nested = [has_undeclared(_distinct_objects(records, name), name) for name in NESTED_OBJECTS]
+        return reduce(or_, nested, has_undeclared(records))
+
+    undeclared = F.exists(F.array(record_list(feed)), has_undeclared_field)
     return (
         decode(once_each(responses), feed.schema(ANY_OBJECT))
         .withColumn("problem", envelope_problem(feed).when(undeclared, UNDECLARED_FIELD))
@@ -53,19 +58,35 @@ def quarantine_faulty_responses(warehouse: Warehouse, landing: Landing) -> DataF
 
 def field_inventory(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every field path that the feed's records carry: how often, how often null, and since when."""
-    records = decode(once_each(responses), feed.schema(ANY_OBJECT)).select(
-        "received_at", F.explode(record_list(feed)).alias("record")
+    field, value = F.col("field"), F.col("value")
+    period = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    # Nested objects repeat, so they are grouped by their text first and each is parsed once.
+    own_fields = (
+        decode(once_each(responses), feed.schema(ANY_OBJECT))
+        .select("received_at", F.explode(record_list(feed)).alias("record"))
+        .select("received_at", "received_at", F.explode("record"))
+        .toDF("first_seen", "last_seen", "field", "value")
+        .groupBy(
+            field,
+            value.isNull().alias("is_null"),
+            F.when(field.isin(*NESTED_OBJECTS), value).alias("nested"),
+        )
+        .agg(F.count("*").alias("records"), *period)
     )
-    record = F.col("record")
-    shape = F.array_distinct(F.concat(_fields(record), _nested_fields(record)))
+
+    def nested_path(entry: Column) -> Column:
+        path = F.concat(field, F.lit("."), entry["key"])
+        return F.struct(path.alias("path"), entry["value"].isNull().alias("is_null"))
+
+    nested = F.transform(F.map_entries(F.from_json("nested", ANY_OBJECT)), nested_path)
+    paths = F.array_append(F.coalesce(nested, F.array()), F.struct(field.alias("path"), "is_null"))
     return (
-        records.select("received_at", F.inline(shape))
+        own_fields.select("records", "first_seen", "last_seen", F.inline(paths))
         .groupBy("path")
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_if("is_null").alias("null_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
+            F.sum("records").alias("record_count"),
+            F.sum(F.col("records") * F.col("is_null").cast("int")).alias("null_count"),
+            *period,
         )
         .select(
             F.lit(feed.name).alias("feed"),
@@ -113,17 +134,7 @@ def poll_clock_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def _fields(json_object: Column, prefix: str = "") -> Column:
-    """An object's fields as a list of ``path`` and ``is_null``; empty if there is no object."""
-
-    def describe(entry: Column) -> Column:
-        path = F.concat(F.lit(prefix), entry["key"])
-        return F.struct(path.alias("path"), entry["value"].isNull().alias("is_null"))
-
-    return F.coalesce(F.transform(F.map_entries(json_object), describe), F.array())
-
-
-def _nested_fields(record: Column) -> Column:
-    return F.concat(
-        *[_fields(F.from_json(record[name], ANY_OBJECT), f"{name}.") for name in NESTED_OBJECTS]
-    )
+def _distinct_objects(records: Column, name: str) -> Column:
+    """The different nested objects that the records hold under ``name``, each parsed once."""
+    texts = F.array_distinct(F.transform(records, lambda record: record[name]))
+    return F.transform(texts, lambda text: F.from_json(text, ANY_OBJECT))

@@ -26,6 +26,7 @@ from headsign.operators.batches import latest_batch
 from headsign.operators.constraints import LoadRejected, Parent, violations
 from headsign.operators.nested import conform_schema
 from headsign.operators.running import Ordering, number_rows
+from headsign.session import in_parallel, materialize
 from headsign.sources.files import Folder
 
 # The most 8-byte key fingerprints that a load may broadcast.
@@ -108,10 +109,6 @@ class Table:
         """How many loads make up the table; :meth:`compact` brings it back to one."""
         return len(self._current_markers())
 
-    def has_adopted_files(self) -> bool:
-        """Whether some rows still lie in adopted files, which can't be skipped by date."""
-        return any(marker.mode == ADOPT for marker in self._current_markers())
-
     def latest_batch(self, null_is_newest: bool = True) -> DataFrame:
         """The rows of the newest poll. Dates before the last load's newest are not read."""
         recent = None
@@ -161,7 +158,8 @@ class Table:
 
     def append_numbered(self, rows: DataFrame, order: Ordering, label: str | None = None) -> Load:
         """Add new rows under consecutive ids that carry on from the greatest stored id."""
-        return self.append(number_rows(rows, "id", order, after=self.last_id()), label)
+        stored, last_id = in_parallel(self.spark, lambda: materialize(rows), self.last_id)
+        return self.append(number_rows(stored, "id", order, after=last_id), label)
 
     def upsert(self, batch: DataFrame) -> Load:
         """Insert or overwrite by key. The load's rows are the whole table, with their ``action``.
@@ -176,7 +174,7 @@ class Table:
         return self._load(conform_schema(rows, self.spec.schema), REPLACE, audit=audit)
 
     def compact(self) -> Load:
-        """Rewrite the table as one load of well-sized files."""
+        """Rewrite the table, adopted files included, as one load of well-sized files."""
         partitions = [POLL_DATE] if POLL_DATE in self.spec.dates else []
         return self.replace(self._with_dates(self.read()).hint("rebalance", *partitions))
 
