@@ -38,7 +38,7 @@ def route_patterns(responses: DataFrame) -> DataFrame:
 
 
 def segment_run_times(responses: DataFrame) -> DataFrame:
-    """The predicted seconds between each two successive stops: least, median and 90th percentile."""
+    """The least, median and 90th percentile of the seconds between successive stops."""
     per_line = materialize(
         plausible_hops(read_journeys(responses))
         .groupBy(*SEGMENT, "line_ref", "run_seconds")

@@ -18,7 +18,7 @@ SERVICE = ("stop_code", *ROUTE)
 
 
 def realtime_coverage(calls: DataFrame) -> DataFrame:
-    """Per line and day, the share of predictions from tracked vehicles, by how far ahead they are."""
+    """Per line and day, the share of predictions from tracked vehicles, by their lead time."""
     lead = F.col(DEPARTURE) - F.col(POLL)
     near, far = lead < minutes(NEAR_MINUTES), lead >= minutes(FAR_MINUTES)
 

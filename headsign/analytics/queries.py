@@ -24,7 +24,8 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts by mode, line, day and hour, with subtotals at every level."""
     data = DataFolder(spark, data_dir)
-    return star.fact_rollup(rules.silver_call_keys(data.calls), *data.stops_and_lines())
+    stops, lines = rules.current_stops(data.stops), rules.current_lines(data.lines)
+    return star.fact_rollup(rules.silver_call_keys(data.calls), stops, lines)
 
 
 def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three departures at every known stop, as of the newest poll."""
     data = DataFolder(spark, data_dir)
-    return service.departure_board(data.calls, data.current_stops())
+    return service.departure_board(data.calls, rules.current_stops(data.stops))
 
 
 def final_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's straight-line running speed by hour of the day."""
     data = DataFolder(spark, data_dir)
-    return journeys.line_speeds(data.timetable, data.current_stops())
+    return journeys.line_speeds(data.timetable, rules.current_stops(data.stops))
 
 
 def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,8 @@ def transfer_waits(calls: DataFrame, stops: DataFrame) -> DataFrame:
     line, and a busy station's work is spread over its polls and slots.
     """
     place = [POLL, "logical_stop_code"]
-    at_station = clean_calls(calls).join(stops.select("stop_code", "logical_stop_code"), "stop_code")
+    stations = stops.select("stop_code", "logical_stop_code")
+    at_station = clean_calls(calls).join(stations, "stop_code")
     shortest, longest, slot = (
         limit * MICROS_PER_SECOND
         for limit in (MIN_TRANSFER_SECONDS, MAX_TRANSFER_SECONDS, TRANSFER_SLOT_SECONDS)

@@ -9,6 +9,7 @@ WITH departures AS (
 )
 SELECT stop_code,
   (row_number() OVER (
-    PARTITION BY stop_code ORDER BY expected_departure_time, line_ref, destination_name))::INT AS slot,
+    PARTITION BY stop_code ORDER BY expected_departure_time, line_ref,
+      destination_name))::INT AS slot,
   * EXCLUDE stop_code
 FROM departures QUALIFY slot <= 3

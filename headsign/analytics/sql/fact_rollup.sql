@@ -1,4 +1,5 @@
-SELECT (4 - bit_count(grouping(route_type, line_ref, departure_date, departure_hour)))::INT AS depth,
+SELECT (4 - bit_count(grouping(route_type, line_ref, departure_date, departure_hour)))::INT
+  AS depth,
   route_type, line_ref, departure_date, departure_hour, count(*) AS fact_count,
   count(DISTINCT stop_code) AS stop_count, count(*) FILTER (is_real_time) AS real_time_count
 FROM (

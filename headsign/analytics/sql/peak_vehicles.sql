@@ -11,4 +11,5 @@ SELECT line_ref, count(*) AS vehicles, response_timestamp, peak_at
 FROM moments JOIN spans USING (line_ref, response_timestamp)
 WHERE starts <= peak_at AND peak_at < ends
 GROUP BY line_ref, response_timestamp, peak_at
-QUALIFY row_number() OVER (PARTITION BY line_ref ORDER BY vehicles DESC, response_timestamp, peak_at) = 1
+QUALIFY row_number() OVER (PARTITION BY line_ref
+  ORDER BY vehicles DESC, response_timestamp, peak_at) = 1

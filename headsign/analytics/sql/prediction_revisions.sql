@@ -8,5 +8,6 @@ WITH shifts AS (
   FROM predictions p JOIN close_polls c USING (poll)
 )
 SELECT line_ref, count(*) AS considered, count(shift) AS matched,
-  count(*) FILTER (shift <> 0) AS revised, avg(shift) AS mean_shift, max(abs(shift)) AS max_abs_shift
+  count(*) FILTER (shift <> 0) AS revised, avg(shift) AS mean_shift,
+    max(abs(shift)) AS max_abs_shift
 FROM shifts GROUP BY ALL

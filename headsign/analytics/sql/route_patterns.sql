@@ -5,7 +5,9 @@ WITH visits AS (
 ),
 patterns AS (
   SELECT line_ref, direction_ref, destination_name, stops, count(*) AS pattern_count
-  FROM (SELECT response_id, journey_no, list(stop_code ORDER BY call_no) AS stops FROM visits GROUP BY ALL)
+  FROM (
+    SELECT response_id, journey_no, list(stop_code ORDER BY call_no) AS stops FROM visits
+    GROUP BY ALL)
     JOIN (
       SELECT response_id, journey_no, line_ref, direction_ref,
         first(destination_name ORDER BY call_no) AS destination_name
@@ -13,7 +15,8 @@ patterns AS (
       GROUP BY ALL) USING (response_id, journey_no)
   GROUP BY ALL
 )
-SELECT * EXCLUDE pattern_count, (sum(pattern_count) OVER route)::BIGINT AS journey_count, pattern_count
+SELECT * EXCLUDE pattern_count, (sum(pattern_count) OVER route)::BIGINT AS journey_count,
+  pattern_count
 FROM patterns
 WINDOW route AS (PARTITION BY line_ref, direction_ref, destination_name)
 QUALIFY row_number() OVER (route ORDER BY len(stops) DESC, pattern_count DESC, stops) = 1

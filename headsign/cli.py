@@ -145,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headsign", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Command, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name,
             parents=shared,

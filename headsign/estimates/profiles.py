@@ -19,7 +19,7 @@ MAX_ITERATIONS = 100
 
 
 def cluster_stops(silver_calls: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each stop's cluster by k-means on its hourly shares of calls, and its distance to the mean."""
+    """Each stop's k-means cluster by hourly shares of calls, and its distance to the mean."""
     per_hour = silver_calls.groupBy("stop_code", F.hour(DEPARTURE).alias("hour")).count()
     shares = [
         F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / F.sum("count")

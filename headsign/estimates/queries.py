@@ -49,6 +49,6 @@ def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruct_vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calls pieced together into vehicle runs, each with its lateness or cancellation."""
+    """The stored calls pieced together into vehicle runs, with lateness or cancellation."""
     data = DataFolder(spark, data_dir)
     return vehicle_runs.reconstruct_runs(data.calls, vehicle_runs.learn_routes(data.timetable))

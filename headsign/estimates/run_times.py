@@ -55,7 +55,8 @@ class RunTimeModel:
     def predict(self, hops: DataFrame, stops: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from each hop's line, stops and departure time only."""
         ends = {"one_end": F.least(*SEGMENT), "other_end": F.greatest(*SEGMENT)}
-        shared = self.segments.withColumns(ends).groupBy(*ends).agg(F.avg("own_time").alias("shared"))
+        either_way = self.segments.withColumns(ends).groupBy(*ends)
+        shared = either_way.agg(F.avg("own_time").alias("shared"))
         by_distance = self.intercept + self.slope * F.log1p("metres")
         base = F.coalesce("own_time", "shared", by_distance, F.lit(self.typical))
         seconds = F.exp(base + F.zeroifnull("hour_effect"))

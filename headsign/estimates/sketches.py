@@ -35,7 +35,7 @@ SEEN_CALLS = TableSpec(
 
 
 def store_daily_sketches(warehouse: Warehouse, calls: DataFrame) -> Load:
-    """Summarise the predictions of each date in ``calls``, replacing that date's earlier summary."""
+    """Summarise each date's predictions in ``calls``, replacing any earlier summary of it."""
     sketches = (
         calls.where(F.isnotnull(POLL))
         .groupBy(F.to_date(POLL).alias(POLL_DATE))

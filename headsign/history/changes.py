@@ -58,7 +58,9 @@ def line_change_log(lines: DataFrame) -> DataFrame:
 def stop_snapshot_changes(stops: DataFrame) -> DataFrame:
     """The stops that each snapshot adds, removes or changes against the one before it."""
     compared = sorted(STOP_ATTRIBUTES)
-    values = F.struct([F.when(is_present(stops, name), F.col(name)).alias(name) for name in compared])
+    values = F.struct(
+        [F.when(is_present(stops, name), F.col(name)).alias(name) for name in compared]
+    )
     listed = keep_last(stops.where(none_null([POLL, "stop_code"])), [POLL, "stop_code"], ["id"])
     snapshots = listed.select(POLL, "stop_code", values)
     steps = batch_successors(stops, POLL).dropna().toDF("earlier", POLL)
@@ -83,7 +85,7 @@ def stop_snapshot_changes(stops: DataFrame) -> DataFrame:
 
 
 def stale_dimension_rows(calls: DataFrame, lines: DataFrame, stops: DataFrame) -> DataFrame:
-    """Known lines and stops that their feed's newest poll omits, and the calls that still use them."""
+    """Known lines and stops that the newest poll omits, and the calls that still use them."""
     stale_lines = _no_longer_listed("line", "line_ref", lines, rules.complete_lines(lines))
     stale_stops = _no_longer_listed("stop", "stop_code", stops, rules.stop_descriptions(stops))
     stale = materialize(stale_lines.union(stale_stops))

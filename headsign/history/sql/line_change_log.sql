@@ -6,7 +6,8 @@ cells AS (
   SELECT line_ref, response_timestamp AS changed_at,
     unnest(['line_name', 'route_type', 'route_color', 'route_text_color', 'line_hidden'])
       AS column_name,
-    unnest([line_name, route_type, route_color, route_text_color, line_hidden::VARCHAR]) AS new_value
+    unnest([line_name, route_type, route_color, route_text_color, line_hidden::VARCHAR])
+      AS new_value
   FROM polled
 )
 SELECT line_ref, changed_at, column_name, lag(new_value) OVER timeline AS old_value, new_value

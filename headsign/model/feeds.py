@@ -85,7 +85,8 @@ class Feed:
             if holder and holder not in record.names:
                 record.add(holder, StructType())
             kind = self.bronze.columns[column]
-            (record[holder].dataType if holder else record).add(name, TEXT if kind == TIME else kind)
+            fields = record[holder].dataType if holder else record
+            fields.add(name, TEXT if kind == TIME else kind)
         return record
 
     def schema(self, record_type: DataType | None = None) -> StructType:

@@ -34,13 +34,14 @@ def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops, lines and predicted departures on a geographic grid, for coverage maps."""
     data = DataFolder(spark, data_dir)
-    return geography.service_density_grid(rules.silver_call_keys(data.calls), data.current_stops())
+    stops = rules.current_stops(data.stops)
+    return geography.service_density_grid(rules.silver_call_keys(data.calls), stops)
 
 
 def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lines that serve largely the same stations."""
     data = DataFolder(spark, data_dir)
-    return structure.line_overlap(data.calls, data.current_stops())
+    return structure.line_overlap(data.calls, rules.current_stops(data.stops))
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,12 +21,14 @@ def fewest_rides(calls: DataFrame) -> DataFrame:
 
     The search goes from stops to routes to stops, so a route's stops are never paired up.
     """
-    served = materialize(clean_calls(calls).groupBy(F.col("stop_code").alias("node"), *ROUTE).count())
+    at_stop = clean_calls(calls).withColumnRenamed("stop_code", "node")
+    served = materialize(at_stop.groupBy("node", *ROUTE).count())
     stops = served.groupBy("node").agg(F.sum("count").alias("count"))
     origin = _busiest(stops)
 
     def one_more_ride(reached: DataFrame) -> DataFrame:
-        boarded = served.join(reached, "node").groupBy(*ROUTE).agg((F.min("rides") + 1).alias("rides"))
+        boardings = served.join(reached, "node")
+        boarded = boardings.groupBy(*ROUTE).agg((F.min("rides") + 1).alias("rides"))
         return served.join(boarded, list(ROUTE))
 
     rides = relax_until_stable(origin.withColumn("rides", F.lit(0)), ["rides"], one_more_ride)

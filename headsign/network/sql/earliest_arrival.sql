@@ -9,7 +9,8 @@ hub AS (
 visits(stop_code, arrived) AS (
   FROM hub
   UNION
-  SELECT to_stop, arrival_time FROM visits JOIN usable ON from_stop = stop_code AND departure_time >= arrived
+  SELECT to_stop, arrival_time FROM visits JOIN usable ON from_stop = stop_code
+    AND departure_time >= arrived
 )
 SELECT stop_code, (SELECT from_stop FROM hub) AS origin, min(arrived) AS arrival_time
 FROM visits GROUP BY stop_code

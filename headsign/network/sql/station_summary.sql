@@ -1,5 +1,6 @@
 WITH named AS (
-  SELECT *, count(*) OVER (PARTITION BY logical_stop_code, stop_name) AS namesakes FROM current_stops
+  SELECT *, count(*) OVER (PARTITION BY logical_stop_code, stop_name) AS namesakes
+  FROM current_stops
 ),
 lines AS (
   SELECT logical_stop_code, list_sort(list(DISTINCT line_ref)) AS line_refs

@@ -84,7 +84,7 @@ def relax_until_stable(
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with the least ``distance`` to it and, for that, the fewest ``links``.
+    """Each reachable ``node``, the least ``distance`` to it and, for that, the fewest ``links``.
 
     Links have a positive whole ``weight``. They also name a ``trail`` and their ``step`` in it,
     such that consecutive steps of a trail connect. One iteration follows a trail to its end with a
@@ -115,7 +115,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
             )
         )
 
-    start = origins.select("node", F.lit(0).cast("bigint").alias("distance"), F.lit(0).alias("links"))
+    start = origins.withColumns({"distance": F.lit(0).cast("bigint"), "links": F.lit(0)})
     return relax_until_stable(start, ["distance", "links"], along_trails)
 
 

@@ -20,7 +20,7 @@ BITS_SET = 6
 
 
 def build_filter(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The filter of the keys in ``df``: each used ``word``, its ``bits``, and the ``word_count``."""
+    """The filter of the keys in ``df``: each used ``word``, its ``bits`` and ``word_count``."""
     distinct = df.agg(F.approx_count_distinct(fingerprint(keys))).first()[0]
     word_count = F.lit(distinct // KEYS_PER_WORD + 1).cast("bigint")
     return (

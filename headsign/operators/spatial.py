@@ -27,7 +27,7 @@ SEARCH_SIDES = tuple(2.0**exponent for exponent in range(24, -12, -4))
 
 
 def pairs_within(points: DataFrame, metres: float) -> DataFrame:
-    """Every pair of points at most ``metres`` apart, as structs ``a`` and ``b`` and their ``metres``.
+    """Every pair of points at most ``metres`` apart: structs ``a`` and ``b``, and ``metres``.
 
     ``a`` has the lesser id. A crowded cell is cut into slices that different tasks work on.
     """
@@ -35,7 +35,8 @@ def pairs_within(points: DataFrame, metres: float) -> DataFrame:
     side = 2 * reach
     placed = _with_axes(points).withColumn("point", F.struct(*points.columns))
     homes = placed.select(F.col("point").alias("b"), _cell(side).alias("cell"))
-    slices = materialize(homes.groupBy("cell").agg(F.ceil(F.count("*") / CELL_POINTS).alias("slices")))
+    slice_count = F.ceil(F.count("*") / CELL_POINTS).alias("slices")
+    slices = materialize(homes.groupBy("cell").agg(slice_count))
 
     probes = placed
     for axis in AXES:
@@ -68,7 +69,9 @@ def nearest(queries: DataFrame, sites: DataFrame, within: Sequence[str] = ()) ->
     spots = sites.groupBy(*within, "longitude", "latitude").agg(F.min("id").alias("id"))
     spots = materialize(_with_axes(spots))
     lineage = [
-        F.struct(F.lit(level).alias("level"), _cell(outer).alias("parent"), _cell(side).alias("cell"))
+        F.struct(
+            F.lit(level).alias("level"), _cell(outer).alias("parent"), _cell(side).alias("cell")
+        )
         for level, (outer, side) in enumerate(zip(SEARCH_SIDES, SEARCH_SIDES[1:]), start=1)
     ]
     cells, measured = materialize_measured(
@@ -96,7 +99,8 @@ def nearest(queries: DataFrame, sites: DataFrame, within: Sequence[str] = ()) ->
         )
 
     leaves = spots.select(*within, _cell(SEARCH_SIDES[depth]).alias("cell"), _point().alias("site"))
-    closest = F.min(F.struct(_metres("query", "site").alias("metres"), F.col("site.id").alias("nearest")))
+    metres = _metres("query", "site").alias("metres")
+    closest = F.min(F.struct(metres, F.col("site.id").alias("nearest")))
     return (
         open_cells.withColumn("query", _point())
         .join(leaves, [*within, "cell"])
@@ -180,19 +184,18 @@ def _point_box() -> Column:
 
 def _gap(a: Column, b: Column) -> Column:
     """The least straight distance between two boxes."""
-    return _length(
-        [
-            F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-            for axis in AXES
-        ]
-    )
+
+    def along(axis: str) -> Column:
+        before, after = a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis]
+        return F.greatest(before, after, F.lit(0.0))
+
+    return _length([along(axis) for axis in AXES])
 
 
 def _farthest(box: Column) -> Column:
     """The straight distance from the row's point to the farthest corner of a box."""
-    return _length(
-        [F.greatest(F.col(axis) - box["low"][axis], box["high"][axis] - F.col(axis)) for axis in AXES]
-    )
+    low, high = box["low"], box["high"]
+    return _length([F.greatest(F.col(axis) - low[axis], high[axis] - F.col(axis)) for axis in AXES])
 
 
 def _length(offsets: Sequence[Column]) -> Column:

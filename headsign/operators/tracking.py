@@ -39,15 +39,16 @@ def match_to_next_step(points: DataFrame, keys: Sequence[str], tolerance: int) -
 
     below, above = F.col("_below"), F.col("_above")
     nearest = F.when(above.isNull() | (value - below <= above - value), below).otherwise(above)
-    choice = F.struct(is_later.alias("later"), value.alias("own"), F.col("match").alias("other"))
-    returned = F.struct(F.lit(True).alias("later"), F.col("match").alias("own"), value.alias("other"))
-    mutual = returned.eqNullSafe(F.lag(choice).over(ascending)) | returned.eqNullSafe(
-        F.lead(choice).over(ascending)
+    # Two points that are each other's nearest have nothing between them in the merged list.
+    later_choice = F.when(is_later, F.array("value", "match"))
+    before, after = (
+        neighbour(later_choice).over(ascending).eqNullSafe(F.array("match", "value"))
+        for neighbour in (F.lag, F.lead)
     )
     return (
         merged.withColumns({"_below": from_other_step("lag"), "_above": from_other_step("lead")})
         .withColumn("match", F.when(F.abs(nearest - value) <= tolerance, nearest))
-        .withColumn("mutual", mutual)
+        .withColumn("mutual", before | after)
         .where(~is_later)
         .select(*points.columns, "match", "mutual")
     )

@@ -1,4 +1,4 @@
-"""Rebuild silver and gold from the whole bronze history in a few passes, with no loop over polls."""
+"""Rebuild silver and gold from the whole bronze history, with no loop over polls."""
 
 from __future__ import annotations
 

@@ -49,7 +49,7 @@ def load_history(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> li
 def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iterator[Write]:
     """Make the writes of :func:`load_history` one by one. The caller may stop after any of them.
 
-    Several days are cleaned and numbered in one pass over bronze. A failure loses that pass at most.
+    Several days are cleaned and numbered in one pass over bronze; a failure loses at most that.
     """
     silver, facts = warehouse[SILVER_CALLS], warehouse[FACTS]
     in_silver, finished = silver.labels(), facts.labels()
@@ -93,7 +93,7 @@ def _prepare(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     calls = rules.clean_calls(warehouse[BRONZE_CALLS].read(F.col(POLL_DATE).isin(days)))
     fresh = silver.unseen(calls, rules.POLL_ORDER)
     numbered = number_rows(fresh, "id", rules.silver_id_order(), after=silver.last_id())
-    prepared = materialize(numbered.withColumn(POLL_DATE, F.to_date(POLL)), partition_by=[POLL_DATE])
+    prepared = materialize(numbered.withColumn(POLL_DATE, F.to_date(POLL)), [POLL_DATE])
     warehouse[DIM_DIRECTIONS].upsert(rules.current_directions(prepared))
     return prepared
 

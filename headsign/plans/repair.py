@@ -56,7 +56,7 @@ def flag_late(bronze: DataFrame) -> DataFrame:
 
 
 def late_calls(bronze: DataFrame) -> DataFrame:
-    """The late clean calls, with the ``behind_seconds`` by which the newest poll then led theirs."""
+    """The late clean calls, with the ``behind_seconds`` by which the newest poll led theirs."""
     wanted = F.col("is_late") & rules.is_clean_call()
     arrivals = materialize(flag_late(bronze).where(wanted | F.col("opens_poll")))
     return (

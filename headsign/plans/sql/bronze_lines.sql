@@ -1,5 +1,6 @@
 WITH ordered AS (
-  SELECT row_number() OVER (ORDER BY response_timestamp NULLS LAST, response_id, record_no) AS place,
+  SELECT row_number() OVER (ORDER BY response_timestamp NULLS LAST, response_id, record_no)
+    AS place,
     * EXCLUDE (response_id, record_no)
   FROM landed_lines
 ),

@@ -42,7 +42,8 @@ def keys_repeated_in_a_poll(lines: DataFrame, stops: DataFrame) -> DataFrame:
 
     def repeats(name: str, rows: DataFrame, key: str) -> DataFrame:
         found = repeated_keys(rows.drop("id"), [key], within=[POLL])
-        return found.select(F.lit(name).alias("table_name"), "*").withColumnRenamed(key, "key_value")
+        named = found.withColumnRenamed(key, "key_value")
+        return named.select(F.lit(name).alias("table_name"), "*")
 
     return repeats("raw_lines", lines, "line_ref").union(repeats("raw_stops", stops, "stop_code"))
 

@@ -74,4 +74,4 @@ def line_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops that the timetable names differently from the stop feed."""
     data = DataFolder(spark, data_dir)
-    return calls.stop_name_mismatches(data.calls, data.current_stops())
+    return calls.stop_name_mismatches(data.calls, rules.current_stops(data.stops))

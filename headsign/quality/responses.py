@@ -117,7 +117,10 @@ def poll_clock_audit(responses: DataFrame) -> DataFrame:
         stamps.withColumns({"utc_time": parse_utc_time(stamp), "wall_time": parse_wall_time(stamp)})
         .where(F.isnotnull("wall_time"))
         .groupBy("utc_time", "wall_time")
-        .agg(F.countDistinct("response_id").alias("responses"), F.max("received_at").alias("landed"))
+        .agg(
+            F.countDistinct("response_id").alias("responses"),
+            F.max("received_at").alias("landed"),
+        )
     )
     return with_running(
         polls,

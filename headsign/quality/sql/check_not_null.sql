@@ -1,6 +1,7 @@
 WITH flags AS (
   SELECT 'raw_calls' AS table_name, * FROM (
-    UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE (id, via))) AS "\0" FROM raw_calls)
+    UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE (id, via))) AS "\0"
+      FROM raw_calls)
     ON COLUMNS(* EXCLUDE row_count))
   UNION ALL
   SELECT 'raw_lines', * FROM (

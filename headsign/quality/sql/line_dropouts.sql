@@ -3,7 +3,9 @@ WITH polls AS (
     lead(poll) OVER (ORDER BY poll) AS next_poll
   FROM (SELECT DISTINCT response_timestamp AS poll FROM raw_calls WHERE poll IS NOT NULL)
 ),
-counts AS (SELECT line_ref, response_timestamp AS poll, count(*) AS calls FROM raw_calls GROUP BY ALL)
+counts AS (
+  SELECT line_ref, response_timestamp AS poll, count(*) AS calls FROM raw_calls GROUP BY ALL
+)
 SELECT b.line_ref, p.poll AS response_timestamp, coalesce(c.calls, 0) AS row_count,
   b.calls AS rows_before, a.calls AS rows_after
 FROM polls p

@@ -9,7 +9,8 @@ class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._new_path = self._apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,8 +22,14 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern below this folder."""
-        found = self._system.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        found = self._system.globStatus(self._new_path(self._path, pattern))
+        if not found:
+            return []
+        # One call into the JVM, where a call per entry would crawl on a long listing.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        separator = f",{self._system.getUri().getScheme()}:/"
+        return sorted(path.rpartition("/")[2] for path in listing.split(separator))
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file, which must not exist yet."""

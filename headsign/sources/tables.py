@@ -171,12 +171,17 @@ class Table:
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> Load:
         """Make ``rows`` the table's content. ``audit`` may find more faults in the written rows."""
-        return self._load(conform_schema(rows, self.spec.schema), REPLACE, audit=audit)
+        content = conform_schema(rows, self.spec.schema)
+        if POLL_DATE in self.spec.dates:
+            # Otherwise every task of a long history would write a sliver of every date.
+            content = content.hint("rebalance", POLL)
+        return self._load(content, REPLACE, audit=audit)
 
     def compact(self) -> Load:
         """Rewrite the table, adopted files included, as one load of well-sized files."""
         partitions = [POLL_DATE] if POLL_DATE in self.spec.dates else []
-        return self.replace(self._with_dates(self.read()).hint("rebalance", *partitions))
+        packed = self._with_dates(self.read()).hint("rebalance", *partitions)
+        return self._load(packed.select(*self.spec.columns), REPLACE)
 
     def obsolete_folders(self) -> list[str]:
         """Load folders that are no part of the table: replaced, rejected, empty or cut short."""

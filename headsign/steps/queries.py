@@ -78,7 +78,8 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct departure text of the timetable, and what it is read as."""
-    sent = _exploded(spark, data_dir, TIMETABLE).select(F.col("ExpectedDepartureTime").alias("sent"))
+    records = _exploded(spark, data_dir, TIMETABLE)
+    sent = records.select(F.col("ExpectedDepartureTime").alias("sent"))
     return sent.distinct().withColumns(
         {"wall_time": parse_wall_time(F.col("sent")), "utc_time": parse_utc_time(F.col("sent"))}
     )

@@ -1 +1,2 @@
-SELECT * FROM raw_calls SEMI JOIN current_stops USING (stop_code) SEMI JOIN current_lines USING (line_ref)
+SELECT * FROM raw_calls SEMI JOIN current_stops USING (stop_code)
+  SEMI JOIN current_lines USING (line_ref)

@@ -1,3 +1,4 @@
-SELECT stop_code, logical_stop_code, stop_name, stop_point_ref, longitude, latitude, is_flexhop_stop,
+SELECT stop_code, logical_stop_code, stop_name, stop_point_ref, longitude, latitude,
+  is_flexhop_stop,
   response_timestamp
 FROM raw_stops

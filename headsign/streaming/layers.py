@@ -1,4 +1,4 @@
-"""Keep bronze, silver and the star current as responses land. Every poll is promoted, however late."""
+"""Keep bronze, silver and the star current as responses land, promoting even late polls."""
 
 from __future__ import annotations
 

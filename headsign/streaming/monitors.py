@@ -59,10 +59,11 @@ def start_feed_health(
             F.count_if(is_new & ~is_malformed & (F.col("calls") == 0)).alias("without_calls"),
             F.sum(F.when(is_new, F.col("calls")).otherwise(0)).alias("call_count"),
         )
+        malformed = marked.where(is_new & is_malformed)
         in_parallel(
             warehouse.spark,
             lambda: _health(warehouse).add(hours, label),
-            lambda: warehouse[MALFORMED_RESPONSES].append(marked.where(is_new & is_malformed), label),
+            lambda: warehouse[MALFORMED_RESPONSES].append(malformed, label),
         )
 
     return progress.start(FEED_HEALTH.name, responses, write)

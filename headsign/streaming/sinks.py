@@ -80,7 +80,7 @@ class Summary:
 
 
 def claim_responses(warehouse: Warehouse, stream: str, batch: DataFrame, label: str) -> DataFrame:
-    """Record and return the ``response_id`` values that the named stream meets for the first time."""
+    """Record and return each ``response_id`` that the named stream meets for the first time."""
     ledger = TableSpec(
         f"seen_by_{stream}",
         "bronze",

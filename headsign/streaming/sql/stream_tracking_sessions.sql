@@ -5,5 +5,6 @@ WITH polls AS (
 )
 SELECT line_ref, min(poll) AS first_poll, max(poll) AS last_poll, sum(calls)::BIGINT AS call_count
 FROM (
-  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY line_ref ORDER BY poll) AS gaps FROM polls)
+  SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY line_ref ORDER BY poll) AS gaps
+  FROM polls)
 GROUP BY line_ref, gaps

@@ -140,7 +140,8 @@ def _timetable(dice: random.Random, journeys: list[list[Record]], poll: datetime
         first = journey["EstimatedCalls"][0]
         first.pop(dice.choice(["Via", "Via", "Via", "Via", "Via", "Extension"]))
         if dice.random() < 0.02:
-            first |= dice.choice([{"via": None}, {"Location": {"X": 1}}, {"Extension": {"Load": 3}}])
+            undeclared = [{"via": None}, {"Location": {"X": 1}}, {"Extension": {"Load": 3}}]
+            first |= dice.choice(undeclared)
         if dice.random() < 0.1:
             first["ExpectedDepartureTime"] = dice.choice(["--:--", "", "2025-02-30T08:00:00+01:00"])
     listed.insert(2, {"LineRef": "A", "EstimatedCalls": dice.choice([None, []])})

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import duckdb
@@ -46,10 +47,28 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The sets of members that share a label, from pairs of member and label."""
+    members = defaultdict(set)
+    for member, label in labelled:
+        members[str(label)].add(member)
+    return set(map(frozenset, members.values()))
+
+
+def linked_groups(nodes: Iterable, links: Iterable[Sequence]) -> set[frozenset]:
+    """The connected sets of nodes, found by merging the sets at the two ends of every link."""
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            group.update(dict.fromkeys(group[b], group[a]))
+    return set(map(frozenset, group.values()))
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().rpartition("\n+- == Initial Plan")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from headsign.session import build_session
+from headsign.sources.database import Database
 from headsign.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_folder
 from tests.builders import write_folder
@@ -48,3 +50,9 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
