@@ -16,7 +16,7 @@ from headsign.model import rules
 from headsign.model.tables import BRONZE_CALLS, LAYER_TABLES
 from headsign.operators.constraints import LoadRejected
 from headsign.plans import backfill, cycle, daily, exchange, repair
-from headsign.session import build_session
+from headsign.session import build_session, temporary_stages
 from headsign.sources.database import Database
 from headsign.sources.folder import DataFolder
 from headsign.sources.landing import LAYOUTS, Landing
@@ -35,8 +35,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        return arguments.run(SparkSession.getActiveSession() or build_session(), arguments) or 0
+        with temporary_stages():
+            return arguments.run(spark, arguments) or 0
     except LoadRejected as rejection:
         logger.error("%s", rejection)
         return REJECTED

@@ -52,3 +52,8 @@ def reconstruct_vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls pieced together into vehicle runs, with lateness or cancellation."""
     data = DataFolder(spark, data_dir)
     return vehicle_runs.reconstruct_runs(data.calls, vehicle_runs.learn_routes(data.timetable))
+
+
+def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's runs per day, how many were cancelled, and the share that ended on time."""
+    return vehicle_runs.line_punctuality(reconstruct_vehicle_runs(spark, data_dir))

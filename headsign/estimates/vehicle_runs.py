@@ -31,6 +31,8 @@ SAME_VEHICLE_SECONDS = 150
 MAX_SLIP_SECONDS = 600
 # A run that vanishes within this long of its end is taken to have finished early.
 EARLY_FINISH_SECONDS = 120
+# A run that ends no later than this after its plan is on time.
+ON_TIME_SECONDS = 180
 SIGHTING = (*ROUTE, POLL, "bunch", "place_in_bunch")
 
 
@@ -57,21 +59,27 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
     passed the fewest stops, so a bunch is split by counting each stop's visits from the last.
     A call is left out if it has no time, or if no journey lists its stop on its route.
     """
-    by_finish = Window.partitionBy(*ROUTE, POLL).orderBy("finish")
-    at_stop = Window.partitionBy(*ROUTE, POLL, "bunch", "stop_code").orderBy(F.desc("finish"))
-    gap = F.col("finish") - F.lag("finish").over(by_finish)
-    return (
+    longest_gap = SAME_VEHICLE_SECONDS * MICROS_PER_SECOND
+    visits = materialize(
         calls.withColumn("time", _time_at_stop())
         .where(none_null([POLL, "time"]))
         .groupBy(*ROUTE, "stop_code", POLL, "time")
         .agg(F.bool_or("is_real_time").alias("tracked"))
         .join(routes, [*ROUTE, "stop_code"])
         .withColumn("finish", epoch_micros("time") + F.col("micros_to_go"))
-        .withColumn("after_gap", gap > SAME_VEHICLE_SECONDS * MICROS_PER_SECOND)
-        .withColumn("bunch", F.count_if("after_gap").over(by_finish))
-        .withColumn("place_in_bunch", F.row_number().over(at_stop))
-        .drop("after_gap")
+        .withColumn("slot", F.floor(F.col("finish") / longest_gap))
+    )
+    # No slot has a gap inside, so a busy route's bunches are found on its slots, not its calls.
+    slot = [*ROUTE, POLL, "slot"]
+    in_time = Window.partitionBy(*ROUTE, POLL).orderBy("slot")
+    bunches = (
+        visits.groupBy(slot)
+        .agg(F.min("finish").alias("first"), F.max("finish").alias("last"))
+        .withColumn("after_gap", F.col("first") - F.lag("last").over(in_time) > longest_gap)
+        .select(*slot, F.count_if("after_gap").over(in_time).alias("bunch"))
     )
+    at_stop = Window.partitionBy(*ROUTE, POLL, "bunch", "stop_code").orderBy(F.desc("finish"))
+    return visits.join(bunches, slot).withColumn("place_in_bunch", F.row_number().over(at_stop))
 
 
 def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
@@ -138,5 +146,22 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def line_punctuality(runs: DataFrame) -> DataFrame:
+    """Per line and day: the runs, the cancelled ones, and how those with a known plan kept to it.
+
+    A run is ``measured`` if it was first seen as planned, seen again, and not cancelled.
+    """
+    cancelled = F.col("status") == "cancelled"
+    measured = F.col("seen_as_planned") & (F.col("polls") > 1) & ~cancelled
+    lateness = F.when(measured, F.col("late_seconds"))
+    return runs.groupBy("line_ref", F.to_date("first_expected_end").alias("run_date")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count(lateness).alias("measured"),
+        F.avg((lateness <= ON_TIME_SECONDS).cast("int")).alias("on_time_share"),
+        F.avg(lateness).alias("mean_late_seconds"),
+    )
+
+
 def _time_at_stop() -> Column:
     return F.coalesce(ARRIVAL, DEPARTURE)

@@ -1,4 +1,4 @@
-"""The few file operations that tables need, on any file system that Spark can reach."""
+"""The few file operations that Spark's readers and writers lack."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def delete(self) -> None:
+        self._system.delete(self._path, True)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern below this folder."""
         found = self._system.globStatus(self._new_path(self._path, pattern))

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
 def explode_records(
@@ -64,15 +64,15 @@ def flatten_structs(df: DataFrame, separator: str = ".") -> DataFrame:
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Give ``df`` exactly the declared columns, order and types. Absent columns become null."""
-    present = set(df.columns)
-    return df.select(
-        [
-            (_quoted(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    types = {field.name: field.dataType for field in df.schema}
+
+    def conformed(field: StructField) -> Column:
+        if types.get(field.name) == field.dataType:
+            return _quoted(field.name)
+        value = _quoted(field.name) if field.name in types else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return df.select([conformed(field) for field in schema])
 
 
 def _quoted(name: str) -> Column:

@@ -1,34 +1,40 @@
 """Follow things that have no id from one step to the next, by how little their value moves.
 
-The input has one row per key, ``step`` (0, 1, 2, ...) and whole-number ``value``.
+The input has one row per key, ``step`` (0, 1, 2, ...) and whole-number ``value``. Steps are worked
+on in blocks, so a key's long history is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headsign.session import materialize
+
+# A block holds 2**3 steps, and a block of the next tier 2**3 such blocks.
+BLOCK_BITS = 3
+
 
 def match_to_next_step(points: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
     """Add ``match``, the key's nearest value in the next step, and whether that is ``mutual``.
 
     Ties go to the lower value, and ``match`` is null if nothing lies within ``tolerance``. The two
     steps are merged into one sorted list, so points are never paired with all their candidates.
+    The result is partitioned by the keys and the added ``block``, ready for :func:`follow_chains`.
     """
     value, is_later = F.col("value"), F.col("_is_later")
     roles = F.when(F.col("step") > 0, F.lit([False, True])).otherwise(F.lit([False]))
-    # One shuffle by key serves the matching and every pass of follow_chains.
-    merged = points.repartition(*keys).withColumn("_is_later", F.explode(roles))
-    merged = merged.withColumns(
-        {
-            "_pair": F.col("step") - is_later.cast("int"),
-            "_earlier": F.when(~is_later, value),
-            "_later": F.when(is_later, value),
-        }
+    pair = F.col("step") - is_later.cast("int")
+    merged = (
+        points.withColumn("_is_later", F.explode(roles))
+        .withColumns({"_pair": pair, "block": F.shiftright(pair, BLOCK_BITS)})
+        .repartition(*keys, "block")
+        .withColumns({"_earlier": F.when(~is_later, value), "_later": F.when(is_later, value)})
     )
-    ascending = Window.partitionBy(*keys, "_pair").orderBy("value", "_is_later")
+    ascending = Window.partitionBy(*keys, "block", "_pair").orderBy("value", "_is_later")
 
     def from_other_step(direction: str) -> Column:
         earlier, later = (
@@ -50,7 +56,7 @@ def match_to_next_step(points: DataFrame, keys: Sequence[str], tolerance: int) -
         .withColumn("match", F.when(F.abs(nearest - value) <= tolerance, nearest))
         .withColumn("mutual", before | after)
         .where(~is_later)
-        .select(*points.columns, "match", "mutual")
+        .select(*points.columns, "match", "mutual", "block")
     )
 
 
@@ -59,8 +65,10 @@ def follow_chains(
 ) -> DataFrame:
     """Join mutual matches into chains: one row each, with its first and last step and value.
 
-    Pass ``n`` glues together the pieces that meet in the middle of each block of ``2**n`` steps,
-    so the number of passes is the logarithm of ``last_step`` and the rows only ever get fewer.
+    Pass ``n`` glues together the pieces that meet in the middle of each run of ``2**n`` steps, so
+    the passes number the logarithm of ``last_step``. Those within a block need no shuffle, and only
+    the pieces that touch a block's edge go on to the next tier.
+
     ``summaries`` are aggregates of the columns of the same names that can be applied repeatedly.
     """
     pieces = matched.select(
@@ -69,22 +77,37 @@ def follow_chains(
         F.col("value").alias("first_value"),
         F.col("step").alias("last_step"),
         F.col("value").alias("last_value"),
-        F.when(F.col("mutual"), F.col("match")).alias("_next"),
         *summaries,
+        F.when(F.col("mutual"), F.col("match")).alias("_next"),
+        "block",
     )
+    finished = []
     for bit in range(last_step.bit_length()):
-        reaches_over = F.isnotnull("_next") & (F.getbit("last_step", F.lit(bit)) == 0)
-        meeting = [
-            F.when(reaches_over, F.col("last_step") + 1).otherwise(F.col("first_step")),
-            F.when(reaches_over, F.col("_next")).otherwise(F.col("first_value")),
-        ]
-        glued = pieces.groupBy(*keys, *meeting).agg(
-            F.min("first_step").alias("first_step"),
-            F.min_by("first_value", "first_step").alias("first_value"),
-            F.max("last_step").alias("last_step"),
-            F.max_by("last_value", "last_step").alias("last_value"),
-            F.max_by("_next", "last_step").alias("_next"),
-            *[summary.alias(name) for name, summary in summaries.items()],
-        )
-        pieces = glued.select(pieces.columns)
-    return pieces.drop("_next")
+        if bit and bit % BLOCK_BITS == 0:
+            stored = materialize(pieces)
+            at_edge = F.isnotnull("_next") | (F.col("first_step") % 2**bit == 0)
+            finished.append(stored.where(~at_edge))
+            wider = stored.where(at_edge).withColumn("block", F.shiftright("block", BLOCK_BITS))
+            pieces = wider.repartition(*keys, "block")
+        pieces = _glue(pieces, [*keys, "block"], bit, summaries)
+    return reduce(DataFrame.union, finished, pieces).drop("_next", "block")
+
+
+def _glue(
+    pieces: DataFrame, keys: Sequence[str], bit: int, summaries: Mapping[str, Column]
+) -> DataFrame:
+    """Merge each linked piece whose last step has ``bit`` unset with the piece that it leads to."""
+    leads_on = F.isnotnull("_next") & (F.getbit("last_step", F.lit(bit)) == 0)
+    meeting = [
+        F.when(leads_on, F.col("last_step") + 1).otherwise(F.col("first_step")),
+        F.when(leads_on, F.col("_next")).otherwise(F.col("first_value")),
+    ]
+    glued = pieces.groupBy(*keys, *meeting).agg(
+        F.min("first_step").alias("first_step"),
+        F.min_by("first_value", "first_step").alias("first_value"),
+        F.max("last_step").alias("last_step"),
+        F.max_by("last_value", "last_step").alias("last_value"),
+        F.max_by("_next", "last_step").alias("_next"),
+        *[summary.alias(name) for name, summary in summaries.items()],
+    )
+    return glued.select(pieces.columns)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headsign.functions.text import fold_name
 from headsign.functions.times import minutes, seconds_between
-from headsign.model.rules import MAX_POLL_GAP_MINUTES
+from headsign.model.rules import MAX_POLL_GAP_MINUTES, clean_calls, stop_and_line_parents
 from headsign.model.tables import ARRIVAL, DEPARTURE, POLL
 from headsign.operators.batches import batch_successors
+from headsign.operators.constraints import unmatched
 from headsign.session import materialize
 
 # Each problem: the first time lies more than so many minutes before the second.
@@ -72,3 +75,33 @@ def stop_name_mismatches(calls: DataFrame, stops: DataFrame) -> DataFrame:
             "row_count",
         )
     )
+
+
+def unknown_code_matches(calls: DataFrame, stops: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each unknown code of the clean calls, with the known code that it may be a misspelling of.
+
+    Codes compare exactly, so such calls are lost to the star although an alias would save them.
+    The ``candidates`` differ from it only in case, spacing or Unicode form, and ``known_code`` is
+    the least of them, if there is any.
+    """
+    parents = stop_and_line_parents(stops, lines)
+    used = clean_calls(calls).groupBy("stop_code", "line_ref").count()
+    unknown = (
+        unmatched(used, parents)
+        .groupBy("dimension", F.col("missing_key").alias("code"))
+        .agg(F.sum("count").alias("call_count"))
+    )
+    codes = [parent.keys.select(F.lit(parent.name), parent.column) for parent in parents]
+    known = (
+        reduce(DataFrame.union, codes)
+        .toDF("dimension", "code")
+        .withColumn("folded", fold_name("code"))
+        .groupBy("dimension", "folded")
+        .agg(F.min("code").alias("known_code"), F.count("*").alias("candidates"))
+    )
+    return (
+        unknown.withColumn("folded", fold_name("code"))
+        .join(known, ["dimension", "folded"], "left")
+        .fillna(0, "candidates")
+        .select("dimension", "code", "known_code", "candidates", "call_count")
+    )

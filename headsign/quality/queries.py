@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headsign.model import rules
 from headsign.model.feeds import FEEDS
 from headsign.quality import calls, integrity, responses
+from headsign.session import in_parallel
 from headsign.sources.folder import DataFolder
 from headsign.sources.warehouse import Warehouse
 
@@ -75,3 +76,16 @@ def stop_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops that the timetable names differently from the stop feed."""
     data = DataFolder(spark, data_dir)
     return calls.stop_name_mismatches(data.calls, rules.current_stops(data.stops))
+
+
+def unknown_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown stop and line codes, and the known code that each may be another spelling of."""
+    data = DataFolder(spark, data_dir)
+    return calls.unknown_code_matches(data.calls, *data.stops_and_lines())
+
+
+def refetched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that were fetched again and landed under a new response id."""
+    landing = DataFolder(spark, data_dir).landing
+    audits = [partial(responses.refetched_responses, landing.read(feed), feed) for feed in FEEDS]
+    return reduce(DataFrame.union, in_parallel(spark, *audits))

@@ -100,6 +100,32 @@ def field_inventory(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def refetched_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Responses that repeat an earlier one's records byte for byte, under a new id.
+
+    The loads can't tell these from new pages, so their incomplete records are stored twice. Only
+    digests are shuffled, never the bodies.
+    """
+    pages = materialize(
+        decode(responses, feed.schema(StructType()))
+        .select("response_id", F.sha2("body", 256), F.size(record_list(feed)))
+        .toDF("response_id", "digest", "records")
+        .where(F.col("records") > 0)
+        .distinct()
+    )
+    first_id = F.col("first_response_id")
+    repeated = (
+        pages.groupBy("digest")
+        .agg(F.min("response_id").alias("first_response_id"), F.count("*").alias("fetches"))
+        .where(F.col("fetches") > 1)
+    )
+    return (
+        pages.join(materialize(repeated), "digest")
+        .where(F.col("response_id") != first_id)
+        .select(F.lit(feed.name).alias("feed"), "response_id", first_id, "records")
+    )
+
+
 def poll_clock_audit(responses: DataFrame) -> DataFrame:
     """Timetable polls in true time order, with gaps and landing delays.
 

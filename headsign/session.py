@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from headsign.files import Folder
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +25,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load cycle runs a few hundred small stages, and the next cycle runs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_stages_written: ContextVar[list[Folder] | None] = ContextVar("stages_written", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,6 +65,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.parquet(path, partitionBy=list(partition_by) or None)
+    if (written := _stages_written.get()) is not None:
+        written.append(Folder(spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -67,8 +77,22 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return materialize(df.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """On leaving the block, delete the folders that :func:`materialize` made inside it."""
+    written: list[Folder] = []
+    token = _stages_written.set(written)
+    try:
+        yield
+    finally:
+        _stages_written.reset(token)
+        for folder in written:
+            folder.delete()
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(task)) for task in tasks]
         return [future.result() for future in futures]

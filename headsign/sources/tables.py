@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headsign.files import Folder
 from headsign.functions.keys import fingerprint
+from headsign.functions.missing import all_present
 from headsign.model.tables import POLL, POLL_DATE, TableSpec
 from headsign.operators import merge
 from headsign.operators.batches import latest_batch
@@ -27,7 +29,6 @@ from headsign.operators.constraints import LoadRejected, Parent, violations
 from headsign.operators.nested import conform_schema
 from headsign.operators.running import Ordering, number_rows
 from headsign.session import in_parallel, materialize
-from headsign.sources.files import Folder
 
 # The most 8-byte key fingerprints that a load may broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -172,15 +173,14 @@ class Table:
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> Load:
         """Make ``rows`` the table's content. ``audit`` may find more faults in the written rows."""
         content = conform_schema(rows, self.spec.schema)
-        if POLL_DATE in self.spec.dates:
+        if self._partition_columns():
             # Otherwise every task of a long history would write a sliver of every date.
             content = content.hint("rebalance", POLL)
         return self._load(content, REPLACE, audit=audit)
 
     def compact(self) -> Load:
         """Rewrite the table, adopted files included, as one load of well-sized files."""
-        partitions = [POLL_DATE] if POLL_DATE in self.spec.dates else []
-        packed = self._with_dates(self.read()).hint("rebalance", *partitions)
+        packed = self._with_dates(self.read()).hint("rebalance", *self._partition_columns())
         return self._load(packed.select(*self.spec.columns), REPLACE)
 
     def obsolete_folders(self) -> list[str]:
@@ -198,30 +198,40 @@ class Table:
         audit: Audit | None = None,
     ) -> Load:
         marker = self.create()._next_marker(mode, label)
-        path = self._load_path(marker)
-        observation = Observation()
-        changes = F.count("*") if is_change is None else F.count_if(is_change)
-        writer = self._with_dates(rows).observe(observation, changes.alias("changed")).write
-        (writer.partitionBy(POLL_DATE) if POLL_DATE in self.spec.dates else writer).parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
-        changed = observation.get["changed"]
-
-        broken = (self._violations(written) if changed else {}) | (audit(written) if audit else {})
+        written, measured = self._write(
+            rows,
+            self._load_path(marker),
+            changed=F.count("*") if is_change is None else F.count_if(is_change),
+            incomplete=F.count_if(~all_present(rows, self.spec.required)),
+        )
+        broken = audit(written) if audit else {}
+        if self.spec.checked and measured["changed"]:
+            suspect = self.spec.required if measured["incomplete"] else ()
+            broken |= violations(written, suspect, self.spec.key, self._parent_keys())
         if broken:
             raise LoadRejected(self.spec.name, broken)
         empties_table = mode == REPLACE and is_change is None
-        if changed or label or empties_table:
+        if measured["changed"] or label or empties_table:
             self._published.write_text(marker.file_name)
-        return Load(written, changed)
+        return Load(written, measured["changed"])
 
-    def _violations(self, rows: DataFrame) -> dict[str, int]:
-        if not self.spec.checked:
-            return {}
-        parents = [
+    def _write(self, rows: DataFrame, path: str, **counts: Column) -> tuple[DataFrame, dict]:
+        """Write a load's files. Returns a scan of them, and the counts taken while writing."""
+        observation = Observation()
+        named = [count.alias(name) for name, count in counts.items()]
+        observed = self._with_dates(rows).observe(observation, *named)
+        observed.write.parquet(path, partitionBy=self._partition_columns() or None)
+        written = self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        return written, observation.get
+
+    def _parent_keys(self) -> list[Parent]:
+        return [
             Parent(key.name, key.column, table.read().select(*table.spec.key))
             for key, table in zip(self.spec.foreign_keys, self._parents, strict=True)
         ]
-        return violations(rows, self.spec.required, self.spec.key, parents)
+
+    def _partition_columns(self) -> list[str]:
+        return [POLL_DATE] if POLL_DATE in self.spec.dates else []
 
     def _markers(self) -> list[Marker]:
         return [Marker.parse(name) for name in self._published.names("[0-9]*")]

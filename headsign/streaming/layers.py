@@ -12,7 +12,7 @@ from headsign.plans import bronze
 from headsign.plans.gold import facts_of
 from headsign.session import in_parallel
 from headsign.sources.landing import Landing
-from headsign.sources.responses import unpack
+from headsign.sources.responses import once_each, unpack
 from headsign.sources.warehouse import Warehouse
 from headsign.streaming.dimensions import start_lines, start_stops
 from headsign.streaming.sinks import Progress, await_all, claim_responses
@@ -51,7 +51,7 @@ def start_feed(
 
     def write(batch: DataFrame, label: str) -> None:
         claimed = claim_responses(warehouse, name, batch, label)
-        unpacked = unpack(batch.join(claimed, "response_id", "left_semi"), feed)
+        unpacked = unpack(once_each(batch).join(claimed, "response_id", "left_semi"), feed)
         writes = [
             lambda: bronze.append_records(warehouse, feed, unpacked.records, label),
             lambda: bronze.set_aside(warehouse, feed, unpacked),

@@ -86,7 +86,7 @@ def start_unknown_codes(
 
     def write(batch: DataFrame, label: str) -> None:
         claimed = claim_responses(warehouse, UNKNOWN_CODES.name, batch, label)
-        fresh = once_each(batch.join(claimed, "response_id", "left_semi"))
+        fresh = once_each(batch).join(claimed, "response_id", "left_semi")
         dangling = unmatched(rules.clean_calls(feed_records(fresh, TIMETABLE)), parents)
         sightings = dangling.select("dimension", "missing_key", F.lit(1), POLL, POLL)
         _unknown(warehouse).add(sightings.toDF(*UNKNOWN_CODES.columns), label)

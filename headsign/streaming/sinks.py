@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from headsign.model.tables import WHOLE, TableSpec
-from headsign.session import scratch_path
+from headsign.session import scratch_path, temporary_stages
 from headsign.sources.tables import Table
 from headsign.sources.warehouse import Warehouse
 
@@ -47,7 +47,8 @@ class Progress:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # The id is kept in the checkpoint, so a stream that starts afresh gets new labels.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{query_id}-{batch_id}")
+            with temporary_stages():
+                write(batch, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

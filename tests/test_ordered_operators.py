@@ -81,9 +81,9 @@ def test_percentiles_interpolate_like_numpy(spark):
 
 
 def test_chains_follow_mutual_nearest_values_over_many_steps(spark):
-    dice, last_step, tolerance = random.Random(6), 37, 3
+    dice, last_step, tolerance = random.Random(6), 70, 3
     points = {("steady", step, 100 + step) for step in range(last_step + 1)}
-    points |= {(key, dice.randint(0, last_step), dice.randrange(20)) for key in "ab" * 150}
+    points |= {(key, dice.randint(0, last_step), dice.randrange(20)) for key in "ab" * 300}
 
     def nearest(key, step, value):
         near = [v for k, s, v in points if (k, s) == (key, step) and abs(v - value) <= tolerance]
@@ -103,7 +103,7 @@ def test_chains_follow_mutual_nearest_values_over_many_steps(spark):
 
     df = spark.createDataFrame(sorted(points), "k string, step long, value long")
     matched = match_to_next_step(df, ["k"], tolerance)
-    assert rows_of(matched) == [
+    assert rows_of(matched.drop("block")) == [
         (k, s, v, nearest(k, s + 1, v), (k, s, v) in links) for k, s, v in sorted(points)
     ]
     assert rows_of(follow_chains(matched, ["k"], last_step)) == sorted(chains)

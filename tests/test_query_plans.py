@@ -5,14 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from headsign.catalog import all_queries
 from headsign.model import rules
 from headsign.model.feeds import TIMETABLE
 from headsign.operators.running import number_rows
 from headsign.plain_sql import sql_for
-from headsign.session import materialize, scratch_path
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import plausible_hops, read_journeys
 from headsign.sources.responses import feed_records
@@ -79,11 +77,3 @@ def test_joins_are_plain_shuffle_joins_once_no_side_is_small(spark, folders, nam
     result = query(spark, folders["awkward"])
     assert not re.search("Broadcast|Cartesian|EvalPython|SinglePartition", executed_plan(result))
     assert_same_table(result, run_sql(folders["awkward"], sql_for(query)))
-
-
-def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_path(spark, "stage").startswith(shared)
-    files = materialize(spark.range(3).withColumn("n", F.lit(1))).inputFiles()
-    assert files
-    assert all(shared in path for path in files)

@@ -38,6 +38,8 @@ def test_lateness_and_cancellation(spark):
         (at(32.5), 3, 4, 180.0, True, "open"),
         (at(52.5), 2, 4, 0.0, True, "cancelled"),
     ]
+    punctuality = vehicle_runs.line_punctuality(runs)
+    assert rows_of(punctuality) == [("A", at(0).date(), 3, 1, 1, 1.0, 180.0)]
 
 
 def test_sightings_match_the_true_journeys_of_a_held_out_day(spark, folders):
