@@ -33,22 +33,38 @@ MAX_SLIP_SECONDS = 600
 EARLY_FINISH_SECONDS = 120
 # A run that ends no later than this after its plan is on time.
 ON_TIME_SECONDS = 180
-SIGHTING = (*ROUTE, POLL, "bunch", "place_in_bunch")
+# A stop belongs to a branch if more than this share of the journeys through it take that branch.
+BRANCH_MAJORITY = 0.7
+BRANCH = (*ROUTE, "branch")
+SIGHTING = (*BRANCH, POLL, "bunch", "place_in_bunch")
 
 
 def learn_routes(responses: DataFrame) -> DataFrame:
-    """Per route and stop, the median ``micros_to_go`` from there to the end of the journey."""
+    """Per route and stop, its ``branch`` and the median ``micros_to_go`` to the journey's end.
+
+    Several branches may lead to one destination, and are named by their last stop before it. A stop
+    that branches share says nothing about which vehicle is calling, and is left out.
+    """
+    codes = F.array_distinct(F.array_compact("calls.stop_code"))
     calls = read_journeys(responses, ["stop_code", "destination_name", ARRIVAL, DEPARTURE]).select(
         "line_ref",
         "direction_ref",
+        F.try_element_at(codes, F.lit(-2)).alias("branch"),
         F.try_element_at("calls", F.lit(-1)).alias("last"),
         F.inline("calls"),
     )
     to_go = micros_between(_time_at_stop(), F.coalesce(f"last.{ARRIVAL}", f"last.{DEPARTURE}"))
     return materialize(
-        calls.where(none_null([*ROUTE, "stop_code"]) & (to_go >= 0))
+        calls.where(none_null([*BRANCH, "stop_code"]) & (to_go >= 0))
+        .groupBy(*BRANCH, "stop_code")
+        .agg(F.count("*").alias("journeys"), F.percentile_approx(to_go, 0.5).alias("micros_to_go"))
         .groupBy(*ROUTE, "stop_code")
-        .agg(F.percentile_approx(to_go, 0.5, 1_000).alias("micros_to_go"))
+        .agg(
+            F.max(F.struct("journeys", "branch", "micros_to_go")).alias("main"),
+            F.sum("journeys").alias("journeys"),
+        )
+        .where(F.col("main.journeys") > BRANCH_MAJORITY * F.col("journeys"))
+        .select(*ROUTE, "stop_code", "main.branch", "main.micros_to_go")
     )
 
 
@@ -57,7 +73,7 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
 
     Vehicles that run close together fall into one bunch. They keep their order, and the last has
     passed the fewest stops, so a bunch is split by counting each stop's visits from the last.
-    A call is left out if it has no time, or if no journey lists its stop on its route.
+    A call is left out if it has no time, or if ``routes`` lacks its stop.
     """
     longest_gap = SAME_VEHICLE_SECONDS * MICROS_PER_SECOND
     visits = materialize(
@@ -70,15 +86,15 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("slot", F.floor(F.col("finish") / longest_gap))
     )
     # No slot has a gap inside, so a busy route's bunches are found on its slots, not its calls.
-    slot = [*ROUTE, POLL, "slot"]
-    in_time = Window.partitionBy(*ROUTE, POLL).orderBy("slot")
+    slot = [*BRANCH, POLL, "slot"]
+    in_time = Window.partitionBy(*BRANCH, POLL).orderBy("slot")
     bunches = (
         visits.groupBy(slot)
         .agg(F.min("finish").alias("first"), F.max("finish").alias("last"))
         .withColumn("after_gap", F.col("first") - F.lag("last").over(in_time) > longest_gap)
         .select(*slot, F.count_if("after_gap").over(in_time).alias("bunch"))
     )
-    at_stop = Window.partitionBy(*ROUTE, POLL, "bunch", "stop_code").orderBy(F.desc("finish"))
+    at_stop = Window.partitionBy(*BRANCH, POLL, "bunch", "stop_code").orderBy(F.desc("finish"))
     return visits.join(bunches, slot).withColumn("place_in_bunch", F.row_number().over(at_stop))
 
 
@@ -88,7 +104,8 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
     ``late_seconds`` is how far its end slipped from the first prediction to the last. If the
     vehicle was not tracked at first, that prediction was the plan and ``seen_as_planned`` is true.
     A run is "completed" if it was due to end by the route's next poll, "cancelled" if it was not
-    but that poll no longer lists it, and "open" if the series of polls ended first.
+    but that poll no longer lists it, and "open" if the series of polls ended first. A single call
+    that vanishes is "stray": more likely a wrong time than a vehicle.
     """
     polls, last_step = poll_series(calls)
     sightings = materialize(
@@ -97,24 +114,25 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
         .agg(
             # The call nearest the end depends least on the learned times.
             F.min(F.struct("micros_to_go", "finish"))["finish"].alias("value"),
+            F.max("time").alias("last_call"),
             F.count("*").alias("stop_count"),
             F.bool_or("tracked").alias("tracked"),
         )
-        .groupBy(*ROUTE, POLL, "value")
-        .agg(F.max("stop_count").alias("stop_count"), F.bool_or("tracked").alias("tracked"))
+        .groupBy(*BRANCH, POLL, "value")
+        .agg(*[F.max(name).alias(name) for name in ("last_call", "stop_count", "tracked")])
     )
     # Counting only the polls that list the route keeps a dropout from cancelling all its runs.
-    in_series = Window.partitionBy(*ROUTE, "series").orderBy(POLL)
+    in_series = Window.partitionBy(*BRANCH, "series").orderBy(POLL)
     route_polls = (
-        sightings.select(*ROUTE, POLL)
+        sightings.select(*BRANCH, POLL)
         .distinct()
         .join(polls, POLL)
         .withColumn("step", F.row_number().over(in_series) - 1)
         .withColumn("next_poll", F.lead(POLL).over(in_series))
     )
-    keys = [*ROUTE, "series"]
+    keys = [*BRANCH, "series"]
     matched = match_to_next_step(
-        sightings.join(route_polls, [*ROUTE, POLL]), keys, MAX_SLIP_SECONDS * MICROS_PER_SECOND
+        sightings.join(route_polls, [*BRANCH, POLL]), keys, MAX_SLIP_SECONDS * MICROS_PER_SECOND
     )
     runs = follow_chains(
         matched.withColumns({"first_poll": F.col(POLL), "last_poll": F.col(POLL)}),
@@ -123,23 +141,25 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
         first_poll=F.min("first_poll"),
         last_poll=F.max("last_poll"),
         next_poll=F.max_by("next_poll", "last_step"),
+        last_call=F.max_by("last_call", "last_step"),
         stop_count=F.max("stop_count"),
         tracked=F.min_by("tracked", "first_step"),
     )
-    last_end = from_epoch_micros("last_value")
+    seen_once = (F.col("stop_count") == 1) & (F.col("first_step") == F.col("last_step"))
     status = (
         F.when(F.isnull("next_poll"), "open")
-        .when(last_end <= F.col("next_poll") + seconds(EARLY_FINISH_SECONDS), "completed")
+        .when(F.col("last_call") <= F.col("next_poll") + seconds(EARLY_FINISH_SECONDS), "completed")
+        .when(seen_once, "stray")
         .otherwise("cancelled")
     )
     return runs.select(
-        *ROUTE,
+        *BRANCH,
         "first_poll",
         "last_poll",
         (F.col("last_step") - F.col("first_step") + 1).alias("polls"),
         "stop_count",
         from_epoch_micros("first_value").alias("first_expected_end"),
-        last_end.alias("last_expected_end"),
+        from_epoch_micros("last_value").alias("last_expected_end"),
         ((F.col("last_value") - F.col("first_value")) / MICROS_PER_SECOND).alias("late_seconds"),
         F.col("tracked").eqNullSafe(False).alias("seen_as_planned"),
         status.alias("status"),
@@ -154,7 +174,8 @@ def line_punctuality(runs: DataFrame) -> DataFrame:
     cancelled = F.col("status") == "cancelled"
     measured = F.col("seen_as_planned") & (F.col("polls") > 1) & ~cancelled
     lateness = F.when(measured, F.col("late_seconds"))
-    return runs.groupBy("line_ref", F.to_date("first_expected_end").alias("run_date")).agg(
+    real = runs.where(F.col("status") != "stray")
+    return real.groupBy("line_ref", F.to_date("first_expected_end").alias("run_date")).agg(
         F.count("*").alias("runs"),
         F.count_if(cancelled).alias("cancelled"),
         F.count(lateness).alias("measured"),

@@ -29,7 +29,8 @@ def test_lateness_and_cancellation(spark):
     cancelled = still_ahead(28, 0, is_real_time=False) + still_ahead(28, 10, is_real_time=False)
     # The line is missing from the poll at minute 20, which must not end its runs.
     odd_rows = [call("GARE", 25, 20, line_ref="Z"), call(None, 5), call("GARE", 5, None), *slipping]
-    calls = frame(spark, BRONZE_CALLS, finishing + slipping + cancelled + odd_rows)
+    mistimed = [call("LAC", 200, 10)]
+    calls = frame(spark, BRONZE_CALLS, finishing + slipping + cancelled + odd_rows + mistimed)
 
     runs = vehicle_runs.reconstruct_runs(calls, vehicle_runs.learn_routes(journey))
     columns = ["first_expected_end", "polls", "stop_count", "late_seconds", "seen_as_planned"]
@@ -37,6 +38,7 @@ def test_lateness_and_cancellation(spark):
         (at(12.5), 2, 2, 0.0, False, "completed"),
         (at(32.5), 3, 4, 180.0, True, "open"),
         (at(52.5), 2, 4, 0.0, True, "cancelled"),
+        (at(209.5), 1, 1, 0.0, False, "stray"),
     ]
     punctuality = vehicle_runs.line_punctuality(runs)
     assert rows_of(punctuality) == [("A", at(0).date(), 3, 1, 1, 1.0, 180.0)]
