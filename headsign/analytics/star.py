@@ -66,11 +66,13 @@ def busiest_stations(
     silver_calls: DataFrame, stops: DataFrame, lines: DataFrame, places: int = 10
 ) -> DataFrame:
     """Each day's stations with the most facts, and their share of that day's facts."""
+    day = F.to_date(DEPARTURE).alias("departure_date")
+    per_stop = silver_calls.groupBy(day, "stop_code", "line_ref").count()
     stations = materialize(
-        silver_calls.join(stops.select("stop_code", "logical_stop_code"), "stop_code")
-        .join(lines.select("line_ref"), "line_ref")
-        .groupBy(F.to_date(DEPARTURE).alias("departure_date"), "logical_stop_code")
-        .agg(F.count("*").alias("fact_count"), F.countDistinct("line_ref").alias("line_count"))
+        per_stop.join(lines.select("line_ref"), "line_ref")
+        .join(stops.select("stop_code", "logical_stop_code"), "stop_code")
+        .groupBy("departure_date", "logical_stop_code")
+        .agg(F.sum("count").alias("fact_count"), F.countDistinct("line_ref").alias("line_count"))
     )
     days = stations.groupBy("departure_date").agg(F.sum("fact_count").alias("day_count"))
     busiest_first = [F.desc("fact_count"), "logical_stop_code"]

@@ -92,10 +92,12 @@ def stale_dimension_rows(calls: DataFrame, lines: DataFrame, stops: DataFrame) -
     uses = calls.select(POLL, F.col("line_ref").alias("line"), F.col("stop_code").alias("stop"))
     since = (
         uses.unpivot(POLL, ["line", "stop"], "dimension", "code")
+        .groupBy("dimension", "code", POLL)
+        .count()
         .join(stale, ["dimension", "code"])
         .where(F.col(POLL) > F.col("last_listed"))
         .groupBy("dimension", "code")
-        .agg(F.count("*").alias("calls_since"))
+        .agg(F.sum("count").alias("calls_since"))
     )
     return stale.join(since, ["dimension", "code"], "left").fillna(0, "calls_since")
 

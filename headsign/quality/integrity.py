@@ -81,15 +81,16 @@ def layer_reconciliation(calls: DataFrame, stops: DataFrame, lines: DataFrame) -
         F.count_if(rules.is_clean_call()).alias("clean"),
     )
     first_sightings = rules.clean_calls(calls).groupBy(*CALL_KEY).agg(F.min(POLL).alias(POLL))
-    has_stop, has_line = F.col("has_stop"), F.col("has_line")
+    per_stop = first_sightings.groupBy(POLL, "stop_code", "line_ref").count()
+    has_stop, has_line, count = F.col("has_stop"), F.col("has_line"), F.col("count")
     silver = (
-        flag_matches(first_sightings, rules.stop_and_line_parents(stops, lines))
+        flag_matches(per_stop, rules.stop_and_line_parents(stops, lines))
         .groupBy(POLL)
         .agg(
-            F.count("*").alias("promoted"),
-            F.count_if(~has_stop).alias("unknown_stop"),
-            F.count_if(has_stop & ~has_line).alias("unknown_line"),
-            F.count_if(has_stop & has_line).alias("facts"),
+            F.sum(count).alias("promoted"),
+            F.sum(F.when(~has_stop, count)).alias("unknown_stop"),
+            F.sum(F.when(has_stop & ~has_line, count)).alias("unknown_line"),
+            F.sum(F.when(has_stop & has_line, count)).alias("facts"),
         )
     )
     return (

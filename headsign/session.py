@@ -93,6 +93,7 @@ def temporary_stages() -> Iterator[None]:
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        in_session = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, in_session(task)) for task in tasks]
+        # Each call makes one copy of the job properties, and every thread needs its own.
+        targets = [inheritable_thread_target(spark)(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

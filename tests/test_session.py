@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -33,3 +34,17 @@ def test_only_the_stages_made_inside_a_block_are_deleted_with_it(spark):
         assert all(folder.exists() for folder in folders)
     assert not any(folder.exists() for folder in folders)
     assert outside.count() == 3
+
+
+def test_parallel_tasks_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2)
+
+    def task(name):
+        inherited = context.getLocalProperty("team")
+        context.setLocalProperty("task", name)
+        both_have_written.wait(timeout=60)
+        return inherited, context.getLocalProperty("task")
+
+    context.setLocalProperty("team", "data")
+    seen = in_parallel(spark, lambda: task("a"), lambda: task("b"))
+    assert seen == [("data", "a"), ("data", "b")]
