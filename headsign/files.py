@@ -17,6 +17,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def resolve(self) -> str:
+        """The full address, which means the same from any working directory. It must exist."""
+        return self._system.getFileStatus(self._path).getPath().toString()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -1,7 +1,8 @@
 """Load a long history one day at a time, so that a failed run resumes instead of starting over.
 
 Each day's silver load and fact load is published under the day's label. The labels are the only
-record of progress: a new run reads them and makes exactly the writes that are missing.
+record of progress: a new run reads them and makes exactly the writes that are missing. Calls
+that reach bronze after their day was finished are left to the repair jobs.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 A load follows the write-audit-publish pattern. Spark writes the rows to a new ``load=...`` folder,
 the table's constraints are checked on those files, and one empty marker in ``_published`` then
 makes the folder part of the table. Readers go by the markers, so they never see a load that was
-rejected or cut short. Nothing is renamed or deleted. A table takes one writer at a time.
+rejected or cut short. Nothing is renamed or deleted. A table takes one writer at a time, and a load
+fails if another was published while it was being written.
 """
 
 from __future__ import annotations
@@ -57,6 +58,10 @@ class Marker(NamedTuple):
         folder, mode, label = file_name.split("+")
         return cls(folder, mode, unquote(label))
 
+    @property
+    def number(self) -> int:
+        return int(self.folder.partition("-")[0])
+
     @property
     def file_name(self) -> str:
         return f"{self.folder}+{self.mode}+{quote(self.label, safe='')}"
@@ -86,7 +91,8 @@ class Table:
         """Start a new table with the rows of existing Parquet files, which stay where they are."""
         if self._markers():
             raise ValueError(f"Table {self.spec.name} has content and can't adopt {parquet_path}.")
-        self._published.write_text(self._next_marker(ADOPT, None).file_name, parquet_path)
+        address = Folder(self.spark, parquet_path).resolve()
+        self._publish(self._next_marker(ADOPT, None), address)
         return self
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -184,7 +190,10 @@ class Table:
         return self._load(packed.select(*self.spec.columns), REPLACE)
 
     def obsolete_folders(self) -> list[str]:
-        """Load folders that are no part of the table: replaced, rejected, empty or cut short."""
+        """Load folders that are no part of the table: replaced, rejected, empty or cut short.
+
+        They may be deleted while no job on the table is running or waiting to be resumed.
+        """
         live = {self._load_path(marker) for marker in self._current_markers()}
         folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("load=*")]
         return [folder for folder in folders if folder not in live]
@@ -212,7 +221,7 @@ class Table:
             raise LoadRejected(self.spec.name, broken)
         empties_table = mode == REPLACE and is_change is None
         if measured["changed"] or label or empties_table:
-            self._published.write_text(marker.file_name)
+            self._publish(marker)
         return Load(written, measured["changed"])
 
     def _write(self, rows: DataFrame, path: str, **counts: Column) -> tuple[DataFrame, dict]:
@@ -224,6 +233,11 @@ class Table:
         written = self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
         return written, observation.get
 
+    def _publish(self, marker: Marker, text: str = "") -> None:
+        if len(self._markers()) + 1 != marker.number:
+            raise RuntimeError(f"Another job loaded {self.spec.name} meanwhile; try again.")
+        self._published.write_text(marker.file_name, text)
+
     def _parent_keys(self) -> list[Parent]:
         return [
             Parent(key.name, key.column, table.read().select(*table.spec.key))

@@ -24,9 +24,8 @@ from headsign.model.tables import (
 )
 from headsign.operators.merge import ACTION, KEPT, upsert
 from headsign.operators.rows import keep_last
-from headsign.session import materialize_measured
+from headsign.session import materialize, materialize_measured
 from headsign.sources.responses import DOCUMENT_ORDER, feed_records
-from headsign.sources.tables import Table
 from headsign.sources.warehouse import Warehouse
 from headsign.streaming.sinks import Progress
 
@@ -54,32 +53,39 @@ def start_stops(warehouse: Warehouse, responses: DataFrame, progress: Progress)
     A page that lands late can end a poll with an incomplete record and so withdraw a description.
     The stop then falls back on an older poll, which is why every poll's last records are kept.
     """
-    history, silver = warehouse[STOP_RECORDS], warehouse[SILVER_STOPS]
 
     def write(records: DataFrame, label: str) -> None:
         last = keep_last(records, [POLL, "stop_code"], DOCUMENT_ORDER)
-        added = history.append(last.withColumnRenamed("response_id", "id"), label).rows
-        since = added.agg(F.min(F.to_date(POLL))).first()[0]
+        added = warehouse[STOP_RECORDS].append(last.withColumnRenamed("response_id", "id"), label)
+        since = added.rows.agg(F.min(F.to_date(POLL))).first()[0]
         if since is not None:
-            merged = silver.replace(_merge_stops(silver.read(), history, since))
-            warehouse[DIM_STOPS].replace(merged.rows)
+            _refresh_stops(warehouse, since)
 
     records = feed_records(responses, STOPS).where(none_null([POLL, "stop_code"]))
     return progress.start("stops", records, write)
 
 
-def _merge_stops(stored: DataFrame, history: Table, since: date) -> DataFrame:
-    """Upsert what the polls from ``since`` on now say, and replace descriptions they withdrew.
+def _refresh_stops(warehouse: Warehouse, since: date) -> None:
+    """Judge the stored stops again by the polls from ``since`` on.
 
-    Older polls are read only if there is such a withdrawal.
+    Older polls are read only if a description was withdrawn. Silver is written last, so a replay
+    after a failure starts from the same stops and reaches the same result.
     """
-    recent = rules.current_stops(history.read(F.col(POLL_DATE) >= since))
-    is_withdrawn = (F.col(ACTION) == KEPT) & (F.to_date(POLL) >= since)
-    merged, measured = materialize_measured(
-        upsert(stored, recent, SILVER_STOPS.key), withdrawn=F.count_if(is_withdrawn)
+    history, stored = warehouse[STOP_RECORDS], warehouse[SILVER_STOPS].read()
+    # A stored row has no id, so any record of the same poll and stop comes after it.
+    recent = history.read(F.col(POLL_DATE) >= since).unionByName(stored, allowMissingColumns=True)
+    is_withdrawn = F.col(ACTION) == KEPT
+    judged, measured = materialize_measured(
+        upsert(stored, rules.current_stops(recent), SILVER_STOPS.key),
+        withdrawn=F.count_if(is_withdrawn),
     )
-    if not measured["withdrawn"]:
-        return merged
-    older = history.read(F.col(POLL_DATE) < since)
-    fallback = rules.current_stops(older.join(merged.where(is_withdrawn), "stop_code", "left_semi"))
-    return merged.where(~is_withdrawn).drop(ACTION).unionByName(fallback)
+    current, withdrawn = judged.where(~is_withdrawn).drop(ACTION), judged.where(is_withdrawn)
+    if measured["withdrawn"]:
+        older = history.read(F.col(POLL_DATE) < since).join(withdrawn, "stop_code", "left_semi")
+        current = materialize(current.unionByName(rules.current_stops(older)))
+
+    undescribed = withdrawn.join(current, "stop_code", "left_anti")
+    for table in (warehouse[DIM_STOPS], warehouse[SILVER_STOPS]):
+        table.upsert(current)
+        if measured["withdrawn"]:
+            table.replace(table.read().join(undescribed, "stop_code", "left_anti"))

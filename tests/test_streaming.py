@@ -18,6 +18,7 @@ from headsign.model.tables import (
     FACTS,
     RESPONSES,
     SILVER_CALLS,
+    SILVER_STOPS,
 )
 from headsign.plain_sql import sql_for
 from headsign.sources.folder import DataFolder
@@ -29,10 +30,12 @@ from headsign.streaming.sinks import Progress, await_all
 from tests import scenario
 from tests.builders import (
     FOLDER_TABLES,
+    frame,
     lines_body,
     responses,
     stop,
     stops_body,
+    write_folder,
     write_parquet,
 )
 from tests.compare import assert_same_rows, assert_same_table, rows_of, run_sql, sql_rows
@@ -184,6 +187,19 @@ def test_a_late_incomplete_record_withdraws_its_poll(spark, warehouse, progress,
         assert rows_of(warehouse[DIM_STOPS].read(), "stop_code", "stop_name") == expected
 
 
+def test_the_stop_stream_respects_stops_that_were_loaded_before_it(
+    spark, warehouse, progress, tmp_path
+):
+    loaded = frame(spark, DIM_STOPS, [stop("A", "Loaded", 30), stop("B", "Loaded", 30)])
+    for spec in (SILVER_STOPS, DIM_STOPS):
+        warehouse[spec].upsert(loaded)
+    late = responses([stops_body(stop("A", "Streamed", 10), stop("C", "Streamed", 10))])
+    landing = Landing(spark, write_folder(tmp_path, stop_responses=late))
+    await_all(dimensions.start_stops(warehouse, landing.stream(STOPS), progress))
+    names = rows_of(warehouse[DIM_STOPS].read(), "stop_code", "stop_name")
+    assert names == [("A", "Loaded"), ("B", "Loaded"), ("C", "Streamed")]
+
+
 def test_streamed_json_files_follow_a_line_back_to_its_first_name(
     spark, warehouse, progress, tmp_path
 ):

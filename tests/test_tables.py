@@ -71,6 +71,16 @@ def test_a_failed_audit_keeps_the_old_content(spark, lines):
     assert lines.read().count() == 1
 
 
+def test_a_load_that_another_writer_overtook_is_not_published(spark, lines):
+    def other_writer(written):
+        lines.upsert(frame(spark, DIM_LINES, [line("B", "Lac")]))
+        return {}
+
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        lines.replace(lines.read(), audit=other_writer)
+    assert rows_of(lines.read(), "line_ref") == [("A",), ("B",)]
+
+
 def test_a_label_is_remembered_even_after_compaction(spark, lines):
     label, offered = "a+b/c d", frame(spark, DIM_LINES, [line("B", "Lac")])
     assert lines.append(offered, label).changed == 1
