@@ -6,6 +6,8 @@ wrong where its clocks change. Nothing in this module depends on that zone.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ MICROSECOND = "INTERVAL '0.000001' SECOND"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def date_literal(day: date) -> Column:
+    """A date. ``lit`` fails on years before 1000, which feeds use as placeholders."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def seconds(count: int) -> Column:
     """An interval of whole seconds."""
     return F.expr(f"INTERVAL '{count:d}' SECOND")

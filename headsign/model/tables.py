@@ -44,7 +44,7 @@ class TableSpec:
     Parquet can't skip data by a zone-less time, so ``dates`` names extra date columns that are
     stored beside the rows, each with the time it comes from; ``poll_date`` partitions the files.
     ``locator`` is a stored column that the key determines: a search for a batch's keys reads only
-    the batch's range of it.
+    the batch's dates, or its range of other values.
     """
 
     name: str

@@ -11,9 +11,10 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headsign.functions.times import date_literal
 from headsign.model import rules
 from headsign.model.tables import (
     BRONZE_CALLS,
@@ -61,7 +62,7 @@ def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iter
         prepared = _prepare(warehouse, unpromoted) if unpromoted else None
         for done, day in enumerate(pass_days, start=start + 1):
             if day in unpromoted:
-                silver.append(prepared.where(F.col(POLL_DATE) == day), _label(day))
+                silver.append(prepared.where(_polled_on([day])), _label(day))
                 yield Write(day, SILVER_CALLS.name, len(days) - done)
             facts.append(facts_of(warehouse, silver.read_load(_label(day))), _label(day))
             yield Write(day, FACTS.name, len(days) - done)
@@ -91,7 +92,7 @@ def _poll_dates(warehouse: Warehouse) -> list[date]:
 def _prepare(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """The numbered silver calls that these days add. Their directions are published at once."""
     silver = warehouse[SILVER_CALLS]
-    calls = rules.clean_calls(warehouse[BRONZE_CALLS].read(F.col(POLL_DATE).isin(days)))
+    calls = rules.clean_calls(warehouse[BRONZE_CALLS].read(_polled_on(days)))
     fresh = silver.unseen(calls, rules.POLL_ORDER)
     numbered = number_rows(fresh, "id", rules.silver_id_order(), after=silver.last_id())
     prepared = materialize(numbered.withColumn(POLL_DATE, F.to_date(POLL)), [POLL_DATE])
@@ -99,5 +100,9 @@ def _prepare(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return prepared
 
 
+def _polled_on(days: Sequence[date]) -> Column:
+    return F.col(POLL_DATE).isin([date_literal(day) for day in days])
+
+
 def _label(day: date) -> str:
     return f"day-{day.isoformat()}"

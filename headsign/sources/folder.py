@@ -18,7 +18,10 @@ HISTORY = {"raw_calls": BRONZE_CALLS, "raw_lines": BRONZE_LINES, "raw_stops": BR
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Holds ``raw_calls``, ``raw_lines``, ``raw_stops`` and the three feeds, all as Parquet."""
+    """Holds ``raw_calls``, ``raw_lines``, ``raw_stops`` and the three feeds, all as Parquet.
+
+    A warehouse's folder will do as well: its bronze tables are then read as the history.
+    """
 
     spark: SparkSession
     path: str
@@ -57,6 +60,9 @@ class DataFolder:
         return in_parallel(self.spark, self.current_stops, self.current_lines)
 
     def history(self, name: str) -> DataFrame:
+        bronze = Warehouse.under(self.spark, self.path)[HISTORY[name]]
+        if bronze.exists():
+            return bronze.read()
         return self.spark.read.schema(HISTORY[name].schema).parquet(self._history_path(name))
 
     def stream_calls(self, files_per_batch: int | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from headsign.files import Folder
 from headsign.functions.keys import fingerprint
 from headsign.functions.missing import all_present
+from headsign.functions.times import date_literal
 from headsign.model.tables import POLL, POLL_DATE, TableSpec
 from headsign.operators import merge
 from headsign.operators.batches import latest_batch
@@ -138,20 +139,11 @@ class Table:
         """The rows of ``batch`` with a key that is not stored; the first in ``order`` per key.
 
         The batch is read several times, so it should be stored or materialized. The work follows
-        the batch, not the history: only the batch's range of the locator is read, and stored rows
+        the batch, not the history: only the batch's part of the locator is read, and stored rows
         that match no batch key's fingerprint are dropped before the shuffle.
         """
-        keys, locator = self.spec.key, self.spec.locator
-        stored = self.read()
-        if self._markers():
-            bounds = [F.min(locator), F.max(locator)] if locator else []
-            count, *span = self._with_dates(batch).agg(F.count("*"), *bounds).first()
-            if locator:
-                stored = self.read(F.col(locator).between(*span))
-            if count <= MAX_BROADCAST_KEYS:
-                prints = F.broadcast(batch.select(fingerprint(keys).alias("_print")))
-                stored = stored.join(prints, fingerprint(keys) == F.col("_print"), "left_semi")
-        return merge.new_rows(stored, batch, keys, order or batch.columns)
+        stored = self._possible_matches(batch) if self._markers() else self.read()
+        return merge.new_rows(stored, batch, self.spec.key, order or batch.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows whose keys are known to be new. A labelled load is made at most once."""
@@ -198,6 +190,23 @@ class Table:
         folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("load=*")]
         return [folder for folder in folders if folder not in live]
 
+    def _possible_matches(self, batch: DataFrame) -> DataFrame:
+        """A small superset of the stored rows that share a key with the batch."""
+        locator, dated = self.spec.locator, self._with_dates(batch)
+        if locator in self.spec.dates:
+            count, days = dated.agg(F.count("*"), F.collect_set(locator)).first()
+            stored = self.read(F.col(locator).isin([date_literal(day) for day in sorted(days)]))
+        elif locator:
+            count, least, greatest = dated.agg(F.count("*"), F.min(locator), F.max(locator)).first()
+            stored = self.read(F.col(locator).between(least, greatest))
+        else:
+            count, stored = batch.count(), self.read()
+        if count > MAX_BROADCAST_KEYS:
+            return stored
+        key_print = fingerprint(self.spec.key)
+        prints = F.broadcast(batch.select(key_print.alias("_print")))
+        return stored.join(prints, key_print == F.col("_print"), "left_semi")
+
     def _load(
         self,
         rows: DataFrame,

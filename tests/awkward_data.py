@@ -39,6 +39,7 @@ ROUTES = [
     ("D", "0", "Île"),
 ]
 PLACES = [(0.0, 46.0), (179.999, -12.0), (-179.999, -12.0), (20.0, 89.9995), (-160.0, 89.9995)]
+ODD_TIMES = ["--:--", "", "2025-02-30T08:00:00+01:00", "0001-01-01T00:00:00"]
 CORRUPT_BODIES = [None, "", "<html>502</html>", "[]", "null", "7", '{"a":', "{} {}", "{},{}", "{}]"]
 PATHLESS_BODIES = [
     "{}",
@@ -143,7 +144,7 @@ def _timetable(dice: random.Random, journeys: list[list[Record]], poll: datetime
             undeclared = [{"via": None}, {"Location": {"X": 1}}, {"Extension": {"Load": 3}}]
             first |= dice.choice(undeclared)
         if dice.random() < 0.1:
-            first["ExpectedDepartureTime"] = dice.choice(["--:--", "", "2025-02-30T08:00:00+01:00"])
+            first["ExpectedDepartureTime"] = dice.choice(ODD_TIMES)
     listed.insert(2, {"LineRef": "A", "EstimatedCalls": dice.choice([None, []])})
     stamp = f"{poll.isoformat()}.0000009{dice.choice(['+02:00', '+01:00', '-03:30', 'Z', ''])}"
     frames = [{"EstimatedVehicleJourney": part} for part in (listed[:4], None, listed[4:-2])]

@@ -71,6 +71,12 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def pushed_filters(df: DataFrame) -> str:
+    """The filters that the plan hands to its Parquet scans."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return "\n".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

@@ -57,6 +57,13 @@ def test_a_query_is_stored_as_parquet(spark, folders, tmp_path):
     assert spark.read.parquet(output).count() == 24
 
 
+def test_a_query_can_read_a_warehouse(spark, tmp_path, capsys):
+    versions = frame(spark, BRONZE_LINES, [line("A", "Parc"), line("A", "Port", 5)])
+    Warehouse.under(spark, str(tmp_path))[BRONZE_LINES].append(versions)
+    assert main(["query", "line_change_log", "--data", str(tmp_path)]) == 0
+    assert "|line_name|Parc|Port|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

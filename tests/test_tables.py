@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from headsign.model.tables import BRONZE_CALLS, DIM_LINES, POLL_DATE
 from headsign.operators.constraints import LoadRejected
 from headsign.sources import tables
 from tests.builders import at, call, frame, line, with_ids, write_parquet
-from tests.compare import rows_of
+from tests.compare import pushed_filters, rows_of
 
 DAY = 24 * 60
 
@@ -111,6 +112,17 @@ def test_ids_and_keys_carry_on_from_adopted_files(
         bronze.adopt(str(history))
 
 
+def test_a_placeholder_time_does_not_widen_the_search_for_stored_keys(spark, warehouse):
+    placeholder = call("GARE", 0, expected_departure_time=datetime(1, 1, 1))
+    bronze = warehouse[BRONZE_CALLS]
+    for stored in (placeholder, call("PARC", 10), call("LAC", 9 * DAY)):
+        bronze.append(frame(spark, BRONZE_CALLS, [stored]))
+    batch = frame(spark, BRONZE_CALLS, [placeholder, call("LAC", 9 * DAY), call("PORT", 9 * DAY)])
+    fresh = bronze.unseen(batch)
+    assert rows_of(fresh, "stop_code") == [("PORT",)]
+    assert "In(departure_date, [0001-01-01,2024-06-10])" in pushed_filters(fresh)
+
+
 def test_the_newest_poll_is_read_without_opening_older_dates(spark, warehouse):
     bronze = warehouse[BRONZE_CALLS]
     polls = {"OLD": 0, "NEWEST": 2 * DAY, "LATE": DAY}
