@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,12 @@ from headsign.operators.merge import new_rows
 from headsign.operators.rows import keep_last
 from headsign.operators.running import by_time, number_rows, sum_before, with_running
 from headsign.plans.gold import facts_of
-from headsign.session import in_parallel, materialize
+from headsign.session import in_parallel, materialize, materialize_measured
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def backfill_star(warehouse: Warehouse) -> Load:
     """Replace silver and the star with what all stored polls give, late ones included.
@@ -108,17 +111,21 @@ def replay_upserts(warehouse: Warehouse, dimension: TableSpec, offered: DataFram
     offered = materialize(offered)
     versions = offered.groupBy(POLL, *key).agg(F.count("*").alias("versions"))
     clashes = F.col("versions") > 1
-    polls = materialize(
+    polls, measured = materialize_measured(
         versions.groupBy(POLL)
         .agg(F.sum("versions").alias("offered_rows"), F.count_if(clashes).alias("conflicting_ids"))
-        .withColumn("accepted", F.col("conflicting_ids") == 0)
+        .withColumn("accepted", F.col("conflicting_ids") == 0),
+        rejected=F.count_if(~F.col("accepted")),
     )
+    conflicts = warehouse[conflicts_of(dimension)]
+    if measured["rejected"]:
+        logger.warning("%d polls were rejected; see %s", measured["rejected"], conflicts.path)
     accepted = offered.join(polls.where("accepted"), POLL, "left_semi")
     conflicting = offered.join(versions.where(clashes), [POLL, *key], "left_semi")
     in_parallel(
         warehouse.spark,
         lambda: warehouse[dimension].replace(keep_last(accepted, key, [POLL])),
-        lambda: warehouse[conflicts_of(dimension)].replace(conflicting),
+        lambda: conflicts.replace(conflicting),
     )
 
     debuts = accepted.groupBy(*key).agg(F.min(POLL).alias(POLL)).groupBy(POLL).count()

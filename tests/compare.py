@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from headsign.plain_sql import with_definitions
+from headsign.catalog import Query
+from headsign.plain_sql import sql_for, with_definitions
+from headsign.session import in_parallel
 from tests.builders import FOLDER_TABLES
 
 
@@ -33,10 +36,28 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples((df.select(*columns) if columns else df).toArrow()), key=_sort_key)
 
 
+def assert_matches_sql(
+    spark: SparkSession, query: Query, folders: dict[str, str]
+) -> dict[str, int]:
+    """Compare a query with its SQL on three folders side by side. Returns the rows on each."""
+
+    def compare(name: str) -> tuple[str, int]:
+        expected = run_sql(folders[name], sql_for(query))
+        try:
+            assert_same_table(query(spark, folders[name]), expected)
+        except AssertionError as mismatch:
+            mismatch.add_note(f"on the {name} folder")
+            raise
+        return name, expected.num_rows
+
+    comparisons = [partial(compare, name) for name in ("sample", "awkward", "empty")]
+    return dict(in_parallel(spark, *comparisons))
+
+
 def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
     """Same column names, types and rows, in any order of rows."""
     actual = df.toArrow()
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
@@ -44,7 +65,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     """Same rows in any order. Only floating-point numbers may differ, by rounding error."""
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:

@@ -6,19 +6,15 @@ import pytest
 
 from headsign.catalog import all_queries
 from headsign.plain_sql import sql_for
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_matches_sql
 
 EXACT = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, folders, name, folder):
-    query, path = EXACT[name], folders[folder]
-    expected = run_sql(path, sql_for(query))
-    if folder == "awkward":
-        assert expected.num_rows, "the awkward data must give every query something to find"
-    assert_same_table(query(spark, path), expected)
+def test_query_matches_its_sql(spark, folders, name):
+    row_counts = assert_matches_sql(spark, EXACT[name], folders)
+    assert row_counts["awkward"], "the awkward data must give every query something to find"
 
 
 def test_only_estimates_lack_sql():

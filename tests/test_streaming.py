@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,11 +32,13 @@ from headsign.streaming.sinks import Progress, await_all
 from tests import scenario
 from tests.builders import (
     FOLDER_TABLES,
+    call,
     frame,
     lines_body,
     responses,
     stop,
     stops_body,
+    with_ids,
     write_folder,
     write_parquet,
 )
@@ -171,6 +175,50 @@ def test_a_batch_that_fails_between_two_writes_is_replayed_without_repeats(
     assert rows_of(warehouse[FACTS].read(), "id") == [("1",), ("2",), ("5",)]
 
 
+def test_running_streams_pick_up_a_poll_that_lands_later(spark, warehouse, progress, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+
+    def land(poll):
+        arrived = Landing(spark, scenario.land(tmp_path / f"poll{poll}", poll))
+        for feed in FEEDS:
+            (body,) = pq.read_table(arrived.path(feed))["body"].to_pylist()
+            page = Path(landing.path(feed), f"_{poll}")
+            write_parquet(page, RESPONSES, responses([body], first_id=poll))
+            page.rename(page.with_name(f"{poll}.parquet"))
+
+    def wait_for_facts(count):
+        deadline = time.monotonic() + 180
+        while warehouse[FACTS].read().count() < count:
+            assert not running.done(), running.exception()
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    land(0)
+    every_second = Progress(progress.folder, "1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_star, warehouse, landing, every_second)
+        try:
+            wait_for_facts(2)
+            land(5)
+            wait_for_facts(3)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert rows_of(warehouse[FACTS].read(), "id") == [("1",), ("2",), ("5",)]
+    assert ("Gare Centrale",) in rows_of(warehouse[DIM_STOPS].read(), "stop_name")
+
+
+def test_a_stream_that_starts_afresh_is_not_taken_for_a_replay(spark, warehouse, tmp_path):
+    for code in ("GARE", "PARC"):
+        folder = write_folder(tmp_path / code, raw_calls=with_ids([call(code, 10)]))
+        calls = DataFolder(spark, folder).stream_calls()
+        await_all(live.start_new_calls(warehouse, calls, Progress.scratch(spark)))
+    assert rows_of(warehouse[live.NEW_CALLS].read(), "stop_code") == [("GARE",), ("PARC",)]
+
+
 def test_a_late_incomplete_record_withdraws_its_poll(spark, warehouse, progress, tmp_path):
     next_week = 7 * 24 * 60
     pages = [
