@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headsign.analytics import journeys, predictions, service, star
+from headsign.analytics import journeys, predictions, service, star, transfers
 from headsign.model import rules
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import journey_calls
@@ -62,7 +62,7 @@ def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long passengers wait when changing lines within a station."""
     data = DataFolder(spark, data_dir)
-    return service.transfer_waits(data.calls, data.current_stops())
+    return transfers.transfer_waits(data.calls, data.current_stops())
 
 
 def realtime_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

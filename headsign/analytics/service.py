@@ -1,16 +1,11 @@
-"""The service as a passenger meets it: departures, waits, dwell times and connections."""
+"""The service as a passenger meets it: departures, waits and dwell times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headsign.functions.times import (
-    MICROS_PER_SECOND,
-    epoch_micros,
-    minutes,
-    seconds_between,
-)
+from headsign.functions.times import epoch_micros, minutes, seconds_between
 from headsign.model.rules import clean_calls
 from headsign.model.tables import ARRIVAL, DEPARTURE, POLL, ROUTE
 from headsign.operators.batches import batch_successors, latest_batch
@@ -21,8 +16,6 @@ from headsign.session import materialize
 HEADWAY_HORIZON_MINUTES = 60
 BUNCHED_UNDER_SECONDS = 120
 SERVICE_DAY_STARTS_AT_MINUTE = 4 * 60
-MIN_TRANSFER_SECONDS, MAX_TRANSFER_SECONDS = 120, 1800
-TRANSFER_SLOT_SECONDS = 900
 
 
 def departure_board(calls: DataFrame, stops: DataFrame, slots: int = 3) -> DataFrame:
@@ -127,47 +120,3 @@ def dwell_times(silver_calls: DataFrame) -> DataFrame:
     wanted = {"median_dwell": 0.5, "p90_dwell": 0.9}
     percentiles = exact_percentiles(histogram.where(valid), ["stop_code"], "dwell", "calls", wanted)
     return totals.join(percentiles, "stop_code", "left")
-
-
-def transfer_waits(calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per station and pair of lines, how long arriving passengers wait for the other line.
-
-    A departure serves the arrivals that come too late for its line's previous departure and in time
-    for this one. Arrivals are joined to those periods by time slot, so each meets one departure per
-    line, and a busy station's work is spread over its polls and slots.
-    """
-    place = [POLL, "logical_stop_code"]
-    stations = stops.select("stop_code", "logical_stop_code")
-    at_station = clean_calls(calls).join(stations, "stop_code")
-    shortest, longest, slot = (
-        limit * MICROS_PER_SECOND
-        for limit in (MIN_TRANSFER_SECONDS, MAX_TRANSFER_SECONDS, TRANSFER_SLOT_SECONDS)
-    )
-    arrives, leaves = F.col("arrives"), F.col("leaves")
-    arrivals = (
-        at_station.select(*place, "line_ref", epoch_micros(ARRIVAL))
-        .toDF(*place, "from_line", "arrives")
-        .distinct()
-        .withColumn("slot", F.floor(arrives / slot))
-    )
-    previous = F.lag(leaves).over(Window.partitionBy(*place, "to_line").orderBy(leaves))
-    slots = F.sequence(F.floor(F.col("serves_from") / slot), F.floor((leaves - shortest) / slot))
-    departures = (
-        at_station.select(*place, "line_ref", epoch_micros(DEPARTURE))
-        .toDF(*place, "to_line", "leaves")
-        .distinct()
-        .withColumn("serves_from", F.greatest(previous - shortest + 1, leaves - longest))
-        .withColumn("slot", F.explode(slots))
-    )
-    wait = (leaves - arrives) / MICROS_PER_SECOND
-    return (
-        arrivals.join(departures, [*place, "slot"])
-        .where(arrives.between(F.col("serves_from"), leaves - shortest))
-        .where(F.col("from_line") != F.col("to_line"))
-        .groupBy("logical_stop_code", "from_line", "to_line")
-        .agg(
-            F.count("*").alias("connections"),
-            F.min(wait).alias("min_wait"),
-            F.avg(wait).alias("mean_wait"),
-        )
-    )

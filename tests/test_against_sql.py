@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from headsign.analytics.transfers import transfer_waits
 from headsign.catalog import all_queries
 from headsign.plain_sql import sql_for
-from tests.compare import assert_matches_sql
+from headsign.sources.folder import DataFolder
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 
 EXACT = {name: query for name, query in all_queries().items() if sql_for(query)}
 
@@ -17,6 +19,12 @@ def test_query_matches_its_sql(spark, folders, name):
     assert row_counts["awkward"], "the awkward data must give every query something to find"
 
 
+def test_dealing_a_hubs_lines_into_groups_changes_no_transfer(spark, folders):
+    data = DataFolder(spark, folders["awkward"])
+    dealt = transfer_waits(data.calls, data.current_stops(), lines_per_group=1)
+    assert_same_table(dealt, run_sql(data.path, sql_for(EXACT["transfer_waits"])))
+
+
 def test_only_estimates_lack_sql():
     inexact = {query.__module__ for name, query in all_queries().items() if name not in EXACT}
     assert inexact == {"headsign.estimates.queries"}
