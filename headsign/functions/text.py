@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Existing dashboards expect every colour to start with "#", and a missing one to read "#None".
+# The stored form of a colour: its prefix, and the text that stands in where the feed gave none.
 COLOR_PREFIX = "#"
 MISSING_COLOR = "None"
 
