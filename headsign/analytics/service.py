@@ -21,7 +21,7 @@ SERVICE_DAY_STARTS_AT_MINUTE = 4 * 60
 def departure_board(calls: DataFrame, stops: DataFrame, slots: int = 3) -> DataFrame:
     """The next departures at every known stop, as of the newest poll."""
     departures = (
-        latest_batch(clean_calls(calls), POLL, null_is_newest=False)
+        latest_batch(clean_calls(calls), POLL, serial="id")
         .where(F.col(DEPARTURE) >= F.col(POLL))
         .groupBy("stop_code", "line_ref", "destination_name", DEPARTURE, POLL)
         .agg(F.bool_or("is_real_time").alias("is_real_time"))

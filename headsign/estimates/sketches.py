@@ -11,8 +11,9 @@ from headsign.functions.missing import none_null
 from headsign.functions.times import seconds_between
 from headsign.model.rules import clean_calls
 from headsign.model.tables import CALL_KEY, DEPARTURE, POLL, POLL_DATE, WHOLE, TableSpec
+from headsign.operators.batches import latest_batch
 from headsign.operators.membership import build_filter, probe_filter
-from headsign.session import materialize, materialize_measured
+from headsign.session import materialize_measured
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
 
@@ -104,7 +105,6 @@ def screen_calls(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
 def screen_newest_poll(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """Summarise the complete calls of all earlier polls, and screen the newest poll's with that."""
     complete = calls.where(none_null([*CALL_KEY, POLL]))
-    newest = materialize(complete.agg(F.max(POLL).alias(POLL))).scalar()
-    store_seen_calls(warehouse, complete.where(F.col(POLL) < newest))
-    screened = screen_calls(warehouse, complete.where(F.col(POLL) == newest))
-    return screened.select("id", "stop_code", "line_ref", "maybe_seen")
+    newest = latest_batch(complete, POLL, serial="id")
+    store_seen_calls(warehouse, complete.where(F.col(POLL) < newest.agg(F.max(POLL)).scalar()))
+    return screen_calls(warehouse, newest).select("id", "stop_code", "line_ref", "maybe_seen")

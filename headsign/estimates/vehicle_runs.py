@@ -22,7 +22,7 @@ from headsign.functions.times import (
 )
 from headsign.model.tables import ARRIVAL, DEPARTURE, POLL, ROUTE
 from headsign.operators.tracking import follow_chains, match_to_next_step
-from headsign.session import materialize
+from headsign.session import in_parallel, materialize
 from headsign.sources.journeys import read_journeys
 
 # Calls whose finishing times lie further apart than this belong to different vehicles.
@@ -107,19 +107,8 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
     but that poll no longer lists it, and "open" if the series of polls ended first. A single call
     that vanishes is "stray": more likely a wrong time than a vehicle.
     """
-    polls, last_step = poll_series(calls)
-    sightings = materialize(
-        assign_sightings(calls, routes)
-        .groupBy(*SIGHTING)
-        .agg(
-            # The call nearest the end depends least on the learned times.
-            F.min(F.struct("micros_to_go", "finish"))["finish"].alias("value"),
-            F.max("time").alias("last_call"),
-            F.count("*").alias("stop_count"),
-            F.bool_or("tracked").alias("tracked"),
-        )
-        .groupBy(*BRANCH, POLL, "value")
-        .agg(*[F.max(name).alias(name) for name in ("last_call", "stop_count", "tracked")])
+    (polls, last_step), sightings = in_parallel(
+        calls.sparkSession, lambda: poll_series(calls), lambda: _sightings(calls, routes)
     )
     # Counting only the polls that list the route keeps a dropout from cancelling all its runs.
     in_series = Window.partitionBy(*BRANCH, "series").orderBy(POLL)
@@ -184,5 +173,22 @@ def line_punctuality(runs: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per vehicle and poll, with its finishing time as the ``value`` to follow."""
+    return materialize(
+        assign_sightings(calls, routes)
+        .groupBy(*SIGHTING)
+        .agg(
+            # The call nearest the end depends least on the learned times.
+            F.min(F.struct("micros_to_go", "finish"))["finish"].alias("value"),
+            F.max("time").alias("last_call"),
+            F.count("*").alias("stop_count"),
+            F.bool_or("tracked").alias("tracked"),
+        )
+        .groupBy(*BRANCH, POLL, "value")
+        .agg(*[F.max(name).alias(name) for name in ("last_call", "stop_count", "tracked")])
+    )
+
+
 def _time_at_stop() -> Column:
     return F.coalesce(ARRIVAL, DEPARTURE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headsign.functions.times import epoch_micros, from_epoch_micros
 from headsign.operators.running import (
     by_time,
     max_before,
@@ -21,16 +22,29 @@ def batch_times(df: DataFrame, time: str) -> DataFrame:
     return df.select(time).where(F.isnotnull(time)).distinct()
 
 
-def latest_batch(df: DataFrame, time: str, null_is_newest: bool = True) -> DataFrame:
+def latest_batch(
+    df: DataFrame, time: str, null_is_newest: bool = True, serial: str | None = None
+) -> DataFrame:
     """All rows with the table's greatest time.
 
     By default rows without a time outrank all others, as in a descending sort in PostgreSQL.
     With ``null_is_newest=False`` they are never returned.
+
+    Parquet can't skip data by a zone-less time. If ``serial`` names a never-null number that rises
+    as rows arrive, whatever was stored before the batch's first row is skipped by that instead.
     """
-    if not null_is_newest:
-        return df.where(F.col(time) == df.agg(F.max(time)).scalar())
-    newest = df.agg(F.when(F.count("*") == F.count(time), F.max(time))).scalar()
-    return df.where(F.col(time).eqNullSafe(newest))
+    candidates = df if null_is_newest else df.where(F.isnotnull(time))
+    newest = (
+        candidates.groupBy(time)
+        .agg(F.min(serial or F.lit(0)).alias("first_serial"))
+        .orderBy(F.desc_nulls_first(time))
+        .select(epoch_micros(time).alias("micros"), "first_serial")
+        .first()
+    )
+    if newest is None:
+        return df.limit(0)
+    batch = df.where(F.col(time).eqNullSafe(from_epoch_micros(F.lit(newest.micros).cast("bigint"))))
+    return batch.where(F.col(serial) >= newest.first_serial) if serial else batch
 
 
 def rank_batches(df: DataFrame, time: str, rank: str = "batch_rank") -> DataFrame:

@@ -71,7 +71,7 @@ def relax_until_stable(
     ``offers`` takes the nodes that improved in the last iteration and returns the nodes and costs
     that they lead to. The search ends when no offer improves on what is known.
     """
-    best = materialize(start.withColumn("_improved", F.lit(True)))
+    best = start.withColumn("_improved", F.lit(True))
     while True:
         offered = offers(best.where("_improved").drop("_improved")).select("node", *cost)
         known = best.withColumn("_improved", F.lit(False))

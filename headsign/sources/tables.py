@@ -24,7 +24,7 @@ from headsign.files import Folder
 from headsign.functions.keys import fingerprint
 from headsign.functions.missing import all_present
 from headsign.functions.times import date_literal
-from headsign.model.tables import POLL, POLL_DATE, TableSpec
+from headsign.model.tables import POLL, POLL_DATE, WHOLE, TableSpec
 from headsign.operators import merge
 from headsign.operators.batches import latest_batch
 from headsign.operators.constraints import LoadRejected, Parent, violations
@@ -125,7 +125,8 @@ class Table:
             if dates:
                 newest = F.lit(dates[-1].partition("=")[2]).cast("date")
                 recent = F.isnull(POLL_DATE) | (F.col(POLL_DATE) >= newest)
-        return latest_batch(self.read(recent), POLL, null_is_newest)
+        serial = "id" if self.spec.columns.get("id") == WHOLE else None
+        return latest_batch(self.read(recent), POLL, null_is_newest, serial)
 
     def last_id(self) -> int:
         """The greatest stored id, or 0. Ids rise with each load, so the last load has it."""

@@ -132,7 +132,7 @@ def keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze calls that the silver job would take: the newest poll's, or the untimed ones."""
-    return batches.latest_batch(DataFolder(spark, data_dir).calls, POLL)
+    return batches.latest_batch(DataFolder(spark, data_dir).calls, POLL, serial="id")
 
 
 def prefix_color(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from headsign.catalog import all_queries
 from headsign.model import rules
 from headsign.model.feeds import TIMETABLE
+from headsign.model.tables import POLL
+from headsign.operators.batches import latest_batch
 from headsign.operators.running import number_rows
 from headsign.plain_sql import sql_for
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import plausible_hops, read_journeys
 from headsign.sources.responses import feed_records
-from tests.compare import assert_same_table, executed_plan, run_sql
+from tests.compare import assert_same_table, executed_plan, pushed_filters, run_sql
 
 
 @pytest.fixture
@@ -37,6 +40,12 @@ def test_cleaning_reaches_the_scan_and_unused_text_is_not_read(data):
     assert "via" not in scan.metadata().apply("ReadSchema")
 
 
+def test_the_newest_poll_of_a_flat_history_is_found_by_id(data):
+    first_id = data.calls.orderBy(F.desc(POLL), "id").first().id
+    newest = latest_batch(data.calls, POLL, serial="id")
+    assert f"GreaterThanOrEqual(id,{first_id})" in pushed_filters(newest)
+
+
 def test_repeats_are_reduced_before_the_only_shuffle(data):
     plan = executed_plan(rules.silver_calls(data.calls))
     assert plan.count("Exchange hashpartitioning") == 1
