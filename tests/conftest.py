@@ -26,6 +26,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(scratch),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # The suite runs thousands of small queries in one JVM.
+            "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
             # A zone whose clocks change within the test data: no result may depend on it.
             "spark.sql.session.timeZone": "Europe/Paris",
         },
