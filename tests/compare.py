@@ -62,7 +62,7 @@ def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    """Same rows in any order. Only floating-point numbers may differ, by rounding error."""
+    """Same rows in any order. Only floating-point numbers may differ, in their last digits."""
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
