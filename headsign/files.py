@@ -27,6 +27,12 @@ class Folder:
     def delete(self) -> None:
         self._system.delete(self._path, True)
 
+    def rename(self, path: str) -> None:
+        """Move the folder to a path that does not exist yet."""
+        target = self._new_path(path)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise FileExistsError(path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern below this folder."""
         found = self._system.globStatus(self._new_path(self._path, pattern))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -12,6 +13,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from headsign.files import Folder
 
@@ -77,6 +80,15 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike ``createDataFrame`` it needs no Python task."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(text), ArrayType(row_type)))
+    )
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """On leaving the block, delete the folders that :func:`materialize` made inside it."""
