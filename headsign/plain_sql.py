@@ -1,7 +1,7 @@
 """Each exact query restated in plain SQL, as a specification to read and to test against.
 
 The statements lie in the ``sql`` folder of their query's package. They are written for DuckDB, over
-the six tables of a data folder, and for clarity, not for scale.
+the tables of a data folder, and for clarity, not for scale.
 """
 
 from __future__ import annotations
@@ -9,15 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib.resources import files
 
+DEFINITIONS, SHARED_PACKAGE = "definitions.sql", "headsign.model"
+
 
 def sql_for(query: Callable[..., object]) -> str | None:
     """The SQL that states what a query function returns, or None if its result is not exact."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_definitions(statement.read_text()) if statement.is_file() else None
+    if not statement.is_file():
+        return None
+    has_own_terms = (files(package) / "sql" / DEFINITIONS).is_file()
+    return with_definitions(statement.read_text(), package if has_own_terms else SHARED_PACKAGE)
 
 
-def with_definitions(statement: str) -> str:
-    """Put the shared definitions, such as ``silver_calls`` and ``journeys``, before a statement."""
-    definitions = (files("headsign.model") / "sql" / "definitions.sql").read_text()
+def with_definitions(statement: str, package: str = SHARED_PACKAGE) -> str:
+    """Put a package's definitions, such as ``silver_calls`` and ``journeys``, before a statement."""
+    definitions = (files(package) / "sql" / DEFINITIONS).read_text()
     return f"{definitions}SELECT * FROM (\n{statement}\n)"
