@@ -10,16 +10,20 @@ from pathlib import Path
 
 import numpy as np
 
-# The symbol that stands for a space in pieces, and the kinds of piece in the model format.
+# The symbol that stands for a space in pieces, and the format's kinds of model and of piece.
 SPACE_SYMBOL = "▁".encode()
+UNIGRAM = 1
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 # Field numbers in the model format: of the model, a piece, the trainer and the normaliser.
 PIECE, TRAINER, NORMALIZER = 1, 2, 3
 TEXT, SCORE, KIND = 1, 2, 3
-SPACE_AS_SUFFIX = 24
+MODEL_TYPE, SPACE_AS_SUFFIX = 3, 24
 CHARACTER_MAP, ADD_DUMMY_SPACE, REMOVE_EXTRA_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 VARINT, FIXED_64, DELIMITED, FIXED_32 = 0, 1, 2, 5
 
+# For each place in a text at which a rule starts, its end and its replacement.
+Rules = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A compiled character map: a double-array trie of byte strings, then their replacements."""
@@ -30,8 +34,8 @@ class CharacterMap:
         self.offsets = (self.units >> 10) << ((self.units & 0x200) >> 6)
         self.replacements = blob[4 + size :]
 
-    def longest_matches(self, text: bytes) -> dict[int, tuple[int, bytes]]:
-        """For each place at which a rule starts, the end and the replacement of the longest one."""
+    def longest_matches(self, text: bytes) -> Rules:
+        """The longest rule at each place of a text."""
         if not len(self.units):
             return {}
         # All places walk the trie together, a byte per step. No rule holds the byte 0xFF.
@@ -87,7 +91,7 @@ class PieceModel:
             pieces=[entry[TEXT] for entry in entries],
             scores=np.array([struct.unpack("<f", e.get(SCORE, bytes(4)))[0] for e in entries]),
             kinds=np.array([entry.get(KIND, NORMAL) for entry in entries]),
-            is_unigram=trainer.get(KIND, 1) == 1,
+            is_unigram=trainer.get(MODEL_TYPE, UNIGRAM) == UNIGRAM,
             character_map=CharacterMap(normalizer.get(CHARACTER_MAP, b"")),
             user_symbols=re.compile(longest_first) if symbols else None,
             add_dummy_space=bool(normalizer.get(ADD_DUMMY_SPACE, True)),
@@ -105,7 +109,16 @@ class PieceModel:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        data, origins = self._replace_prefixes(text)
+        rules, first = self._matching_rules(text), 0
+        while self.remove_extra_spaces:
+            end, output = rules.get(first, (first + 1, text[first : first + 1]))
+            if output != b" ":
+                break
+            first = end
+        if first == len(text):
+            return b"", np.array([first], np.int32)
+
+        data, origins = _replace_prefixes(text, rules)
         if self.remove_extra_spaces:
             # Spaces that one rule puts after its own other output are not extra.
             is_space, places = data == ord(" "), np.arange(len(data))
@@ -113,14 +126,11 @@ class PieceModel:
             same_rule = origins[:-1] == origins[first_space]
             needed = ~is_space | (same_rule & (first_space > 0))
             data, origins = data[needed], origins[np.append(needed, True)]
-        if not (len(data) or text and not self.remove_extra_spaces):
-            return b"", origins
-
         normalized = data.tobytes().replace(b" ", self.space)
         origins = origins.repeat(np.append(np.where(data == ord(" "), len(self.space), 1), 1))
         if self.add_dummy_space and not self.space_as_suffix:
             normalized = self.space + normalized
-            origins = np.append(origins[:1].repeat(len(self.space)), origins)
+            origins = np.append(np.full(len(self.space), first, np.int32), origins)
         end = len(normalized)
         while self.remove_extra_spaces and normalized.endswith(self.space, 0, end):
             end -= len(self.space)
@@ -130,22 +140,26 @@ class PieceModel:
             origins = np.append(origins, origins[-1:].repeat(len(self.space)))
         return normalized, origins
 
-    def _replace_prefixes(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place, left to right. User-defined symbols stay as they are."""
-        places = np.arange(len(text) + 1, dtype=np.int32)
-        starts_character = np.frombuffer(text + b" ", np.uint8) & 0xC0 != 0x80
-        source = np.maximum.accumulate(places * starts_character)
-        matches = self.character_map.longest_matches(text)
+    def _matching_rules(self, text: bytes) -> Rules:
+        """User-defined symbols stay as they are, whatever the character map says."""
+        rules = self.character_map.longest_matches(text)
         if self.user_symbols:
-            matches |= {m.start(): (m.end(), m[0]) for m in self.user_symbols.finditer(text)}
-        parts, origins, done = [], [], 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [text[done:start], replacement]
-                origins += [source[done:start], np.full(len(replacement), start, np.int32)]
-                done = end
-        replaced = b"".join([*parts, text[done:]])
-        return np.frombuffer(replaced, np.uint8), np.concatenate([*origins, source[done:]])
+            rules |= {m.start(): (m.end(), m[0]) for m in self.user_symbols.finditer(text)}
+        return rules
+
+
+def _replace_prefixes(text: bytes, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """Apply the rules from left to right. Returns the bytes, and where each came from."""
+    starts_character = np.frombuffer(text + b" ", np.uint8) & 0xC0 != 0x80
+    source = np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * starts_character)
+    parts, origins, done = [], [], 0
+    for start, (end, replacement) in sorted(rules.items()):
+        if start >= done:
+            parts += [text[done:start], replacement]
+            origins += [source[done:start], np.full(len(replacement), start, np.int32)]
+            done = end
+    replaced = b"".join([*parts, text[done:]])
+    return np.frombuffer(replaced, np.uint8), np.concatenate([*origins, source[done:]])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
