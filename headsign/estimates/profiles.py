@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from headsign.session import in_parallel, materialize, materialize_measured
 HOURS = range(24)
 # K-means can settle on a poor split, so the best of several starts is kept.
 STARTS = 4
-MAX_ITERATIONS = 100
+FIRST_ITERATIONS = 400
 
 
 def cluster_stops(silver_calls: DataFrame, clusters: int = 4) -> DataFrame:
@@ -46,12 +46,19 @@ def cluster_stops(silver_calls: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
+def fit_until_settled(
+    vectors: DataFrame, clusters: int, seed: int, iterations: int = FIRST_ITERATIONS
+) -> KMeansModel:
+    """Fit k-means, and again with more iterations for as long as it uses them all up."""
+    means = KMeans(k=clusters, seed=seed, predictionCol="cluster_id")
+    while (model := means.setMaxIter(iterations).fit(vectors)).summary.numIter >= iterations:
+        iterations *= 4
+    return model
+
+
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    starts = [
-        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
-        for seed in range(STARTS)
-    ]
-    models = in_parallel(profiles.sparkSession, *[partial(start.fit, vectors) for start in starts])
+    starts = [partial(fit_until_settled, vectors, clusters, seed) for seed in range(STARTS)]
+    models = in_parallel(profiles.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headsign.analytics.predictions import SERVICE
@@ -22,7 +22,8 @@ from headsign.session import materialize, materialize_measured
 FEATURE_LEVELS = (["is_real_time"], ["lead_band"], ["held_before"], ["line_ref"])
 # A coarser rate weighs as much as this many examples.
 PRIOR_WEIGHT = 20
-LEAD_BAND_SECONDS, LAST_LEAD_BAND = 300, 14
+# So many bands of lead time are equally wide, and each later one is twice as wide as the last.
+LEAD_BAND_SECONDS, EVEN_LEAD_BANDS = 300, 14
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,13 @@ class RevisionRiskModel:
         return scored
 
 
+def lead_band(seconds: Column) -> Column:
+    """The number of the band that a lead time falls into."""
+    even = seconds / LEAD_BAND_SECONDS
+    widening = EVEN_LEAD_BANDS + F.log2(even / EVEN_LEAD_BANDS)
+    return F.floor(F.when(even < EVEN_LEAD_BANDS, even).otherwise(widening))
+
+
 def labelled_predictions(clean: DataFrame) -> DataFrame:
     """The distinct predictions that the next poll could confirm, with features and ``revised``.
 
@@ -64,7 +72,6 @@ def labelled_predictions(clean: DataFrame) -> DataFrame:
     """
     by_poll = Window.partitionBy(*SERVICE, DEPARTURE).orderBy(POLL)
     next_time = F.col("next_time")
-    lead_band = F.floor(seconds_between(POLL, DEPARTURE) / LEAD_BAND_SECONDS)
     copies = F.create_map(F.lit(True), F.col("tracked"), F.lit(False), F.col("untracked"))
     return (
         clean.groupBy(*SERVICE, DEPARTURE, POLL)
@@ -77,7 +84,7 @@ def labelled_predictions(clean: DataFrame) -> DataFrame:
             {
                 "revised": ~F.lead(POLL).over(by_poll).eqNullSafe(next_time),
                 "held_before": F.lag(next_time).over(by_poll).eqNullSafe(F.col(POLL)),
-                "lead_band": F.least(lead_band, F.lit(LAST_LEAD_BAND)),
+                "lead_band": lead_band(seconds_between(POLL, DEPARTURE)),
             }
         )
         .where(next_time <= F.least(DEPARTURE, F.col(POLL) + minutes(MAX_POLL_GAP_MINUTES)))

@@ -13,7 +13,6 @@ from headsign.model.rules import clean_calls
 from headsign.model.tables import CALL_KEY, DEPARTURE, POLL, POLL_DATE, WHOLE, TableSpec
 from headsign.operators.batches import latest_batch
 from headsign.operators.membership import build_filter, probe_filter
-from headsign.session import materialize_measured
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
 
@@ -23,6 +22,7 @@ HLL_REGISTER_BITS = 14
 QUANTILE_ACCURACY = 2_000
 # Counting this many codes at a time keeps every count within 1 / 70,000 of all rows.
 TRACKED_CODES = 150_000
+BUCKETS_PER_PLACE = 16
 
 DAILY_SKETCHES = TableSpec(
     "daily_call_sketches",
@@ -76,17 +76,19 @@ def lead_time_quantiles(calls: DataFrame) -> DataFrame:
 
 
 def frequent_stops(calls: DataFrame, places: int = 20, tracked: int = TRACKED_CODES) -> DataFrame:
-    """The stop codes with the most rows, found in fixed memory by a frequent-items sketch."""
+    """The stop codes with the most rows, found in fixed memory by a frequent-items sketch.
+
+    The sketch names only the codes that stand out from its error. Any others will do for the places
+    left, so one code from each of some hash buckets competes too. All these are counted exactly.
+    """
     codes = calls.select("stop_code").where(F.isnotnull("stop_code"))
     sketch = F.call_function("approx_top_k", F.col("stop_code"), F.lit(places), F.lit(tracked))
-    top, measured = materialize_measured(
-        codes.agg(sketch.alias("top")).select(F.inline("top")).toDF("stop_code", "estimated_rows"),
-        found=F.count("*"),
-    )
-    if measured["found"] < places:
-        # The sketch leaves out codes whose counts are within its error; any of those will do.
-        rare = codes.distinct().join(top, "stop_code", "left_anti").orderBy("stop_code")
-        top = top.union(rare.limit(places - measured["found"]).select("stop_code", F.lit(1)))
+    frequent = codes.agg(sketch.alias("top")).select(F.explode("top.item").alias("stop_code"))
+    bucket = F.pmod(F.xxhash64("stop_code"), F.lit(BUCKETS_PER_PLACE * places))
+    others = codes.groupBy(bucket).agg(F.min("stop_code").alias("stop_code")).select("stop_code")
+    # There is at most one candidate per place and one per bucket.
+    candidates = codes.join(F.broadcast(frequent.union(others)), "stop_code", "left_semi")
+    top = candidates.groupBy("stop_code").agg(F.count("*").alias("estimated_rows"))
     most_first = [F.desc("estimated_rows"), "stop_code"]
     place = F.row_number().over(Window.orderBy(most_first))
     return top.orderBy(most_first).limit(places).select(place.alias("place"), "*")

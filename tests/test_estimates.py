@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from headsign.catalog import all_queries
-from headsign.estimates import queries, revision_risk, sketches
+from headsign.estimates import profiles, queries, revision_risk, sketches
 from headsign.estimates.run_times import RunTimeModel
 from headsign.model.tables import CALL_KEY, DEPARTURE, DIM_STOPS, POLL
 from headsign.operators.membership import build_filter, probe_filter
@@ -70,11 +71,26 @@ def test_frequent_stops_have_the_greatest_counts(spark, folder):
 
 
 def test_frequent_stops_fill_their_places_when_the_sketch_overflows(spark):
-    code = F.when(F.col("id") % 3 == 0, "HUB").otherwise(F.col("id").cast("string"))
+    code = F.when(F.col("id") % 3 == 0, "HUB").otherwise(F.expr("string(id div 6)"))
     calls = spark.range(30_000).select(code.alias("stop_code"))
     top = rows_of(sketches.frequent_stops(calls, tracked=100))
     assert len({row[1] for row in top}) == 20
-    assert top[0][1:] == ("HUB", pytest.approx(10_000, abs=30_000 * 3.5 / 256))
+    assert top[0][1] == "HUB"
+    assert [row[2] for row in top] == [10_000] + [4] * 19
+
+
+def test_long_leads_fall_into_widening_bands(spark):
+    minutes = F.explode(F.lit([0, 5, 69, 70, 139, 140, 280, 1440])).alias("minutes")
+    leads = spark.range(1).select(minutes)
+    bands = rows_of(leads.select(revision_risk.lead_band(F.col("minutes") * 60)))
+    assert [band for (band,) in bands] == [0, 1, 13, 14, 14, 15, 16, 18]
+
+
+def test_k_means_goes_on_until_it_has_settled(spark):
+    points = spark.range(60, numPartitions=1).select(F.array(F.pow("id", 2)).alias("point"))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    hurried, patient = (profiles.fit_until_settled(vectors, 3, 0, limit) for limit in (1, 400))
+    assert hurried.summary.numIter == patient.summary.numIter > 1
 
 
 def test_screening_never_misses_a_seen_call(spark, folder):
