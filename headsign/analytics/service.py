@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headsign.functions.times import epoch_micros, minutes, seconds_between
@@ -67,14 +67,14 @@ def headway_regularity(calls: DataFrame) -> DataFrame:
     """
     place = ["line_ref", "direction_ref", "stop_code"]
     horizon = F.col(POLL) + minutes(HEADWAY_HORIZON_MINUTES)
-    previous = F.lag(DEPARTURE).over(Window.partitionBy(*place, POLL).orderBy(DEPARTURE))
-    gap = F.col("gap")
+    times, gap = F.col("times"), F.col("gap")
+    gaps = F.transform(times, lambda time, index: seconds_between(F.get(times, index - 1), time))
     return (
         clean_calls(calls)
         .where(F.col(DEPARTURE).between(F.col(POLL), horizon))
-        .select(*place, POLL, DEPARTURE)
-        .distinct()
-        .withColumn("gap", seconds_between(previous, DEPARTURE))
+        .groupBy(*place, POLL)
+        .agg(F.sort_array(F.collect_set(DEPARTURE)).alias("times"))
+        .select(*place, F.explode(gaps).alias("gap"))
         .where(gap.isNotNull())
         .groupBy(*place)
         .agg(

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headsign.operators.running import Ordering, number_rows
+from headsign.operators.skew import salted_join
 from headsign.session import materialize
 
+MAX_UNSALTED_PAIRS = 10_000
+
 
 def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction) -> DataFrame:
     """All pairs of sets whose Jaccard similarity is at least ``threshold``, exactly.
@@ -39,15 +42,23 @@ def similar_sets(members: DataFrame, owner: str, item: str, threshold: Fraction)
 
     of_both = threshold / (1 + threshold)
     remaining, size = F.col("remaining"), F.col("size")
-    small = listed.where(at_least(remaining, 2 * of_both, size)).select(
+    is_small = at_least(remaining, 2 * of_both, size)
+    is_large = at_least(remaining, threshold, size)
+    small = listed.where(is_small).select(
         "item", F.struct("size", "owner").alias("small"), remaining.alias("small_remaining")
     )
-    large = listed.where(at_least(remaining, threshold, size)).select(
+    large = listed.where(is_large).select(
         "item", F.struct("size", "owner").alias("large"), remaining.alias("large_remaining")
     )
+    # An item that is at the front of many sets, such as the hub of short lines, is spread out.
+    pairs_per_item = materialize(
+        listed.groupBy("item")
+        .agg((F.count_if(is_small).cast("double") * F.count_if(is_large)).alias("pairs"))
+        .where(F.col("pairs") > MAX_UNSALTED_PAIRS)
+    )
     both_sizes = F.col("small.size") + F.col("large.size")
     candidates = (
-        small.join(large, "item")
+        salted_join(large, small, ["item"], pairs_per_item, ["large"])
         .where(F.col("small") < F.col("large"))
         .where(at_least(F.least("small_remaining", "large_remaining"), of_both, both_sizes))
         .select("small", "large")
