@@ -36,17 +36,17 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three departures at every known stop, as of the newest poll."""
     data = DataFolder(spark, data_dir)
-    return service.departure_board(data.calls, rules.current_stops(data.stops))
+    return service.departure_board(data.received_calls, rules.current_stops(data.stops))
 
 
 def final_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the last prediction made before each departure."""
-    return service.final_departures(DataFolder(spark, data_dir).calls)
+    return service.final_departures(DataFolder(spark, data_dir).received_calls)
 
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between vehicles, bunching and expected waits, per line, direction and stop."""
-    return service.headway_regularity(DataFolder(spark, data_dir).calls)
+    return service.headway_regularity(DataFolder(spark, data_dir).received_calls)
 
 
 def service_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,22 +62,22 @@ def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long passengers wait when changing lines within a station."""
     data = DataFolder(spark, data_dir)
-    return transfers.transfer_waits(data.calls, data.current_stops())
+    return transfers.transfer_waits(data.received_calls, data.current_stops())
 
 
 def realtime_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of predictions from tracked vehicles, per line, day and lead time."""
-    return predictions.realtime_coverage(DataFolder(spark, data_dir).calls)
+    return predictions.realtime_coverage(DataFolder(spark, data_dir).received_calls)
 
 
 def prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each line's departures move from one poll to the next."""
-    return predictions.prediction_revisions(DataFolder(spark, data_dir).calls)
+    return predictions.prediction_revisions(DataFolder(spark, data_dir).received_calls)
 
 
 def prediction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each departure followed through its revisions, with its total drift."""
-    return predictions.prediction_chains(DataFolder(spark, data_dir).calls)
+    return predictions.prediction_chains(DataFolder(spark, data_dir).received_calls)
 
 
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

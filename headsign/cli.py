@@ -7,19 +7,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from headsign.catalog import all_queries
 from headsign.model import rules
+from headsign.model.feeds import LINES, STOPS
 from headsign.model.tables import BRONZE_CALLS, LAYER_TABLES
 from headsign.operators.constraints import LoadRejected
-from headsign.plans import backfill, cycle, daily, exchange, repair
+from headsign.plans import backfill, cycle, daily, exchange, repair, retention
 from headsign.session import build_session, temporary_stages
 from headsign.sources.database import Database
 from headsign.sources.folder import DataFolder
 from headsign.sources.landing import LAYOUTS, Landing
+from headsign.sources.responses import unpack_newest_poll
 from headsign.sources.warehouse import Warehouse
 from headsign.streaming.layers import stream_star
 from headsign.streaming.sinks import Progress
@@ -50,22 +53,22 @@ def adopt(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def run_cycle(spark: SparkSession, arguments: Arguments) -> int:
-    """Take the newest landed poll of each feed through the ten jobs, or through the named ones."""
+    """Store the landed polls and take the newest through the ten jobs, or run the named jobs."""
     outcomes = cycle.run_cycle(
         _warehouse(spark, arguments),
         _landing(spark, arguments),
         arguments.job or cycle.JOBS,
-        newest_poll_only=not arguments.all_polls,
+        newest_poll_only=arguments.newest_only,
         null_is_newest=not arguments.skip_untimed,
     )
     return REJECTED if any(outcome.violations for outcome in outcomes) else 0
 
 
 def run_backfill(spark: SparkSession, arguments: Arguments) -> None:
-    """Build silver and the star from the whole bronze history."""
+    """Complete silver and the star from the whole bronze history. Stored ids never change."""
     warehouse = _warehouse(spark, arguments)
     if not arguments.daily:
-        logger.info("%d facts stored", backfill.backfill_star(warehouse).changed)
+        logger.info("%d facts added", backfill.backfill_star(warehouse).changed)
         return
     backfill.backfill_stops_and_lines(warehouse)
     for write in daily.write_days(warehouse):
@@ -80,11 +83,20 @@ def run_stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def run_repair(spark: SparkSession, arguments: Arguments) -> None:
-    """Promote the calls that arrived late, then add every fact that the star still lacks."""
-    warehouse = _warehouse(spark, arguments)
-    logger.info("%d late calls promoted", repair.promote_late_calls(warehouse).count())
-    recovered = repair.recover_orphan_calls(warehouse, _landing(spark, arguments))
-    logger.info("%d facts recovered", recovered.count())
+    """Promote every late, skipped or newly landed poll, and add every fact that the star lacks."""
+    warehouse, landing = _warehouse(spark, arguments), _landing(spark, arguments)
+    logger.info("%d facts caught up", repair.catch_up(warehouse, landing).changed)
+    logger.info("%d facts recovered", repair.recover_orphan_calls(warehouse, landing).count())
+
+
+def run_expire(spark: SparkSession, arguments: Arguments) -> None:
+    """Archive old facts, and the unused stops and lines that the newest landed polls omit."""
+    landing = _landing(spark, arguments)
+    listings = [unpack_newest_poll(landing.read(feed), feed).records for feed in (STOPS, LINES)]
+    if any(listing.isEmpty() for listing in listings):
+        raise ValueError(f"{landing.root} must hold a poll of the stops and one of the lines.")
+    codes = retention.expire_history(_warehouse(spark, arguments), arguments.keep_from, *listings)
+    codes.groupBy("dimension", "action").count().orderBy("dimension", "action").show()
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -106,7 +118,7 @@ def import_calls(spark: SparkSession, arguments: Arguments) -> None:
     """Append the newest poll of a call table in a relational database to bronze."""
     database, bronze = _database(spark, arguments), _warehouse(spark, arguments)[BRONZE_CALLS]
     batch = exchange.import_latest_calls(database, arguments.table, arguments.camel_case)
-    load = bronze.append_numbered(bronze.unseen(batch, rules.POLL_ORDER), rules.silver_id_order())
+    load = bronze.deliver(bronze.unseen(batch, rules.POLL_ORDER), rules.silver_id_order())
     logger.info("%d calls imported", load.changed)
 
 
@@ -164,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     added = command("cycle", run_cycle, layers, landing)
     added.add_argument("--job", action="append", choices=cycle.JOBS, help="may be repeated")
-    added.add_argument("--all-polls", action="store_true", help="store older polls in bronze too")
+    added.add_argument("--newest-only", action="store_true", help="do not store older polls")
     added.add_argument("--skip-untimed", action="store_true", help="ignore rows with no poll time")
 
     added = command("backfill", run_backfill, layers)
@@ -177,6 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("repair", run_repair, layers, landing)
 
+    added = command("expire", run_expire, layers, landing)
+    added.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date kept")
+
     added = command("compact", compact, layers)
     added.add_argument("--min-loads", type=int, default=2, help="leave tables with fewer loads")
 

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headsign.analytics.journeys import SEGMENT, with_hop_metres
+from headsign.model.feeds import TIMETABLE
 from headsign.model.tables import POLL
 from headsign.session import in_parallel, materialize
 from headsign.sources.journeys import MAX_RUN_SECONDS, plausible_hops, read_journeys
+from headsign.sources.responses import skim
 
 LINE_SEGMENT = ["line_ref", *SEGMENT]
 SECONDS_WITHOUT_EXAMPLES = 120
@@ -75,11 +77,10 @@ def predict_newest_day(responses: DataFrame, stops: DataFrame) -> DataFrame:
     """Fit on the hops that leave before the newest poll's date, and predict all others."""
     journeys = read_journeys(responses)
     hops = plausible_hops(journeys).where(F.isnotnull("line_ref"))
-    with_calls = read_journeys(responses, ["stop_code"]).where(F.size("calls") > 0)
     examples, (newest_date,) = in_parallel(
         responses.sparkSession,
         lambda: materialize(hops.select(*LINE_SEGMENT, "departure_time", "run_seconds").distinct()),
-        lambda: with_calls.agg(F.max(F.to_date(POLL))).first(),
+        lambda: skim(responses, TIMETABLE).records.agg(F.max(F.to_date(POLL))).first(),
     )
     held_out = F.to_date("departure_time") >= F.lit(newest_date)
     model = RunTimeModel.fit(examples.where(~held_out), stops)

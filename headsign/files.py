@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
+
 from pyspark.sql import SparkSession
 
+# The local file system renames over an existing file, so this process takes turns.
+_claiming = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
@@ -17,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
     def resolve(self) -> str:
         """The full address, which means the same from any working directory. It must exist."""
         return self._system.getFileStatus(self._path).getPath().toString()
@@ -44,13 +53,20 @@ class Folder:
         separator = f",{self._system.getUri().getScheme()}:/"
         return sorted(path.rpartition("/")[2] for path in listing.split(separator))
 
-    def write_text(self, name: str, text: str = "") -> None:
-        """Write a small file, which must not exist yet."""
-        stream = self._system.create(self._new_path(self._path, name), False)
+    def claim(self, name: str, text: str) -> bool:
+        """Make a small file appear with all its text at once. False if the name is taken."""
+        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        with _claiming:
+            target = self._new_path(self._path, name)
+            claimed = not self._system.exists(target) and self._system.rename(draft, target)
+        if not claimed:
+            self._system.delete(draft, False)
+        return claimed
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))

@@ -15,6 +15,7 @@ from headsign.model.tables import (
     DEPARTURE,
     POLL,
     QUARANTINE,
+    RECEIPTS,
     TEXT,
     TIME,
     TableSpec,
@@ -75,6 +76,11 @@ class Feed:
         """Where the feed's loads set faulty responses aside."""
         return replace(QUARANTINE, name=f"quarantine_{self.name}")
 
+    @property
+    def receipts(self) -> TableSpec:
+        """Where the feed's loads note the responses that have reached bronze."""
+        return replace(RECEIPTS, name=f"receipts_{self.name}")
+
     def record_type(self, columns: Collection[str] | None = None) -> StructType:
         """The JSON type of a record, with only the fields behind ``columns`` if given."""
         record = StructType()

@@ -23,6 +23,7 @@ POLL = "response_timestamp"
 DEPARTURE = "expected_departure_time"
 ARRIVAL = "expected_arrival_time"
 POLL_DATE = "poll_date"
+BLOCK = "id_block"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ class TableSpec:
 
     Parquet can't skip data by a zone-less time, so ``dates`` names extra date columns that are
     stored beside the rows, each with the time it comes from; ``poll_date`` partitions the files.
-    ``locator`` is a stored column that the key determines: a search for a batch's keys reads only
-    the batch's dates, or its range of other values.
+    ``locator`` is one of those dates, or a column of whole numbers, that the key determines. A
+    search for a batch's keys reads only the loads that overlap the batch's range of it, and there
+    only the batch's partitions: its dates, or its blocks of ``2**block_bits`` numbers.
     """
 
     name: str
@@ -56,6 +58,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     dates: Mapping[str, str] = field(default_factory=dict)
     locator: str | None = None
+    block_bits: int = 0
 
     @property
     def schema(self) -> StructType:
@@ -65,6 +68,29 @@ class TableSpec:
     def required(self) -> tuple[str, ...]:
         return tuple(name for name in self.columns if self.checked and name not in self.optional)
 
+    @property
+    def locator_partition(self) -> str | None:
+        if self.locator in self.dates:
+            return self.locator
+        return BLOCK if self.block_bits else None
+
+    @property
+    def partitions(self) -> list[str]:
+        """The columns that partition a load's files, outermost first."""
+        names = [self.locator_partition, POLL_DATE if POLL_DATE in self.dates else None]
+        return [name for name in dict.fromkeys(names) if name]
+
+    @property
+    def referrers(self) -> list[tuple[TableSpec, str]]:
+        """The layer tables with a foreign key to this one, each with the key's column."""
+        links = [(spec, key) for spec in LAYER_TABLES for key in spec.foreign_keys]
+        return [(spec, key.column) for spec, key in links if key.parent == self]
+
+
+def archive_of(spec: TableSpec) -> TableSpec:
+    """The table that takes the rows that expire from a table of the star."""
+    return replace(spec, name=f"archived_{spec.name}", foreign_keys=())
+
 
 CALL_COLUMNS = {
     "stop_code": TEXT,
@@ -185,6 +211,7 @@ FACTS = TableSpec(
     ),
     dates={"departure_date": DEPARTURE},
     locator="id",
+    block_bits=24,
 )
 
 LAYER_TABLES = (
@@ -209,3 +236,10 @@ QUARANTINE = TableSpec(
     key=("feed", "response_id"),
     locator="response_id",
 )
+RECEIPTS = TableSpec(
+    "receipts",
+    "bronze",
+    {"response_id": WHOLE, "digest": WHOLE},
+    key=("response_id", "digest"),
+    locator="response_id",
+)

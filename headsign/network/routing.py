@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from headsign.functions.times import MICROS_PER_SECOND
 from headsign.model.rules import clean_calls
+from headsign.model.feeds import TIMETABLE
 from headsign.model.tables import POLL, ROUTE
-from headsign.operators.batches import latest_batch
 from headsign.operators.graph import relax_until_stable, shortest_paths
 from headsign.session import materialize
 from headsign.sources.journeys import read_journeys, timed_hops
+from headsign.sources.responses import newest_pages, skim
 
 JOURNEY = ("response_id", "journey_no")
 
@@ -85,9 +86,7 @@ def earliest_arrival(responses: DataFrame) -> DataFrame:
 
 def _newest_journeys(responses: DataFrame) -> DataFrame:
     """The journeys of the newest poll with calls. Only its responses are decoded in full."""
-    with_calls = read_journeys(responses, ["stop_code"]).where(F.size("calls") > 0)
-    pages = materialize(with_calls.select("response_id", POLL).distinct())
-    newest = materialize(latest_batch(pages, POLL, null_is_newest=False))
+    newest = newest_pages(skim(responses, TIMETABLE))
     journeys = read_journeys(responses.join(newest, "response_id", "left_semi"))
     return journeys.join(newest, ["response_id", POLL], "left_semi")
 

@@ -36,20 +36,25 @@ def new_rows(
     return batch.where(~comparable).unionByName(unseen)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str | None = None
+) -> DataFrame:
     """The table after each batch row inserts its key or overwrites all its columns.
 
-    Nothing is deleted, nulls overwrite values, and no row is too old to win. The added column
-    ``action`` says whether a row was inserted, updated (even by equal values) or kept.
+    Nothing is deleted, and nulls overwrite values. No row is too old to win, unless ``time`` names
+    a column in which the stored row is later. The added column ``action`` says whether a row was
+    inserted, updated (even by equal values) or kept.
     """
     columns = stored.columns
     before = stored.select(*keys, F.struct(*columns).alias("_before"))
     offered = batch.select(*keys, F.struct(*columns).alias("_offered"))
-    action = F.when(F.isnull("_offered"), KEPT).when(F.isnull("_before"), INSERTED)
+    stays = F.isnull("_offered")
+    if time:
+        stays |= F.col("_before")[time] > F.col("_offered")[time]
+    row = F.when(stays, F.col("_before")).otherwise(F.col("_offered"))
+    action = F.when(stays, KEPT).when(F.isnull("_before"), INSERTED).otherwise(UPDATED)
     return (
         before.join(offered, list(keys), "full")
-        .select(
-            F.coalesce("_offered", "_before").alias("_row"), action.otherwise(UPDATED).alias(ACTION)
-        )
+        .select(row.alias("_row"), action.alias(ACTION))
         .select("_row.*", ACTION)
     )

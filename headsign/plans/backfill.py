@@ -1,4 +1,4 @@
-"""Rebuild silver and gold from the whole bronze history, with no loop over polls."""
+"""Complete silver and gold from the whole bronze history, with no loop over polls."""
 
 from __future__ import annotations
 
@@ -22,11 +22,12 @@ from headsign.model.tables import (
     SILVER_LINES,
     SILVER_STOPS,
     TableSpec,
+    archive_of,
 )
 from headsign.operators.merge import new_rows
 from headsign.operators.rows import keep_last
 from headsign.operators.running import by_time, number_rows, sum_before, with_running
-from headsign.plans.gold import facts_of
+from headsign.plans.gold import append_missing_facts, facts_of
 from headsign.session import in_parallel, materialize, materialize_measured
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
@@ -34,48 +35,69 @@ from headsign.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def backfill_star(warehouse: Warehouse) -> Load:
-    """Replace silver and the star with what all stored polls give, late ones included.
+def backfill_star(warehouse: Warehouse, bronze_calls: DataFrame | None = None) -> Load:
+    """Add to silver and the star what all stored polls give, late ones included.
 
-    Conflicting dimension rows reject nothing here: the last wins. The same history always gives
-    the same ids. Returns the load of the facts.
+    Conflicting dimension rows reject nothing here: the last wins. Stored calls and facts keep their
+    ids, and on empty layers the same history always gives the same ones. Returns the added facts.
     """
-    backfill_silver_and_dimensions(warehouse)
-    return warehouse[FACTS].replace(facts_of(warehouse, warehouse[SILVER_CALLS].read()))
+    backfill_silver_and_dimensions(warehouse, bronze_calls)
+    facts = warehouse[FACTS].exclusive()
+    if facts.load_count():
+        return append_missing_facts(warehouse)
+    return facts.append(facts_of(warehouse, warehouse[SILVER_CALLS].read()))
 
 
-def backfill_silver_and_dimensions(warehouse: Warehouse) -> None:
-    """Replace the three silver tables and the three dimensions, the feeds side by side."""
+def backfill_silver_and_dimensions(
+    warehouse: Warehouse, bronze_calls: DataFrame | None = None
+) -> None:
+    """Complete the three silver tables and the three dimensions, the feeds side by side."""
 
     def calls_and_directions() -> None:
-        backfill_directions(warehouse, backfill_silver_calls(warehouse).rows)
+        backfill_silver_calls(warehouse, bronze_calls)
+        backfill_directions(warehouse, warehouse[SILVER_CALLS].read())
 
     in_parallel(warehouse.spark, calls_and_directions, lambda: backfill_stops_and_lines(warehouse))
 
 
 def backfill_stops_and_lines(warehouse: Warehouse) -> None:
-    """Replace the stops and the lines in silver and gold with the newest that bronze describes."""
+    """Bring in the newest stops and lines that bronze describes. None is removed or made older."""
 
-    def stops() -> None:
-        current = rules.current_stops(warehouse[BRONZE_STOPS].read())
-        warehouse[DIM_STOPS].replace(warehouse[SILVER_STOPS].replace(current).rows)
+    def load(silver: TableSpec, dimension: TableSpec, current: DataFrame) -> None:
+        described = warehouse[silver].upsert(current, unless_older=True).rows
+        warehouse[dimension].upsert(not_expired(warehouse, dimension, described), unless_older=True)
+
+    stops, lines = warehouse[BRONZE_STOPS], warehouse[BRONZE_LINES]
+    in_parallel(
+        warehouse.spark,
+        lambda: load(SILVER_STOPS, DIM_STOPS, rules.current_stops(stops.read())),
+        lambda: load(SILVER_LINES, DIM_LINES, rules.current_lines(lines.read())),
+    )
 
-    def lines() -> None:
-        current = rules.current_lines(warehouse[BRONZE_LINES].read())
-        warehouse[DIM_LINES].replace(warehouse[SILVER_LINES].replace(current).rows)
 
-    in_parallel(warehouse.spark, stops, lines)
+def not_expired(warehouse: Warehouse, dimension: TableSpec, rows: DataFrame) -> DataFrame:
+    """The rows whose code has not been archived, or that describe it anew since then."""
+    archive = warehouse[archive_of(dimension)]
+    if not archive.load_count():
+        return rows
+    archived = archive.read().select(*dimension.key, F.col(POLL).alias("_archived"))
+    is_news = F.isnull("_archived") | (F.col(POLL) > F.col("_archived"))
+    return rows.join(archived, list(dimension.key), "left").where(is_news).drop("_archived")
 
 
 def backfill_silver_calls(warehouse: Warehouse, bronze: DataFrame | None = None) -> Load:
-    """Replace the silver calls with those of ``bronze``, by default the whole bronze table."""
-    calls = rules.silver_calls(warehouse[BRONZE_CALLS].read() if bronze is None else bronze)
-    return warehouse[SILVER_CALLS].replace(number_rows(calls, "id", rules.silver_id_order()))
+    """Append the clean calls of ``bronze``, by default the whole table, that silver lacks."""
+    silver = warehouse[SILVER_CALLS].exclusive()
+    calls = rules.clean_calls(warehouse[BRONZE_CALLS].read() if bronze is None else bronze)
+    if not silver.load_count():
+        return silver.append(number_rows(rules.silver_calls(calls), "id", rules.silver_id_order()))
+    return silver.append_numbered(silver.unseen(calls, rules.POLL_ORDER), rules.silver_id_order())
 
 
 def backfill_directions(warehouse: Warehouse, silver_calls: DataFrame) -> Load:
-    """Replace the direction dimension so that every one of the calls finds its direction."""
-    return warehouse[DIM_DIRECTIONS].replace(rules.current_directions(silver_calls))
+    """Upsert the calls' directions, so that each finds its own. None goes back to an older poll."""
+    current = rules.current_directions(silver_calls)
+    return warehouse[DIM_DIRECTIONS].upsert(current, unless_older=True)
 
 
 def replay_line_loads(warehouse: Warehouse, polled_lines: DataFrame) -> DataFrame:

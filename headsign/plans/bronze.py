@@ -3,55 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headsign.model.feeds import STOPS, Feed
 from headsign.model.tables import POLL
-from headsign.operators.batches import latest_batch
-from headsign.operators.running import Ordering, by_id, by_time_then
-from headsign.session import in_parallel
-from headsign.sources.responses import DOCUMENT_ORDER, Unpacked, unpack
+from headsign.operators.running import Ordering, by_time_then
+from headsign.session import in_parallel, materialize, materialize_measured
+from headsign.sources.responses import Unpacked, as_landed, unpack, unpack_newest_poll
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
 
-# A response holds many records, so one task numbers those of at most 2**8 responses.
-RESPONSE_BLOCK_BITS = 8
 
-
-def load_feed(
-    warehouse: Warehouse, feed: Feed, responses: DataFrame, newest_poll_only: bool = False
-) -> Load:
+def load_feed(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Load:
     """Append the new records of landed responses to the feed's bronze table.
 
     Calls and lines are new if their content is, so an unchanged record keeps the time of its first
     poll. A stop's key includes the poll time, so every poll stores a full snapshot of the stops.
     """
-    unpacked = unpack(responses, feed)
-    records = unpacked.records
-    if newest_poll_only:
-        records = latest_batch(records, POLL, null_is_newest=False)
-    load, _ = in_parallel(
-        warehouse.spark,
-        lambda: append_records(warehouse, feed, records),
-        lambda: set_aside(warehouse, feed, unpacked),
+    return store(warehouse, feed, unpack(responses, feed))
+
+
+def load_unread(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Load:
+    """Like :func:`load_feed`, but skip the responses that this job or a stream has loaded before.
+
+    Loading one again would store its incomplete records twice, since a null key equals nothing.
+    """
+    unread, measured = materialize_measured(
+        warehouse[feed.receipts].unseen(materialize(receipts_of(responses))), responses=F.count("*")
     )
+    if not measured["responses"]:
+        return Load(warehouse[feed.bronze].create().read().limit(0), 0)
+    load = load_feed(warehouse, feed, responses.join(unread, "response_id", "left_semi"))
+    warehouse[feed.receipts].append(unread)
     return load
 
 
+def load_newest_poll(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> Load:
+    """Like :func:`load_feed`, but flatten only the newest poll. All faulty responses are kept."""
+    return store(warehouse, feed, unpack_newest_poll(responses, feed))
+
+
+def receipts_of(responses: DataFrame) -> DataFrame:
+    """What is remembered of loaded responses. The digest guards against an id that is used again."""
+    return responses.select("response_id", F.xxhash64("body").alias("digest"))
+
+
 def append_records(
     warehouse: Warehouse, feed: Feed, records: DataFrame, label: str | None = None
 ) -> Load:
     """Append the unseen records, under ids that keep their order for the silver jobs."""
     bronze, order = warehouse[feed.bronze], record_order(feed)
-    return bronze.append_numbered(bronze.unseen(records, order.columns), order, label)
+    return bronze.deliver(bronze.unseen(records, order.columns), order, label)
 
 
 def record_order(feed: Feed) -> Ordering:
     """The order in which records are stored: by poll and then as landed; stops just as landed."""
-    as_landed = by_id(*DOCUMENT_ORDER, block_bits=RESPONSE_BLOCK_BITS)
-    return as_landed if feed is STOPS else by_time_then(POLL, as_landed)
+    return as_landed() if feed is STOPS else by_time_then(POLL, as_landed())
 
 
 def set_aside(warehouse: Warehouse, feed: Feed, unpacked: Unpacked) -> None:
     """Keep each response that is malformed or lacks the record path, once, for inspection."""
     if unpacked.fault_count:
         warehouse[feed.quarantine].append_new(unpacked.faulty)
+
+
+def store(warehouse: Warehouse, feed: Feed, unpacked: Unpacked, label: str | None = None) -> Load:
+    """Append the records and set the faulty responses aside, side by side."""
+    load, _ = in_parallel(
+        warehouse.spark,
+        lambda: append_records(warehouse, feed, unpacked.records, label),
+        lambda: set_aside(warehouse, feed, unpacked),
+    )
+    return load

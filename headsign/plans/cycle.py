@@ -40,18 +40,21 @@ def run_cycle(
     warehouse: Warehouse,
     landing: Landing,
     jobs: Collection[str] = JOBS,
-    newest_poll_only: bool = True,
+    newest_poll_only: bool = False,
     null_is_newest: bool = True,
 ) -> list[Outcome]:
     """Run all ten jobs, or the named ones. Jobs hand over data only through the stored tables.
 
-    A rejected load leaves its table as it was and does not stop the other jobs.
+    Every landed poll is stored in bronze, unless ``newest_poll_only`` is set. The newest moves on
+    to the star, and the others wait for the catch-up. A rejected load leaves its table as it was
+    and does not stop the other jobs.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}.")
 
     def load_feed(feed: Feed) -> Load:
-        return bronze.load_feed(warehouse, feed, landing.read(feed), newest_poll_only)
+        load = bronze.load_newest_poll if newest_poll_only else bronze.load_unread
+        return load(warehouse, feed, landing.read(feed))
 
     steps: dict[str, Callable[[], Load]] = {
         "bronze_timetable": partial(load_feed, TIMETABLE),

@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 
 from headsign.functions.times import date_literal
 from headsign.model import rules
-from headsign.model.tables import (
-    BRONZE_CALLS,
-    DIM_DIRECTIONS,
-    FACTS,
-    POLL,
-    POLL_DATE,
-    SILVER_CALLS,
-)
+from headsign.model.tables import BRONZE_CALLS, FACTS, POLL, POLL_DATE, SILVER_CALLS
 from headsign.operators.running import number_rows
-from headsign.plans.gold import facts_of
+from headsign.plans.backfill import backfill_directions
+from headsign.plans.gold import append_facts
 from headsign.session import materialize
 from headsign.sources.warehouse import Warehouse
 
@@ -53,8 +47,8 @@ def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iter
 
     Several days are cleaned and numbered in one pass over bronze; a failure loses at most that.
     """
-    silver, facts = warehouse[SILVER_CALLS], warehouse[FACTS]
-    in_silver, finished = silver.labels(), facts.labels()
+    silver = warehouse[SILVER_CALLS].exclusive()
+    in_silver, finished = silver.labels(), warehouse[FACTS].labels()
     days = [day for day in _poll_dates(warehouse) if _label(day) not in finished]
     for start in range(0, len(days), days_per_pass):
         pass_days = days[start : start + days_per_pass]
@@ -64,7 +58,7 @@ def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iter
             if day in unpromoted:
                 silver.append(prepared.where(_polled_on([day])), _label(day))
                 yield Write(day, SILVER_CALLS.name, len(days) - done)
-            facts.append(facts_of(warehouse, silver.read_load(_label(day))), _label(day))
+            append_facts(warehouse, silver.read_load(_label(day)), _label(day))
             yield Write(day, FACTS.name, len(days) - done)
 
 
@@ -96,7 +90,7 @@ def _prepare(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     fresh = silver.unseen(calls, rules.POLL_ORDER)
     numbered = number_rows(fresh, "id", rules.silver_id_order(), after=silver.last_id())
     prepared = materialize(numbered.withColumn(POLL_DATE, F.to_date(POLL)), [POLL_DATE])
-    warehouse[DIM_DIRECTIONS].upsert(rules.current_directions(prepared))
+    backfill_directions(warehouse, prepared)
     return prepared
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headsign.model import rules
 from headsign.model.tables import (
@@ -13,7 +14,9 @@ from headsign.model.tables import (
     SILVER_CALLS,
     SILVER_LINES,
     SILVER_STOPS,
+    archive_of,
 )
+from headsign.operators.constraints import keep_matched
 from headsign.session import materialize
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
@@ -41,10 +44,42 @@ def publish_facts(warehouse: Warehouse) -> Load:
     Calls at unknown stops or on unknown lines are left out. An unknown direction rejects the load,
     as it means that the direction job has not run or has failed.
     """
-    newest = facts_of(warehouse, warehouse[SILVER_CALLS].latest_batch())
-    return warehouse[FACTS].append_new(materialize(newest))
+    return append_facts(warehouse, warehouse[SILVER_CALLS].latest_batch())
+
+
+def append_facts(warehouse: Warehouse, calls: DataFrame, label: str | None = None) -> Load:
+    """Append the facts of some silver calls, except those that are stored or archived."""
+    facts, archive = materialize(facts_of(warehouse, calls)), warehouse[archive_of(FACTS)]
+    if archive.load_count():
+        facts = materialize(archive.unseen(facts))
+    return warehouse[FACTS].append_new(facts, label)
+
+
+def append_missing_facts(warehouse: Warehouse) -> Load:
+    """Append the fact of every silver call that lacks one, after any direction that it needs."""
+    facts = warehouse[FACTS].exclusive()
+    calls = materialize(_calls_without_facts(warehouse))
+    directions = warehouse[DIM_DIRECTIONS].exclusive()
+    directions.append(rules.current_directions(calls).join(directions.read(), "id", "left_anti"))
+    return facts.append(rules.as_facts(calls))
 
 
 def facts_of(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """The facts that silver calls give, with the stops and lines that the star knows now."""
     return rules.facts(calls, warehouse[DIM_STOPS].read(), warehouse[DIM_LINES].read())
+
+
+def _calls_without_facts(warehouse: Warehouse) -> DataFrame:
+    """The silver calls at known stops on known lines whose facts are neither stored nor archived.
+
+    Counts per stop and line show where facts are missing, so ids are compared only there.
+    """
+    pair = ["stop_code", "line_ref"]
+    calls = warehouse[SILVER_CALLS].read()
+    facts = warehouse[FACTS].read().union(warehouse[archive_of(FACTS)].read())
+    known = rules.stop_and_line_parents(warehouse[DIM_STOPS].read(), warehouse[DIM_LINES].read())
+    balance = calls.select(*pair, F.lit(1).alias("owed")).union(facts.select(*pair, F.lit(-1)))
+    owed = balance.groupBy(*pair).agg(F.sum("owed").alias("owed")).where("owed > 0")
+    short = materialize(keep_matched(owed, known))
+    stored_ids = facts.join(short, pair, "left_semi").select(F.col("id").cast("bigint"))
+    return calls.join(short, pair, "left_semi").join(stored_ids, "id", "left_anti")

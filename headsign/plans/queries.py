@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headsign.model import rules
 from headsign.model.feeds import LINES, STOPS, TIMETABLE, Feed
 from headsign.model.tables import DIM_LINES
+from headsign.operators.merge import ACTION
 from headsign.plans import backfill, bronze, repair
 from headsign.sources.folder import DataFolder
 from headsign.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def backfill_dim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_dim_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction dimension of the whole history, each direction as its last call has it."""
     calls = rules.silver_calls(DataFolder(spark, data_dir).calls)
-    return backfill.backfill_directions(Warehouse.scratch(spark), calls).rows
+    return backfill.backfill_directions(Warehouse.scratch(spark), calls).rows.drop(ACTION)
 
 
 def checked_direction_loads(spark: SparkSession, data_dir: str) -> DataFrame:

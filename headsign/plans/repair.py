@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headsign.functions.times import seconds_between
 from headsign.model import rules
-from headsign.model.feeds import LINES, STOPS, Feed
+from headsign.model.feeds import FEEDS, LINES, STOPS, TIMETABLE, Feed
 from headsign.model.tables import (
     BRONZE_CALLS,
     CALL_KEY,
-    DIM_DIRECTIONS,
     DIM_LINES,
     DIM_STOPS,
     FACTS,
     POLL,
     SILVER_CALLS,
+    SILVER_LINES,
+    SILVER_STOPS,
     TIME,
     WHOLE,
     TableSpec,
 )
-from headsign.operators.constraints import flag_matches, keep_matched
+from headsign.operators.constraints import flag_matches
 from headsign.operators.rows import drop_incomplete, keep_last
 from headsign.operators.running import by_id, by_time, max_before, min_before, with_running
+from headsign.plans import backfill, gold
+from headsign.plans.bronze import load_unread
 from headsign.session import in_parallel, materialize
 from headsign.sources.landing import Landing
 from headsign.sources.responses import DOCUMENT_ORDER, feed_records
@@ -39,6 +44,19 @@ COMPACTED_CALLS = replace(
 )
 
 
+def catch_up(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> Load:
+    """Store every landed poll in bronze, and promote all that the star lacks. Returns its new facts.
+
+    What is missing is found from the stored tables alone. Silver and the facts are only appended to.
+    """
+    loads = [partial(load_unread, warehouse, feed, landing.read(feed)) for feed in feeds]
+    # The calls that were skipped earlier get their ids before those that have just landed.
+    backfill.backfill_silver_calls(warehouse)
+    added = dict(zip((feed.name for feed in feeds), in_parallel(warehouse.spark, *loads)))
+    landed = added[TIMETABLE.name].rows if TIMETABLE in feeds else None
+    return backfill.backfill_star(warehouse, landed)
+
+
 def flag_late(bronze: DataFrame) -> DataFrame:
     """Add ``is_late``, true for rows stored after a row of a newer poll, and ``opens_poll``.
 
@@ -71,7 +89,7 @@ def promote_late_calls(warehouse: Warehouse) -> DataFrame:
     silver = warehouse[SILVER_CALLS]
     late = materialize(late_calls(warehouse[BRONZE_CALLS].read()))
     missing = materialize(silver.unseen(late, rules.POLL_ORDER))
-    silver.append_numbered(missing, rules.silver_id_order())
+    silver.deliver(missing, rules.silver_id_order())
     return missing
 
 
@@ -84,13 +102,10 @@ def recover_orphan_calls(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """
     new_stops, new_lines = in_parallel(
         warehouse.spark,
-        lambda: _add_newly_described(warehouse, DIM_STOPS, STOPS, landing),
-        lambda: _add_newly_described(warehouse, DIM_LINES, LINES, landing),
+        lambda: _add_newly_described(warehouse, SILVER_STOPS, DIM_STOPS, STOPS, landing),
+        lambda: _add_newly_described(warehouse, SILVER_LINES, DIM_LINES, LINES, landing),
     )
-    calls = materialize(_calls_without_facts(warehouse))
-    directions = warehouse[DIM_DIRECTIONS]
-    directions.append(rules.current_directions(calls).join(directions.read(), "id", "left_anti"))
-    added = warehouse[FACTS].append(rules.as_facts(calls)).rows
+    added = gold.append_missing_facts(warehouse).rows
     new_stop, new_line = F.col("has_stop"), F.col("has_line")
     was_missing = F.when(new_stop & new_line, "both").when(new_stop, "stop").when(new_line, "line")
     return flag_matches(added, rules.stop_and_line_parents(new_stops, new_lines)).select(
@@ -123,25 +138,18 @@ def compact_bronze_calls(warehouse: Warehouse) -> Load:
 
 
 def _add_newly_described(
-    warehouse: Warehouse, dimension: TableSpec, feed: Feed, landing: Landing
+    warehouse: Warehouse, silver: TableSpec, dimension: TableSpec, feed: Feed, landing: Landing
 ) -> DataFrame:
-    """Append the last complete record of each code that the dimension lacks, and return those."""
-    table, key = warehouse[dimension], list(dimension.key)
-    complete = drop_incomplete(feed_records(landing.read(feed), feed), dimension.required)
-    last = keep_last(complete.join(table.read(), key, "left_anti"), key, [POLL, *DOCUMENT_ORDER])
-    return table.append(rules.with_display_colors(last) if feed is LINES else last).rows
-
-
-def _calls_without_facts(warehouse: Warehouse) -> DataFrame:
-    """The silver calls at known stops on known lines that the fact table lacks.
+    """Append the last complete record of each code that the dimension lacks, and return those.
 
-    Counts per stop and line show where facts are missing, so ids are compared only there.
+    The responses go to bronze and the records to silver, so that later jobs know the codes too.
     """
-    pair = ["stop_code", "line_ref"]
-    calls, facts = warehouse[SILVER_CALLS].read(), warehouse[FACTS].read()
-    known = rules.stop_and_line_parents(warehouse[DIM_STOPS].read(), warehouse[DIM_LINES].read())
-    balance = calls.select(*pair, F.lit(1).alias("owed")).union(facts.select(*pair, F.lit(-1)))
-    owed = balance.groupBy(*pair).agg(F.sum("owed").alias("owed")).where("owed > 0")
-    short = materialize(keep_matched(owed, known))
-    stored_ids = facts.join(short, pair, "left_semi").select(F.col("id").cast("bigint"))
-    return calls.join(short, pair, "left_semi").join(stored_ids, "id", "left_anti")
+    load_unread(warehouse, feed, landing.read(feed))
+    table, key = warehouse[dimension].exclusive(), list(dimension.key)
+    complete = drop_incomplete(feed_records(landing.read(feed), feed), dimension.required)
+    last = keep_last(complete.join(table.read(), key, "left_anti"), key, [POLL, *DOCUMENT_ORDER])
+    described = rules.with_display_colors(last) if feed is LINES else last
+    added = table.append(backfill.not_expired(warehouse, dimension, described))
+    if added.changed:
+        warehouse[silver].upsert(added.rows, unless_older=True)
+    return added.rows

@@ -2,11 +2,16 @@
 
 Only the newest bronze batch moves on, so these jobs must run after every bronze load. A row with
 no poll time counts as newest and holds up promotion, unless ``null_is_newest`` is turned off.
-The backfill and repair jobs pick up whatever was skipped.
+The backfill and the catch-up pick up whatever was skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from headsign.model import rules
 from headsign.model.tables import (
     BRONZE_CALLS,
@@ -16,6 +21,7 @@ from headsign.model.tables import (
     SILVER_LINES,
     SILVER_STOPS,
 )
+from headsign.operators.constraints import violations
 from headsign.session import materialize
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
@@ -23,10 +29,26 @@ from headsign.sources.warehouse import Warehouse
 
 def promote_calls(warehouse: Warehouse, null_is_newest: bool = True) -> Load:
     """Append the newest poll's clean calls that silver lacks, under fresh ids."""
-    batch = materialize(rules.clean_calls(warehouse[BRONZE_CALLS].latest_batch(null_is_newest)))
+    publish = prepare_calls(warehouse, warehouse[BRONZE_CALLS].latest_batch(null_is_newest))
+    return publish()
+
+
+def prepare_calls(warehouse: Warehouse, calls: DataFrame) -> Callable[[], Load]:
+    """Work out which clean calls silver lacks now, and return the step that publishes them.
+
+    Other loads may come in between. That step then leaves out the calls that they have stored, and
+    takes its ids after theirs.
+    """
     silver = warehouse[SILVER_CALLS]
-    fresh = silver.unseen(batch, rules.POLL_ORDER)
-    return silver.append_numbered(fresh, rules.silver_id_order())
+    fresh = silver.unseen(materialize(rules.clean_calls(calls)), rules.POLL_ORDER)
+    return partial(silver.deliver, fresh, rules.silver_id_order())
+
+
+def verify_calls(warehouse: Warehouse) -> None:
+    """Read all of silver and raise if it holds a call key or an id twice."""
+    stored = warehouse[SILVER_CALLS].read()
+    if broken := violations(stored, unique=SILVER_CALLS.key) | violations(stored, unique=["id"]):
+        raise ValueError(f"Table {SILVER_CALLS.name} is damaged: {broken}")
 
 
 def promote_lines(warehouse: Warehouse, null_is_newest: bool = True) -> Load:

@@ -69,7 +69,7 @@ def call_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls in which a line's calls vanish or halve and then return."""
-    return calls.line_dropouts(DataFolder(spark, data_dir).calls)
+    return calls.line_dropouts(DataFolder(spark, data_dir).received_calls)
 
 
 def stop_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,13 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     )
 
 
+def split_count(df: DataFrame) -> int:
+    """About how many tasks can share the reading of ``df``, judged by its files and their size."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(len(df.inputFiles()), size // settings.filesMaxPartitionBytes())
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """On leaving the block, delete the folders that :func:`materialize` made inside it."""

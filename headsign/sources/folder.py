@@ -6,11 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headsign.files import Folder
 from headsign.model import rules
 from headsign.model.feeds import TIMETABLE
 from headsign.model.tables import BRONZE_CALLS, BRONZE_LINES, BRONZE_STOPS
 from headsign.session import in_parallel, materialize
 from headsign.sources.landing import Landing, as_glob, stream_reader
+from headsign.sources.responses import received_records
 from headsign.sources.warehouse import Warehouse
 
 HISTORY = {"raw_calls": BRONZE_CALLS, "raw_lines": BRONZE_LINES, "raw_stops": BRONZE_STOPS}
@@ -30,6 +32,22 @@ class DataFolder:
     def calls(self) -> DataFrame:
         return self.history("raw_calls")
 
+    @property
+    def received_calls(self) -> DataFrame:
+        """Each poll with all the calls that it listed, for the reports that go by polls.
+
+        A warehouse stores an unchanged call under its first poll only, so there these come from
+        the landed responses, which must lie in the same folder.
+        """
+        if not Warehouse.under(self.spark, self.path)[BRONZE_CALLS].exists():
+            return self.calls
+        if not Folder(self.spark, self.landing.path(TIMETABLE)).exists():
+            raise ValueError(
+                "This report needs every poll's calls, and a warehouse keeps only the new ones. "
+                f"Run it on a data folder, or land the responses in {self.landing.path(TIMETABLE)}."
+            )
+        return received_records(self.timetable, TIMETABLE)
+
     @property
     def lines(self) -> DataFrame:
         return self.history("raw_lines")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from headsign.functions.documents import MISSHAPEN, SINGLE_PREFIX, parse_document
 from headsign.functions.times import parse_wall_time
-from headsign.model.feeds import Feed
-from headsign.model.tables import FLAG, TIME
+from headsign.model.feeds import Feed, Level
+from headsign.model.tables import POLL, TIME
+from headsign.operators.batches import latest_batch
 from headsign.operators.nested import explode_records, flatten_structs
-from headsign.session import materialize_measured
+from headsign.operators.running import Ordering, by_id, number_rows
+from headsign.session import materialize, materialize_measured, split_count
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-MALFORMED, MISSING_PATH = "malformed", "missing_path"
+MALFORMED, MISSING_PATH, UNEXPECTED_SHAPE = "malformed", "missing_path", "unexpected_shape"
 DOCUMENT_ORDER = ("response_id", "position")
+# A response holds many records, so one task numbers those of at most 2**8 responses.
+RESPONSE_BLOCK_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -29,30 +34,34 @@ class Unpacked:
 
 
 def once_each(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that landed twice, and spread the rest evenly for parsing."""
-    return responses.dropDuplicates(["response_id"])
+    """Drop the copies of responses that landed twice.
 
-
-def decode(responses: DataFrame, schema: StructType) -> DataFrame:
-    """Add the parsed body as ``document``: null unless the whole body is one JSON object.
-
-    ``from_json`` stops after the first value and overlooks what follows it. So the body is parsed
-    as the first element of a list, and counts only if a known second element comes right after.
+    Repeats are found on the ids alone, and only their bodies are shuffled. An input too small to
+    give every core a split is instead dealt out whole, which spreads the parsing as well.
     """
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"_end":true}]'))
-    parsed = F.from_json(sealed, ArrayType(StructType([*schema]).add("_end", FLAG)), STRICT_JSON)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if split_count(responses) < cores:
+        return responses.repartition(cores, "response_id").dropDuplicates(["response_id"])
+    counts = responses.groupBy("response_id").count()
+    repeated, measured = materialize_measured(counts.where("count > 1"), ids=F.count("*"))
+    if not measured["ids"]:
+        return responses
+    copies = responses.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return responses.join(repeated, "response_id", "left_anti").union(copies)
 
-    def whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0))
 
+def decode(responses: DataFrame, schema: StructType) -> DataFrame:
+    """Add the body as ``document``, read by :func:`parse_document`."""
     # Filters can't be pushed below a generator, so no later step makes Spark parse a body again.
-    return responses.withColumn("document", F.explode(F.transform(F.array(parsed), whole)))
+    return responses.withColumn("document", F.explode(F.array(parse_document("body", schema))))
 
 
 def envelope_problem(feed: Feed) -> Column:
     """Why a decoded response can't hold records, or null."""
-    return F.when(F.isnull("document"), MALFORMED).when(
-        F.isnull(f"document.{feed.outer_list}"), MISSING_PATH
+    return (
+        F.when(F.isnull("document"), MALFORMED)
+        .when(F.col("document")[MISSHAPEN], UNEXPECTED_SHAPE)
+        .when(F.isnull(f"document.{feed.outer_list}"), MISSING_PATH)
     )
 
 
@@ -91,19 +100,83 @@ def feed_records(responses: DataFrame, feed: Feed) -> DataFrame:
     return as_bronze_columns(explode_documents(decoded, feed), feed)
 
 
+def as_landed() -> Ordering:
+    """The order of records by response, and within it as in the document."""
+    return by_id(*DOCUMENT_ORDER, block_bits=RESPONSE_BLOCK_BITS)
+
+
+def received_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Every poll's records with the columns of the bronze table, which keeps only the new ones."""
+    numbered = number_rows(unpack(responses, feed).records, "id", as_landed())
+    return materialize(numbered.select(*feed.bronze.columns))
+
+
 def unpack(responses: DataFrame, feed: Feed) -> Unpacked:
     """Parse each distinct response once, and keep the outcome in the shared folder."""
-    judged = (
-        decode(once_each(responses), feed.schema())
+    exploded = explode_documents(_judged(responses, feed, feed.schema()), feed, keep_empty=True)
+    columns = dict.fromkeys([*DOCUMENT_ORDER, *feed.bronze.columns, *feed.column_names.values()])
+    return _stored(as_bronze_columns(exploded, feed), feed, [n for n in columns if n != "id"])
+
+
+def unpack_with_shapes(responses: DataFrame, feed: Feed) -> Unpacked:
+    """Like :func:`unpack`, for looking into a feed that sends objects in place of lists.
+
+    A record has its ``record_no`` in its response, and how many ``object_levels`` lie above it.
+    """
+    marks = {level.name: SINGLE_PREFIX + level.name for level in feed.levels[:-1] if level.is_list}
+
+    def marked(level: Level) -> Level:
+        mark = marks.get(level.name)
+        return replace(level, fields={**level.fields, mark: mark}) if mark else level
+
+    unpacked = unpack(responses, replace(feed, levels=tuple(map(marked, feed.levels))))
+    in_response = Window.partitionBy("response_id").orderBy("position")
+    singles = sum((F.isnotnull(mark).cast("int") for mark in marks.values()), F.lit(0))
+    records = unpacked.records.select(
+        "response_id",
+        F.row_number().over(in_response).alias("record_no"),
+        singles.alias("object_levels"),
+        *[name for name in feed.bronze.columns if name != "id"],
+    )
+    return replace(unpacked, records=records)
+
+
+def skim(responses: DataFrame, feed: Feed) -> Unpacked:
+    """Like :func:`unpack`, but each ``response_id`` comes with only the poll times of its records."""
+    judged = _judged(responses, feed, feed.schema(StructType()))
+    exploded = explode_documents(judged, feed, keep_empty=True).withColumnsRenamed(feed.column_names)
+    # One row per list of records is enough.
+    first = exploded.where(F.isnull("position") | (F.element_at("position", -1) == 0))
+    pages = first.select("response_id", "received_at", "body", "problem", "position", POLL)
+    return _stored(pages.withColumn(POLL, parse_wall_time(F.col(POLL))), feed, ["response_id", POLL])
+
+
+def newest_pages(skimmed: Unpacked) -> DataFrame:
+    """Each ``response_id`` that holds records of the newest timed poll, with that poll's time."""
+    return materialize(latest_batch(skimmed.records, POLL, null_is_newest=False).distinct())
+
+
+def unpack_newest_poll(responses: DataFrame, feed: Feed) -> Unpacked:
+    """The records of the newest timed poll, and all faulty responses. Other polls are only skimmed."""
+    skimmed = skim(responses, feed)
+    pages = newest_pages(skimmed)
+    records = unpack(responses.join(pages, "response_id", "left_semi"), feed).records
+    return replace(skimmed, records=latest_batch(records, POLL, null_is_newest=False))
+
+
+def _judged(responses: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
+    return (
+        decode(once_each(responses), schema)
         .withColumn("problem", envelope_problem(feed))
         .withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
     )
-    flat = as_bronze_columns(explode_documents(judged, feed, keep_empty=True), feed)
-    rows, measured = materialize_measured(flat, faults=F.count("problem"))
-    columns = [name for name in feed.bronze.columns if name != "id"]
+
+
+def _stored(exploded: DataFrame, feed: Feed, columns: Sequence[str]) -> Unpacked:
+    rows, measured = materialize_measured(exploded, faults=F.count("problem"))
     faulty = rows.where(F.isnotnull("problem")).withColumn("feed", F.lit(feed.name))
     return Unpacked(
-        records=rows.where(F.isnotnull("position")).select(*DOCUMENT_ORDER, *columns),
+        records=rows.where(F.isnotnull("position")).select(*columns),
         faulty=faulty.select(*feed.quarantine.columns),
         fault_count=measured["faults"],
     )

@@ -1,20 +1,18 @@
 """Parquet tables whose loads are checked first and then appear whole or not at all.
 
 A load follows the write-audit-publish pattern. Spark writes the rows to a new ``load=...`` folder,
-the table's constraints are checked on those files, and one empty marker in ``_published`` then
-makes the folder part of the table. Readers go by the markers, so they never see a load that was
-rejected or cut short. Nothing is renamed or deleted. A table takes one writer at a time, and a load
-fails if another was published while it was being written.
+the table's constraints are checked on those files, and the next marker in ``_published`` then makes
+the folder part of the table. A load that is rejected, or that another writer overtakes after it has
+read the table, removes its folder again. Published folders are never renamed or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +21,26 @@ from pyspark.sql.types import StructType
 from headsign.files import Folder
 from headsign.functions.keys import fingerprint
 from headsign.functions.missing import all_present
-from headsign.functions.times import date_literal
-from headsign.model.tables import POLL, POLL_DATE, WHOLE, TableSpec
+from headsign.model.tables import BLOCK, POLL, POLL_DATE, WHOLE, TableSpec
 from headsign.operators import merge
 from headsign.operators.batches import latest_batch
 from headsign.operators.constraints import LoadRejected, Parent, violations
 from headsign.operators.nested import conform_schema
 from headsign.operators.running import Ordering, number_rows
-from headsign.session import in_parallel, materialize
+from headsign.session import in_parallel, materialize, materialize_measured
+from headsign.sources.versions import Part, Version
 
 # The most 8-byte key fingerprints that a load may broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
-APPEND, REPLACE, ADOPT = "append", "replace", "adopt"
+MAX_RETRIES = 5
 
 Audit = Callable[[DataFrame], dict[str, int]]
 
 
+class Overtaken(RuntimeError):
+    """Another load was published after this one had read the table, so this one was not."""
+
+
 @dataclass(frozen=True)
 class Load:
     """A load's rows as stored, and how many rows this call added to the table or changed in it."""
@@ -47,94 +49,81 @@ class Load:
     changed: int
 
 
-class Marker(NamedTuple):
-    """A published load. Markers sort in the order of publication."""
-
-    folder: str
-    mode: str
-    label: str
-
-    @classmethod
-    def parse(cls, file_name: str) -> Marker:
-        folder, mode, label = file_name.split("+")
-        return cls(folder, mode, unquote(label))
-
-    @property
-    def number(self) -> int:
-        return int(self.folder.partition("-")[0])
-
-    @property
-    def file_name(self) -> str:
-        return f"{self.folder}+{self.mode}+{quote(self.label, safe='')}"
-
-
 class Table:
-    """A stored table. ``parents`` are the tables behind the spec's foreign keys, in order."""
+    """A stored table, as one job sees it. ``related`` gives the tables that foreign keys link."""
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, path: str, parents: Sequence[Table] = ()
+        self, spark: SparkSession, spec: TableSpec, path: str, related: Callable[[TableSpec], Table]
     ):
         self.spark = spark
         self.spec = spec
         self.path = path
-        self._parents = parents
+        self._related = related
         self._published = Folder(spark, f"{path}/_published")
+        # The version that the next load was worked out from, and must therefore follow directly.
+        self._basis: Version | None = None
+        self._exclusive = False
 
     def exists(self) -> bool:
         return self._published.exists()
 
     def create(self) -> Table:
         """Create the table if it is missing. An existing table is never altered."""
-        self._published.create()
+        if not self.exists():
+            self._published.create()
+        return self
+
+    def exclusive(self) -> Table:
+        """From now on, let every load through this object fail once anyone else has made one."""
+        self._exclusive = True
+        self._begin()
         return self
 
     def adopt(self, parquet_path: str) -> Table:
         """Start a new table with the rows of existing Parquet files, which stay where they are."""
-        if self._markers():
+        part = Part(Folder(self.spark, parquet_path).resolve(), adopted=True)
+        if not Version().after(part, []).publish(self._published):
             raise ValueError(f"Table {self.spec.name} has content and can't adopt {parquet_path}.")
-        address = Folder(self.spark, parquet_path).resolve()
-        self._publish(self._next_marker(ADOPT, None), address)
         return self
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. ``where`` may use the spec's date columns, to skip files."""
-        parts = self._scans(self._current_markers())
-        if not parts:
-            return conform_schema(self.spark.range(0).drop("id"), self.spec.schema).limit(0)
-        rows = reduce(DataFrame.unionByName, parts)
-        return (rows if where is None else rows.where(where)).select(*self.spec.columns)
+        return self._read(self._newest().parts, where)
 
     def read_load(self, label: str) -> DataFrame | None:
         """The rows of the load that was published under ``label``, if there is one."""
-        found = self._scans([marker for marker in self._markers() if marker.label == label])
-        return found[0].select(*self.spec.columns) if found else None
+        folder = self._newest().labels.get(label)
+        return self._read([Part(folder)]) if folder else None
 
     def labels(self) -> set[str]:
-        """The labels of all loads published so far."""
-        return {marker.label for marker in self._markers() if marker.label}
+        """The labels of the loads published so far; of a series, only the last."""
+        return set(self._newest().labels)
 
     def load_count(self) -> int:
         """How many loads make up the table; :meth:`compact` brings it back to one."""
-        return len(self._current_markers())
+        return len(self._newest().parts)
 
     def latest_batch(self, null_is_newest: bool = True) -> DataFrame:
-        """The rows of the newest poll. Dates before the last load's newest are not read."""
-        recent = None
-        for marker in self._current_markers()[-1:]:
-            dates = Folder(self.spark, self._load_path(marker)).names(f"{POLL_DATE}=[0-9]*")
-            if dates:
-                newest = F.lit(dates[-1].partition("=")[2]).cast("date")
-                recent = F.isnull(POLL_DATE) | (F.col(POLL_DATE) >= newest)
+        """The rows of the newest poll. Loads and files of earlier dates are not read."""
+        parts, recent = self._newest().parts, None
+        if days := [part.last_poll_day for part in parts if part.last_poll_day is not None]:
+            last = max(days)
+            parts = [
+                part
+                for part in parts
+                if part.adopted or part.last_poll_day == last or null_is_newest and part.has_untimed
+            ]
+            recent = F.isnull(POLL_DATE) | (F.col(POLL_DATE) >= F.date_from_unix_date(F.lit(last)))
         serial = "id" if self.spec.columns.get("id") == WHOLE else None
-        return latest_batch(self.read(recent), POLL, null_is_newest, serial)
+        return latest_batch(self._read(parts, recent), POLL, null_is_newest, serial)
 
     def last_id(self) -> int:
-        """The greatest stored id, or 0. Ids rise with each load, so the last load has it."""
-        for marker in reversed(self._current_markers()):
-            greatest = self._scans([marker])[0].agg(F.max("id")).first()[0]
-            if greatest is not None:
-                return greatest
-        return 0
+        """The greatest stored id, or 0."""
+        greatest = [
+            self._read([part]).agg(F.max("id")).first()[0] if part.adopted else part.last_id
+            for part in self._parts_with_last_id()
+        ]
+        return max((value for value in greatest if value is not None), default=0)
 
     def unseen(self, batch: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """The rows of ``batch`` with a key that is not stored; the first in ``order`` per key.
@@ -142,67 +131,99 @@ class Table:
         The batch is read several times, so it should be stored or materialized. The work follows
         the batch, not the history: only the batch's part of the locator is read, and stored rows
         that match no batch key's fingerprint are dropped before the shuffle.
+
+        The next load through this object fails if the table has changed since this call.
         """
-        stored = self._possible_matches(batch) if self._markers() else self.read()
+        stored = self._possible_matches(self._begin().parts, batch)
         return merge.new_rows(stored, batch, self.spec.key, order or batch.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows whose keys are known to be new. A labelled load is made at most once."""
-        if label and (earlier := self.read_load(label)) is not None:
-            return Load(earlier, 0)
-        return self._load(conform_schema(rows, self.spec.schema), APPEND, label)
+        basis = self._begin()
+        if label in basis.labels:
+            self._end(basis)
+            return Load(self._read([Part(basis.labels[label])]), 0)
+        added = self._load(conform_schema(rows, self.spec.schema), basis.parts, bool(label), label)
+        return added or Load(self._read([]), 0)
 
     def append_new(self, batch: DataFrame, label: str | None = None) -> Load:
         """Add the rows whose keys the table lacks, so that running a load again adds nothing."""
-        return self.append(self.unseen(batch), label)
+        return self._retried(lambda: self.append(self.unseen(batch), label))
 
     def append_numbered(self, rows: DataFrame, order: Ordering, label: str | None = None) -> Load:
         """Add new rows under consecutive ids that carry on from the greatest stored id."""
+        self._begin()
         stored, last_id = in_parallel(self.spark, lambda: materialize(rows), self.last_id)
         return self.append(number_rows(stored, "id", order, after=last_id), label)
 
-    def upsert(self, batch: DataFrame) -> Load:
+    def deliver(self, unseen: DataFrame, order: Ordering, label: str | None = None) -> Load:
+        """Number and add :meth:`unseen` rows. If overtaken, try again with those still unseen."""
+        try:
+            return self.append_numbered(unseen, order, label)
+        except Overtaken:
+            rows = materialize(unseen)
+        return self._retried(
+            lambda: self.append_numbered(self.unseen(rows, order.columns), order, label)
+        )
+
+    def upsert(self, batch: DataFrame, unless_older: bool = False) -> Load:
         """Insert or overwrite by key. The load's rows are the whole table, with their ``action``.
 
+        With ``unless_older``, a stored row stays if it is from a later poll than the one offered.
         This writes a new copy of the table, which suits dimensions but not histories.
         """
-        merged = merge.upsert(self.read(), conform_schema(batch, self.spec.schema), self.spec.key)
-        return self._load(merged, REPLACE, is_change=F.col(merge.ACTION) != merge.KEPT)
+        offered, time = conform_schema(batch, self.spec.schema), POLL if unless_older else None
+
+        def attempt() -> Load:
+            parts = self._begin().parts
+            if parts:
+                merged = merge.upsert(self._read(parts), offered, self.spec.key, time)
+            else:
+                merged = offered.withColumn(merge.ACTION, F.lit(merge.INSERTED))
+            load = self._load(merged, [], False, is_change=F.col(merge.ACTION) != merge.KEPT)
+            return load or Load(self._read(parts).withColumn(merge.ACTION, F.lit(merge.KEPT)), 0)
+
+        return self._retried(attempt)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> Load:
-        """Make ``rows`` the table's content. ``audit`` may find more faults in the written rows."""
-        content = conform_schema(rows, self.spec.schema)
-        if self._partition_columns():
-            # Otherwise every task of a long history would write a sliver of every date.
-            content = content.hint("rebalance", POLL)
-        return self._load(content, REPLACE, audit=audit)
+        """Make ``rows`` the table's content, unless that removes a row that another table uses.
+
+        ``audit`` may find more faults in the written rows. If ``rows`` come from this table, call
+        :meth:`exclusive` before reading them.
+        """
+        stored = self._begin().parts
+
+        def faults(written: DataFrame) -> dict[str, int]:
+            return (audit(written) if audit else {}) | self._removed_in_use(stored, written)
+
+        return self._load(conform_schema(rows, self.spec.schema), [], True, audit=faults)
 
     def compact(self) -> Load:
         """Rewrite the table, adopted files included, as one load of well-sized files."""
-        packed = self._with_dates(self.read()).hint("rebalance", *self._partition_columns())
-        return self._load(packed.select(*self.spec.columns), REPLACE)
+        rows = self._read(self._begin().parts)
+        return self._load(rows if self.spec.partitions else rows.hint("rebalance"), [], True)
 
     def obsolete_folders(self) -> list[str]:
-        """Load folders that are no part of the table: replaced, rejected, empty or cut short.
+        """Load folders that are no part of the table: replaced, or left by a job that was killed.
 
         They may be deleted while no job on the table is running or waiting to be resumed.
         """
-        live = {self._load_path(marker) for marker in self._current_markers()}
-        folders = [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("load=*")]
-        return [folder for folder in folders if folder not in live]
+        live = {part.folder for part in self._newest().parts}
+        folders = Folder(self.spark, self.path).names("load=*")
+        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
-    def _possible_matches(self, batch: DataFrame) -> DataFrame:
+    def _possible_matches(self, parts: Sequence[Part], batch: DataFrame) -> DataFrame:
         """A small superset of the stored rows that share a key with the batch."""
-        locator, dated = self.spec.locator, self._with_dates(batch)
-        if locator in self.spec.dates:
-            count, days = dated.agg(F.count("*"), F.collect_set(locator)).first()
-            stored = self.read(F.col(locator).isin([date_literal(day) for day in sorted(days)]))
-        elif locator:
-            count, least, greatest = dated.agg(F.count("*"), F.min(locator), F.max(locator)).first()
-            stored = self.read(F.col(locator).between(least, greatest))
-        else:
-            count, stored = batch.count(), self.read()
-        if count > MAX_BROADCAST_KEYS:
+        if not parts:
+            return self._read([])
+        partition = self.spec.locator_partition
+        listed = [F.collect_set(F.col(partition).cast("string")).alias("values")] if partition else []
+        summary = self._derived(batch).agg(F.count("*").alias("rows"), *self._bounds(), *listed)
+        found = summary.first().asDict()
+        if self.spec.locator:
+            parts = [part for part in parts if part.overlaps(found["least"], found["greatest"])]
+        stored = self._read(parts, partitions=found.get("values"))
+        if not parts or found["rows"] > MAX_BROADCAST_KEYS:
             return stored
         key_print = fingerprint(self.spec.key)
         prints = F.broadcast(batch.select(key_print.alias("_print")))
@@ -211,81 +232,145 @@ class Table:
     def _load(
         self,
         rows: DataFrame,
-        mode: str,
+        kept: Sequence[Part],
+        even_if_empty: bool,
         label: str | None = None,
         is_change: Column | None = None,
         audit: Audit | None = None,
-    ) -> Load:
-        marker = self.create()._next_marker(mode, label)
-        written, measured = self._write(
-            rows,
-            self._load_path(marker),
-            changed=F.count("*") if is_change is None else F.count_if(is_change),
-            incomplete=F.count_if(~all_present(rows, self.spec.required)),
-        )
-        broken = audit(written) if audit else {}
-        if self.spec.checked and measured["changed"]:
-            suspect = self.spec.required if measured["incomplete"] else ()
-            broken |= violations(written, suspect, self.spec.key, self._parent_keys())
-        if broken:
-            raise LoadRejected(self.spec.name, broken)
-        empties_table = mode == REPLACE and is_change is None
-        if measured["changed"] or label or empties_table:
-            self._publish(marker)
-        return Load(written, measured["changed"])
-
-    def _write(self, rows: DataFrame, path: str, **counts: Column) -> tuple[DataFrame, dict]:
-        """Write a load's files. Returns a scan of them, and the counts taken while writing."""
-        observation = Observation()
-        named = [count.alias(name) for name, count in counts.items()]
-        observed = self._with_dates(rows).observe(observation, *named)
-        observed.write.parquet(path, partitionBy=self._partition_columns() or None)
+    ) -> Load | None:
+        """Publish ``rows`` beside the ``kept`` parts. None if there was nothing to publish."""
+        basis, folder = self.create()._begin(), f"load={uuid.uuid4().hex[:16]}"
+        files = Folder(self.spark, f"{self.path}/{folder}")
+        self._end(basis)
+        try:
+            written, measured = self._write(rows, folder, is_change)
+            changed, incomplete = measured.pop("changed"), measured.pop("incomplete")
+            broken = audit(written) if audit else {}
+            if self.spec.checked and changed:
+                suspect = self.spec.required if incomplete else ()
+                broken |= violations(written, suspect, self.spec.key, self._parent_keys())
+            if broken:
+                raise LoadRejected(self.spec.name, broken)
+        except Exception:
+            files.delete()
+            raise
+        if not (changed or even_if_empty):
+            files.delete()
+            return None
+        version = basis.after(Part(folder, **measured), kept, label)
+        if not version.publish(self._published):
+            files.delete()
+            raise Overtaken(f"Another job loaded {self.spec.name} meanwhile; try again.")
+        self._end(version)
+        return Load(written, changed)
+
+    def _write(self, rows: DataFrame, folder: str, is_change: Column | None) -> tuple[DataFrame, dict]:
+        """Write a load's files. Returns a scan of them, and what was measured while writing."""
+        measures = [
+            (F.count("*") if is_change is None else F.count_if(is_change)).alias("changed"),
+            F.count_if(~all_present(rows, self.spec.required)).alias("incomplete"),
+            *self._bounds(),
+        ]
+        if self.spec.columns.get("id") == WHOLE:
+            measures.append(F.max("id").alias("last_id"))
+        if POLL_DATE in self.spec.dates:
+            measures.append(F.max(F.unix_date(POLL_DATE)).alias("last_poll_day"))
+            measures.append(F.bool_or(F.isnull(POLL_DATE)).alias("has_untimed"))
+        path, partitions, observation = f"{self.path}/{folder}", self.spec.partitions, Observation()
+        content = self._derived(rows)
+        if partitions:
+            # Otherwise every task would write a sliver of every partition.
+            content = content.hint("rebalance", *partitions)
+        content.observe(observation, *measures).write.parquet(path, partitionBy=partitions or None)
         written = self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
         return written, observation.get
 
-    def _publish(self, marker: Marker, text: str = "") -> None:
-        if len(self._markers()) + 1 != marker.number:
-            raise RuntimeError(f"Another job loaded {self.spec.name} meanwhile; try again.")
-        self._published.write_text(marker.file_name, text)
+    def _retried(self, attempt: Callable[[], Load]) -> Load:
+        for _ in range(0 if self._exclusive else MAX_RETRIES):
+            try:
+                return attempt()
+            except Overtaken:
+                continue
+        return attempt()
 
     def _parent_keys(self) -> list[Parent]:
         return [
-            Parent(key.name, key.column, table.read().select(*table.spec.key))
-            for key, table in zip(self.spec.foreign_keys, self._parents, strict=True)
+            Parent(key.name, key.column, self._related(key.parent).read().select(*key.parent.key))
+            for key in self.spec.foreign_keys
         ]
 
-    def _partition_columns(self) -> list[str]:
-        return [POLL_DATE] if POLL_DATE in self.spec.dates else []
-
-    def _markers(self) -> list[Marker]:
-        return [Marker.parse(name) for name in self._published.names("[0-9]*")]
+    def _removed_in_use(self, stored: Sequence[Part], written: DataFrame) -> dict[str, int]:
+        """For each table that refers to this one, how many of the keys it uses would be gone."""
+        users = [(self._related(spec), column) for spec, column in self.spec.referrers]
+        users = [(table, column) for table, column in users if stored and table.load_count()]
+        if not users:
+            return {}
+        key = list(self.spec.key)
+        removed, measured = materialize_measured(
+            self._read(stored).select(key).join(written, key, "left_anti"), keys=F.count("*")
+        )
+        faults = {}
+        for table, column in users if measured["keys"] else ():
+            used = table.read().select(column).join(removed.toDF(column), column, "left_semi")
+            faults[f"key used by {table.spec.name}"] = used.distinct().count()
+        return {rule: count for rule, count in faults.items() if count}
 
-    def _current_markers(self) -> list[Marker]:
-        markers = self._markers()
-        restarts = [index for index, marker in enumerate(markers) if marker.mode == REPLACE]
-        return markers[max(restarts, default=0) :]
+    def _parts_with_last_id(self) -> Sequence[Part]:
+        """Loads carry on from adopted files' ids, so those are only read while there is no other."""
+        parts = self._newest().parts
+        return [part for part in parts if part.last_id is not None] or parts
 
-    def _next_marker(self, mode: str, label: str | None) -> Marker:
-        return Marker(f"{len(self._markers()) + 1:08d}-{uuid.uuid4().hex[:8]}", mode, label or "")
+    def _newest(self) -> Version:
+        return Version.newest(self._published)
 
-    def _load_path(self, marker: Marker) -> str:
-        return f"{self.path}/load={marker.folder}"
+    def _begin(self) -> Version:
+        self._basis = self._basis or self._newest()
+        return self._basis
 
-    def _with_dates(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.to_date(time) for name, time in self.spec.dates.items()})
+    def _end(self, version: Version) -> None:
+        self._basis = version if self._exclusive else None
 
-    def _scans(self, markers: Sequence[Marker]) -> list[DataFrame]:
-        """One scan of the adopted files and one of the load folders, with the date columns."""
-        reader = self.spark.read.schema(self.spec.schema)
-        scans = [
-            self._with_dates(reader.parquet(self._published.read_text(marker.file_name)))
-            for marker in markers
-            if marker.mode == ADOPT
-        ]
-        if paths := [self._load_path(marker) for marker in markers if marker.mode != ADOPT]:
-            schema = StructType([*self.spec.schema]).add("load", "string")
+    def _locator_number(self) -> Column:
+        locator = self.spec.locator
+        if locator in self.spec.dates:
+            return F.unix_date(locator)
+        return F.zeroifnull(F.col(locator).try_cast(WHOLE))
+
+    def _bounds(self) -> list[Column]:
+        if not self.spec.locator:
+            return []
+        number = self._locator_number()
+        return [F.min(number).alias("least"), F.max(number).alias("greatest")]
+
+    def _derived(self, rows: DataFrame) -> DataFrame:
+        columns = {name: F.to_date(time) for name, time in self.spec.dates.items()}
+        if self.spec.block_bits:
+            columns[BLOCK] = F.shiftright(self._locator_number(), self.spec.block_bits)
+        return rows.withColumns(columns) if columns else rows
+
+    def _read(
+        self,
+        parts: Sequence[Part],
+        where: Column | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """Scan some parts. With ``partitions``, other values of the locator's are not even listed."""
+        scans, paths, locator = [], [], self.spec.locator_partition
+        for part in parts:
+            path = f"{self.path}/{part.folder}"
+            if part.adopted:
+                scans.append(self._derived(self.spark.read.schema(self.spec.schema).parquet(part.folder)))
+            elif partitions is None:
+                paths.append(path)
+            else:
+                names = Folder(self.spark, path).names(f"{locator}=*")
+                paths += [f"{path}/{n}" for n in names if unquote(n.partition("=")[2]) in partitions]
+        if paths:
+            schema = StructType([*self.spec.schema]).add("load", "string").add(BLOCK, WHOLE)
             for name in self.spec.dates:
                 schema.add(name, "date")
-            loads = self.spark.read.schema(schema).option("basePath", self.path)
-            scans.append(loads.parquet(*paths))
-        return [scan.select(*self.spec.columns, *self.spec.dates) for scan in scans]
+            scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths))
+        if not scans:
+            return conform_schema(self.spark.range(0).drop("id"), self.spec.schema).limit(0)
+        chosen = [scan if where is None else scan.where(where) for scan in scans]
+        return reduce(DataFrame.union, [scan.select(*self.spec.columns) for scan in chosen])

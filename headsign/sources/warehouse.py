@@ -34,8 +34,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
-        parents = [self[key.parent] for key in spec.foreign_keys]
-        return Table(self.spark, spec, f"{layers[spec.layer]}/{spec.name}", parents)
+        return Table(self.spark, spec, f"{layers[spec.layer]}/{spec.name}", self.__getitem__)
 
     def create_tables(self) -> None:
         """Create whichever of the ten layer tables are missing."""

@@ -20,8 +20,9 @@ from headsign.model.tables import (
     SILVER_LINES,
 )
 from headsign.operators import batches, merge, nested, rows
-from headsign.operators.constraints import keep_matched
+from headsign.operators.constraints import LoadRejected, keep_matched
 from headsign.operators.running import number_rows
+from headsign.session import constant_table
 from headsign.sources.folder import DataFolder
 from headsign.sources.responses import (
     DOCUMENT_ORDER,
@@ -201,9 +202,20 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current lines as stored after passing the constraints of their silver table."""
-    lines = rules.current_lines(DataFolder(spark, data_dir).lines)
-    return Warehouse.scratch(spark)[SILVER_LINES].upsert(lines).rows
+    """Whether silver accepts the current lines and then the uncleaned ones, and its size after each."""
+    history, table = DataFolder(spark, data_dir).lines, Warehouse.scratch(spark)[SILVER_LINES]
+
+    def offer(name: str, batch: DataFrame) -> tuple[str, int, bool, int]:
+        accepted = True
+        try:
+            table.upsert(batch)
+        except LoadRejected:
+            accepted = False
+        return name, batch.count(), accepted, table.read().count()
+
+    log = [offer("current lines", rules.current_lines(history)), offer("uncleaned history", history)]
+    schema = "batch string, offered_rows bigint, accepted boolean, stored_rows bigint"
+    return constant_table(spark, log, schema)
 
 
 def _exploded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -14,6 +14,7 @@ from headsign.model.feeds import LINES, STOPS
 from headsign.model.tables import (
     DIM_LINES,
     DIM_STOPS,
+    FACTS,
     POLL,
     POLL_DATE,
     SILVER_LINES,
@@ -24,6 +25,7 @@ from headsign.model.tables import (
 )
 from headsign.operators.merge import ACTION, KEPT, upsert
 from headsign.operators.rows import keep_last
+from headsign.plans.backfill import not_expired
 from headsign.session import materialize, materialize_measured
 from headsign.sources.responses import DOCUMENT_ORDER, feed_records
 from headsign.sources.warehouse import Warehouse
@@ -41,8 +43,9 @@ def start_lines(warehouse: Warehouse, responses: DataFrame, progress: Progress)
     newest = keep_last(complete, ["line_ref"], [POLL, *DOCUMENT_ORDER])
 
     def write(changed: DataFrame, label: str) -> None:
-        silver = warehouse[SILVER_LINES].upsert(rules.with_display_colors(changed))
-        warehouse[DIM_LINES].upsert(silver.rows)
+        lines = rules.with_display_colors(changed)
+        silver = warehouse[SILVER_LINES].upsert(lines, unless_older=True).rows
+        warehouse[DIM_LINES].upsert(not_expired(warehouse, DIM_LINES, silver))
 
     return progress.start("lines", newest, write, output_mode="update")
 
@@ -52,6 +55,7 @@ def start_stops(warehouse: Warehouse, responses: DataFrame, progress: Progress)
 
     A page that lands late can end a poll with an incomplete record and so withdraw a description.
     The stop then falls back on an older poll, which is why every poll's last records are kept.
+    If there is none the stop is removed, but stays in the dimension if a fact uses it.
     """
 
     def write(records: DataFrame, label: str) -> None:
@@ -85,7 +89,14 @@ def _refresh_stops(warehouse: Warehouse, since: date) -> None:
         current = materialize(current.unionByName(rules.current_stops(older)))
 
     undescribed = withdrawn.join(current, "stop_code", "left_anti")
-    for table in (warehouse[DIM_STOPS], warehouse[SILVER_STOPS]):
-        table.upsert(current)
-        if measured["withdrawn"]:
-            table.replace(table.read().join(undescribed, "stop_code", "left_anti"))
+    warehouse[DIM_STOPS].upsert(not_expired(warehouse, DIM_STOPS, current))
+    if measured["withdrawn"] and not undescribed.isEmpty():
+        in_use = warehouse[FACTS].read().select("stop_code").distinct()
+        _remove(warehouse, DIM_STOPS, undescribed.join(in_use, "stop_code", "left_anti"))
+        _remove(warehouse, SILVER_STOPS, undescribed)
+    warehouse[SILVER_STOPS].upsert(current)
+
+
+def _remove(warehouse: Warehouse, spec: TableSpec, stops: DataFrame) -> None:
+    table = warehouse[spec].exclusive()
+    table.replace(table.read().join(stops, "stop_code", "left_anti"))

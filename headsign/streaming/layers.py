@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headsign.model import rules
 from headsign.model.feeds import LINES, STOPS, TIMETABLE, Feed
-from headsign.model.tables import DIM_DIRECTIONS, FACTS, SILVER_CALLS
+from headsign.model.tables import SILVER_CALLS
 from headsign.plans import bronze
-from headsign.plans.gold import facts_of
+from headsign.plans.backfill import backfill_directions
+from headsign.plans.gold import append_facts
 from headsign.session import in_parallel
 from headsign.sources.landing import Landing
-from headsign.sources.responses import once_each, unpack
+from headsign.sources.responses import unpack
 from headsign.sources.warehouse import Warehouse
 from headsign.streaming.dimensions import start_lines, start_stops
 from headsign.streaming.sinks import Progress, await_all, claim_responses
@@ -51,11 +52,14 @@ def start_feed(
 
     def write(batch: DataFrame, label: str) -> None:
         claimed = claim_responses(warehouse, name, batch, label)
-        unpacked = unpack(once_each(batch).join(claimed, "response_id", "left_semi"), feed)
-        writes = [
-            lambda: bronze.append_records(warehouse, feed, unpacked.records, label),
-            lambda: bronze.set_aside(warehouse, feed, unpacked),
-        ]
+        fresh = batch.join(claimed, "response_id", "left_semi")
+        unpacked = unpack(fresh, feed)
+
+        def store() -> None:
+            bronze.store(warehouse, feed, unpacked, label)
+            warehouse[feed.receipts].append(bronze.receipts_of(fresh), label)
+
+        writes = [store]
         if feed is TIMETABLE:
             writes.append(lambda: _promote_calls(warehouse, unpacked.records, label))
         in_parallel(warehouse.spark, *writes)
@@ -71,6 +75,6 @@ def _promote_calls(warehouse: Warehouse, records: DataFrame, label: str) -> None
     """
     silver, order = warehouse[SILVER_CALLS], bronze.record_order(TIMETABLE)
     fresh = silver.unseen(rules.clean_calls(records), order.columns)
-    calls = silver.append_numbered(fresh, order, label).rows
-    warehouse[DIM_DIRECTIONS].upsert(rules.current_directions(calls))
-    warehouse[FACTS].append(facts_of(warehouse, calls), label)
+    calls = silver.deliver(fresh, order, label).rows
+    backfill_directions(warehouse, calls)
+    append_facts(warehouse, calls, label)

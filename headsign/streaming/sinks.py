@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headsign.model.tables import WHOLE, TableSpec
 from headsign.session import scratch_path, temporary_stages
 from headsign.sources.tables import Table
+from headsign.sources.versions import SERIES_SEPARATOR
 from headsign.sources.warehouse import Warehouse
 
 MAX_UNMERGED_LOADS = 32
@@ -48,7 +49,7 @@ class Progress:
             # The id is kept in the checkpoint, so a stream that starts afresh gets new labels.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with temporary_stages():
-                write(batch, f"{query_id}-{batch_id}")
+                write(batch, f"{query_id}{SERIES_SEPARATOR}{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -44,7 +44,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders by name: two supplied samples, one full of edge cases, and an empty one."""
-    supplied = os.environ["TEST_DATA_DIR"]
+    supplied = os.environ.get("TEST_DATA_DIR")
+    if not supplied:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return {
         "sample": f"{supplied}/sf0.001",
         "larger_sample": f"{supplied}/sf0.01",

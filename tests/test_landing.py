@@ -8,11 +8,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from headsign.model.feeds import LINES
+from headsign.model.feeds import LINES, TIMETABLE
 from headsign.model.tables import RESPONSES
 from headsign.sources.landing import Landing
-from headsign.sources.responses import unpack
-from tests.builders import at, frame, line, lines_body, responses
+from headsign.sources.responses import unpack, unpack_with_shapes
+from tests.builders import at, call, frame, line, lines_body, responses, timetable_body
 from tests.compare import rows_of
 
 GOOD = lines_body(line("A", "Parc"), line("B", "Lac"))
@@ -40,6 +40,36 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_rest(spark):
     assert rows_of(records, "line_name", "line_hidden") == [("Lac", False), ("Parc", None)]
 
 
+def reshaped(**changes):
+    """A timetable body with one call, in which the named levels are changed by the given functions."""
+
+    def change(fields):
+        return {name: changes.get(name, lambda same: same)(value) for name, value in fields.items()}
+
+    return json.dumps(json.loads(timetable_body([call("GARE", 10)]), object_hook=change), indent=1)
+
+
+def test_an_object_in_place_of_a_list_is_a_list_of_one(spark):
+    lists = TIMETABLE.record_path[1:-1]
+    bodies = [reshaped(**dict.fromkeys(lists[:count], lambda only: only[0])) for count in range(4)]
+    bodies.append(reshaped(**{lists[2]: lambda only: only[0], lists[1]: lambda x: [{}, None, *x]}))
+    unpacked = unpack_with_shapes(frame(spark, RESPONSES, responses(bodies)), TIMETABLE)
+    levels = enumerate([0, 1, 2, 3, 1], start=1)
+    assert rows_of(unpacked.records) == [(n, 1, k, *call("GARE", 10).values()) for n, k in levels]
+    assert not unpacked.fault_count
+
+
+def test_any_other_shape_in_the_record_path_is_set_aside(spark):
+    shapes = [lambda _: 7, lambda _: "none", lambda _: "", lambda x: [x], lambda x: [True, x]]
+    bodies = [reshaped(**{level: shape}) for level in TIMETABLE.record_path for shape in shapes]
+    bodies.append(reshaped(EstimatedCalls=lambda only: only[0]))
+    unpacked = unpack(frame(spark, RESPONSES, responses(bodies)), TIMETABLE)
+    faulty = rows_of(unpacked.faulty, "response_id", "body", "problem")
+    assert [body for _, body, _ in faulty] == bodies
+    assert faulty[-1][2] == "unexpected_shape"
+    assert unpacked.records.isEmpty()
+
+
 def test_one_body_per_file(spark, tmp_path):
     folder = tmp_path / "line_responses.json"
     folder.mkdir()

@@ -14,10 +14,11 @@ from headsign.model.tables import POLL
 from headsign.operators.batches import latest_batch
 from headsign.operators.running import number_rows
 from headsign.plain_sql import sql_for
+from headsign.session import materialize
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import plausible_hops, read_journeys
-from headsign.sources.responses import feed_records
-from tests.compare import assert_same_table, executed_plan, pushed_filters, run_sql
+from headsign.sources.responses import decode, feed_records, once_each
+from tests.compare import assert_same_table, executed_plan, pushed_filters, rows_of, run_sql
 
 
 @pytest.fixture
@@ -53,9 +54,23 @@ def test_repeats_are_reduced_before_the_only_shuffle(data):
 
 
 def test_filters_never_make_a_body_be_parsed_twice(data):
+    def parsers(df):
+        return len(re.findall("from_json|JsonToStructs", executed_plan(df)))
+
+    once = parsers(decode(data.timetable, TIMETABLE.schema()).select("document._misshapen"))
     records = rules.clean_calls(feed_records(data.timetable, TIMETABLE))
     for decoded in (records, plausible_hops(read_journeys(data.timetable))):
-        assert len(re.findall("from_json|JsonToStructs", executed_plan(decoded))) == 1
+        assert parsers(decoded) == once
+
+
+def test_only_repeated_responses_carry_their_bodies_through_a_shuffle(spark, data):
+    landed = data.timetable.union(data.timetable.limit(2))
+    many_files = materialize(landed.repartition(2 * spark.sparkContext.defaultParallelism))
+    distinct = once_each(many_files)
+    plan = executed_plan(distinct)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert rows_of(distinct) == rows_of(data.timetable.distinct())
 
 
 def test_numbering_scans_once_and_sends_only_totals_to_a_single_task(data):

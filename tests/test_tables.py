@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -9,16 +10,24 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from headsign.files import Folder
 from headsign.model import rules
-from headsign.model.tables import BRONZE_CALLS, DIM_LINES, POLL_DATE
+from headsign.model.tables import BRONZE_CALLS, DIM_LINES, FACTS, POLL_DATE, SILVER_CALLS
 from headsign.operators.constraints import LoadRejected
+from headsign.operators.nested import conform_schema
 from headsign.sources import tables
+from headsign.sources.versions import Part, Version
+from headsign.streaming.live import NEW_CALLS
 from tests.builders import at, call, frame, line, with_ids, write_parquet
-from tests.compare import pushed_filters, rows_of
+from tests.compare import rows_of
 
 DAY = 24 * 60
 
 
+def files_of(table):
+    return sorted(Path(table.path).rglob("*"))
+
+
 @pytest.fixture
 def lines(spark, warehouse):
     table = warehouse[DIM_LINES]
@@ -43,11 +52,12 @@ def test_a_missing_table_reads_as_empty_with_its_declared_types(warehouse):
     ],
 )
 def test_one_bad_row_rejects_the_whole_load(spark, lines, offered, violations):
+    before = files_of(lines)
     with pytest.raises(LoadRejected) as rejection:
         lines.upsert(frame(spark, DIM_LINES, offered))
     assert rejection.value.violations == violations
     assert rows_of(lines.read(), "line_ref", "line_name") == [("A", "Parc")]
-    assert len(lines.obsolete_folders()) == 1
+    assert files_of(lines) == before
 
 
 def test_an_empty_upsert_and_creating_again_change_nothing(spark, lines):
@@ -120,7 +130,8 @@ def test_a_placeholder_time_does_not_widen_the_search_for_stored_keys(spark, war
     batch = frame(spark, BRONZE_CALLS, [placeholder, call("LAC", 9 * DAY), call("PORT", 9 * DAY)])
     fresh = bronze.unseen(batch)
     assert rows_of(fresh, "stop_code") == [("PORT",)]
-    assert "In(departure_date, [0001-01-01,2024-06-10])" in pushed_filters(fresh)
+    dates = [Path(file).parts[-3] for file in fresh.inputFiles()]
+    assert sorted(dates) == ["departure_date=0001-01-01", "departure_date=2024-06-10"]
 
 
 def test_the_newest_poll_is_read_without_opening_older_dates(spark, warehouse):
@@ -129,6 +140,63 @@ def test_the_newest_poll_is_read_without_opening_older_dates(spark, warehouse):
     for code, poll in polls.items():
         bronze.append(frame(spark, BRONZE_CALLS, [call(code, poll + 5, poll)]))
     # The oldest date's files are corrupted on purpose: reading them would fail.
-    for path in Path(bronze.path).glob(f"*/{POLL_DATE}={at(0).date()}/*.parquet"):
-        path.write_bytes(b"not Parquet")
+    (oldest,) = Path(bronze.path).rglob(f"{POLL_DATE}={at(0).date()}/*.parquet")
+    oldest.write_bytes(b"not Parquet")
     assert rows_of(bronze.latest_batch(), "stop_code") == [("NEWEST",)]
+
+
+def test_a_load_fails_if_another_came_after_it_read_the_table(spark, warehouse):
+    batch = frame(spark, SILVER_CALLS, [call("GARE", 10), call("PARC", 14)])
+    slow, patient, order = warehouse[SILVER_CALLS], warehouse[SILVER_CALLS], rules.silver_id_order()
+    fresh, also_fresh = slow.unseen(batch), patient.unseen(batch)
+    warehouse[SILVER_CALLS].append_numbered(batch.where("stop_code = 'PARC'"), order)
+
+    before = files_of(slow)
+    with pytest.raises(tables.Overtaken):
+        slow.append_numbered(fresh, order)
+    assert files_of(slow) == before
+    assert patient.deliver(also_fresh, order).changed == 1
+    assert rows_of(slow.read(), "id", "stop_code") == [(1, "PARC"), (2, "GARE")]
+
+
+def test_a_version_is_claimed_once_and_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    markers, version = Folder(spark, str(tmp_path)), Version()
+    for number in range(10):
+        assert Version.newest(markers) == version
+        rival = version.after(Part("rival"), [])
+        version = version.after(Part(f"load={number}"), version.parts, f"stream#{number}")
+        assert version.publish(markers) and not rival.publish(markers)
+    assert version.labels == {"stream#9": "load=9"}
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [BRONZE_CALLS, SILVER_CALLS, replace(FACTS, foreign_keys=()), NEW_CALLS],
+    ids=lambda spec: spec.name,
+)
+def test_a_poll_opens_as_many_files_after_30_days_as_after_3(spark, warehouse, spec):
+    def polled_on(*days):
+        calls = [call("GARE", day * DAY + 9, day * DAY, id=99_990 + day) for day in days]
+        rows = frame(spark, BRONZE_CALLS, calls).withColumn("direction_id", rules.direction_id())
+        return conform_schema(rows, spec.schema)
+
+    def files_opened(last_day):
+        fresh = warehouse[spec].unseen(polled_on(last_day, last_day + 1))
+        assert fresh.count() == 1
+        return len(fresh.inputFiles())
+
+    for days in ([0, 1], [2], range(3, 29), [29]):
+        warehouse[spec].append(polled_on(*days))
+        assert len(days) > 1 or files_opened(days[0]) == 1
+    warehouse[spec].compact()
+    assert files_opened(29) == 1
+
+
+def test_compacted_facts_are_searched_by_block_of_ids(spark, warehouse):
+    facts = warehouse[replace(FACTS, foreign_keys=(), block_bits=2)]
+    calls = frame(spark, SILVER_CALLS, [call("GARE", n, id=n) for n in range(90, 120)])
+    facts.append(rules.as_facts(calls.where("id < 119")))
+    facts.compact()
+    assert len(facts.unseen(rules.as_facts(calls.where("id IN (99, 100)"))).inputFiles()) == 2
+    assert not facts.unseen(rules.as_facts(calls.where("id = 119"))).inputFiles()
