@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headsign.estimates import profiles, revision_risk, run_times, sketches, vehicle_runs
+from headsign.estimates.sightings import learn_routes
 from headsign.model import rules
 from headsign.sources.folder import DataFolder
 from headsign.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ def approx_distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead the feed predicts, per line: median, 90th and 99th percentile."""
-    return sketches.lead_time_quantiles(DataFolder(spark, data_dir).calls)
+    return sketches.lead_time_quantiles(DataFolder(spark, data_dir).received_calls)
 
 
 def approx_frequent_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's calls, with the probability that the next poll revises them."""
-    return revision_risk.predict_last_day(DataFolder(spark, data_dir).calls)
+    return revision_risk.predict_last_day(DataFolder(spark, data_dir).received_calls)
 
 
 def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconstruct_vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calls pieced together into vehicle runs, with lateness or cancellation."""
     data = DataFolder(spark, data_dir)
-    return vehicle_runs.reconstruct_runs(data.calls, vehicle_runs.learn_routes(data.timetable))
+    return vehicle_runs.reconstruct(data.received_calls, learn_routes(data.timetable)).runs()
 
 
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,119 +1,105 @@
-"""Piece stored calls back together into vehicle runs, although bronze keeps no journey id.
-
-Whole journeys show how long each route takes from each of its stops to its end. Adding that to a
-call's time gives the time at which its vehicle will finish, which is nearly the same for all calls
-of one vehicle. So a poll's calls are grouped by that time into sightings, and sightings are chained
-from poll to poll into runs.
-"""
+"""Piece calls back together into vehicle runs, by chaining sightings from poll to poll."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headsign.analytics.predictions import poll_series
-from headsign.functions.missing import none_null
-from headsign.functions.times import (
-    MICROS_PER_SECOND,
-    epoch_micros,
-    from_epoch_micros,
-    micros_between,
-    seconds,
+from headsign.estimates.sightings import (
+    BRANCH,
+    MAX_SLIP_SECONDS,
+    SIGHTING,
+    VISIT,
+    assign_sightings,
+    time_at_stop,
 )
-from headsign.model.tables import ARRIVAL, DEPARTURE, POLL, ROUTE
+from headsign.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, seconds
+from headsign.model.tables import POLL, ROUTE
 from headsign.operators.tracking import follow_chains, match_to_next_step
 from headsign.session import in_parallel, materialize
-from headsign.sources.journeys import read_journeys
 
-# Calls whose finishing times lie further apart than this belong to different vehicles.
-SAME_VEHICLE_SECONDS = 150
-# A run's finishing time moves by at most this much from one poll to the next.
-MAX_SLIP_SECONDS = 600
 # A run that vanishes within this long of its end is taken to have finished early.
 EARLY_FINISH_SECONDS = 120
 # A run that ends no later than this after its plan is on time.
 ON_TIME_SECONDS = 180
-# A stop belongs to a branch if more than this share of the journeys through it take that branch.
-BRANCH_MAJORITY = 0.7
-BRANCH = (*ROUTE, "branch")
-SIGHTING = (*BRANCH, POLL, "bunch", "place_in_bunch")
+COMPLETED, CANCELLED, OPEN, STRAY, UNPLACED = "completed", "cancelled", "open", "stray", "unplaced"
+
+
+@dataclass(frozen=True)
+class Reconstruction:
+    """Some ``calls``, their ``visits`` with the sighting of each, and the ``chains`` of sightings."""
+
+    calls: DataFrame
+    visits: DataFrame
+    chains: DataFrame
+
+    def runs(self) -> DataFrame:
+        """One row per run, with its ``run_id``, ``call_count``, lateness and ``status``.
+
+        ``late_seconds`` is how far its end slipped from the first prediction to the last. If the
+        vehicle was not tracked at first, that prediction was the plan: it was ``seen_as_planned``.
+        A run is "completed" if it was due to end by the route's next poll, "cancelled" if it was
+        not but that poll no longer lists it, and "open" if the series of polls ended first. A single
+        call that vanishes is "stray": more likely a wrong time than a vehicle.
+
+        Each route's calls that fit no run are counted in one more row, whose status is "unplaced",
+        so ``call_count`` adds up to all calls.
+        """
+        seen_once = (F.col("stop_count") == 1) & (F.col("first_step") == F.col("last_step"))
+        ended = F.col("last_call") <= F.col("next_poll") + seconds(EARLY_FINISH_SECONDS)
+        status = F.when(F.isnull("next_poll"), OPEN).when(ended, COMPLETED).when(seen_once, STRAY)
+        slip = F.col("last_value") - F.col("first_value")
+        runs = self.chains.select(
+            "run_id",
+            *BRANCH,
+            "first_poll",
+            "last_poll",
+            (F.col("last_step") - F.col("first_step") + 1).alias("polls"),
+            "stop_count",
+            "call_count",
+            from_epoch_micros("first_value").alias("first_expected_end"),
+            from_epoch_micros("last_value").alias("last_expected_end"),
+            (slip / MICROS_PER_SECOND).alias("late_seconds"),
+            F.col("tracked").eqNullSafe(False).alias("seen_as_planned"),
+            status.otherwise(CANCELLED).alias("status"),
+        )
+        unplaced = (
+            self.visits.where(F.isnull("value"))
+            .groupBy(*ROUTE)
+            .agg(F.sum("calls").alias("call_count"), F.lit(UNPLACED).alias("status"))
+        )
+        return runs.unionByName(unplaced, allowMissingColumns=True)
 
+    def memberships(self) -> DataFrame:
+        """Every call with the ``run_id`` of its run, which is null if it is unplaced."""
+        members = self.chains.select("run_id", *BRANCH, F.inline("sightings"))
+        placed = self.visits.join(members, list(SIGHTING)).select(*VISIT, "run_id")
+        timed = self.calls.withColumn("time", time_at_stop())
+        return timed.join(placed, list(VISIT), "left").select(*self.calls.columns, "run_id")
 
-def learn_routes(responses: DataFrame) -> DataFrame:
-    """Per route and stop, its ``branch`` and the median ``micros_to_go`` to the journey's end.
 
-    Several branches may lead to one destination, and are named by their last stop before it. A stop
-    that branches share says nothing about which vehicle is calling, and is left out.
-    """
-    codes = F.array_distinct(F.array_compact("calls.stop_code"))
-    calls = read_journeys(responses, ["stop_code", "destination_name", ARRIVAL, DEPARTURE]).select(
-        "line_ref",
-        "direction_ref",
-        F.try_element_at(codes, F.lit(-2)).alias("branch"),
-        F.try_element_at("calls", F.lit(-1)).alias("last"),
-        F.inline("calls"),
+def reconstruct(calls: DataFrame, routes: DataFrame) -> Reconstruction:
+    """Follow each vehicle through the polls, by how little its finishing time moves."""
+    (polls, last_step), visits = in_parallel(
+        calls.sparkSession, lambda: poll_series(calls), lambda: assign_sightings(calls, routes)
     )
-    to_go = micros_between(_time_at_stop(), F.coalesce(f"last.{ARRIVAL}", f"last.{DEPARTURE}"))
-    return materialize(
-        calls.where(none_null([*BRANCH, "stop_code"]) & (to_go >= 0))
-        .groupBy(*BRANCH, "stop_code")
-        .agg(F.count("*").alias("journeys"), F.percentile_approx(to_go, 0.5).alias("micros_to_go"))
-        .groupBy(*ROUTE, "stop_code")
+    sightings = materialize(
+        visits.where(F.isnotnull("value"))
+        .groupBy(*SIGHTING)
         .agg(
-            F.max(F.struct("journeys", "branch", "micros_to_go")).alias("main"),
-            F.sum("journeys").alias("journeys"),
+            F.max("time").alias("last_call"),
+            F.countDistinct("stop_code").alias("stop_count"),
+            F.sum("calls").alias("call_count"),
+            F.bool_or("tracked").alias("tracked"),
         )
-        .where(F.col("main.journeys") > BRANCH_MAJORITY * F.col("journeys"))
-        .select(*ROUTE, "stop_code", "main.branch", "main.micros_to_go")
-    )
-
-
-def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each distinct visit in a poll, with the ``SIGHTING`` columns that name its vehicle there.
-
-    Vehicles that run close together fall into one bunch. They keep their order, and the last has
-    passed the fewest stops, so a bunch is split by counting each stop's visits from the last.
-    A call is left out if it has no time, or if ``routes`` lacks its stop.
-    """
-    longest_gap = SAME_VEHICLE_SECONDS * MICROS_PER_SECOND
-    visits = materialize(
-        calls.withColumn("time", _time_at_stop())
-        .where(none_null([POLL, "time"]))
-        .groupBy(*ROUTE, "stop_code", POLL, "time")
-        .agg(F.bool_or("is_real_time").alias("tracked"))
-        .join(routes, [*ROUTE, "stop_code"])
-        .withColumn("finish", epoch_micros("time") + F.col("micros_to_go"))
-        .withColumn("slot", F.floor(F.col("finish") / longest_gap))
-    )
-    # No slot has a gap inside, so a busy route's bunches are found on its slots, not its calls.
-    slot = [*BRANCH, POLL, "slot"]
-    in_time = Window.partitionBy(*BRANCH, POLL).orderBy("slot")
-    bunches = (
-        visits.groupBy(slot)
-        .agg(F.min("finish").alias("first"), F.max("finish").alias("last"))
-        .withColumn("after_gap", F.col("first") - F.lag("last").over(in_time) > longest_gap)
-        .select(*slot, F.count_if("after_gap").over(in_time).alias("bunch"))
-    )
-    at_stop = Window.partitionBy(*BRANCH, POLL, "bunch", "stop_code").orderBy(F.desc("finish"))
-    return visits.join(bunches, slot).withColumn("place_in_bunch", F.row_number().over(at_stop))
-
-
-def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per run, with its lateness and its ``status``.
-
-    ``late_seconds`` is how far its end slipped from the first prediction to the last. If the
-    vehicle was not tracked at first, that prediction was the plan and ``seen_as_planned`` is true.
-    A run is "completed" if it was due to end by the route's next poll, "cancelled" if it was not
-    but that poll no longer lists it, and "open" if the series of polls ended first. A single call
-    that vanishes is "stray": more likely a wrong time than a vehicle.
-    """
-    (polls, last_step), sightings = in_parallel(
-        calls.sparkSession, lambda: poll_series(calls), lambda: _sightings(calls, routes)
     )
     # Counting only the polls that list the route keeps a dropout from cancelling all its runs.
-    in_series = Window.partitionBy(*BRANCH, "series").orderBy(POLL)
+    in_series = Window.partitionBy(*ROUTE, "series").orderBy(POLL)
     route_polls = (
-        sightings.select(*BRANCH, POLL)
+        sightings.select(*ROUTE, POLL)
         .distinct()
         .join(polls, POLL)
         .withColumn("step", F.row_number().over(in_series) - 1)
@@ -121,10 +107,11 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
     )
     keys = [*BRANCH, "series"]
     matched = match_to_next_step(
-        sightings.join(route_polls, [*BRANCH, POLL]), keys, MAX_SLIP_SECONDS * MICROS_PER_SECOND
+        sightings.join(route_polls, [*ROUTE, POLL]), keys, MAX_SLIP_SECONDS * MICROS_PER_SECOND
     )
-    runs = follow_chains(
-        matched.withColumns({"first_poll": F.col(POLL), "last_poll": F.col(POLL)}),
+    itself = F.array(F.struct(POLL, "value"))
+    chains = follow_chains(
+        matched.withColumns({"first_poll": F.col(POLL), "last_poll": F.col(POLL), "sightings": itself}),
         keys,
         last_step,
         first_poll=F.min("first_poll"),
@@ -132,63 +119,27 @@ def reconstruct_runs(calls: DataFrame, routes: DataFrame) -> DataFrame:
         next_poll=F.max_by("next_poll", "last_step"),
         last_call=F.max_by("last_call", "last_step"),
         stop_count=F.max("stop_count"),
+        call_count=F.sum("call_count"),
         tracked=F.min_by("tracked", "first_step"),
+        sightings=F.flatten(F.collect_list("sightings")),
     )
-    seen_once = (F.col("stop_count") == 1) & (F.col("first_step") == F.col("last_step"))
-    status = (
-        F.when(F.isnull("next_poll"), "open")
-        .when(F.col("last_call") <= F.col("next_poll") + seconds(EARLY_FINISH_SECONDS), "completed")
-        .when(seen_once, "stray")
-        .otherwise("cancelled")
-    )
-    return runs.select(
-        *BRANCH,
-        "first_poll",
-        "last_poll",
-        (F.col("last_step") - F.col("first_step") + 1).alias("polls"),
-        "stop_count",
-        from_epoch_micros("first_value").alias("first_expected_end"),
-        from_epoch_micros("last_value").alias("last_expected_end"),
-        ((F.col("last_value") - F.col("first_value")) / MICROS_PER_SECOND).alias("late_seconds"),
-        F.col("tracked").eqNullSafe(False).alias("seen_as_planned"),
-        status.alias("status"),
-    )
+    first_sighting = F.struct(*BRANCH, epoch_micros("first_poll").alias("poll"), "first_value")
+    return Reconstruction(calls, visits, chains.withColumn("run_id", F.md5(F.to_json(first_sighting))))
 
 
 def line_punctuality(runs: DataFrame) -> DataFrame:
-    """Per line and day: the runs, the cancelled ones, and how those with a known plan kept to it.
+    """Per line and day: the runs by status, and how those with a known plan kept to it.
 
-    A run is ``measured`` if it was first seen as planned, seen again, and not cancelled.
+    A run is ``measured`` if it was first seen as planned, seen again, and then seen to end.
     """
-    cancelled = F.col("status") == "cancelled"
-    measured = F.col("seen_as_planned") & (F.col("polls") > 1) & ~cancelled
+    status = F.col("status")
+    measured = F.col("seen_as_planned") & (F.col("polls") > 1) & (status == COMPLETED)
     lateness = F.when(measured, F.col("late_seconds"))
-    real = runs.where(F.col("status") != "stray")
+    real = runs.where(status.isin(COMPLETED, CANCELLED, OPEN))
     return real.groupBy("line_ref", F.to_date("first_expected_end").alias("run_date")).agg(
         F.count("*").alias("runs"),
-        F.count_if(cancelled).alias("cancelled"),
+        *[F.count_if(status == name).alias(name) for name in (COMPLETED, CANCELLED, OPEN)],
         F.count(lateness).alias("measured"),
         F.avg((lateness <= ON_TIME_SECONDS).cast("int")).alias("on_time_share"),
         F.avg(lateness).alias("mean_late_seconds"),
     )
-
-
-def _sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per vehicle and poll, with its finishing time as the ``value`` to follow."""
-    return materialize(
-        assign_sightings(calls, routes)
-        .groupBy(*SIGHTING)
-        .agg(
-            # The call nearest the end depends least on the learned times.
-            F.min(F.struct("micros_to_go", "finish"))["finish"].alias("value"),
-            F.max("time").alias("last_call"),
-            F.count("*").alias("stop_count"),
-            F.bool_or("tracked").alias("tracked"),
-        )
-        .groupBy(*BRANCH, POLL, "value")
-        .agg(*[F.max(name).alias(name) for name in ("last_call", "stop_count", "tracked")])
-    )
-
-
-def _time_at_stop() -> Column:
-    return F.coalesce(ARRIVAL, DEPARTURE)

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from headsign.estimates import vehicle_runs
-from headsign.model.tables import ARRIVAL, BRONZE_CALLS, DEPARTURE, POLL, RESPONSES, ROUTE
+from headsign.estimates import queries, sightings, vehicle_runs
+from headsign.model.tables import BRONZE_CALLS, RESPONSES
+from headsign.session import materialize
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import journey_calls
 from tests.builders import at, call, frame, responses, timetable_body
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 MINUTES_FROM_START = {"GARE": 0, "PARC": 8, "LAC": 15, "PORT": 25}
+# It shares all stops but one with the branch above, and takes longer.
+DETOUR = {"GARE": 0, "PARC": 8, "MUSÉE": 19, "PORT": 34}
 
 
-def still_ahead(starts, poll, **others):
+def still_ahead(starts, poll, stops=MINUTES_FROM_START, **others):
     """The calls that a poll lists for a vehicle that starts, or started, at that minute."""
-    times = {code: starts + minutes for code, minutes in MINUTES_FROM_START.items()}
+    times = {code: starts + minutes for code, minutes in stops.items()}
     return [call(code, time, poll, **others) for code, time in times.items() if time >= poll]
 
 
+def learned(spark, *branches):
+    body = timetable_body(*[still_ahead(500, 490, stops) for stops in branches])
+    return sightings.learn_routes(frame(spark, RESPONSES, responses([body])))
+
+
+def precision_and_recall(labels):
+    """B-cubed scores of pairs of a true and a found group."""
+    overlaps = Counter(labels)
+    true, found = (Counter(pair[side] for pair in labels) for side in (0, 1))
+    precision = sum(overlaps[pair] / found[pair[1]] for pair in labels) / len(labels)
+    return precision, sum(overlaps[pair] / true[pair[0]] for pair in labels) / len(labels)
+
+
 def test_lateness_and_cancellation(spark):
-    journey = frame(spark, RESPONSES, responses([timetable_body(still_ahead(500, 490))]))
-    finishing = still_ahead(-12, 0) + still_ahead(-12, 10)
+    finishing = still_ahead(-14, 0, is_real_time=False) + still_ahead(-10, 10)
     slipping = still_ahead(8, 0, is_real_time=False) + still_ahead(9, 10) + still_ahead(11, 30)
     cancelled = still_ahead(28, 0, is_real_time=False) + still_ahead(28, 10, is_real_time=False)
     # The line is missing from the poll at minute 20, which must not end its runs.
@@ -32,34 +48,56 @@ def test_lateness_and_cancellation(spark):
     mistimed = [call("LAC", 200, 10)]
     calls = frame(spark, BRONZE_CALLS, finishing + slipping + cancelled + odd_rows + mistimed)
 
-    runs = vehicle_runs.reconstruct_runs(calls, vehicle_runs.learn_routes(journey))
+    runs = materialize(vehicle_runs.reconstruct(calls, learned(spark, MINUTES_FROM_START)).runs())
     columns = ["first_expected_end", "polls", "stop_count", "late_seconds", "seen_as_planned"]
-    assert rows_of(runs, *columns, "status") == [
-        (at(12.5), 2, 2, 0.0, False, "completed"),
-        (at(32.5), 3, 4, 180.0, True, "open"),
-        (at(52.5), 2, 4, 0.0, True, "cancelled"),
-        (at(209.5), 1, 1, 0.0, False, "stray"),
+    assert rows_of(runs, *columns, "call_count", "status") == [
+        (None, None, None, None, None, 1, "unplaced"),
+        (None, None, None, None, None, 2, "unplaced"),
+        (at(10.5), 2, 2, 240.0, True, 3, "completed"),
+        (at(32.5), 3, 4, 180.0, True, 16, "open"),
+        (at(52.5), 2, 4, 0.0, True, 8, "cancelled"),
+        (at(209.5), 1, 1, 0.0, False, 1, "stray"),
     ]
     punctuality = vehicle_runs.line_punctuality(runs)
-    assert rows_of(punctuality) == [("A", at(0).date(), 3, 1, 1, 1.0, 180.0)]
+    assert rows_of(punctuality) == [("A", at(0).date(), 3, 1, 1, 1, 1, 0.0, 240.0)]
+
+
+def test_runs_on_branches_that_share_stops_are_followed_across_polls(spark):
+    chance, calls = random.Random(0), []
+    for run in range(40):
+        starts, stops = 7 * run, DETOUR if run % 2 else MINUTES_FROM_START
+        for poll in range(max(starts // 10 * 10 - 30, 0), 320, 10):
+            starts += chance.uniform(-0.2, 0.6)
+            calls += still_ahead(starts, poll, stops, via=f"run {run}")
+    routes = learned(spark, MINUTES_FROM_START, DETOUR)
+    found = vehicle_runs.reconstruct(frame(spark, BRONZE_CALLS, calls), routes)
+    labels = rows_of(found.memberships(), "via", "run_id")
+    assert len(labels) == len(calls) and all(run_id for _, run_id in labels)
+    assert min(precision_and_recall(labels)) >= 0.95
 
 
 def test_sightings_match_the_true_journeys_of_a_held_out_day(spark, folders):
     landed = DataFolder(spark, folders["larger_sample"]).timetable.dropDuplicates(["body"])
     is_last_day = F.to_date("received_at") == landed.agg(F.max(F.to_date("received_at"))).first()[0]
-    routes = vehicle_runs.learn_routes(landed.where(~is_last_day))
-    truth = journey_calls(landed.where(is_last_day))
-    truth = truth.withColumn("time", F.coalesce(ARRIVAL, DEPARTURE))
-
-    as_stored = truth.drop("response_id", "journey_no", "call_no")
-    found = vehicle_runs.assign_sightings(as_stored, routes)
-    both = truth.join(found, [*ROUTE, "stop_code", POLL, "time"])
-    rows = rows_of(both, "response_id", "journey_no", *vehicle_runs.SIGHTING)
-    assert len(rows) >= 0.95 * truth.count()
+    routes = sightings.learn_routes(landed.where(~is_last_day))
+    truth = journey_calls(landed.where(is_last_day)).withColumn("time", sightings.time_at_stop())
 
-    overlaps = Counter(rows)
-    journeys, sightings = Counter(row[:2] for row in rows), Counter(row[2:] for row in rows)
-    precision = sum(overlaps[row] / sightings[row[2:]] for row in rows) / len(rows)
-    recall = sum(overlaps[row] / journeys[row[:2]] for row in rows) / len(rows)
+    found = sightings.assign_sightings(truth.drop("response_id", "journey_no", "call_no"), routes)
+    both = truth.join(found.where(F.isnotnull("value")), list(sightings.VISIT))
+    rows = rows_of(both, "response_id", "journey_no", *sightings.SIGHTING)
+    assert len(rows) >= 0.95 * truth.count()
+    precision, recall = precision_and_recall([(row[:2], row[2:]) for row in rows])
     assert precision >= 0.95
     assert recall >= 0.9
+
+
+def test_every_supplied_call_is_accounted_for(spark, folders):
+    runs = materialize(queries.reconstruct_vehicle_runs(spark, folders["sample"]))
+    per_line = sql_rows(folders["sample"], "SELECT line_ref, count(*) FROM raw_calls GROUP BY 1")
+    assert_same_rows(rows_of(runs.groupBy("line_ref").sum("call_count")), per_line)
+    ids = rows_of(runs.where("status != 'unplaced'"), "run_id")
+    assert len(ids) == len(set(ids) - {(None,)})
+
+    days = queries.line_punctuality(spark, folders["sample"]).collect()
+    assert all(day.runs == day.completed + day.cancelled + day.open for day in days)
+    assert all(day.measured <= day.completed for day in days)
