@@ -15,8 +15,7 @@ DEFINITIONS, SHARED_PACKAGE = "definitions.sql", "headsign.model"
 def sql_for(query: Callable[..., object]) -> str | None:
     """The SQL that states what a query function returns, or None if its result is not exact."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    if not package or not (statement := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     has_own_terms = (files(package) / "sql" / DEFINITIONS).is_file()
     return with_definitions(statement.read_text(), package if has_own_terms else SHARED_PACKAGE)
