@@ -15,6 +15,8 @@ from headsign.operators.skew import salted_join
 from headsign.session import constant_table, materialize
 
 MIN_SIMILARITY = 0.75
+# One rare term can outweigh the rest of a short notice, and "mit" is also a German word.
+MIN_SHARED_TERMS = 3
 # The templates' term weights are broadcast, so their number is checked.
 MAX_TEMPLATE_TERMS = 1_000_000
 
@@ -79,7 +81,9 @@ def scan_licenses(
 def match_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """For each ``passage`` and template that are alike: the other columns, ``license``, ``similarity``.
+    """The ``license`` and cosine ``similarity`` of each template that a ``passage`` is like.
+
+    The other columns are kept. A match must also share three terms with its template.
 
     A term weighs the root of its count times its inverse frequency among the licences. A term that
     no template has weighs the most, so unrelated words count against a match. Two bounds drop most
@@ -119,12 +123,13 @@ def match_templates(
             F.collect_list(F.struct("term", weight.alias("weight"))).alias("vector"),
         )
     )
+    cosine = F.sum(F.col("weight") * F.col("w") / F.col("norm"))
     return (
         weighted.select(*others, "passage", "norm", F.inline("vector"))
         .join(F.broadcast(postings), "term")
         .groupBy(*others, "passage", "template", "license")
-        .agg(F.round(F.sum(F.col("weight") * F.col("w") / F.col("norm")), 9).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        .agg(F.round(cosine, 9).alias("similarity"), F.count("*").alias("shared"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("shared") >= MIN_SHARED_TERMS))
         .select(*others, "license", "similarity")
     )
 

@@ -41,6 +41,7 @@ def test_similarities_match_dense_vectors(spark):
         (n, name, sum(weight * vector.get(x, 0) for x, weight in own.items()))
         for n, own in enumerate(map(unit, map(Counter, passages)))
         for (name, _), vector in zip(templates, vectors)
+        if len(own.keys() & vector.keys()) >= 3
     ]
     stored = table(spark, enumerate(map(" ".join, passages)), "n int, passage string")
     found = match_templates(stored.select("n", "passage"), templates, 0.75)
@@ -64,6 +65,7 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
         ("b", "x.txt", f"{prose(5, 60_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
         ("b", "y.txt", "© Jane Doe. All Rights Reserved", texts.RESERVED, None),
         ("b", "z.txt", "The public library is under the bridge. Get a license.", None, None),
+        ("b", "de.txt", "Komm mit. Mit.", None, None),
         (None, "LICENSE", texts.ISC, "ISC", None),
         (None, "x.c", "", None, None),
         *[("b", "odd", text, None, None) for text in ODD_TEXTS],
