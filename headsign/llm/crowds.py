@@ -74,7 +74,7 @@ def link_similar_sets(
 
 
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shared ``items``, rarest first, and the ``front`` ones, of which any match has one.
+    """Each set's shared ``items``, rarest first, and its ``front``, of which any match has one.
 
     Items that no other set holds count towards ``size`` only. A set with too many of them to be
     similar to any other is left out.
@@ -133,7 +133,7 @@ def _block_among(blocks: str) -> Column:
 
 
 def _stray_tiles() -> Column:
-    """Each pair of blocks that holds a set and a block of strays. Those blocks are numbered first."""
+    """Each pair of blocks that holds a set and a block of strays, which are numbered first."""
     strays, is_stray = F.col("stray_blocks"), F.col("stray")
     own = F.when(is_stray, _block_among("stray_blocks")).otherwise(strays + _block_among("blocks"))
     others = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("blocks")).otherwise(0) - 1)

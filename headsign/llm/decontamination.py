@@ -4,9 +4,10 @@ The *containment* of an item is the share of its word shingles that a document h
 Nargesian, Pu and Miller, "LSH Ensemble" (VLDB 2016), the indexed sets are partitioned by size, and
 the MinHash sketches of a partition are tuned to its upper bound.
 
-An item's sketch is its least shingle hashes, more of them than a contained item of its partition can
-lack. A document's sketch is all its hashes up to the greatest one in the partitions that it is large
-enough to contain, so it grows with the document. Between the two, no contained item can be missed.
+An item's sketch is its least shingle hashes, more of them than a contained item of its partition
+can lack. A document's sketch is all its hashes up to the greatest one in the partitions that it is
+large enough to contain, so it grows with the document. Between the two, no contained item can be
+missed.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def find_leaks(
     threshold: Fraction = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """The document key, ``item_id`` and exact ``containment`` of each pair at the threshold or over.
+    """The document key, ``item_id`` and exact ``containment`` of each pair that has enough of it.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. A
     text of fewer words than a shingle is one shingle, and a null or wordless one matches nothing.

@@ -120,7 +120,7 @@ def _invisible_characters() -> str:
 
 
 def _homoglyphs() -> dict[int, str]:
-    """By rule: digits of any script, dashes, and wide, bold or circled forms of ASCII characters."""
+    """Digits of any script, dashes, and the wide, bold or circled forms of ASCII characters."""
     table = {}
     for character in map(chr, range(0x80, LAST_FOLDED_CODE_POINT + 1)):
         category, plain = unicodedata.category(character), unicodedata.normalize("NFKC", character)

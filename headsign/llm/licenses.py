@@ -20,7 +20,7 @@ MIN_SHARED_TERMS = 3
 # The templates' term weights are broadcast, so their number is checked.
 MAX_TEMPLATE_TERMS = 1_000_000
 
-LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:md|rst|txt|lesser))?$"
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(md|rst|txt|lesser))?$"
 # Consecutive lines that start like a comment in one of the common languages.
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 SENTENCE_END = r"\n|[.!?]\s"
@@ -65,7 +65,8 @@ def scan_licenses(
     handed_down = _nearest_grants(directories, placed.where(F.col("path").rlike(LICENSE_FILE)))
     joined = salted_join(scanned, handed_down, ["repo", "directory"], directories, key, "left")
     # Headers often reserve all rights and leave the grant to the licence file.
-    inherits = F.isnotnull("above") & (F.isnull("own") | F.col("own.reserved") & ~F.col("above.reserved"))
+    defers = F.col("own.reserved") & ~F.col("above.reserved")
+    inherits = F.isnotnull("above") & (F.isnull("own") | defers)
     chosen = F.when(inherits, F.col("above")).otherwise(F.col("own"))
     return joined.select(
         "doc_id",
@@ -111,7 +112,7 @@ def match_templates(
     others = [name for name in passages.columns if name != "passage"]
     weight = F.sqrt("count") * F.coalesce("rarity", F.lit(unknown_rarity))
     weighted = (
-        passages.select(*others, "passage", let(terms(F.col("passage")), if_promising).alias("words"))
+        passages.withColumn("words", let(terms(F.col("passage")), if_promising))
         .select(*others, "passage", F.posexplode_outer("words").alias("place", "term"))
         .where(F.isnotnull("term"))
         .groupBy(*others, F.xxhash64("passage").alias("passage"), "term")
@@ -135,7 +136,7 @@ def match_templates(
 
 
 def _passages() -> Column:
-    """Where a notice can be: any sentence or comment block, and a licence file or its paragraphs."""
+    """Where a notice can be: a sentence, a comment block, or a licence file or its paragraphs."""
     text = F.col("text")
     whole = F.array_append(F.split(text, r"\n[ \t\r]*\n"), text)
     parts = F.concat(
@@ -153,11 +154,11 @@ def _ranked() -> Column:
 
 
 def _nearest_grants(directories: DataFrame, license_files: DataFrame) -> DataFrame:
-    """For each directory with a recognised licence file at or ``above`` it: the match and ``file``."""
+    """Each directory with the match of the nearest licence file ``above`` it, and that ``file``."""
     grants = (
         license_files.where(F.isnotnull("own"))
         .groupBy("repo", F.col("directory").alias("ancestor"))
-        .agg(F.min(F.struct(F.col("own").alias("above"), F.col("path").alias("file"))).alias("grant"))
+        .agg(F.expr("min(struct(own AS above, path AS file)) AS grant"))
     )
     depth = F.regexp_count("directory", F.lit("[^/]+"))
     ancestors = directories.select(

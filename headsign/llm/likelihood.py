@@ -1,7 +1,7 @@
 """Score documents by their probability under a unigram model of subwords.
 
-The probability of a text is the sum over all its segmentations (Kudo, "Subword Regularization",
-ACL 2018). No piece crosses a space, so that sum is the product of the words' sums, and each distinct
+The probability of a text is the sum over all its segmentations (Kudo, "Subword Regularization", ACL
+2018). No piece crosses a space, so that sum is the product of the words' sums, and each distinct
 word's lattice is solved only once, however often the corpus holds it.
 
 The vocabulary is an existing one and never changes. Its scores weight the segmentations of the
@@ -99,14 +99,15 @@ def score_documents(
 
 
 def count_tokens(rows: DataFrame) -> DataFrame:
-    """Each ``token`` with its ``uses`` in all rows and in those ``trained`` on. The end is empty."""
+    """Each ``token`` with its ``uses`` in all rows and those ``trained`` on. The end is empty."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, max_bytes=TEXT_CHUNK_BYTES):
             distinct, token, row = _tokenize(chunk["text"])
             in_training = ~chunk["held_out"].to_numpy(zero_copy_only=False)[row]
             trained = np.bincount(token[in_training], minlength=len(distinct))
-            yield pa.record_batch({"token": distinct, "uses": np.bincount(token), "trained": trained})
+            uses = np.bincount(token)
+            yield pa.record_batch({"token": distinct, "uses": uses, "trained": trained})
 
     partial = rows.mapInArrow(count, "token string, uses bigint, trained bigint")
     return partial.groupBy("token").agg(*[F.sum(name).alias(name) for name in ("uses", "trained")])
@@ -159,7 +160,7 @@ def _score_tokens(counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
 
 
 def _sum_over_tokens(rows: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add up each row's tokens: the frequent ones where the text lies, and the rare ones by a join."""
+    """Add up each row's tokens: the frequent ones where the text lies, the rare ones by a join."""
     shared = rows.sparkSession.sparkContext.broadcast(frequent.select("token", *SUMMED).toArrow())
 
     def add_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -182,7 +183,8 @@ def _sum_over_tokens(rows: DataFrame, frequent: DataFrame, rare: DataFrame) -> D
                 }
             )
 
-    schema = f"doc_id bigint, held_out boolean, n_tokens bigint, {SUMMED_SCHEMA}, rare array<string>"
+    own = f"doc_id bigint, held_out boolean, n_tokens bigint, {SUMMED_SCHEMA}"
+    schema = f"{own}, rare array<string>"
     # Row numbers are stable once they are stored.
     begun = materialize(
         rows.mapInArrow(add_frequent, schema).withColumn("row", F.monotonically_increasing_id())

@@ -1,9 +1,9 @@
 """Group near copies with b-bit MinHash (Li and König, "b-Bit Minwise Hashing", WWW 2010).
 
 Documents with equal shingle sets are folded into one. The rest meet in buckets, one per band of
-their minima. A pair from a bucket is first judged by the few low bits kept of each minimum, and only
-a pair that this estimate cannot rule out has its full sets compared. Buckets too large to pair up
-are not cut: their members go to the exact search in :mod:`headsign.llm.crowds`.
+their minima. A pair from a bucket is first judged by the few low bits kept of each minimum, and
+only a pair that this estimate cannot rule out has its full sets compared. Buckets too large to pair
+up are not cut: their members go to the exact search in :mod:`headsign.llm.crowds`.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class MinHash:
-    """How sets are sketched. The defaults miss a pair of similarity 0.8 three times in a million."""
+    """How sets are sketched. By default, 3 in a million pairs of similarity 0.8 share no band."""
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)

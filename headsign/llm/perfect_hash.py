@@ -1,9 +1,9 @@
 """A minimal perfect hash of whole numbers, which gives each of n keys its own slot below n.
 
 This is the cascade of bit sets of Limasset, Rizk, Chikhi and Peterlongo, "Fast and Scalable Minimal
-Perfect Hashing for Massive Key Sets" (SEA 2017). A key sets the bit that it hashes to if no other key
-hashes there too, and otherwise moves on to the next, smaller level. Its slot is the rank of its bit.
-A look-up visits 1.6 levels on average, whatever the number of keys.
+Perfect Hashing for Massive Key Sets" (SEA 2017). A key sets the bit that it hashes to if no other
+key hashes there too, and otherwise moves on to the next, smaller level. Its slot is the rank of its
+bit. A look-up visits 1.6 levels on average, whatever the number of keys.
 """
 
 from __future__ import annotations

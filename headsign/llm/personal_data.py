@@ -69,7 +69,7 @@ def spans_as_text(spans: Column) -> Column:
 
 
 def find_spans(text: str, transducers: Sequence[Transducer]) -> list[Span]:
-    """The identifiers in a text as it stands, and those that appear once its disguises are undone."""
+    """The identifiers in a text as it stands, and those that show once disguises are undone."""
     disguised = dict.fromkeys(_identifiers(text), False)
     plain, source_span = deobfuscate(text, transducers)
     for kind, start, end in _identifiers(plain):
@@ -87,7 +87,9 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
         if start < domain.start():
             yield "email", start, (free := domain.end())
     for match in IP.finditer(text):
-        if all(len(n := part.lstrip("0")) <= 3 and int(n or 0) <= 255 for part in match[0].split(".")):
+        # Padded to one length, digits compare as their numbers do, however many there are.
+        parts = [part.lstrip("0").zfill(3) for part in match[0].split(".")]
+        if all(len(part) == 3 and part <= "255" for part in parts):
             yield "ip", *match.span()
     for match in CARD.finditer(text):
         if len(digits := _digits(match[0])) in CARD_DIGITS and _passes_luhn(digits):

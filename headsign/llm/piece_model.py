@@ -51,7 +51,8 @@ class CharacterMap:
             nodes = nodes ^ self.offsets[nodes]
             values = self.units[nodes[complete]] & 0x7FFFFFFF
             for start, at in zip(starts[complete].tolist(), values.tolist()):
-                found[start] = start + length, self.replacements[at : self.replacements.index(0, at)]
+                end = self.replacements.index(0, at)
+                found[start] = start + length, self.replacements[at:end]
         return found
 
 

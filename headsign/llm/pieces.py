@@ -59,7 +59,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            texts = pa.array([decoder.decode(ids.as_py() or []) for ids in batch["ids"]], pa.string())
+            decoded = [decoder.decode(ids.as_py() or []) for ids in batch["ids"]]
+            texts = pa.array(decoded, pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.array_compact("ids").alias("ids"))

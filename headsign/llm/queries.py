@@ -62,13 +62,13 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict. The URLs that the rules decide are the examples for judging the others."""
+    """Each page's verdict. The URLs that rules decide are the examples for judging the others."""
     pages = read_table(spark, folder, "pages")
     return judge_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
 
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of each document's SentencePiece ids and decoded text, and the bytes that they span."""
+    """Digests of each document's SentencePiece ids and decoded text, and the bytes they span."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     return encode_pieces(read_table(spark, folder), model, round_trip=True).select(
         "doc_id",

@@ -56,7 +56,8 @@ def windows(items: Column, width: int, digest: Callable[[Column], Column]) -> Co
 
 def document_key() -> list[Column]:
     """``doc_id`` and ``text_hash``. The hash tells rows apart whose id is null or repeated."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")]
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return [doc_id, F.xxhash64(text_of()).alias("text_hash")]
 
 
 def join_on_key(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:

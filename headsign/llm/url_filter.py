@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Block rates by host suffix, the overall rate, and the trees as an expression of the features."""
+    """Counts by host suffix, the overall block rate, and the trees as an expression."""
 
     suffixes: DataFrame
     block_rate: float
@@ -48,8 +48,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The longest rule that fits decides, and of equally long ones the first. Without one, the URL is
-    blocked if the model finds that more likely than not. A URL that is null or has no ``://`` has an
-    empty host and path. Rows are judged one by one, so null and repeated ids make no difference.
+    blocked if the model finds that more likely than not. A URL that is null or has no ``://`` has
+    an empty host and path. Rows are judged one by one, so null and repeated ids make no difference.
     """
     described = _with_features(apply_rules(pages, rules), model.suffixes, model.block_rate)
     scored = described.withColumn("block_probability", model.block_probability)
@@ -59,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each row's ``page_id``, ``url``, ``host`` and ``path``, and any ``rule`` with its ``verdict``."""
+    """Each row's ``page_id``, ``url``, ``host`` and ``path``, and any ``rule`` and ``verdict``."""
     host, path = F.col("host"), F.col("path")
     best = [F.lit(None).cast("struct<rule: string, verdict: string>")]
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):

@@ -34,8 +34,9 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for results or along the way.
 CLASHING_NAMES = (
-    "kept", "text_hash", "count", "node", "doc", "found", "dropped", "host", "words", "lines", "ids",
-    "score", "held_out", "spans", "rule", "verdict", "license", "item", "shingles", "_salt", "a.b",
+    "kept", "text_hash", "count", "node", "doc", "found", "dropped", "host", "words", "lines",
+    "ids", "score", "held_out", "spans", "rule", "verdict", "license", "item", "shingles", "_salt",
+    "a.b",
 )
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -63,7 +63,8 @@ def test_scores_match_listing_every_segmentation(spark, broadcast):
     texts = [*ODD_TEXTS[:-1], "ab AB abab\nbab", "é a b a", "babab Ab", "ab " * 5000]
     rows = [*enumerate(texts), (None, "ab b"), (10, texts[10]), (10, "a")]
     held_out = [doc_id is not None and doc_id % 3 == 1 for doc_id, _ in rows]
-    counts = Counter(x for (_, text), out in zip(rows, held_out) if not out for x in tokens_of(text))
+    training = [text for (_, text), out in zip(rows, held_out) if not out]
+    counts = Counter(token for text in training for token in tokens_of(text))
     adapted = PRIOR * len(PRIOR)
     for token, count in counts.items():
         total = probability(token, PRIOR)

@@ -57,7 +57,7 @@ def test_batches_are_compacted_by_level_and_can_be_repeated(spark, tmp_path):
     assert [run[:3] for run in index.runs()] == [(2, 0, 3), (0, 4, 4)]
     assert len(index.obsolete()) == 6
 
-    lines = line_hashes(repeated.sparkSession.sql("SELECT id AS doc_id, 'ten chars!' text FROM range(9)"))
+    lines = line_hashes(spark.sql("SELECT id AS doc_id, id || ' ten chars' AS text FROM range(9)"))
     with pytest.raises(ValueError, match="must rise"):
         index.add(lines, -1)
     stored = index.read(index.runs()[0]).hint("merge")

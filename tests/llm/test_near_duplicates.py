@@ -69,7 +69,8 @@ def test_estimates_are_corrected_for_chance_agreement(spark, bits):
     for shared in (0, 50, 80, 100):
         for words in (prose(seed, 100).encode().split() for seed in range(40)):
             own = (100 - shared) // 2
-            rows.append([shared, *(sketch(b" ".join(w))[2] for w in (words[own:], words[: 100 - own]))])
+            halves = words[own:], words[: 100 - own]
+            rows.append([shared, *(sketch(b" ".join(half))[2] for half in halves)])
     assert len(rows[0][1]) == 4 * bits
     pairs = table(spark, rows, "shared int, a array<bigint>, b array<bigint>")
     means = pairs.groupBy("shared").agg(F.avg(minhash.estimate(F.col("a"), F.col("b"))))

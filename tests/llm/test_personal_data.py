@@ -38,7 +38,7 @@ def plain_spans(text):
 
 
 def test_undisguised_spans_match_the_plain_patterns():
-    parts = [*"aB_@@...-+ (1é", "a@b.c", "255.", "256.", "0007.", "1.2.3", "+44 20", "4111" + "1" * 12]
+    parts = [*"aB_@@...-+ (1é", "a@b.c", "255.", "256.", "0007.", "1.2.3", "+44 20", "4" + "1" * 15]
     kinds = set()
     for seed in range(6000):
         text = "".join(random.Random(seed).choices(parts, k=seed % 25))
@@ -72,7 +72,7 @@ def test_a_disguise_is_mapped_back_to_its_source(kind, disguised):
 
 
 def test_ordinary_prose_is_left_alone():
-    text = "We met at example.com at one. Someone drew a dot at two. Привет, мир. 1 plus 2 is three."
+    text = "We met at example.com at one. Someone drew a dot at two. Привет. 1 plus 2 is three."
     assert find_spans(text, TRANSDUCERS) == []
 
 
@@ -87,7 +87,8 @@ def test_masking_and_odd_rows(spark):
     docs, masked = documents(spark, rows), "é <email>, <email> or <ip>."
     expected = [(doc_id, masked if own == text else own or "") for doc_id, own in rows]
     assert_same_rows(rows_of(mask_personal_data(docs)), expected)
-    assert sorted(len(spans) for _, spans in find_personal_data(docs).collect()) == [0] * 9 + [5] * 3
+    counts = [len(spans) for _, spans in find_personal_data(docs).collect()]
+    assert sorted(counts) == [0] * 9 + [5] * 3
     assert find_personal_data(docs.limit(0)).isEmpty()
 
 

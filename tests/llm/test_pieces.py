@@ -25,7 +25,8 @@ def field(number: int, content: bytes) -> bytes:
 
 
 def piece(text: str, score: float, kind: int = 1) -> bytes:
-    return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+    score_and_kind = b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+    return field(1, field(1, text.encode()) + score_and_kind)
 
 
 def with_nfkc(model: bytes, dummy_space: bool = True, remove_spaces: bool = True) -> bytes:
@@ -58,7 +59,8 @@ def test_normalisation_and_alignment_match_the_library(suffix, dummy_space, remo
 
 @pytest.mark.parametrize("kind", ["supplied", "with a character map", "with unknown pieces"])
 def test_ids_spans_and_decoding_match_the_library(spark, supplied, kind):
-    serialized = supplied if kind == "supplied" else with_nfkc(TINY if "unknown" in kind else supplied)
+    serialized = TINY if "unknown" in kind else supplied
+    serialized = serialized if kind == "supplied" else with_nfkc(serialized)
     library, expected = SentencePieceProcessor(model_proto=serialized), []
     texts = [*ODD_TEXTS, *JUMBLES[:300], "<s> </s> <0x41>", prose(1, 150_000)]
     rows = [*enumerate(texts), (None, "a"), (0, "b"), (0, "b")]

@@ -11,7 +11,8 @@ BANNER, ITEM = prose(100, 60), prose(101, 25)
 
 def write_folder(spark, folder, texts):
     table(spark, texts.items(), DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = table(spark, [(1, ITEM)], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -44,7 +44,7 @@ def test_round_trip_through_many_shards_and_parts(spark, tmp_path, name):
     write_token_store(docs, str(tmp_path), queries.tokenizer_file(name), 1, **options)
 
     store, expected = TokenStore(str(tmp_path)), encoded(texts, name)
-    payload = b"".join((tmp_path / shard).read_bytes() for shard in store.shards)
+    payload = b"".join((tmp_path / shard).read_bytes() for shard in store.shards.values())
     assert len(store.shards) > 3
     assert np.frombuffer(payload, "<u2").tolist() == sum(expected, [])
     assert [store.get(doc_id).tolist() for doc_id in ids] == expected
