@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's ``documents`` through all stages, storing each result in the shared folder."""
+    """Take a folder's ``documents`` through all stages, each stored in the shared folder."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
