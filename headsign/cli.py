@@ -190,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair", run_repair, layers, landing)
 
     added = command("expire", run_expire, layers, landing)
-    added.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date kept")
+    added.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first day kept")
 
     added = command("compact", compact, layers)
     added.add_argument("--min-loads", type=int, default=2, help="leave tables with fewer loads")

@@ -4,9 +4,9 @@ Whole journeys show how long each route takes from each of its stops to its end.
 call's time gives the time at which its vehicle will finish, which is nearly the same for all calls
 of one vehicle. So a poll's calls are grouped by that time into *sightings*.
 
-Several branches may lead to one destination. Calls at the stops that tell branches apart are grouped
-first, and a call at a shared stop then joins the vehicle, on any branch, that is due there nearest
-to its time.
+Several branches may lead to one destination. Calls at the stops that tell branches apart are
+grouped first, and a call at a shared stop then joins the vehicle, on any branch, that is due there
+nearest to its time.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def learn_routes(responses: DataFrame) -> DataFrame:
 
 
 def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every ``VISIT`` with its number of ``calls``, and the ``branch`` and ``value`` of its vehicle.
+    """Every ``VISIT`` with its number of ``calls``, and its vehicle's ``branch`` and ``value``.
 
     Those two are null if the visit has no time or poll, or if ``routes`` lacks its route or stop.
     """
@@ -101,7 +101,7 @@ def time_at_stop() -> Column:
 
 
 def _usual_branches(routes: DataFrame) -> DataFrame:
-    """Per route and stop, the branch that most journeys take, and whether the stop is ``telling``."""
+    """Per route and stop, the branch that most journeys take, and whether it is ``telling``."""
     preference = F.struct(F.col("branch") != "", "journeys", "branch", "micros_to_go")
     per_stop = routes.groupBy(*ROUTE, "stop_code").agg(
         F.max(preference).alias("usual"), F.sum("journeys").alias("journeys")
@@ -141,7 +141,7 @@ def _group_by_finish(visits: DataFrame) -> DataFrame:
 
 
 def _with_nearest_due(visits: DataFrame, due: DataFrame, seconds: int) -> DataFrame:
-    """Add the sighting that is ``due`` at a visit's stop nearest to its time, if one is that near."""
+    """Add the sighting that is ``due`` at a visit's stop nearest to its time, if near enough."""
     place = [*ROUTE, "stop_code", POLL]
     expected = (
         due.where(F.isnotnull(POLL))

@@ -30,7 +30,7 @@ COMPLETED, CANCELLED, OPEN, STRAY, UNPLACED = "completed", "cancelled", "open",
 
 @dataclass(frozen=True)
 class Reconstruction:
-    """Some ``calls``, their ``visits`` with the sighting of each, and the ``chains`` of sightings."""
+    """Some ``calls``, their ``visits`` with the sighting of each, and ``chains`` of sightings."""
 
     calls: DataFrame
     visits: DataFrame
@@ -42,8 +42,8 @@ class Reconstruction:
         ``late_seconds`` is how far its end slipped from the first prediction to the last. If the
         vehicle was not tracked at first, that prediction was the plan: it was ``seen_as_planned``.
         A run is "completed" if it was due to end by the route's next poll, "cancelled" if it was
-        not but that poll no longer lists it, and "open" if the series of polls ended first. A single
-        call that vanishes is "stray": more likely a wrong time than a vehicle.
+        not but that poll no longer lists it, and "open" if the series of polls ended first. A
+        single call that vanishes is "stray": more likely a wrong time than a vehicle.
 
         Each route's calls that fit no run are counted in one more row, whose status is "unplaced",
         so ``call_count`` adds up to all calls.
@@ -111,7 +111,9 @@ def reconstruct(calls: DataFrame, routes: DataFrame) -> Reconstruction:
     )
     itself = F.array(F.struct(POLL, "value"))
     chains = follow_chains(
-        matched.withColumns({"first_poll": F.col(POLL), "last_poll": F.col(POLL), "sightings": itself}),
+        matched.withColumns(
+            {"first_poll": F.col(POLL), "last_poll": F.col(POLL), "sightings": itself}
+        ),
         keys,
         last_step,
         first_poll=F.min("first_poll"),
@@ -124,7 +126,8 @@ def reconstruct(calls: DataFrame, routes: DataFrame) -> Reconstruction:
         sightings=F.flatten(F.collect_list("sightings")),
     )
     first_sighting = F.struct(*BRANCH, epoch_micros("first_poll").alias("poll"), "first_value")
-    return Reconstruction(calls, visits, chains.withColumn("run_id", F.md5(F.to_json(first_sighting))))
+    run_id = F.md5(F.to_json(first_sighting))
+    return Reconstruction(calls, visits, chains.withColumn("run_id", run_id))
 
 
 def line_punctuality(runs: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def _reread(text: str, kind: DataType) -> str:
     is_object = f"({text} RLIKE r'^\\s*[{{]')"
     if not inner:
         sound = f"{text} IS NULL OR (records IS NOT NULL AND !{is_object})"
-        return _let("records", _from_json(text, kind), _struct({"value": "records", "sound": sound}))
+        outcome = _struct({"value": "records", "sound": sound})
+        return _let("records", _from_json(text, kind), outcome)
 
     # At the top of a text, ``from_json`` itself takes an object for a list of one.
     element = kind.elementType if is_list else kind

@@ -22,6 +22,6 @@ def sql_for(query: Callable[..., object]) -> str | None:
 
 
 def with_definitions(statement: str, package: str = SHARED_PACKAGE) -> str:
-    """Put a package's definitions, such as ``silver_calls`` and ``journeys``, before a statement."""
+    """Put a package's definitions, such as ``silver_calls``, before a statement."""
     definitions = (files(package) / "sql" / DEFINITIONS).read_text()
     return f"{definitions}SELECT * FROM (\n{statement}\n)"

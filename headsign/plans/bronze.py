@@ -44,7 +44,7 @@ def load_newest_poll(warehouse: Warehouse, feed: Feed, responses: DataFrame) ->
 
 
 def receipts_of(responses: DataFrame) -> DataFrame:
-    """What is remembered of loaded responses. The digest guards against an id that is used again."""
+    """What is remembered of loaded responses. The digest guards against ids that are reused."""
     return responses.select("response_id", F.xxhash64("body").alias("digest"))
 
 

@@ -45,9 +45,9 @@ COMPACTED_CALLS = replace(
 
 
 def catch_up(warehouse: Warehouse, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> Load:
-    """Store every landed poll in bronze, and promote all that the star lacks. Returns its new facts.
+    """Store every landed poll in bronze, promote all that the star lacks, and return the new facts.
 
-    What is missing is found from the stored tables alone. Silver and the facts are only appended to.
+    What is missing is found from the stored tables alone. No silver call or fact is changed.
     """
     loads = [partial(load_unread, warehouse, feed, landing.read(feed)) for feed in feeds]
     # The calls that were skipped earlier get their ids before those that have just landed.

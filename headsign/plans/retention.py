@@ -1,7 +1,7 @@
 """Move old facts, and the stops and lines that are gone, from the star to archive tables.
 
-Rows are archived before they are removed, and facts go before the dimension rows that they use. So a
-run that fails loses nothing, and repeating it finishes the work.
+Rows are archived before they are removed, and facts go before the dimension rows that they use. So
+a run that fails loses nothing, and repeating it finishes the work.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ LISTED, PROTECTED, DELETED = "listed", "protected", "deleted"
 def expire_history(
     warehouse: Warehouse, keep_from: date, listed_stops: DataFrame, listed_lines: DataFrame
 ) -> DataFrame:
-    """Archive the facts that depart before ``keep_from``, then the unlisted, unused stops and lines.
+    """Archive the facts that depart before ``keep_from``, then unlisted, unused stops and lines.
 
     The two listings are the records of the feeds' newest polls. Returns each ``dimension`` and
     ``code`` that the star held, with ``facts_archived``, ``facts_kept`` and the ``action``:

@@ -142,13 +142,15 @@ def unpack_with_shapes(responses: DataFrame, feed: Feed) -> Unpacked:
 
 
 def skim(responses: DataFrame, feed: Feed) -> Unpacked:
-    """Like :func:`unpack`, but each ``response_id`` comes with only the poll times of its records."""
+    """Like :func:`unpack`, but each ``response_id`` comes with only its records' poll times."""
     judged = _judged(responses, feed, feed.schema(StructType()))
-    exploded = explode_documents(judged, feed, keep_empty=True).withColumnsRenamed(feed.column_names)
+    exploded = explode_documents(judged, feed, keep_empty=True)
+    exploded = exploded.withColumnsRenamed(feed.column_names)
     # One row per list of records is enough.
     first = exploded.where(F.isnull("position") | (F.element_at("position", -1) == 0))
     pages = first.select("response_id", "received_at", "body", "problem", "position", POLL)
-    return _stored(pages.withColumn(POLL, parse_wall_time(F.col(POLL))), feed, ["response_id", POLL])
+    timed = pages.withColumn(POLL, parse_wall_time(F.col(POLL)))
+    return _stored(timed, feed, ["response_id", POLL])
 
 
 def newest_pages(skimmed: Unpacked) -> DataFrame:
@@ -157,7 +159,7 @@ def newest_pages(skimmed: Unpacked) -> DataFrame:
 
 
 def unpack_newest_poll(responses: DataFrame, feed: Feed) -> Unpacked:
-    """The records of the newest timed poll, and all faulty responses. Other polls are only skimmed."""
+    """The records of the newest timed poll, and all faulty responses. Other polls are skimmed."""
     skimmed = skim(responses, feed)
     pages = newest_pages(skimmed)
     records = unpack(responses.join(pages, "response_id", "left_semi"), feed).records

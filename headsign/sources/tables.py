@@ -217,7 +217,7 @@ class Table:
         if not parts:
             return self._read([])
         partition = self.spec.locator_partition
-        listed = [F.collect_set(F.col(partition).cast("string")).alias("values")] if partition else []
+        listed = [F.expr(f"collect_set(string({partition}))").alias("values")] if partition else []
         summary = self._derived(batch).agg(F.count("*").alias("rows"), *self._bounds(), *listed)
         found = summary.first().asDict()
         if self.spec.locator:
@@ -264,7 +264,9 @@ class Table:
         self._end(version)
         return Load(written, changed)
 
-    def _write(self, rows: DataFrame, folder: str, is_change: Column | None) -> tuple[DataFrame, dict]:
+    def _write(
+        self, rows: DataFrame, folder: str, is_change: Column | None
+    ) -> tuple[DataFrame, dict]:
         """Write a load's files. Returns a scan of them, and what was measured while writing."""
         measures = [
             (F.count("*") if is_change is None else F.count_if(is_change)).alias("changed"),
@@ -316,7 +318,7 @@ class Table:
         return {rule: count for rule, count in faults.items() if count}
 
     def _parts_with_last_id(self) -> Sequence[Part]:
-        """Loads carry on from adopted files' ids, so those are only read while there is no other."""
+        """Loads carry on from adopted files' ids, so those are read only while no load has any."""
         parts = self._newest().parts
         return [part for part in parts if part.last_id is not None] or parts
 
@@ -354,22 +356,25 @@ class Table:
         where: Column | None = None,
         partitions: Collection[str] | None = None,
     ) -> DataFrame:
-        """Scan some parts. With ``partitions``, other values of the locator's are not even listed."""
+        """Scan some parts. With ``partitions``, the files of the locator's others stay unlisted."""
         scans, paths, locator = [], [], self.spec.locator_partition
         for part in parts:
             path = f"{self.path}/{part.folder}"
             if part.adopted:
-                scans.append(self._derived(self.spark.read.schema(self.spec.schema).parquet(part.folder)))
+                adopted = self.spark.read.schema(self.spec.schema).parquet(part.folder)
+                scans.append(self._derived(adopted))
             elif partitions is None:
                 paths.append(path)
             else:
                 names = Folder(self.spark, path).names(f"{locator}=*")
-                paths += [f"{path}/{n}" for n in names if unquote(n.partition("=")[2]) in partitions]
+                values = {name: unquote(name.partition("=")[2]) for name in names}
+                paths += [f"{path}/{name}" for name in names if values[name] in partitions]
         if paths:
             schema = StructType([*self.spec.schema]).add("load", "string").add(BLOCK, WHOLE)
             for name in self.spec.dates:
                 schema.add(name, "date")
-            scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths))
+            loads = self.spark.read.schema(schema).option("basePath", self.path)
+            scans.append(loads.parquet(*paths))
         if not scans:
             return conform_schema(self.spark.range(0).drop("id"), self.spec.schema).limit(0)
         chosen = [scan if where is None else scan.where(where) for scan in scans]

@@ -202,7 +202,7 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether silver accepts the current lines and then the uncleaned ones, and its size after each."""
+    """Whether silver accepts the current lines, then the uncleaned ones; its size after each."""
     history, table = DataFolder(spark, data_dir).lines, Warehouse.scratch(spark)[SILVER_LINES]
 
     def offer(name: str, batch: DataFrame) -> tuple[str, int, bool, int]:
@@ -213,7 +213,8 @@ def checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
             accepted = False
         return name, batch.count(), accepted, table.read().count()
 
-    log = [offer("current lines", rules.current_lines(history)), offer("uncleaned history", history)]
+    offers = {"current lines": rules.current_lines(history), "uncleaned history": history}
+    log = [offer(name, batch) for name, batch in offers.items()]
     schema = "batch string, offered_rows bigint, accepted boolean, stored_rows bigint"
     return constant_table(spark, log, schema)
 

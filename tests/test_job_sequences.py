@@ -66,7 +66,8 @@ def site(spark, tmp_path):
 
 def test_no_landed_poll_is_lost_or_stored_twice(site):
     for poll in (0, 10, 20):
-        site.land([call("GARE", poll + 5, poll), call(None, 50, poll)], [stop("GARE", "Gare", poll)])
+        calls = [call("GARE", poll + 5, poll), call(None, 50, poll)]
+        site.land(calls, [stop("GARE", "Gare", poll)])
     for command in ("cycle", "repair"):
         site.run(command)
         assert site.rows(BRONZE_CALLS, POLL) == [(at(poll),) for poll in (0, 0, 10, 10, 20, 20)]

@@ -41,7 +41,7 @@ def test_a_field_of_the_wrong_type_is_null_and_spares_the_rest(spark):
 
 
 def reshaped(**changes):
-    """A timetable body with one call, in which the named levels are changed by the given functions."""
+    """A timetable body with one call, whose named levels are changed by the given functions."""
 
     def change(fields):
         return {name: changes.get(name, lambda same: same)(value) for name, value in fields.items()}
