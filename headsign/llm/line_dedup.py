@@ -47,7 +47,10 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The runs in a folder. It takes one writer at a time, and never deletes a run."""
+    """The runs in a folder. It takes one writer at a time, and never deletes a run.
+
+    With as many ``buckets`` as shuffle partitions, one shuffle takes a batch to its run.
+    """
 
     spark: SparkSession
     path: str
@@ -65,17 +68,17 @@ class LineIndex:
         return sorted(self._path_of(run) for run in self._complete_runs() - set(self.runs()))
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Record a batch of :func:`line_hashes`, and return those that another document owns.
+        """Record a batch of :func:`line_hashes`, and return its new hashes, each with its ``owner``.
 
         A hash belongs to the smallest ``doc_id`` of the first batch that holds it. Batch numbers
         must rise. Adding a stored batch again changes nothing and gives the same result, so a job
         that failed can simply be repeated.
         """
-        lines = lines.withColumn("owner", F.coalesce("doc_id", F.lit(AFTER_ALL_IDS)))
         runs = self.runs()
         if not runs or batch > runs[-1].last:
-            unseen = lines.groupBy(*HASH).agg(F.min("owner").alias("owner"))
-            unseen = unseen.repartition(self.buckets, *HASH)
+            unseen = lines.groupBy(*HASH).agg(F.min(_as_owner()).alias("owner"))
+            if self.buckets != _shuffle_partitions(self.spark):
+                unseen = unseen.repartition(self.buckets, *HASH)
             for run in runs:
                 unseen = unseen.join(self.read(run).hint("merge"), list(HASH), "left_anti")
             runs.append(Run(0, batch, batch, self.buckets))
@@ -84,8 +87,7 @@ class LineIndex:
         if holder is None:
             raise ValueError(f"Batch {batch} comes after batch {runs[-1].last}; numbers must rise.")
         self._compact(runs)
-        owned = self.read(holder).where(F.col("batch") == batch)
-        return lines.join(owned, ["owner", *HASH], "left_anti").drop("owner")
+        return self.read(holder).where(F.col("batch") == batch)
 
     def read(self, run: Run) -> DataFrame:
         """A run, scanned bucket by bucket so that joins on the hash need not shuffle it."""
@@ -159,14 +161,13 @@ def repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN_KEY_
     """
     spark = docs.sparkSession
     lines = materialize(line_hashes(docs, min_length))
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // batches, 1)
-    index = LineIndex(spark, scratch_path(spark, "line-index"), buckets)
+    index = LineIndex(spark, scratch_path(spark, "line-index"), _shuffle_partitions(spark))
     cuts = lines.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)
-    repeats = []
+    owned, rest = [], lines
     for cut in sorted({min(int(cut), AFTER_ALL_IDS) for cut in cuts}):
-        repeats.append(index.add(lines.where(F.col("doc_id") < cut), len(repeats)))
-        lines = lines.where((F.col("doc_id") >= cut) | F.isnull("doc_id"))
-    return reduce(DataFrame.union, repeats, index.add(lines, len(repeats)))
+        owned.append(index.add(rest.where(F.col("doc_id") < cut), len(owned)))
+        rest = rest.where((F.col("doc_id") >= cut) | F.isnull("doc_id"))
+    return _not_owned(lines, reduce(DataFrame.union, owned, index.add(rest, len(owned))))
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
@@ -178,7 +179,8 @@ def drop_seen_lines(
     docs: DataFrame, index: LineIndex, batch: int, min_length: int = MIN_KEY_LENGTH
 ) -> DataFrame:
     """Add one batch of documents to a lasting index, and return it without the lines seen before."""
-    return _rewritten(docs, index.add(materialize(line_hashes(docs, min_length)), batch))
+    lines = materialize(line_hashes(docs, min_length))
+    return _rewritten(docs, _not_owned(lines, index.add(lines, batch)))
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -194,6 +196,20 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _not_owned(lines: DataFrame, owned: DataFrame) -> DataFrame:
+    """The owner is part of the join key, so a line that many documents hold makes no hot key."""
+    claimed = lines.withColumn("owner", _as_owner())
+    return claimed.join(owned, ["owner", *HASH], "left_anti").drop("owner")
+
+
+def _as_owner() -> Column:
+    return F.coalesce("doc_id", F.lit(AFTER_ALL_IDS))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rewritten(docs: DataFrame, lines: DataFrame) -> DataFrame:
     columns = [
         _remaining_text().alias(name) if name == "text" else f"doc.`{name.replace('`', '``')}`"
