@@ -34,6 +34,8 @@ def chunks(
     """Cut batches between rows, so that ``column`` holds ``max_bytes`` plus one value at most."""
     for batch in batches:
         yield from slices_by_size(batch, pc.binary_length(batch[column]).to_numpy(), max_bytes)
+        # Arrow would keep freed memory for later, and it counts against the executor's limit.
+        pa.default_memory_pool().release_unused()
 
 
 def slices_by_size(

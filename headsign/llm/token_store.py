@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -37,9 +38,9 @@ from headsign.session import materialize
 MANIFEST = "manifest.json"
 SHARD_TEXT_BYTES = 2**27
 KEYS_PER_PART = 2**17
-TEXT_CHUNK_BYTES = 2**22
+TEXT_CHUNK_BYTES = 2**21
 IDS_PER_BATCH = 2**20
-MAX_REMEMBERED_WORDS = 2**21
+MAX_REMEMBERED_BYTES = 40 * 2**20
 ENCODE_BYTES = 2**14
 MAX_OPEN_PARTS = 16
 SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
@@ -54,8 +55,9 @@ class TokenStore:
         self.path = _absolute(path)
         manifest = json.loads(_read_file(self.path, MANIFEST))
         self.id_type, self.parts = np.dtype(manifest["id_type"]), manifest["parts"]
-        self.shards = [shard["file"] for shard in manifest["shards"]]
-        self.starts = np.array([0, *accumulate(shard["ids"] for shard in manifest["shards"])])
+        self.shards = {entry["shard"]: entry["file"] for entry in manifest["shards"]}
+        sizes = [entry["ids"] for entry in manifest["shards"]]
+        self.starts = dict(zip(self.shards, accumulate(sizes, initial=0)))
         self._open_parts: dict[int, tuple[PerfectHash, np.ndarray]] = {}
 
     def get(self, doc_id: int) -> np.ndarray | None:
@@ -122,7 +124,7 @@ class TokenStore:
             .sortWithinPartitions("part")
             .mapInArrow(find, "doc_id bigint, shard int, offset bigint, length bigint")
             .where("length > 0")
-            .repartition(2 * len(self.shards), "shard", F.floor(F.col("offset") / IDS_PER_BATCH))
+            .repartition(2 * len(self.shards) + 1, "shard", F.floor(F.col("offset") / IDS_PER_BATCH))
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(
                 fetch,
@@ -183,7 +185,7 @@ def write_token_store(
         for chunk in chunks(_first_of_each_id(batches), max_bytes=TEXT_CHUNK_BYTES):
             if not encoder:
                 encoder, file = _Encoder(definition.value, end_id, by_word), _create_file(path, name)
-            ids, lengths = encoder.encode(chunk["text"].cast(pa.large_string()))
+            ids, lengths = encoder.encode(chunk["text"].cast(pa.string()))
             file.write(ids)
             yield pa.record_batch(
                 {
@@ -218,9 +220,8 @@ def write_token_store(
     )
     in_parts = entries.drop("file").withColumn("part", F.pmod("fingerprint", F.lit(part_count)))
     parts = in_parts.groupBy("part").applyInArrow(write_part, "part bigint, file string").collect()
-    shards = [{"file": None, "ids": 0}] * shard_count
-    for shard, file, ids in entries.groupBy("shard", "file").sum("length").collect():
-        shards[shard] = {"file": file, "ids": ids}
+    sizes = entries.groupBy("shard", "file").agg(F.sum("length").alias("ids"))
+    shards = [row.asDict() for row in sorted(sizes.collect())]
     part_files = list(map(dict(parts).get, range(part_count)))
     manifest = {"id_type": id_type, "end_id": end_id, "shards": shards, "parts": part_files}
     _write_file(path, MANIFEST, json.dumps(manifest).encode())
@@ -231,6 +232,8 @@ class _Encoder:
     """Turns texts into ids. By word, it remembers the ids of a bounded number of words."""
 
     def __init__(self, definition: str, end_id: int, by_word: bool):
+        # Spark gives a task one core, on which the library's threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id, self.by_word = Tokenizer.from_str(definition), end_id, by_word
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -250,26 +253,31 @@ class _Encoder:
             lists = self._encode_each(texts)
             borders = lists.offsets.to_numpy()
         ids = lists.flatten().to_numpy().astype(self.id_type)
-        return np.insert(ids, borders[1:], self.end_id), np.diff(borders) + 1
+        return np.insert(ids, borders[1:], self.end_id), np.diff(borders).astype(np.int64) + 1
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self.words) > MAX_REMEMBERED_WORDS or self.ids.nbytes > SHARD_TEXT_BYTES // 2:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if self.words.nbytes + self.ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        # Codes go by first appearance, so the remembered words keep theirs.
-        known, coded = len(self.words), pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, self._encode_each(self.words[known:])])
-        return self.ids.take(coded.indices[known:])
-
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        lists = [pa.array([], pa.large_list(pa.uint32()))]
+        coded = words.dictionary_encode()
+        # Only this chunk's words go into a hash table, and the remembered ones are looked up in it.
+        codes = pc.index_in(self.words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, coded.dictionary.take(new)])
+        self.ids = pa.concat_arrays([self.ids, self._encode_each(coded.dictionary.take(new))])
+        return self.ids.take(places).take(coded.indices)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        lists = [pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))]
         for some in chunks([pa.record_batch({"text": texts})], max_bytes=ENCODE_BYTES):
             found = self.tokenizer.encode_batch_fast(some[0].to_pylist(), add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in found], lists[0].type))
         return pa.concat_arrays(lists)
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
+        self.words = pa.array([], pa.string())
         self.ids = self._encode_each(self.words)
 
 
