@@ -19,7 +19,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -104,17 +104,20 @@ class TokenStore:
             for batch in batches:
                 for shard in batch["shard"].unique().to_pylist():
                     wanted = batch.filter(pc.equal(batch["shard"], shard))
+                    lengths = wanted["length"].to_numpy()
                     with _open_file(self.path, self.shards[shard]) as file:
-                        for some in slices_by_size(wanted, np.array(wanted["length"]), IDS_PER_BATCH):
-                            yield with_ids(some, file, self.starts[shard])
+                        for places in slices_by_size(wanted, lengths, IDS_PER_BATCH):
+                            yield with_ids(places, file, self.starts[shard])
 
         def with_ids(places: pa.RecordBatch, file: pa.NativeFile, start: int) -> pa.RecordBatch:
-            offsets, lengths = places["offset"].to_numpy(), places["length"].to_numpy()
-            ids = [self._read_ids(file, *place) for place in zip(offsets.tolist(), lengths.tolist())]
-            values = [x.astype(packed_as).tobytes() if packed_as else x.astype(np.int32) for x in ids]
+            offsets, lengths, values = places["offset"].to_numpy(), places["length"].to_numpy(), []
+            for offset, length in zip(offsets.tolist(), lengths.tolist()):
+                ids = self._read_ids(file, offset, length)
+                values.append(ids.astype(packed_as).tobytes() if packed_as else ids.astype("i4"))
             columns = [places["doc_id"], offsets + start, lengths, pa.array(values, ids_type)]
             return pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
+        stretch = F.floor(F.col("offset") / IDS_PER_BATCH)
         # A task meets few index parts, and then reads neighbouring documents of few shards.
         return (
             keys.select(F.col("doc_id").cast("bigint"))
@@ -124,7 +127,7 @@ class TokenStore:
             .sortWithinPartitions("part")
             .mapInArrow(find, "doc_id bigint, shard int, offset bigint, length bigint")
             .where("length > 0")
-            .repartition(2 * len(self.shards) + 1, "shard", F.floor(F.col("offset") / IDS_PER_BATCH))
+            .repartition(2 * len(self.shards) + 1, "shard", stretch)
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(
                 fetch,
@@ -180,36 +183,14 @@ def write_token_store(
     part_count = max(math.ceil(count / keys_per_part), 1)
 
     def write_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
-        shard, encoder = TaskContext.get().partitionId(), None
-        name, written = _new_name("shard", shard, "ids"), 0
-        for chunk in chunks(_first_of_each_id(batches), max_bytes=TEXT_CHUNK_BYTES):
-            if not encoder:
-                encoder, file = _Encoder(definition.value, end_id, by_word), _create_file(path, name)
-            ids, lengths = encoder.encode(chunk["text"].cast(pa.string()))
-            file.write(ids)
-            yield pa.record_batch(
-                {
-                    "fingerprint": _fingerprints(chunk["doc_id"].to_numpy()),
-                    "shard": np.full(len(chunk), shard, np.int32),
-                    "offset": written + lengths.cumsum() - lengths,
-                    "length": lengths,
-                    "file": pa.repeat(name, len(chunk)),
-                }
-            )
-            written += len(ids)
-        if encoder:
-            file.close()
+        texts = chunks(_first_of_each_id(batches), max_bytes=TEXT_CHUNK_BYTES)
+        if (first := next(texts, None)) is not None:
+            encoder = _Encoder(definition.value, end_id, by_word)
+            yield from _write_shard(path, encoder, chain([first], texts))
 
     def write_part(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
-        fingerprints = entries["fingerprint"].to_numpy()
-        perfect_hash, slots = PerfectHash.build(fingerprints), np.zeros(len(entries), SLOT)
-        places = perfect_hash.slots(fingerprints)
-        for field in SLOT.names:
-            slots[field][places] = entries[field].to_numpy()
-        name, content = _new_name("index", key[0].as_py(), "npz"), io.BytesIO()
-        np.savez(content, sizes=perfect_hash.sizes, words=perfect_hash.words, slots=slots)
-        _write_file(path, name, content.getvalue())
-        return pa.table({"part": [key[0].as_py()], "file": [name]})
+        part = key[0].as_py()
+        return pa.table({"part": [part], "file": [_write_index_part(path, part, entries)]})
 
     entries = materialize(
         rows.repartitionByRange(shard_count, "doc_id")
@@ -228,6 +209,39 @@ def write_token_store(
     return TokenStore(path)
 
 
+def _write_shard(path: str, encoder: _Encoder, texts: Batches) -> Iterator[pa.RecordBatch]:
+    """Write this task's shard, and return each document's index entry and the shard's ``file``."""
+    shard = TaskContext.get().partitionId()
+    name, written = _new_name("shard", shard, "ids"), 0
+    with _create_file(path, name) as file:
+        for chunk in texts:
+            ids, lengths = encoder.encode(chunk["text"].cast(pa.string()))
+            file.write(ids)
+            yield pa.record_batch(
+                {
+                    "fingerprint": _fingerprints(chunk["doc_id"].to_numpy()),
+                    "shard": np.full(len(chunk), shard, np.int32),
+                    "offset": written + lengths.cumsum() - lengths,
+                    "length": lengths,
+                    "file": pa.repeat(name, len(chunk)),
+                }
+            )
+            written += len(ids)
+
+
+def _write_index_part(path: str, part: int, entries: pa.Table) -> str:
+    """Write a perfect hash with the entries in its slots, and return the file's name."""
+    fingerprints = entries["fingerprint"].to_numpy()
+    perfect_hash, slots = PerfectHash.build(fingerprints), np.zeros(len(entries), SLOT)
+    places = perfect_hash.slots(fingerprints)
+    for field in SLOT.names:
+        slots[field][places] = entries[field].to_numpy()
+    name, content = _new_name("index", part, "npz"), io.BytesIO()
+    np.savez(content, sizes=perfect_hash.sizes, words=perfect_hash.words, slots=slots)
+    _write_file(path, name, content.getvalue())
+    return name
+
+
 class _Encoder:
     """Turns texts into ids. By word, it remembers the ids of a bounded number of words."""
 
@@ -244,7 +258,7 @@ class _Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text followed by the end id, and how many each has."""
+        """The ids of all texts in a row, each followed by the end id, and how many each has."""
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)
             lists = self._encode_words(split.flatten())
