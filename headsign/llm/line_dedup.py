@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headsign.files import Folder
-from headsign.llm.text import WHITE_SPACE, ascii_lower, document_key, join_on_key, let, text_of
+from headsign.llm.text import (
+    WHITE_SPACE,
+    WORD,
+    ascii_lower,
+    document_key,
+    join_on_key,
+    let,
+    text_of,
+)
 from headsign.session import materialize, scratch_path
 
 MIN_KEY_LENGTH = 10
@@ -68,7 +76,7 @@ class LineIndex:
         return sorted(self._path_of(run) for run in self._complete_runs() - set(self.runs()))
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Record a batch of :func:`line_hashes`, and return its new hashes, each with its ``owner``.
+        """Record a batch of :func:`line_hashes`, and return its new hashes with their ``owner``.
 
         A hash belongs to the smallest ``doc_id`` of the first batch that holds it. Batch numbers
         must rise. Adding a stored batch again changes nothing and gives the same result, so a job
@@ -152,7 +160,9 @@ def line_hashes(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     return keyed.select("doc_id", "text_hash", "line_no", *halves)
 
 
-def repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, batches: int = 4, min_length: int = MIN_KEY_LENGTH
+) -> DataFrame:
     """The :func:`line_hashes` of a whole corpus whose key a smaller ``doc_id`` holds too.
 
     The corpus goes through a new index in batches of ascending ids, whose number does not change
@@ -171,14 +181,17 @@ def repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN_KEY_
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
-    """``docs`` without the :func:`repeated_lines`. Every row stays, even if its text is emptied."""
+    """``docs`` without the :func:`repeated_lines`, and without the rows that lose every word.
+
+    A text that is null or has no words from the start loses nothing, and stays.
+    """
     return _rewritten(docs, repeated_lines(docs, min_length=min_length))
 
 
 def drop_seen_lines(
     docs: DataFrame, index: LineIndex, batch: int, min_length: int = MIN_KEY_LENGTH
 ) -> DataFrame:
-    """Add one batch of documents to a lasting index, and return it without the lines seen before."""
+    """Like :func:`drop_repeated_lines` for one batch, which is added to a lasting index."""
     lines = materialize(line_hashes(docs, min_length))
     return _rewritten(docs, _not_owned(lines, index.add(lines, batch)))
 
@@ -215,7 +228,8 @@ def _rewritten(docs: DataFrame, lines: DataFrame) -> DataFrame:
         _remaining_text().alias(name) if name == "text" else f"doc.`{name.replace('`', '``')}`"
         for name in docs.columns
     ]
-    return _with_line_numbers(docs, lines).select(columns)
+    survives = F.isnull("found.dropped") | _remaining_text().rlike(WORD)
+    return _with_line_numbers(docs, lines).where(survives).select(columns)
 
 
 def _with_line_numbers(docs: DataFrame, lines: DataFrame) -> DataFrame:
