@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from headsign.llm.__main__ import main
 from headsign.session import materialize
 from tests.compare import rows_of
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import ODD_TEXTS, prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BANNER, ITEM = prose(100, 60), prose(101, 25)
@@ -24,6 +25,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         4: f"{prose(3, 30)} more",
         5: f"{prose(5, 200)} {ITEM}",
         6: None,
+        7: f"{BANNER}\n{prose(2, 200)}",
     }
     folder = write_folder(spark, tmp_path, texts)
     docs = raw = spark.read.parquet(f"{folder}/documents.parquet")
@@ -32,9 +34,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert docs.columns == raw.columns
         docs = materialize(stage(spark, docs, folder))
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
-    assert kept == [[2, 3, 4, 5], [2, 3, 4, 5], [2, 3, 5], [2, 3], [2, 3]]
+    assert kept == [[2, 3, 4, 5, 7], [2, 3, 4, 5], [2, 3, 5], [2, 3], [2, 3]]
     assert rows_of(docs, "doc_id", "decoded") == [(2, texts[2]), (3, prose(3, 30))]
 
 
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {None: None, 1: ""})).isEmpty()
+
+
+def test_every_stage_copes_with_odd_rows_of_its_own(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, {})
+    clean = [(None, prose(1, 30), None, None, None), *[(-1, prose(2, 30), "en", "a", 0)] * 2]
+    docs = table(spark, [*enumerate(ODD_TEXTS), *clean], DOCUMENTS)
+    counts = [stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES]
+    assert counts == [len(clean), *[docs.count()] * 4]
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    folder, output = write_folder(spark, tmp_path, {1: ITEM}), str(tmp_path / "result")
+    main(["quality_verdicts", "--data", folder, "--output", output])
+    assert rows_of(spark.read.parquet(output), "doc_id", "kept") == [(1, True)]
