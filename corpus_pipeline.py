@@ -21,7 +21,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a smaller id holds too, and count ``n_chars`` anew. Every row stays."""
+    """Drop the lines that a smaller id holds too, and the copies that lose every word by that.
+
+    ``n_chars`` is counted anew. A null text stays null.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
