@@ -99,6 +99,14 @@ class Table:
         """The labels of the loads published so far; of a series, only the last."""
         return set(self._newest().labels)
 
+    def loads(self) -> list[str]:
+        """The names of the loads that make up the table, oldest first."""
+        return [part.folder for part in self._newest().parts]
+
+    def read_loads(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the :meth:`loads`."""
+        return self._read([part for part in self._newest().parts if part.folder in names])
+
     def load_count(self) -> int:
         """How many loads make up the table; :meth:`compact` brings it back to one."""
         return len(self._newest().parts)
