@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headsign.operators.rows import keep_first
-from headsign.session import materialize, materialize_measured
+from headsign.session import LoopState, materialize, materialize_measured
 
 ITERATIONS_PER_CHECKPOINT = 10
 POOL_SHARDS = 256
@@ -71,12 +71,12 @@ def relax_until_stable(
     ``offers`` takes the nodes that improved in the last iteration and returns the nodes and costs
     that they lead to. The search ends when no offer improves on what is known.
     """
-    best = start.withColumn("_improved", F.lit(True))
+    best, states = start.withColumn("_improved", F.lit(True)), LoopState()
     while True:
         offered = offers(best.where("_improved").drop("_improved")).select("node", *cost)
         known = best.withColumn("_improved", F.lit(False))
         candidates = known.unionByName(offered.withColumn("_improved", F.lit(True)))
-        best, measured = materialize_measured(
+        best, measured = states.advance(
             keep_first(candidates, ["node"], [*cost, "_improved"]), improved=F.count_if("_improved")
         )
         if not measured["improved"]:

@@ -109,6 +109,26 @@ def temporary_stages() -> Iterator[None]:
             folder.delete()
 
 
+class LoopState:
+    """Stores the successive states of a loop, and deletes each once the next one is written."""
+
+    def __init__(self) -> None:
+        self._last: list[Folder] = []
+
+    def advance(self, df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`. The state before this one can no longer be read."""
+        written: list[Folder] = []
+        context = copy_context()
+        context.run(_stages_written.set, written)
+        stored = context.run(materialize_measured, df, **metrics)
+        for folder in self._last:
+            folder.delete()
+        self._last = written
+        if (outer := _stages_written.get()) is not None:
+            outer.extend(written)
+        return stored
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from headsign.session import in_parallel, materialize, scratch_path, temporary_stages
+from headsign.session import LoopState, in_parallel, materialize, scratch_path, temporary_stages
 
 
 def folder_of(stored):
@@ -36,6 +37,17 @@ def test_only_the_stages_made_inside_a_block_are_deleted_with_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_state(spark):
+    states, numbers, folders = LoopState(), spark.range(3), []
+    with temporary_stages():
+        for _ in range(3):
+            numbers, measured = states.advance(numbers.selectExpr("id + 1 AS id"), top=F.max("id"))
+            folders.append(folder_of(numbers))
+        assert [folder.exists() for folder in folders] == [False, False, True]
+        assert measured["top"] == 5
+    assert not folders[-1].exists()
+
+
 def test_parallel_tasks_inherit_job_properties_without_sharing_them(spark):
     context, both_have_written = spark.sparkContext, threading.Barrier(2)
 
