@@ -1,3 +1,3 @@
 """Turn polled public-transport feeds into bronze, silver and gold tables, and analyse them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
