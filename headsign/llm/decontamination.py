@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = Fraction(4, 5)
 # Minima beyond the least number that is needed. Each is one more hit that a candidate must have.
 SPARE_MINIMA = 1
+# A shingle that more items than this hold is a stock phrase.
+MAX_ITEMS_PER_HASH = 8
 # The screen has one 64-bit word for each indexed hash, up to 32 MB.
 MAX_SCREEN_WORDS = 2**22
 
@@ -46,19 +48,21 @@ def find_leaks(
         windows(terms(text_of()), shingle_words, lambda run: F.concat_ws(" ", run))
     )
     hashes = F.array_distinct(windows(terms(text_of()), shingle_words, F.xxhash64))
-    described = items.select("item_id", text_of().alias("text")).distinct()
-    indexed = materialize(
-        described.select(
+    described = materialize(
+        items.select("item_id", text_of().alias("text"))
+        .distinct()
+        .select(
             F.xxhash64("item_id", "text").alias("item"),
             "item_id",
             shingles.alias("item_shingles"),
-            F.inline(F.array(let(F.sort_array(hashes), lambda h: _item_sketch(h, threshold)))),
-        ).where("least_overlap > 0")
+            hashes.alias("hashes"),
+        )
     )
+    index = materialize(index_items(described, threshold))
 
-    candidates = materialize(_candidates(docs.select(*document_key(), "text"), hashes, indexed))
+    candidates = materialize(_candidates(docs.select(*document_key(), "text"), hashes, index))
     per_item = materialize(candidates.groupBy("item").count())
-    full_items = indexed.select("item", "item_id", "item_shingles")
+    full_items = described.select("item", "item_id", "item_shingles")
     offered = salted_join(candidates, full_items, ["item"], per_item, ["doc_id", "text_hash"])
     suspects = join_on_key(docs.select("doc_id", "text"), candidates, "left_semi")
     shared = F.size(F.array_intersect("doc.shingles", "found.item_shingles")).cast("bigint")
@@ -108,25 +112,39 @@ def drop_contaminated(
     return join_on_key(docs, materialize(leaks), "left_anti")
 
 
-def _item_sketch(sorted_hashes: Column, threshold: Fraction) -> Column:
-    """An item's size ``partition``, its ``minima``, and how many of them a container must hold."""
+def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sketches of rows of ``item`` and distinct ``hashes``, with one row per ``hash``.
+
+    Each row also has its item's size ``partition``, the ``least_overlap`` that makes a leak, and
+    the ``least_hits`` that its sketch then gets. Any choice of hashes would be safe, so those of a
+    wording that many items share come last: they would pair all those items with every text that
+    uses the phrase.
+    """
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    stock = materialize(held.groupBy("hash").count().where(F.col("count") > MAX_ITEMS_PER_HASH))
+    preference = F.struct(F.zeroifnull("count").alias("items"), "hash")
+    ranked = (
+        salted_join(held, stock, ["hash"], stock, ["item"], "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(preference))["hash"].alias("ranked"))
+    )
     top, bottom = threshold.as_integer_ratio()
-    size = F.size(sorted_hashes).cast("bigint")
+    size = F.size("ranked").cast("bigint")
     partition = F.length(F.bin(size))
     may_lack = F.floor(F.pow(2, partition) * (bottom - top) / bottom)
     length = F.least(size, may_lack + 1 + SPARE_MINIMA)
     least_overlap = F.ceil(size * top / bottom)
-    return F.struct(
+    return ranked.select(
+        "item",
         partition.alias("partition"),
-        F.slice(sorted_hashes, 1, length.cast("int")).alias("minima"),
         least_overlap.alias("least_overlap"),
         (length - (size - least_overlap)).alias("least_hits"),
+        F.explode(F.slice("ranked", 1, length.cast("int"))).alias("hash"),
     )
 
 
-def _candidates(docs: DataFrame, hashes: Column, indexed: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
     """The pairs of document key and ``item`` whose sketches share enough minima."""
-    index = indexed.select("*", F.explode("minima").alias("hash"))
     # Partitions double in size, so there are at most 32.
     partitions = (
         index.groupBy("partition")

@@ -1,9 +1,16 @@
 from __future__ import annotations
 
+from fractions import Fraction
+
 import regex
 
 from headsign.llm import queries
-from headsign.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from headsign.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    index_items,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -47,6 +54,13 @@ def test_an_item_in_many_rows_with_odd_ids(spark):
     assert rows_of(result, "doc_id", "text") == [(None, clean), (-1, None), (0, clean)]
 
 
+def test_a_phrase_that_all_items_share_stays_out_of_their_sketches(spark):
+    rows = [(n, [-3, -2, -1, *range(10 * n, 10 * n + 9)]) for n in range(200)]
+    index = index_items(table(spark, rows, "item bigint, hashes array<bigint>"), Fraction(4, 5))
+    least_own = [(n, 10 * n + k, 3) for n in range(200) for k in range(5)]
+    assert rows_of(index, "item", "hash", "least_hits") == least_own
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, prose(1, 9))]), table(spark, [(1, prose(1, 9))], ITEMS)
     assert rows_of(flag_contaminated(docs, items.limit(0))) == [(1, False, 0, 0.0)]
