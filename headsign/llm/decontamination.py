@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headsign.llm.text import document_key, join_on_key, let, terms, text_of, windows
+from headsign.llm.text import KEY, document_key, join_on_key, let, terms, text_of, windows
 from headsign.operators.skew import salted_join
 from headsign.session import materialize
 
@@ -63,16 +63,29 @@ def find_leaks(
     candidates = materialize(_candidates(docs.select(*document_key(), "text"), hashes, index))
     per_item = materialize(candidates.groupBy("item").count())
     full_items = described.select("item", "item_id", "item_shingles")
-    offered = salted_join(candidates, full_items, ["item"], per_item, ["doc_id", "text_hash"])
+    offered = salted_join(candidates, full_items, ["item"], per_item, KEY)
+    asked = offered.select(
+        *KEY,
+        "item",
+        "item_id",
+        F.size("item_shingles").cast("bigint").alias("size"),
+        F.explode("item_shingles").alias("shingle"),
+    )
+    # A document is searched once for all its candidates, even if it holds the whole benchmark.
+    wanted = asked.groupBy(*KEY).agg(F.collect_set("shingle").alias("wanted"))
     suspects = join_on_key(docs.select("doc_id", "text"), candidates, "left_semi")
-    shared = F.size(F.array_intersect("doc.shingles", "found.item_shingles")).cast("bigint")
-    size = F.size("found.item_shingles").cast("bigint")
+    present = join_on_key(suspects, wanted, "inner").select(
+        F.struct("found.doc_id", "found.text_hash").alias("document"),
+        F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"),
+    )
+    # Inside a struct, a null id equals a null id.
     return (
-        join_on_key(suspects.withColumn("shingles", shingles), offered, "inner")
-        .groupBy("found.doc_id", "found.text_hash", "item_id", "item", size.alias("size"))
-        .agg(F.max(shared).alias("shared"))
-        .where(F.col("shared") * bottom >= F.col("size") * top)
-        .select("doc_id", "text_hash", "item_id", F.expr("shared / size").alias("containment"))
+        asked.withColumn("document", F.struct(*KEY))
+        .join(present, ["document", "shingle"], "left_semi")
+        .groupBy(*KEY, "item", "item_id", "size")
+        .count()
+        .where(F.col("count") * bottom >= F.col("size") * top)
+        .select(*KEY, "item_id", (F.col("count") / F.col("size")).alias("containment"))
     )
 
 
@@ -88,7 +101,7 @@ def flag_contaminated(
     """
     leaks = materialize(
         find_leaks(docs, items, threshold, shingle_words)
-        .groupBy("doc_id", "text_hash")
+        .groupBy(*KEY)
         .agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
     )
     keys = docs.select(*document_key())
@@ -108,7 +121,7 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds no item."""
-    leaks = find_leaks(docs, items, threshold, shingle_words).select("doc_id", "text_hash")
+    leaks = find_leaks(docs, items, threshold, shingle_words).select(*KEY)
     return join_on_key(docs, materialize(leaks), "left_anti")
 
 
@@ -157,15 +170,15 @@ def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
         cutoff = F.array_max(F.array(*limits).cast("array<bigint>"))
         return let(cutoff, lambda last: F.filter(own, lambda value: value <= last))
 
-    sketched = docs.select("doc_id", "text_hash", let(hashes, document_sketch).alias("minima"))
-    probes = sketched.select("doc_id", "text_hash", F.explode_outer("minima").alias("hash"))
+    sketched = docs.select(*KEY, let(hashes, document_sketch).alias("minima"))
+    probes = sketched.select(*KEY, F.explode_outer("minima").alias("hash"))
     return (
         probes.where(_may_be_indexed(index, sum(row["hashes"] for row in partitions)))
         .join(index.select("hash", "item", "least_hits"), "hash")
-        .groupBy("doc_id", "text_hash", "item", "least_hits")
+        .groupBy(*KEY, "item", "least_hits")
         .count()
         .where("count >= least_hits")
-        .select("doc_id", "text_hash", "item")
+        .select(*KEY, "item")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # ASCII white space, the only kind that separates words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+KEY = ("doc_id", "text_hash")
 
 
 def text_of(column: str = "text") -> Column:
@@ -55,7 +56,7 @@ def windows(items: Column, width: int, digest: Callable[[Column], Column]) -> Co
 
 
 def document_key() -> list[Column]:
-    """``doc_id`` and ``text_hash``. The hash tells rows apart whose id is null or repeated."""
+    """The ``KEY`` of a document. The hash tells rows apart whose id is null or repeated."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     return [doc_id, F.xxhash64(text_of()).alias("text_hash")]
 

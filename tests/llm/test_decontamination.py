@@ -54,6 +54,13 @@ def test_an_item_in_many_rows_with_odd_ids(spark):
     assert rows_of(result, "doc_id", "text") == [(None, clean), (-1, None), (0, clean)]
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    items = [prose(n, 30) for n in range(3000)]
+    docs = documents(spark, [(1, "\n".join(items))])
+    flagged = flag_contaminated(docs, table(spark, enumerate(items), ITEMS))
+    assert rows_of(flagged) == [(1, True, 3000, 1.0)]
+
+
 def test_a_phrase_that_all_items_share_stays_out_of_their_sketches(spark):
     rows = [(n, [-3, -2, -1, *range(10 * n, 10 * n + 9)]) for n in range(200)]
     index = index_items(table(spark, rows, "item bigint, hashes array<bigint>"), Fraction(4, 5))
