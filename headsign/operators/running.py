@@ -120,7 +120,7 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows in order and without gaps, starting at ``after`` + 1."""
     counted = with_running(df, ordering, keys, **{name: sum_before(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + (after + 1))
+    return counted.withColumn(name, F.zeroifnull(name) + (after + 1))
 
 
 def _micros_null_newest(time: str) -> Column:

@@ -39,9 +39,8 @@ def once_each(responses: DataFrame) -> DataFrame:
     Repeats are found on the ids alone, and only their bodies are shuffled. An input too small to
     give every core a split is instead dealt out whole, which spreads the parsing as well.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if split_count(responses) < cores:
-        return responses.repartition(cores, "response_id").dropDuplicates(["response_id"])
+    if split_count(responses) < responses.sparkSession.sparkContext.defaultParallelism:
+        return _dealt_out(responses)
     counts = responses.groupBy("response_id").count()
     repeated, measured = materialize_measured(counts.where("count > 1"), ids=F.count("*"))
     if not measured["ids"]:
@@ -113,9 +112,7 @@ def received_records(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def unpack(responses: DataFrame, feed: Feed) -> Unpacked:
     """Parse each distinct response once, and keep the outcome in the shared folder."""
-    exploded = explode_documents(_judged(responses, feed, feed.schema()), feed, keep_empty=True)
-    columns = dict.fromkeys([*DOCUMENT_ORDER, *feed.bronze.columns, *feed.column_names.values()])
-    return _stored(as_bronze_columns(exploded, feed), feed, [n for n in columns if n != "id"])
+    return _unpack_distinct(once_each(responses), feed)
 
 
 def unpack_with_shapes(responses: DataFrame, feed: Feed) -> Unpacked:
@@ -142,7 +139,10 @@ def unpack_with_shapes(responses: DataFrame, feed: Feed) -> Unpacked:
 
 
 def skim(responses: DataFrame, feed: Feed) -> Unpacked:
-    """Like :func:`unpack`, but each ``response_id`` comes with only its records' poll times."""
+    """Like :func:`unpack`, but give only ``response_id`` and poll time, and leave copies in."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if split_count(responses) < cores:
+        responses = responses.repartition(cores, "response_id")
     judged = _judged(responses, feed, feed.schema(StructType()))
     exploded = explode_documents(judged, feed, keep_empty=True)
     exploded = exploded.withColumnsRenamed(feed.column_names)
@@ -161,14 +161,26 @@ def newest_pages(skimmed: Unpacked) -> DataFrame:
 def unpack_newest_poll(responses: DataFrame, feed: Feed) -> Unpacked:
     """The records of the newest timed poll, and all faulty responses. Other polls are skimmed."""
     skimmed = skim(responses, feed)
-    pages = newest_pages(skimmed)
-    records = unpack(responses.join(pages, "response_id", "left_semi"), feed).records
+    pages = responses.join(newest_pages(skimmed), "response_id", "left_semi")
+    # One poll's pages lie side by side, so they are dealt out for parsing.
+    records = _unpack_distinct(_dealt_out(pages), feed).records
     return replace(skimmed, records=latest_batch(records, POLL, null_is_newest=False))
 
 
+def _dealt_out(responses: DataFrame) -> DataFrame:
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(cores, "response_id").dropDuplicates(["response_id"])
+
+
+def _unpack_distinct(responses: DataFrame, feed: Feed) -> Unpacked:
+    exploded = explode_documents(_judged(responses, feed, feed.schema()), feed, keep_empty=True)
+    columns = dict.fromkeys([*DOCUMENT_ORDER, *feed.bronze.columns, *feed.column_names.values()])
+    return _stored(as_bronze_columns(exploded, feed), feed, [n for n in columns if n != "id"])
+
+
 def _judged(responses: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
     return (
-        decode(once_each(responses), schema)
+        decode(responses, schema)
         .withColumn("problem", envelope_problem(feed))
         .withColumn("body", F.when(F.isnotnull("problem"), F.col("body")))
     )

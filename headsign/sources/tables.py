@@ -26,7 +26,7 @@ from headsign.operators import merge
 from headsign.operators.batches import latest_batch
 from headsign.operators.constraints import LoadRejected, Parent, violations
 from headsign.operators.nested import conform_schema
-from headsign.operators.running import Ordering, number_rows
+from headsign.operators.running import FINE_BLOCK_BITS, Ordering, number_rows
 from headsign.session import in_parallel, materialize, materialize_measured
 from headsign.sources.versions import Part, Version
 
@@ -161,7 +161,12 @@ class Table:
     def append_numbered(self, rows: DataFrame, order: Ordering, label: str | None = None) -> Load:
         """Add new rows under consecutive ids that carry on from the greatest stored id."""
         self._begin()
-        stored, last_id = in_parallel(self.spark, lambda: materialize(rows), self.last_id)
+        (stored, measured), last_id = in_parallel(
+            self.spark, lambda: materialize_measured(rows, rows=F.count("*")), self.last_id
+        )
+        if measured["rows"] <= 2**FINE_BLOCK_BITS:
+            # No more rows than one block may hold need not be cut into blocks.
+            order = Ordering(order.columns, blocks=[])
         return self.append(number_rows(stored, "id", order, after=last_id), label)
 
     def deliver(self, unseen: DataFrame, order: Ordering, label: str | None = None) -> Load:
