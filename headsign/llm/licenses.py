@@ -113,9 +113,10 @@ def match_templates(
     weight = F.sqrt("count") * F.coalesce("rarity", F.lit(unknown_rarity))
     weighted = (
         passages.withColumn("words", let(terms(F.col("passage")), if_promising))
+        .withColumn("passage", F.xxhash64("passage"))
         .select(*others, "passage", F.posexplode_outer("words").alias("place", "term"))
         .where(F.isnotnull("term"))
-        .groupBy(*others, F.xxhash64("passage").alias("passage"), "term")
+        .groupBy(*others, "passage", "term")
         .agg(F.count_distinct("place").alias("count"))
         .join(F.broadcast(rarities), "term", "left")
         .groupBy(*others, "passage")

@@ -65,6 +65,7 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
         ("b", "x.txt", f"{prose(5, 60_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
         ("b", "y.txt", "© Jane Doe. All Rights Reserved", texts.RESERVED, None),
         ("b", "z.txt", "The public library is under the bridge. Get a license.", None, None),
+        ("b", "banner.sh", "# license\n" * 100_000, None, None),
         ("b", "de.txt", "Komm mit. Mit.", None, None),
         (None, "LICENSE", texts.ISC, "ISC", None),
         (None, "x.c", "", None, None),
