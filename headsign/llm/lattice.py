@@ -9,8 +9,8 @@ import numpy as np
 
 from headsign.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
 
-# A byte that UTF-8 never uses, which therefore stops every piece at the end of its word.
-WORD_END = b"\xff"
+# UTF-8 never uses these two bytes, so no piece reaches across them.
+WORD_END, TEXT_END = b"\xff", b"\xfe"
 # The end of a text has no score in a vocabulary. It is expected once in a thousand pieces.
 END_PROBABILITY = 1e-3
 # Mandelbrot's shift of Zipf's law, for vocabularies whose scores are ranks.
@@ -60,64 +60,75 @@ class Vocabulary:
 class Lattice:
     """A node between every two bytes of some words, and an edge for each unit that fits there.
 
-    The empty word stands for the end of a text, and has that unit as its only edge.
+    Every path goes through the places that no edge spans. Words are cut there into *stretches*,
+    whose probabilities multiply, so even a text without spaces is solved in few steps. The empty
+    word stands for the end of a text, and has that unit as its only edge.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[bytes]):
-        spelled = [vocabulary.prefix + w + vocabulary.suffix if w else WORD_END for w in words]
-        data = np.frombuffer(WORD_END.join([*spelled, b""]), np.uint8).astype(np.int32)
-        nodes = np.fromiter(map(len, spelled), np.int64) + 1
-        self.last = nodes.cumsum() - 1
-        self.first = self.last - nodes + 1
-        self.word_of = np.arange(len(words)).repeat(nodes)
-
-        text_ends = self.first[data[self.first] == ord(WORD_END)].astype(np.int32)
-        end_unit = np.full_like(text_ends, len(vocabulary.log_probabilities) - 1)
-        starts = np.flatnonzero(data != ord(WORD_END)).astype(np.int32)
-        edges = [(text_ends, text_ends + 1, end_unit), (starts, starts + 1, data[starts])]
-        reached, length = np.zeros_like(starts), 0
-        while len(starts):
-            wanted, length = 256 * reached + data[starts + length], length + 1
-            found = vocabulary.arcs.searchsorted(wanted).clip(max=len(vocabulary.arcs) - 1)
-            alive = vocabulary.arcs[found] == wanted
-            starts, reached = starts[alive], vocabulary.targets[found[alive]]
-            units = vocabulary.units[reached]
-            whole = units >= 0
-            edges.append((starts[whole], starts[whole] + length, units[whole]))
-
-        # Edges are ordered by their place in their word, so one step serves all words at once.
-        start, end, unit = map(np.concatenate, zip(*edges))
-        place = (start - self.first[self.word_of[start]]).astype(np.min_scalar_type(nodes.max()))
-        order = place.argsort(kind="stable")
-        self.start, self.end, self.unit = start[order], end[order], unit[order]
-        self.steps = [slice(*step) for step in pairwise([0, *np.bincount(place).cumsum()])]
+        spelled = [vocabulary.prefix + w + vocabulary.suffix if w else TEXT_END for w in words]
+        data = np.frombuffer(WORD_END.join([*spelled, b""]), np.uint8)
+        start, end, unit = _edges(vocabulary, data)
+
+        spanning = np.bincount(start + 1) - np.bincount(end)
+        opens = (spanning.cumsum() == 0) & (data != ord(WORD_END))
+        openings, stretch = np.flatnonzero(opens), (opens.cumsum(dtype=np.int32) - 1)[start]
+        self.word_of = (data == ord(WORD_END)).cumsum()[openings]
+
+        # Edges are ordered by their place in their stretch, so one step serves all stretches.
+        place = start - openings[stretch]
+        order = place.astype(np.min_scalar_type(place.max())).argsort(kind="stable")
+        self.borders = np.append(0, np.bincount(place).cumsum())
+        self.stretch, self.unit = stretch[order], unit[order]
+        # Shifting each stretch by its number parts its first node from the last of the one before.
+        self.start, self.end = start[order] + self.stretch, end[order] + self.stretch
+        self.first = openings + np.arange(len(openings))
+        self.last = np.zeros(len(openings), np.int32)
+        np.maximum.at(self.last, self.stretch, self.end)
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
-        return self._forward(weights)[self.last]
+        return np.bincount(self.word_of, self._forward(weights)[self.last])
 
     def expected_counts(self, weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each unit is used, with each segmentation weighted by its probability."""
-        before = self._forward(weights)
-        after = self._sweep(weights, self.last, self.end, self.start, self.steps[::-1])
-        word = self.word_of[self.start]
+        before, after = self._forward(weights), self._backward(weights)
         through = before[self.start] + weights[self.unit] + after[self.end]
-        shares = np.exp(through - before[self.last][word])
-        return np.bincount(self.unit, shares * word_counts[word], len(weights))
+        shares = np.exp(through - before[self.last][self.stretch])
+        uses = word_counts[self.word_of][self.stretch]
+        return np.bincount(self.unit, shares * uses, len(weights))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(weights, self.first, self.start, self.end, self.steps)
-
-    def _sweep(
-        self,
-        weights: np.ndarray,
-        origins: np.ndarray,
-        source: np.ndarray,
-        target: np.ndarray,
-        steps: list[slice],
-    ) -> np.ndarray:
-        totals = np.full(len(self.word_of), -np.inf)
-        totals[origins] = 0
-        for step in steps:
-            np.logaddexp.at(totals, target[step], totals[source[step]] + weights[self.unit[step]])
+        """For each node, the log of the summed probabilities of all paths that lead to it."""
+        totals = np.full(self.last[-1] + 1, -np.inf)
+        totals[self.first] = 0
+        for low, high in pairwise(self.borders):
+            paths = totals[self.start[low:high]] + weights[self.unit[low:high]]
+            np.logaddexp.at(totals, self.end[low:high], paths)
         return totals
+
+    def _backward(self, weights: np.ndarray) -> np.ndarray:
+        """The same for all paths that lead on from it."""
+        totals = np.full(self.last[-1] + 1, -np.inf)
+        totals[self.last] = 0
+        for high, low in pairwise(self.borders[::-1]):
+            paths = totals[self.end[low:high]] + weights[self.unit[low:high]]
+            np.logaddexp.at(totals, self.start[low:high], paths)
+        return totals
+
+
+def _edges(vocabulary: Vocabulary, data: np.ndarray) -> list[np.ndarray]:
+    """The start, end and unit of every edge. All places walk the trie together, a byte per step."""
+    starts = np.flatnonzero(data != ord(WORD_END)).astype(np.int32)
+    singles = data[starts].astype(np.int32)
+    singles[singles == ord(TEXT_END)] = len(vocabulary.log_probabilities) - 1
+    edges, reached, length = [(starts, starts + 1, singles)], np.zeros_like(starts), 0
+    while len(starts):
+        wanted, length = 256 * reached + data[starts + length], length + 1
+        found = vocabulary.arcs.searchsorted(wanted).clip(max=len(vocabulary.arcs) - 1)
+        alive = vocabulary.arcs[found] == wanted
+        starts, reached = starts[alive], vocabulary.targets[found[alive]]
+        units = vocabulary.units[reached]
+        whole = units >= 0
+        edges.append((starts[whole], starts[whole] + length, units[whole]))
+    return [np.concatenate(column) for column in zip(*edges)]
