@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headsign.llm.text import WORD, document_key, join_on_key, let, text_of, windows, words
+from headsign.llm.text import KEY, WORD, document_key, let, text_of, windows, words
 from headsign.operators.skew import salted_join
 from headsign.session import materialize, materialize_measured
 
@@ -40,8 +40,8 @@ class QualityRules:
     # A host is blocked if its documents pass less than this often, relative to the whole corpus.
     min_relative_pass_rate: float = 0.5
 
-    def failures(self) -> dict[str, Column]:
-        """For each rule, whether a row of :func:`measure_documents` breaks it."""
+    def failed(self) -> Column:
+        """``failed_rules``: the names of those that a row of :func:`measure_documents` breaks."""
 
         def over(part: str, percent: float, whole: str) -> Column:
             return 100 * F.col(part) > percent * F.col(whole)
@@ -49,7 +49,7 @@ class QualityRules:
         def several_over(part: str, percent: float, whole: str) -> Column:
             return (F.col(part) > 1) & over(part, percent, whole)
 
-        return {
+        failures = {
             "too_short": F.col("n_words") < self.min_words,
             "repeated_passages": over("n_repeat_words", self.max_repeat_percent, "n_words"),
             "repeated_lines": several_over(
@@ -59,6 +59,8 @@ class QualityRules:
             "shouting": over("n_capitals", self.max_capital_percent, "word_chars"),
             "insults": several_over("n_insults", self.max_insult_percent, "n_words"),
         }
+        names = [F.when(broken, F.lit(name)) for name, broken in failures.items()]
+        return F.array_compact(F.array(*names)).alias("failed_rules")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -71,16 +73,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null text is empty, and so too short. A document without a source has no host and is judged by
     its text alone. Every row counts and gets a result, whether its id is null or repeated.
     """
-    broken = [F.when(failed, F.lit(name)) for name, failed in rules.failures().items()]
-    measured = materialize(
-        measure_documents(docs, rules.insults).withColumn(
-            "failed_rules", F.array_compact(F.array(*broken))
-        )
-    )
+    measured = materialize(measure_documents(docs, rules.insults).select("*", rules.failed()))
     hosts = judge_hosts(measured, rules.min_relative_pass_rate)
     verdicts = hosts.select("host", "host_failure_rate", "host_blocked")
     sizes = hosts.select("host", "n_documents")
-    judged = salted_join(measured, verdicts, ["host"], sizes, ["doc_id", "text_hash"], "left")
+    judged = salted_join(measured, verdicts, ["host"], sizes, KEY, "left")
     blocked = F.coalesce("host_blocked", F.lit(False))
     return judged.select(
         *measured.columns,
@@ -91,26 +88,39 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, rules).where(~F.col("kept")).select("doc_id", "text_hash")
-    return join_on_key(docs, materialize(rejected), "left_anti")
+    """The rows of ``docs`` that :func:`judge_quality` keeps.
+
+    The rows that pass are stored while they are measured, so no verdict has to be joined back by
+    id. Their texts are shuffled only if there are too many blocked hosts to broadcast.
+    """
+    measured = measure_documents(docs, rules.insults, [F.struct("*").alias("row")])
+    passing = F.when(F.size("failed_rules") == 0, F.col("row"))
+    stored = materialize(
+        measured.select(*KEY, "host", rules.failed(), "row").withColumn("row", passing)
+    )
+    hosts = judge_hosts(stored, rules.min_relative_pass_rate)
+    blocked = materialize(hosts.where("host_blocked").select("host"))
+    passed, sizes = stored.where(F.size("failed_rules") == 0), hosts.select("host", "n_documents")
+    return salted_join(passed, blocked, ["host"], sizes, KEY, "left_anti").select("row.*")
 
 
 def judge_hosts(measured: DataFrame, min_relative_pass_rate: float) -> DataFrame:
     """Each ``host`` with its counts, its shrunk ``host_failure_rate`` and ``host_blocked``.
 
     The rate is the posterior mean under a beta prior that is fitted to all hosts, so a small host
-    stays near the corpus's rate and a large one speaks for itself.
+    stays near the corpus's rate and a large one speaks for itself. The documents without a host are
+    counted in one more row, which has no rate and no verdict.
     """
-    size, failed = F.col("n_documents").cast("double"), F.col("n_failed").cast("double")
+    size, failed = (
+        F.when(F.isnotnull("host"), F.col(name).cast("double"))
+        for name in ("n_documents", "n_failed")
+    )
     hosts, moments = materialize_measured(
-        measured.where(F.isnotnull("host"))
-        .groupBy("host")
-        .agg(
+        measured.groupBy("host").agg(
             F.count("*").alias("n_documents"),
             F.count_if(F.size("failed_rules") > 0).alias("n_failed"),
         ),
-        hosts=F.count("*"),
+        hosts=F.count("host"),
         documents=F.sum(size),
         failures=F.sum(failed),
         squared_sizes=F.sum(size * size),
@@ -141,8 +151,10 @@ def fit_beta_prior(
     return mean, 1 / min(max(effect, MIN_HOST_EFFECT), MAX_HOST_EFFECT) - 1
 
 
-def measure_documents(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
-    """Each document's key and ``host``, and the counts that the rules look at.
+def measure_documents(
+    docs: DataFrame, insults: Sequence[str] = INSULTS, carried: Sequence[Column] = ()
+) -> DataFrame:
+    """Each document's key, ``host`` and ``carried`` columns, and the counts that the rules look at.
 
     ``n_lines`` counts the lines that hold a word, and ``n_dup_lines`` those equal to an earlier
     one. ``n_repeat_words`` counts the words in 8-word windows that occur more than once.
@@ -152,6 +164,7 @@ def measure_documents(docs: DataFrame, insults: Sequence[str] = INSULTS) -> Data
     split = docs.select(
         *document_key(),
         host_of(text_of("source")).alias("host"),
+        *carried,
         text.alias("text"),
         words(text).alias("words"),
         lines.alias("lines"),
@@ -168,7 +181,7 @@ def measure_documents(docs: DataFrame, insults: Sequence[str] = INSULTS) -> Data
         "n_insults": F.regexp_count("text", F.lit(insult)) if insults else F.lit(0),
     }
     named = [count.cast("bigint").alias(name) for name, count in counts.items()]
-    return split.select("doc_id", "text_hash", "host", *named)
+    return split.select("*", *named).drop("text", "words", "lines")
 
 
 def host_of(source: Column) -> Column:

@@ -58,7 +58,9 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
         for source, (failed, size) in failures.items()
         for n in range(size)
     ]
-    judged = judge_quality(documents(spark, [(n, *row) for n, row in enumerate(texts)]))
+    docs = documents(spark, [(n, *row) for n, row in enumerate(texts)])
+    judged = judge_quality(docs)
+    assert rows_of(drop_low_quality(docs), "doc_id") == rows_of(judged.where("kept"), "doc_id")
     passing = judged.where("size(failed_rules) = 0")
     verdicts = {row[0]: row[1:] for row in rows_of(passing, "host", "kept", "host_failure_rate")}
     assert [host for host, (kept, _) in verdicts.items() if not kept] == ["spam.example"]
@@ -81,6 +83,7 @@ def test_filtering_keeps_other_columns_and_copes_with_odd_ids(spark):
     rows = [(1, good, "a"), (1, good, "a"), (1, None, "a"), (None, good, None), (None, "", "a")]
     docs = documents(spark, rows)
     assert_same_rows(rows_of(drop_low_quality(docs)), rows_of(docs.where(docs["text"] == good)))
+    assert "Exchange hash" not in executed_plan(drop_low_quality(docs))
     assert drop_low_quality(docs.limit(0)).isEmpty()
 
 
