@@ -15,7 +15,7 @@ LOOK_ALIKES = {
     "АВСЕНІЈКМОРЅТХУ": "abcehijkmopstxy",
     "αεικνορτυχ": "aeikvoptux",
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "abezhikmnoptyx",
-    "ıɑɡ。｡−": "iag..-",
+    "ɑßɡıłø。｡−": "abgilo..-",
 }
 # The English words for digits, for repeating one, and for the sign before a telephone number.
 DIGIT_WORDS = {
@@ -24,6 +24,7 @@ DIGIT_WORDS = {
 }
 REPEAT_WORDS = {"double": 2, "triple": 3}
 PLUS_WORD = "plus"
+ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 LAST_FOLDED_CODE_POINT = 0x1FFFF
 
 
@@ -100,7 +101,8 @@ def standard_transducers() -> list[Transducer]:
     invisible, homoglyphs = _invisible_characters(), _homoglyphs()
     return [
         Transducer(re.compile(f"[{invisible}]"), lambda _: ""),
-        Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]+"), lambda run: run.translate(homoglyphs)),
+        # Each homoglyph becomes one character, so a whole line can be folded without moving any.
+        Transducer(re.compile(r"[^\x00-\x7f].*"), lambda line: line.translate(homoglyphs)),
         Transducer(re.compile(number), _digits),
         Transducer(re.compile(rf"(?=[ \[({{<_]){at}"), lambda _: "@"),
         Transducer(re.compile(rf"(?=[ \[({{<_]){dot}"), lambda _: "."),
@@ -116,14 +118,17 @@ def _digits(spelled: str) -> str:
 
 
 def _invisible_characters() -> str:
-    return "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Cf")
+    """Characters that take no room: formatting signs, and accents that stand by themselves."""
+    formatting = (c for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Cf")
+    return "".join(formatting) + ACCENTS
 
 
 def _homoglyphs() -> dict[int, str]:
-    """Digits of any script, dashes, and the wide, bold or circled forms of ASCII characters."""
+    """Digits of any script, dashes, and accented, wide, bold or circled ASCII characters."""
     table = {}
     for character in map(chr, range(0x80, LAST_FOLDED_CODE_POINT + 1)):
-        category, plain = unicodedata.category(character), unicodedata.normalize("NFKC", character)
+        category = unicodedata.category(character)
+        plain = unicodedata.normalize("NFKD", character).rstrip(ACCENTS)
         if category == "Nd":
             table[ord(character)] = str(unicodedata.decimal(character))
         elif category == "Pd":

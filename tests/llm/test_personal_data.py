@@ -57,6 +57,7 @@ def test_undisguised_spans_match_the_plain_patterns():
         ("email", "jane @ example[.]com"),
         ("email", "jаnе＠ехаmрlе。соm"),
         ("email", "𝐣ane\u200b@\u200d\u200bexample.𝐜𝐨𝐦"),
+        ("email", "éloïse@exa\u0308mple.com"),
         ("ip", "192[.]168[.]０[.]١٢"),
         ("ip", "one nine two dot zero dot two dot 14"),
         ("card", "four triple one, one one one one 1111-double one-one ONE"),
@@ -93,8 +94,13 @@ def test_masking_and_odd_rows(spark):
 
 
 def test_query_on_supplied_documents(spark, folders):
-    expected = []
-    for doc_id, text in supplied_texts(folders["larger_sample"]).items():
-        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
-        expected.append((doc_id, *map(listed.count, KINDS), sha256(listed), listed))
-    assert rows_of(queries.personal_data_spans(spark, folders["larger_sample"])) == expected
+    texts = supplied_texts(folders["larger_sample"])
+    found = rows_of(queries.personal_data_spans(spark, folders["larger_sample"]))
+    for (doc_id, text), (*summary, spans) in zip(texts.items(), found, strict=True):
+        plain = [":".join(map(str, span)) for span in plain_spans(text)]
+        listed = ",".join(plain)
+        assert summary == [doc_id, *map(listed.count, KINDS), sha256(listed)]
+        assert [span for span in spans.split(",") if span in plain] == plain
+        # These documents disguise nothing, but some of their mailboxes have accents.
+        for kind, start, end in (span.split(":") for span in {*spans.split(",")} - {*plain, ""}):
+            assert kind == "email" and not text[int(start) : int(end)].isascii()
