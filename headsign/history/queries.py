@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headsign.history import changes
+from headsign.model.feeds import LINES
 from headsign.model.tables import POLL
 from headsign.operators import batches
 from headsign.sources.folder import DataFolder
@@ -33,7 +34,7 @@ def stop_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and stops that the dimensions keep although the feeds no longer list them."""
     data = DataFolder(spark, data_dir)
-    return changes.stale_dimension_rows(data.calls, data.lines, data.stops)
+    return changes.stale_dimension_rows(data.received_calls, data.received(LINES), data.stops)
 
 
 def calls_with_stop_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,11 @@ from headsign.model.tables import (
     SILVER_LINES,
     SILVER_STOPS,
     TableSpec,
-    archive_of,
 )
 from headsign.operators.merge import new_rows
 from headsign.operators.rows import keep_last
 from headsign.operators.running import by_time, number_rows, sum_before, with_running
-from headsign.plans.gold import append_missing_facts, facts_of
+from headsign.plans.gold import append_missing_facts, facts_of, not_expired
 from headsign.session import in_parallel, materialize, materialize_measured
 from headsign.sources.tables import Load
 from headsign.sources.warehouse import Warehouse
@@ -75,16 +74,6 @@ def backfill_stops_and_lines(warehouse: Warehouse) -> None:
     )
 
 
-def not_expired(warehouse: Warehouse, dimension: TableSpec, rows: DataFrame) -> DataFrame:
-    """The rows whose code has not been archived, or that describe it anew since then."""
-    archive = warehouse[archive_of(dimension)]
-    if not archive.load_count():
-        return rows
-    archived = archive.read().select(*dimension.key, F.col(POLL).alias("_archived"))
-    is_news = F.isnull("_archived") | (F.col(POLL) > F.col("_archived"))
-    return rows.join(archived, list(dimension.key), "left").where(is_news).drop("_archived")
-
-
 def backfill_silver_calls(warehouse: Warehouse, bronze: DataFrame | None = None) -> Load:
     """Append the clean calls of ``bronze``, by default the whole table, that silver lacks."""
     silver = warehouse[SILVER_CALLS].exclusive()

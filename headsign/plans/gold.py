@@ -11,6 +11,7 @@ from headsign.model.tables import (
     DIM_LINES,
     DIM_STOPS,
     FACTS,
+    POLL,
     SILVER_CALLS,
     SILVER_LINES,
     SILVER_STOPS,
@@ -24,12 +25,14 @@ from headsign.sources.warehouse import Warehouse
 
 def publish_lines(warehouse: Warehouse) -> Load:
     """Upsert the lines of silver's newest poll into the line dimension."""
-    return warehouse[DIM_LINES].upsert(warehouse[SILVER_LINES].latest_batch())
+    newest = warehouse[SILVER_LINES].latest_batch()
+    return warehouse[DIM_LINES].upsert(not_expired(warehouse, DIM_LINES, newest))
 
 
 def publish_stops(warehouse: Warehouse) -> Load:
     """Upsert the stops of silver's newest poll into the stop dimension."""
-    return warehouse[DIM_STOPS].upsert(warehouse[SILVER_STOPS].latest_batch())
+    newest = warehouse[SILVER_STOPS].latest_batch()
+    return warehouse[DIM_STOPS].upsert(not_expired(warehouse, DIM_STOPS, newest))
 
 
 def publish_directions(warehouse: Warehouse) -> Load:
@@ -69,6 +72,16 @@ def facts_of(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     return rules.facts(calls, warehouse[DIM_STOPS].read(), warehouse[DIM_LINES].read())
 
 
+def not_expired(warehouse: Warehouse, dimension: TableSpec, rows: DataFrame) -> DataFrame:
+    """The rows whose code has not been archived, or that describe it anew since then."""
+    archive = warehouse[archive_of(dimension)]
+    if not archive.load_count():
+        return rows
+    archived = archive.read().select(*dimension.key, F.col(POLL).alias("_archived"))
+    is_news = F.isnull("_archived") | (F.col(POLL) > F.col("_archived"))
+    return rows.join(archived, list(dimension.key), "left").where(is_news).drop("_archived")
+
+
 def _calls_without_facts(warehouse: Warehouse) -> DataFrame:
     """The silver calls at known stops on known lines whose facts are neither stored nor archived.
 

@@ -149,7 +149,7 @@ def _add_newly_described(
     complete = drop_incomplete(feed_records(landing.read(feed), feed), dimension.required)
     last = keep_last(complete.join(table.read(), key, "left_anti"), key, [POLL, *DOCUMENT_ORDER])
     described = rules.with_display_colors(last) if feed is LINES else last
-    added = table.append(backfill.not_expired(warehouse, dimension, described))
+    added = table.append(gold.not_expired(warehouse, dimension, described))
     if added.changed:
         warehouse[silver].upsert(added.rows, unless_older=True)
     return added.rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headsign.files import Folder
 from headsign.model import rules
-from headsign.model.feeds import TIMETABLE
+from headsign.model.feeds import TIMETABLE, Feed
 from headsign.model.tables import BRONZE_CALLS, BRONZE_LINES, BRONZE_STOPS
 from headsign.session import in_parallel, materialize
 from headsign.sources.landing import Landing, as_glob, stream_reader
@@ -34,19 +34,7 @@ class DataFolder:
 
     @property
     def received_calls(self) -> DataFrame:
-        """Each poll with all the calls that it listed, for the reports that go by polls.
-
-        A warehouse stores an unchanged call under its first poll only, so there these come from
-        the landed responses, which must lie in the same folder.
-        """
-        if not Warehouse.under(self.spark, self.path)[BRONZE_CALLS].exists():
-            return self.calls
-        if not Folder(self.spark, self.landing.path(TIMETABLE)).exists():
-            raise ValueError(
-                "This report needs every poll's calls, and a warehouse keeps only the new ones. "
-                f"Run it on a data folder, or land the responses in {self.landing.path(TIMETABLE)}."
-            )
-        return received_records(self.timetable, TIMETABLE)
+        return self.received(TIMETABLE)
 
     @property
     def lines(self) -> DataFrame:
@@ -83,6 +71,21 @@ class DataFolder:
             return bronze.read()
         return self.spark.read.schema(HISTORY[name].schema).parquet(self._history_path(name))
 
+    def received(self, feed: Feed) -> DataFrame:
+        """Each poll with all the records that it listed, for the reports that go by polls.
+
+        A warehouse stores an unchanged call or line under its first poll only, so there these come
+        from the landed responses, which must lie in the same folder.
+        """
+        if not Warehouse.under(self.spark, self.path)[feed.bronze].exists():
+            return self.history(next(name for name in HISTORY if HISTORY[name] is feed.bronze))
+        if not Folder(self.spark, self.landing.path(feed)).exists():
+            raise ValueError(
+                "This report needs every poll's records, and a warehouse keeps only the new ones. "
+                f"Run it on a data folder, or land the responses in {self.landing.path(feed)}."
+            )
+        return received_records(self.landing.read(feed), feed)
+
     def stream_calls(self, files_per_batch: int | None = None) -> DataFrame:
         """The call history as a stream of the files that make it up."""
         reader = stream_reader(self.spark, files_per_batch).schema(BRONZE_CALLS.schema)

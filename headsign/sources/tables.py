@@ -142,7 +142,8 @@ class Table:
 
         The next load through this object fails if the table has changed since this call.
         """
-        stored = self._possible_matches(self._begin().parts, batch)
+        self._begin()
+        stored = self._possible_matches(self._newest().parts, batch)
         return merge.new_rows(stored, batch, self.spec.key, order or batch.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
@@ -336,7 +337,10 @@ class Table:
         return [part for part in parts if part.last_id is not None] or parts
 
     def _newest(self) -> Version:
-        return Version.newest(self._published)
+        version = Version.newest(self._published)
+        if not version.number and self._published.names("*+*"):
+            raise ValueError(f"{self.path} is from headsign 0.1; export it and adopt it anew.")
+        return version
 
     def _begin(self) -> Version:
         self._basis = self._basis or self._newest()

@@ -136,5 +136,5 @@ def test_the_board_of_a_warehouse_shows_a_departure_that_two_polls_list(spark, s
     assert rows_of(reports.departure_board(spark, str(tmp_path)), "minutes_away") == [(5,), (30,)]
 
     Warehouse.under(spark, str(tmp_path / "bare")).create_tables()
-    with pytest.raises(ValueError, match="every poll's calls"):
+    with pytest.raises(ValueError, match="every poll's records"):
         reports.departure_board(spark, str(tmp_path / "bare"))
