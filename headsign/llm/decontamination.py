@@ -17,6 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headsign.llm.screening import drop_documents, may_be_among
 from headsign.llm.text import KEY, document_key, join_on_key, let, terms, text_of, windows
 from headsign.operators.skew import salted_join
 from headsign.session import materialize
@@ -27,8 +28,6 @@ MIN_CONTAINMENT = Fraction(4, 5)
 SPARE_MINIMA = 1
 # A shingle that more items than this hold is a stock phrase.
 MAX_ITEMS_PER_HASH = 8
-# The screen has one 64-bit word for each indexed hash, up to 32 MB.
-MAX_SCREEN_WORDS = 2**22
 
 
 def find_leaks(
@@ -73,7 +72,9 @@ def find_leaks(
     )
     # A document is searched once for all its candidates, even if it holds the whole benchmark.
     wanted = asked.groupBy(*KEY).agg(F.collect_set("shingle").alias("wanted"))
-    suspects = join_on_key(docs.select("doc_id", "text"), candidates, "left_semi")
+    suspects = docs.select("doc_id", "text").where(
+        may_be_among(F.col("doc_id"), candidates.select("doc_id"))
+    )
     present = join_on_key(suspects, wanted, "inner").select(
         F.struct("found.doc_id", "found.text_hash").alias("document"),
         F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"),
@@ -121,8 +122,7 @@ def drop_contaminated(
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds no item."""
-    leaks = find_leaks(docs, items, threshold, shingle_words).select(*KEY)
-    return join_on_key(docs, materialize(leaks), "left_anti")
+    return drop_documents(docs, find_leaks(docs, items, threshold, shingle_words))
 
 
 def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,43 +159,20 @@ def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
 def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
     """The pairs of document key and ``item`` whose sketches share enough minima."""
     # Partitions double in size, so there are at most 32.
-    partitions = (
-        index.groupBy("partition")
-        .agg(F.min("least_overlap"), F.max("hash"), F.count("*").alias("hashes"))
-        .collect()
-    )
+    partitions = index.groupBy("partition").agg(F.min("least_overlap"), F.max("hash")).collect()
 
     def document_sketch(own: Column) -> Column:
-        limits = [F.when(F.size(own) >= least, F.lit(last)) for _, least, last, _ in partitions]
+        limits = [F.when(F.size(own) >= least, F.lit(last)) for _, least, last in partitions]
         cutoff = F.array_max(F.array(*limits).cast("array<bigint>"))
         return let(cutoff, lambda last: F.filter(own, lambda value: value <= last))
 
     sketched = docs.select(*KEY, let(hashes, document_sketch).alias("minima"))
     probes = sketched.select(*KEY, F.explode_outer("minima").alias("hash"))
     return (
-        probes.where(_may_be_indexed(index, sum(row["hashes"] for row in partitions)))
+        probes.where(may_be_among(F.col("hash"), index.select("hash")))
         .join(index.select("hash", "item", "least_hits"), "hash")
         .groupBy(*KEY, "item", "least_hits")
         .count()
         .where("count >= least_hits")
         .select(*KEY, "item")
     )
-
-
-def _may_be_indexed(index: DataFrame, entries: int) -> Column:
-    """A test of ``hash`` against a bit set of bounded size, which lets every indexed hash pass.
-
-    With it, the corpus's hashes need not be shuffled when the index is too large to broadcast.
-    """
-    words = min(max(entries, 1), MAX_SCREEN_WORDS)
-    word = F.pmod(F.shiftright("hash", 6), F.lit(words))
-    bit = F.expr("shiftleft(1L, int(hash & 63))")
-    blank = index.sparkSession.range(words).select("id", F.lit(0))
-    screen = (
-        index.select(word.alias("word"), bit.alias("bits"))
-        .union(blank)
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
-    )
-    return F.get(screen.scalar(), word.cast("int")).bitwiseAND(bit) != 0

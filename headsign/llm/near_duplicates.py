@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headsign.llm.crowds import link_similar_sets
+from headsign.llm.screening import drop_documents, may_be_among
 from headsign.llm.tasks import map_texts
-from headsign.llm.text import document_key, join_on_key
+from headsign.llm.text import document_key
 from headsign.operators.graph import connected_components
 from headsign.operators.skew import salted_join
 from headsign.session import materialize
@@ -138,7 +139,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         .agg(
             F.min("doc_id").alias("node"),
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets")],
+            *[F.first(name).alias(name) for name in ("signature", "buckets")],
         )
     )
     components = _with_smallest_node(connected_components(_links(docs, sets, minhash)))
@@ -162,8 +163,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` that :func:`group_near_duplicates` keeps."""
-    copies = group_near_duplicates(docs, minhash).where(~F.col("kept"))
-    return join_on_key(docs, materialize(copies.select("doc_id", "text_hash")), "left_anti")
+    return drop_documents(docs, group_near_duplicates(docs, minhash).where(~F.col("kept")))
 
 
 def sketch_documents(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -222,7 +222,12 @@ def _plausible_pairs(
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The full sets of some documents. Making them again costs less than storing everyone's."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string"))
-    chosen = texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
+    chosen = (
+        texts.where(may_be_among(F.col("node"), nodes))
+        .join(nodes, "node", "left_semi")
+        .groupBy("node")
+        .agg(F.min("text").alias("text"))
+    )
     return map_texts(chosen, lambda: lambda text: [minhash.shingles(text)], "items array<bigint>")
 
 
