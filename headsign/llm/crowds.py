@@ -6,7 +6,8 @@ Crowds come from a passage that many documents quote, or from thousands of edits
    for Near Duplicate Detection", WWW 2008). Grouping by those items dissolves the first kind.
 2. A group is cut into blocks that fit a task, and its most typical set, the hub, goes to each. That
    connects the second kind in one linear pass.
-3. Only the sets that did not reach their hub are then compared with the other blocks.
+3. Only the sets that did not reach their hub, and still share enough to match another set, are then
+   compared with the other blocks. Pages that fill one template with words of their own leave none.
 
 A task returns at most one link per set, however many of its pairs are similar.
 """
@@ -50,12 +51,17 @@ def link_similar_sets(
     groups, measured = materialize_measured(
         members.groupBy("group").agg(
             F.max(F.struct("typicality", "node"))["node"].alias("hub"),
+            F.min("size").alias("least_size"),
             blocks.alias("blocks"),
             F.count("*").alias("sets"),
         ),
         split=F.count_if(F.col("blocks") > 1),
     )
-    placed = salted_join(members, groups, ["group"], groups, ["node"])
+    # A set is out if all its shared items would not make it similar to the smallest of its group.
+    top, bottom = threshold.as_integer_ratio()
+    needed = (F.col("size") + F.col("least_size")) * top
+    can_match = F.size("items").cast("bigint") * (top + bottom) >= needed
+    placed = salted_join(members, groups, ["group"], groups, ["node"]).where(can_match)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(
         F.array(_block_among("blocks"))

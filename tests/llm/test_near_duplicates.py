@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from headsign.llm import queries
+from headsign.llm import crowds, queries
 from headsign.llm.crowds import link_similar_sets
 from headsign.llm.near_duplicates import MinHash, drop_near_duplicates, group_near_duplicates
 from tests.compare import assert_same_rows, linked_groups, rows_of
@@ -62,6 +62,20 @@ def test_a_crowd_larger_than_a_task_loses_no_link(spark):
     assert len(links) < 8 * len(sets)
 
 
+def test_pages_of_one_template_are_each_handled_once(spark, monkeypatch):
+    def counting(members, threshold):
+        handled.append(members.count())
+        return link_tiles(members, threshold)
+
+    handled, link_tiles = [], crowds._link_tiles
+    monkeypatch.setattr(crowds, "_link_tiles", counting)
+    sets = [{*range(-100, 0), *range(100 * n, 100 * n + 10 + n % 16)} for n in range(400)]
+    stored = table(spark, enumerate(map(list, sets)), "node bigint, items array<bigint>")
+    links = rows_of(link_similar_sets(stored, Fraction(4, 5), block_weight=20_000))
+    assert linked_groups(range(len(sets)), links) == similar_groups(sets)
+    assert sum(handled) < len(sets)
+
+
 @pytest.mark.parametrize("bits", [1, 4, 8])
 def test_estimates_are_corrected_for_chance_agreement(spark, bits):
     minhash = MinHash(shingle_words=1, bits=bits)
