@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headsign.functions.geo import on_globe
 from headsign.model.rules import clean_calls
+from headsign.operators.skew import salted_join
 from headsign.operators.spatial import nearest, pairs_within, proximity_clusters
 from headsign.session import materialize
 
@@ -40,12 +41,15 @@ def nearest_served_stop(calls: DataFrame, stops: DataFrame) -> DataFrame:
 def walking_clusters(stops: DataFrame, metres: float = 200) -> DataFrame:
     """Interchange areas: the stops that chains of short walks connect, named by the least code."""
     clustered = proximity_clusters(_points(stops, "logical_stop_code"), metres)
-    areas = clustered.groupBy("cluster").agg(
-        F.min("id").alias("cluster_id"),
-        F.count("*").alias("stop_count"),
-        F.countDistinct("logical_stop_code").alias("station_count"),
+    areas = materialize(
+        clustered.groupBy("cluster").agg(
+            F.min("id").alias("cluster_id"),
+            F.count("*").alias("stop_count"),
+            F.countDistinct("logical_stop_code").alias("station_count"),
+        )
     )
-    return clustered.join(materialize(areas), "cluster").select(
+    sizes = areas.select("cluster", "stop_count")
+    return salted_join(clustered, areas, ["cluster"], sizes, ["id"]).select(
         F.col("id").alias("stop_code"), "cluster_id", "stop_count", "station_count"
     )
 

@@ -11,6 +11,7 @@ from headsign.model.rules import clean_calls
 from headsign.network.geography import station_lines
 from headsign.operators.graph import connected_components, page_rank
 from headsign.operators.similarity import similar_sets
+from headsign.operators.skew import salted_join
 from headsign.session import materialize
 from headsign.sources.journeys import hops, read_journeys
 
@@ -38,10 +39,13 @@ def network_components(calls: DataFrame) -> DataFrame:
     labelled = anchors.join(connected_components(ties), "node", "left").select(
         "stop_code", F.coalesce("component", "node").alias("network")
     )
-    networks = labelled.groupBy("network").agg(
-        F.min("stop_code").alias("component"), F.count("*").alias("component_size")
+    networks = materialize(
+        labelled.groupBy("network").agg(
+            F.min("stop_code").alias("component"), F.count("*").alias("component_size")
+        )
     )
-    return labelled.join(materialize(networks), "network").drop("network")
+    # Most stops usually lie in one network.
+    return salted_join(labelled, networks, ["network"], networks, ["stop_code"]).drop("network")
 
 
 def stop_importance(responses: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
