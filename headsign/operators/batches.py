@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from headsign.operators.running import (
 )
 from headsign.session import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def batch_times(df: DataFrame, time: str) -> DataFrame:
     """The distinct non-null batch times."""
@@ -43,6 +47,8 @@ def latest_batch(
     )
     if newest is None:
         return df.limit(0)
+    if newest.micros is None:
+        logger.warning("Rows without a %s count as the newest batch, and hide all others.", time)
     batch = df.where(F.col(time).eqNullSafe(from_epoch_micros(F.lit(newest.micros).cast("bigint"))))
     return batch.where(F.col(serial) >= newest.first_serial) if serial else batch
 

@@ -103,10 +103,11 @@ def test_backfills_agree_with_loading_poll_by_poll(spark, loaded, warehouse, tmp
     assert rows_of(warehouse[DIM_LINES].read()) == rows_of(loaded[0][DIM_LINES].read())
 
 
-def test_only_the_newest_poll_moves_on_and_an_untimed_row_blocks_it(spark, warehouse):
+def test_only_the_newest_poll_moves_on_and_an_untimed_row_blocks_it(spark, warehouse, caplog):
     calls = [call("SKIPPED", 10), call("NEWEST", 12, poll=5), call("UNTIMED", 14, poll=None)]
     warehouse[BRONZE_CALLS].append(frame(spark, BRONZE_CALLS, calls))
     assert silver.promote_calls(warehouse).changed == 0
+    assert "count as the newest batch" in caplog.text
     promoted = silver.promote_calls(warehouse, null_is_newest=False)
     assert rows_of(promoted.rows, "id", "stop_code") == [(1, "NEWEST")]
 
