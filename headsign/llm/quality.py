@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headsign.llm.insults import INSULTS, count_insults
 from headsign.llm.text import KEY, WORD, document_key, let, text_of, windows, words
 from headsign.operators.skew import salted_join
 from headsign.session import materialize, materialize_measured
 
 REPEAT_WINDOW = 8
 
-# Common English insults.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "dumbass", "idiot",
-    "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash",
-    "worthless",
-)
-
 # Bounds on how much of the variation between documents is put down to their hosts.
 MIN_HOST_EFFECT, MAX_HOST_EFFECT = 1e-6, 0.5
 
@@ -36,6 +29,7 @@ class QualityRules:
     max_symbols_per_100_words: float = 20
     max_capital_percent: float = 50
     max_insult_percent: float = 0.4
+    # Single words. ``learn_insults`` finds more of them in labelled documents.
     insults: Sequence[str] = INSULTS
     # A host is blocked if its documents pass less than this often, relative to the whole corpus.
     min_relative_pass_rate: float = 0.5
@@ -169,7 +163,6 @@ def measure_documents(
         words(text).alias("words"),
         lines.alias("lines"),
     )
-    insult = rf"(?iu)\b(?:{'|'.join(map(re.escape, insults))})s?\b"
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -178,7 +171,7 @@ def measure_documents(
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(windows(F.col("words"), REPEAT_WINDOW, F.xxhash64), _covered_words),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_insults": F.regexp_count("text", F.lit(insult)) if insults else F.lit(0),
+        "n_insults": count_insults(F.col("text"), insults),
     }
     named = [count.cast("bigint").alias(name) for name, count in counts.items()]
     return split.select("*", *named).drop("text", "words", "lines")

@@ -7,14 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headsign.files import Folder
 from headsign.llm.decontamination import flag_contaminated
+from headsign.llm.insults import INSULTS, learn_insults
 from headsign.llm.likelihood import score_documents
 from headsign.llm.line_dedup import remove_lines, repeated_lines
 from headsign.llm.near_duplicates import MinHash, group_near_duplicates
 from headsign.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from headsign.llm.piece_model import PieceModel
 from headsign.llm.pieces import encode_pieces
-from headsign.llm.quality import judge_quality
+from headsign.llm.quality import QualityRules, judge_quality
 from headsign.llm.text import text_of
 from headsign.llm.token_store import write_token_store
 from headsign.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls, train_url_model
@@ -31,7 +33,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``pages`` and ``benchmark``."""
+    """One of ``documents``, ``pages``, ``benchmark`` and ``labels``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -40,6 +42,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_rules(docs: DataFrame, folder: str) -> QualityRules:
+    """The default rules, with the insults that the folder's ``labels`` show, if it has any."""
+    spark = docs.sparkSession
+    if not Folder(spark, folder).has("labels.parquet"):
+        return QualityRules()
+    return QualityRules(insults=INSULTS + learn_insults(docs, read_table(spark, folder, "labels")))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses to an earlier one, and a digest of what it keeps."""
     docs = read_table(spark, folder)
@@ -81,7 +91,8 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, the rules that it breaks, and whether it and its host pass."""
-    judged = judge_quality(read_table(spark, folder))
+    docs = read_table(spark, folder)
+    judged = judge_quality(docs, quality_rules(docs, folder))
     basic = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_passages"]))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
