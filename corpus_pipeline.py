@@ -11,13 +11,13 @@ from headsign.llm.near_duplicates import drop_near_duplicates
 from headsign.llm.piece_model import PieceModel
 from headsign.llm.pieces import encode_pieces
 from headsign.llm.quality import drop_low_quality
-from headsign.llm.queries import PIECE_MODEL, read_table, tokenizer_file
+from headsign.llm.queries import PIECE_MODEL, quality_rules, read_table, tokenizer_file
 from headsign.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null texts among them, or whose host is bad."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, quality_rules(docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
