@@ -8,6 +8,7 @@ import pytest
 
 from headsign.analytics import queries as reports
 from headsign.cli import main
+from headsign.history.queries import line_change_log
 from headsign.model.feeds import FEEDS
 from headsign.model.tables import (
     BRONZE_CALLS,
@@ -44,9 +45,9 @@ class Site:
     def __init__(self, spark, folder: Path):
         self.folder, self.warehouse, self.landed = folder, Warehouse.under(spark, str(folder)), 0
 
-    def land(self, calls, stops):
+    def land(self, calls, stops, line_name="Parc"):
         self.landed += 1
-        lines = lines_body(line("A", "Parc", calls[0][POLL].minute))
+        lines = lines_body(line("A", line_name, calls[0][POLL].minute))
         for feed, body in zip(FEEDS, (timetable_body(calls), lines, stops_body(*stops))):
             path = self.folder / f"{feed.landing_name}.parquet" / f"{self.landed}.parquet"
             write_parquet(path, RESPONSES, responses([body], first_id=self.landed))
@@ -138,3 +139,11 @@ def test_the_board_of_a_warehouse_shows_a_departure_that_two_polls_list(spark, s
     Warehouse.under(spark, str(tmp_path / "bare")).create_tables()
     with pytest.raises(ValueError, match="every poll's records"):
         reports.departure_board(spark, str(tmp_path / "bare"))
+
+
+def test_the_line_log_of_a_warehouse_shows_a_change_back(spark, site, tmp_path):
+    for poll, name in [(0, "Parc"), (10, "Port"), (20, "Parc")]:
+        site.land([call("GARE", 30, poll)], [stop("GARE", "Gare", poll)], name)
+    site.run("cycle", "--job", "bronze_lines")
+    log = line_change_log(spark, str(tmp_path))
+    assert rows_of(log, "changed_at", "new_value") == [(at(10), "Port"), (at(20), "Parc")]
