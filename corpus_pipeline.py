@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headsign.files import Folder
 from headsign.llm.decontamination import drop_contaminated
 from headsign.llm.line_dedup import drop_repeated_lines
 from headsign.llm.near_duplicates import drop_near_duplicates
@@ -12,7 +16,7 @@ from headsign.llm.piece_model import PieceModel
 from headsign.llm.pieces import encode_pieces
 from headsign.llm.quality import drop_low_quality
 from headsign.llm.queries import PIECE_MODEL, quality_rules, read_table, tokenizer_file
-from headsign.session import materialize
+from headsign.session import scratch_path, temporary_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's ``documents`` through all stages, each stored in the shared folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take a folder's ``documents`` through all stages, and store each result in ``work_dir``.
+
+    By default that is a new folder in the shared one. A run that failed carries on after its last
+    finished stage if it is given the same ``work_dir``, which is refused for other input files.
+    What a stage stores along the way is deleted as soon as its result is written.
+    """
+    work_dir = work_dir or scratch_path(spark, "pipeline")
+    work, docs = Folder(spark, work_dir), read_table(spark, sf_dir)
+    files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+    if not work.claim("input", files) and work.read_text("input") != files:
+        raise ValueError(f"{work_dir} holds the stages of other documents.")
+    for name, stage in STAGES:
+        if not work.has(marker := f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with temporary_stages():
+                stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            work.claim(marker, attempt)
+        docs = spark.read.parquet(f"{work_dir}/{work.read_text(marker)}")
     return docs
