@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from headsign.files import Folder
 from headsign.llm.__main__ import main
-from headsign.session import materialize
+from headsign.session import materialize, scratch_path
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
@@ -42,6 +46,25 @@ def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {None: None, 1: ""})).isEmpty()
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, work = write_folder(spark, tmp_path, {1: ITEM, 2: "short"}), str(tmp_path / "work")
+    scratch = Folder(spark, scratch_path(spark, "any").rpartition("/")[0])
+    stored_before = scratch.names()
+    quality, encoding = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]
+
+    def fail(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("made to fail").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, (encoding[0], fail)])
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.run(spark, folder, work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(quality[0], fail), encoding])
+    assert rows_of(corpus_pipeline.run(spark, folder, work), "doc_id", "decoded") == [(1, ITEM)]
+    assert scratch.names() == stored_before
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, write_folder(spark, tmp_path / "other", {3: ITEM}), work)
+
+
 def test_every_stage_copes_with_odd_rows_of_its_own(spark, tmp_path):
     folder = write_folder(spark, tmp_path, {})
     clean = [(None, prose(1, 30), None, None, None), *[(-1, prose(2, 30), "en", "a", 0)] * 2]
