@@ -23,7 +23,7 @@ def stop_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change to a line's name, type, colours or visibility, changes back included."""
-    return changes.line_change_log(DataFolder(spark, data_dir).received(LINES))
+    return changes.line_change_log(DataFolder(spark, data_dir).polled_lines())
 
 
 def stop_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headsign.files import Folder
 from headsign.model import rules
-from headsign.model.feeds import TIMETABLE, Feed
-from headsign.model.tables import BRONZE_CALLS, BRONZE_LINES, BRONZE_STOPS
+from headsign.model.feeds import LINES, TIMETABLE, Feed
+from headsign.model.tables import BRONZE_CALLS, BRONZE_LINES, BRONZE_STOPS, POLL
 from headsign.session import in_parallel, materialize
 from headsign.sources.landing import Landing, as_glob, stream_reader
 from headsign.sources.responses import received_records
@@ -86,6 +86,14 @@ class DataFolder:
             )
         return received_records(self.landing.read(feed), feed)
 
+    def polled_lines(self) -> DataFrame:
+        """The line history. A warehouse's regains the repeats that its landed responses hold."""
+        is_warehouse = Warehouse.under(self.spark, self.path)[BRONZE_LINES].exists()
+        if not (is_warehouse and Folder(self.spark, self.landing.path(LINES)).exists()):
+            return self.lines
+        landed = self.received(LINES)
+        return landed.unionByName(self.lines.join(landed, ["line_ref", POLL], "left_anti"))
+
     def stream_calls(self, files_per_batch: int | None = None) -> DataFrame:
         """The call history as a stream of the files that make it up."""
         reader = stream_reader(self.spark, files_per_batch).schema(BRONZE_CALLS.schema)

@@ -12,6 +12,7 @@ from headsign.history.queries import line_change_log
 from headsign.model.feeds import FEEDS
 from headsign.model.tables import (
     BRONZE_CALLS,
+    BRONZE_LINES,
     DIM_DIRECTIONS,
     DIM_LINES,
     DIM_STOPS,
@@ -26,6 +27,7 @@ from headsign.sources.warehouse import Warehouse
 from tests.builders import (
     at,
     call,
+    frame,
     line,
     lines_body,
     responses,
@@ -142,8 +144,9 @@ def test_the_board_of_a_warehouse_shows_a_departure_that_two_polls_list(spark, s
 
 
 def test_the_line_log_of_a_warehouse_shows_a_change_back(spark, site, tmp_path):
+    site.warehouse[BRONZE_LINES].append(frame(spark, BRONZE_LINES, [line("A", "Pont", -10)]))
     for poll, name in [(0, "Parc"), (10, "Port"), (20, "Parc")]:
         site.land([call("GARE", 30, poll)], [stop("GARE", "Gare", poll)], name)
     site.run("cycle", "--job", "bronze_lines")
-    log = line_change_log(spark, str(tmp_path))
-    assert rows_of(log, "changed_at", "new_value") == [(at(10), "Port"), (at(20), "Parc")]
+    log = rows_of(line_change_log(spark, str(tmp_path)), "changed_at", "new_value")
+    assert log == [(at(0), "Parc"), (at(10), "Port"), (at(20), "Parc")]
