@@ -8,6 +8,9 @@ An item's sketch is its least shingle hashes, more of them than a contained item
 can lack. A document's sketch is all its hashes up to the greatest one in the partitions that it is
 large enough to contain, so it grows with the document. Between the two, no contained item can be
 missed.
+
+A long part of an item gives it away too, and removing repeated lines leaves such parts behind. So
+the whole item and each of its overlapping *passages* are *units*, all sketched and judged alike.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from headsign.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = Fraction(4, 5)
+PASSAGE_WORDS = 13
 # Minima beyond the least number that is needed. Each is one more hit that a candidate must have.
 SPARE_MINIMA = 1
 # A shingle that more items than this hold is a stock phrase.
@@ -35,18 +39,21 @@ def find_leaks(
     items: DataFrame,
     threshold: Fraction = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
-    """The document key, ``item_id`` and exact ``containment`` of each pair that has enough of it.
+    """The document key, ``item_id`` and exact ``containment`` of each item in a document.
+
+    A document holds an item if it has ``threshold`` of the shingles of the whole item, or of any
+    ``passage_words`` consecutive words of it. ``containment`` is always that of the whole item.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. A
     text of fewer words than a shingle is one shingle, and a null or wordless one matches nothing.
     Repeated rows on either side give one pair, and a null id is an id like any other.
     """
     top, bottom = threshold.as_integer_ratio()
-    shingles = F.array_distinct(
-        windows(terms(text_of()), shingle_words, lambda run: F.concat_ws(" ", run))
-    )
-    hashes = F.array_distinct(windows(terms(text_of()), shingle_words, F.xxhash64))
+    passage_shingles = max(passage_words - shingle_words + 1, 1)
+    shingles = windows(terms(text_of()), shingle_words, lambda run: F.concat_ws(" ", run))
+    hashes = windows(terms(text_of()), shingle_words, F.xxhash64)
     described = materialize(
         items.select("item_id", text_of().alias("text"))
         .distinct()
@@ -57,18 +64,14 @@ def find_leaks(
             hashes.alias("hashes"),
         )
     )
-    index = materialize(index_items(described, threshold))
+    index = materialize(index_items(described, threshold, passage_shingles))
 
     candidates = materialize(_candidates(docs.select(*document_key(), "text"), hashes, index))
     per_item = materialize(candidates.groupBy("item").count())
     full_items = described.select("item", "item_id", "item_shingles")
     offered = salted_join(candidates, full_items, ["item"], per_item, KEY)
     asked = offered.select(
-        *KEY,
-        "item",
-        "item_id",
-        F.size("item_shingles").cast("bigint").alias("size"),
-        F.explode("item_shingles").alias("shingle"),
+        *KEY, "item", "item_id", F.posexplode("item_shingles").alias("place", "shingle")
     )
     # A document is searched once for all its candidates, even if it holds the whole benchmark.
     wanted = asked.groupBy(*KEY).agg(F.collect_set("shingle").alias("wanted"))
@@ -79,14 +82,25 @@ def find_leaks(
         F.struct("found.doc_id", "found.text_hash").alias("document"),
         F.explode(F.array_intersect(shingles, "wanted")).alias("shingle"),
     )
+
+    def held_and_all(marks: Column) -> tuple[Column, Column]:
+        held = F.filter(marks, lambda mark: mark["held"])
+        return tuple(F.size(F.array_distinct(m["shingle"])).cast("bigint") for m in (held, marks))
+
+    def is_contained(marks: Column) -> Column:
+        held, size = held_and_all(marks)
+        return held * bottom >= size * top
+
+    marks = F.col("marks")
+    has_passage = F.array_contains(windows(marks, passage_shingles, is_contained), True)
     # Inside a struct, a null id equals a null id.
     return (
         asked.withColumn("document", F.struct(*KEY))
-        .join(present, ["document", "shingle"], "left_semi")
-        .groupBy(*KEY, "item", "item_id", "size")
-        .count()
-        .where(F.col("count") * bottom >= F.col("size") * top)
-        .select(*KEY, "item_id", (F.col("count") / F.col("size")).alias("containment"))
+        .join(present.distinct().withColumn("held", F.lit(True)), ["document", "shingle"], "left")
+        .groupBy(*KEY, "item", "item_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "shingle", "held"))).alias("marks"))
+        .where(is_contained(marks) | has_passage)
+        .select(*KEY, "item_id", F.try_divide(*held_and_all(marks)).alias("containment"))
     )
 
 
@@ -95,13 +109,14 @@ def flag_contaminated(
     items: DataFrame,
     threshold: Fraction = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and how fully.
 
     ``containment`` is the greatest of :func:`find_leaks`, and 0 for a clean document.
     """
     leaks = materialize(
-        find_leaks(docs, items, threshold, shingle_words)
+        find_leaks(docs, items, threshold, shingle_words, passage_words)
         .groupBy(*KEY)
         .agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
     )
@@ -120,26 +135,39 @@ def drop_contaminated(
     items: DataFrame,
     threshold: Fraction = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds no item."""
-    return drop_documents(docs, find_leaks(docs, items, threshold, shingle_words))
+    return drop_documents(docs, find_leaks(docs, items, threshold, shingle_words, passage_words))
 
 
-def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sketches of rows of ``item`` and distinct ``hashes``, with one row per ``hash``.
+def index_items(
+    items: DataFrame, threshold: Fraction, passage_shingles: int | None = None
+) -> DataFrame:
+    """The sketches of rows of ``item`` and ``hashes``, with one row per ``unit`` and ``hash``.
 
-    Each row also has its item's size ``partition``, the ``least_overlap`` that makes a leak, and
+    The units are the whole item and, if that is given, each run of ``passage_shingles`` hashes.
+    Each row also has its unit's size ``partition``, the ``least_overlap`` that makes a leak, and
     the ``least_hits`` that its sketch then gets. Any choice of hashes would be safe, so those of a
     wording that many items share come last: they would pair all those items with every text that
     uses the phrase.
     """
-    held = items.select("item", F.explode("hashes").alias("hash"))
-    stock = materialize(held.groupBy("hash").count().where(F.col("count") > MAX_ITEMS_PER_HASH))
-    preference = F.struct(F.zeroifnull("count").alias("items"), "hash")
+
+    def by_preference(run: Column) -> Column:
+        return F.array_distinct(F.sort_array(run)["hash"])
+
+    held = items.select("item", F.posexplode("hashes").alias("place", "hash"))
+    once = items.select(F.explode(F.array_distinct("hashes")).alias("hash"))
+    stock = materialize(once.groupBy("hash").count().where(F.col("count") > MAX_ITEMS_PER_HASH))
+    preference = F.struct(F.zeroifnull("count").alias("items"), "hash").alias("preference")
+    units = F.array(by_preference(F.col("run")))
+    if passage_shingles:
+        units = F.concat(units, windows(F.col("run"), passage_shingles, by_preference))
     ranked = (
         salted_join(held, stock, ["hash"], stock, ["item"], "left")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(preference))["hash"].alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", preference)))["preference"].alias("run"))
+        .select("item", F.posexplode(units).alias("unit", "ranked"))
     )
     top, bottom = threshold.as_integer_ratio()
     size = F.size("ranked").cast("bigint")
@@ -149,6 +177,7 @@ def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = F.ceil(size * top / bottom)
     return ranked.select(
         "item",
+        "unit",
         partition.alias("partition"),
         least_overlap.alias("least_overlap"),
         (length - (size - least_overlap)).alias("least_hits"),
@@ -157,7 +186,7 @@ def index_items(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
-    """The pairs of document key and ``item`` whose sketches share enough minima."""
+    """The pairs of document key and ``item`` whose sketches share enough minima of a unit."""
     # Partitions double in size, so there are at most 32.
     partitions = index.groupBy("partition").agg(F.min("least_overlap"), F.max("hash")).collect()
 
@@ -166,13 +195,14 @@ def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
         cutoff = F.array_max(F.array(*limits).cast("array<bigint>"))
         return let(cutoff, lambda last: F.filter(own, lambda value: value <= last))
 
-    sketched = docs.select(*KEY, let(hashes, document_sketch).alias("minima"))
+    sketched = docs.select(*KEY, let(F.array_distinct(hashes), document_sketch).alias("minima"))
     probes = sketched.select(*KEY, F.explode_outer("minima").alias("hash"))
     return (
         probes.where(may_be_among(F.col("hash"), index.select("hash")))
-        .join(index.select("hash", "item", "least_hits"), "hash")
-        .groupBy(*KEY, "item", "least_hits")
+        .join(index.select("hash", "item", "unit", "least_hits"), "hash")
+        .groupBy(*KEY, "item", "unit", "least_hits")
         .count()
         .where("count >= least_hits")
         .select(*KEY, "item")
+        .distinct()
     )

@@ -25,8 +25,17 @@ from tests.llm.corpus import (
 ITEMS = "item_id bigint, text string"
 
 
+def terms_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 def shingles(text):
-    return shingles_of(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), 5)
+    return shingles_of(terms_of(text), 5)
+
+
+def units(text):
+    """The shingles of the whole text, and then those of each passage."""
+    return [shingles(text), *(shingles_of(run, 5) for run in shingles_of(terms_of(text), 13))]
 
 
 def test_leaks_match_comparing_all_pairs(spark):
@@ -38,11 +47,22 @@ def test_leaks_match_comparing_all_pairs(spark):
     texts += [f"{prose(-3, 50_000)} {items[1]}. {items[6]}", *items, *ODD_TEXTS]
     items = list(enumerate([*items, *ODD_TEXTS]))
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    wanted = [(item_id, units(text)) for item_id, text in items if shingles(text)]
     held = enumerate(map(shingles, texts))
-    pairs = [(n, item_id, len(own & s) / len(s)) for n, own in held for item_id, s in wanted]
+    pairs = [(n, i, [len(own & s) / len(s) for s in sets]) for n, own in held for i, sets in wanted]
+    expected = [(n, item_id, shares[0]) for n, item_id, shares in pairs if max(shares) >= 0.8]
     leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, items * 2, ITEMS))
-    assert_same_rows(rows_of(leaks.drop("text_hash")), [pair for pair in pairs if pair[2] >= 0.8])
+    assert_same_rows(rows_of(leaks.drop("text_hash")), expected)
+
+
+def test_a_passage_is_found_wherever_it_lies_in_its_item(spark):
+    item = "\n".join(prose(n, 6) for n in range(10, 20))
+    words = item.split()
+    parts = [words[start : start + size] for size in (11, 13) for start in range(61 - size)]
+    rows = [(n, f"{prose(-1, 9)} {' '.join(part)} {prose(-2, 9)}") for n, part in enumerate(parts)]
+    leaks = find_leaks(documents(spark, rows * 2), table(spark, [(7, item)], ITEMS))
+    expected = [(n, 7, 9 / 56) for n, part in enumerate(parts) if len(part) == 13]
+    assert_same_rows(rows_of(leaks.drop("text_hash")), expected)
 
 
 def test_an_item_in_many_rows_with_odd_ids(spark):

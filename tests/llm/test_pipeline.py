@@ -14,9 +14,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 BANNER, ITEM = prose(100, 60), prose(101, 25)
 
 
-def write_folder(spark, folder, texts):
+def write_folder(spark, folder, texts, item=ITEM):
     table(spark, texts.items(), DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    items = table(spark, [(1, ITEM)], "item_id bigint, text string")
+    items = table(spark, [(1, item)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -42,6 +42,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert rows_of(docs, "doc_id", "decoded") == [(2, texts[2]), (3, prose(3, 30))]
 
 
+def test_an_item_that_loses_a_repeated_line_is_still_a_leak(spark, tmp_path):
+    item = "\n".join(prose(seed, 15) for seed in (102, 103, 104))
+    texts = {n: f"{prose(n, 100)} {item} {prose(n + 10, 100)}" for n in (1, 2)}
+    folder = write_folder(spark, tmp_path, {**texts, 3: prose(3, 100)}, item)
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(3,)]
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, {None: None, 1: ""})).isEmpty()
 
