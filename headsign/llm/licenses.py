@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(md|rst|txt|l
 # Consecutive lines that start like a comment in one of the common languages.
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 SENTENCE_END = r"\n|[.!?]\s"
+PARAGRAPH_END = r"\n[ \t\r]*\n"
+# What opens or closes a block comment or a docstring.
+BLOCK_EDGE = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
 
 
 def scan_licenses(
@@ -56,7 +59,9 @@ def scan_licenses(
     )
     key = ["place_hash", "text_hash"]
     templates = standard_templates() if templates is None else templates
-    notices = match_templates(rows.select(*key, _passages()), templates, min_similarity)
+    _, vocabulary, _ = _template_vectors(files.sparkSession, templates)
+    passages = rows.select(*key, _passages(vocabulary, min_similarity))
+    notices = match_templates(passages, templates, min_similarity)
     own = notices.groupBy(*key).agg(F.min(_ranked()).alias("own"))
     scanned = materialize(rows.drop("text").join(own, key, "left"))
 
@@ -105,9 +110,8 @@ def match_templates(
     cues = {term for vector in vectors for term in _cue_terms(vector, min_similarity)}
 
     def if_promising(words: Column) -> Column:
-        known = F.filter(words, lambda word: word.isin(*rarity))
         has_cue = F.exists(words, lambda word: word.isin(*cues))
-        return F.when(has_cue & (F.size(known) >= min_similarity**2 * F.size(words)), words)
+        return F.when(has_cue & _mostly_known(words, rarity, min_similarity), words)
 
     others = [name for name in passages.columns if name != "passage"]
     weight = F.sqrt("count") * F.coalesce("rarity", F.lit(unknown_rarity))
@@ -136,16 +140,34 @@ def match_templates(
     )
 
 
-def _passages() -> Column:
-    """Where a notice can be: a sentence, a comment block, or a licence file or its paragraphs."""
+def _mostly_known(words: Column, vocabulary: Collection[str], min_similarity: float) -> Column:
+    """Whether the templates know as large a share of the words as a match needs."""
+    known = F.filter(words, lambda word: word.isin(*vocabulary))
+    return F.size(known) >= min_similarity**2 * F.size(words)
+
+
+def _passages(vocabulary: Collection[str], min_similarity: float) -> Column:
+    """Where a notice can be in any file: a sentence, a comment, a paragraph or the whole text.
+
+    A notice may also span paragraphs, or touch other text with nothing to set it off. So each run
+    of lines that are blank or mostly in the templates' ``vocabulary`` is a passage too.
+    """
+
+    def or_break(line: Column) -> Column:
+        known = let(terms(line), lambda words: _mostly_known(words, vocabulary, min_similarity))
+        return F.when(known, line).otherwise("\n")
+
     text = F.col("text")
-    whole = F.array_append(F.split(text, r"\n[ \t\r]*\n"), text)
+    runs = F.array_join(F.transform(F.split(text, "\n"), or_break), " ")
     parts = F.concat(
         F.split(text, SENTENCE_END),
         F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0),
-        F.when(F.col("path").rlike(LICENSE_FILE), whole).otherwise(F.array()),
+        F.split(text, BLOCK_EDGE),
+        F.split(text, PARAGRAPH_END),
+        F.split(runs, "\n"),
+        F.array(text),
     )
-    return F.explode(parts).alias("passage")
+    return F.explode(F.array_distinct(parts)).alias("passage")
 
 
 def _ranked() -> Column:

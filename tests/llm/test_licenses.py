@@ -82,5 +82,30 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     assert_same_rows(rows_of(scanned), expected)
 
 
+def test_a_wrapped_header_is_found_without_a_marker_on_each_line(spark):
+    notices = {
+        "MIT": texts.MIT,
+        "BSD-2-Clause": texts.BSD.format(""),
+        "BSD-3-Clause": texts.BSD.format(texts.BSD_THIRD_CLAUSE),
+        "ISC": texts.ISC,
+        "GPL-3.0": texts.GNU.format("General", "3"),
+        "MPL-2.0": texts.MOZILLA,
+    }
+    frames = ["/*\n{}\n*/", 'x = """{}"""', "<a><!-- {} --></a>", "\n{}\n", "{}"]
+    headers = [
+        (name, frame.format("\n\n".join(textwrap.fill(part, 78) for part in paragraphs)))
+        for name, notice in notices.items()
+        for paragraphs in ([notice], re.split(r"(?<=[.:])\s+(?=[A-Z])", notice))
+        for frame in frames
+    ]
+    rows = [
+        (n, "a", f"{n}.c", f"{prose(1, 40)}\n{text}\n{prose(2, 300)}")
+        for n, (_, text) in enumerate(headers)
+    ]
+    scanned = scan_licenses(table(spark, rows, FILES))
+    expected = [(n, name, 1.0) for n, (name, _) in enumerate(headers)]
+    assert_same_rows(rows_of(scanned, "doc_id", "license", "similarity"), expected)
+
+
 def test_no_files(spark):
     assert scan_licenses(table(spark, [], FILES)).isEmpty()
