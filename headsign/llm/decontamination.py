@@ -15,6 +15,7 @@ the whole item and each of its overlapping *passages* are *units*, all sketched
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -46,26 +47,30 @@ def find_leaks(
     A document holds an item if it has ``threshold`` of the shingles of the whole item, or of any
     ``passage_words`` consecutive words of it. ``containment`` is always that of the whole item.
 
-    ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. A
-    text of fewer words than a shingle is one shingle, and a null or wordless one matches nothing.
+    ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case. An
+    item of fewer words than a shingle is one shingle, found wherever a document has those words in
+    a row. A null or wordless text matches nothing.
     Repeated rows on either side give one pair, and a null id is an id like any other.
     """
     top, bottom = threshold.as_integer_ratio()
     passage_shingles = max(passage_words - shingle_words + 1, 1)
-    shingles = windows(terms(text_of()), shingle_words, lambda run: F.concat_ws(" ", run))
-    hashes = windows(terms(text_of()), shingle_words, F.xxhash64)
     described = materialize(
         items.select("item_id", text_of().alias("text"))
         .distinct()
         .select(
             F.xxhash64("item_id", "text").alias("item"),
             "item_id",
-            shingles.alias("item_shingles"),
-            hashes.alias("hashes"),
+            F.least(F.size(terms(text_of())), F.lit(shingle_words)).alias("width"),
+            _shingles([shingle_words], _phrase).alias("item_shingles"),
+            _shingles([shingle_words], F.xxhash64).alias("hashes"),
         )
     )
     index = materialize(index_items(described, threshold, passage_shingles))
 
+    # Each width is another pass over a document's words, so only those of some item are probed.
+    in_use = described.where("width > 0").select("width").distinct().collect()
+    widths = sorted(width for (width,) in in_use) or [shingle_words]
+    shingles, hashes = _shingles(widths, _phrase), _shingles(widths, F.xxhash64)
     candidates = materialize(_candidates(docs.select(*document_key(), "text"), hashes, index))
     per_item = materialize(candidates.groupBy("item").count())
     full_items = described.select("item", "item_id", "item_shingles")
@@ -185,6 +190,15 @@ def index_items(
     )
 
 
+def _shingles(widths: Sequence[int], digest: Callable[[Column], Column]) -> Column:
+    """The ``digest`` of each shingle of ``text`` in order, for one width after another."""
+    return let(terms(text_of()), lambda own: F.concat(*(windows(own, n, digest) for n in widths)))
+
+
+def _phrase(words: Column) -> Column:
+    return F.concat_ws(" ", words)
+
+
 def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
     """The pairs of document key and ``item`` whose sketches share enough minima of a unit."""
     # Partitions double in size, so there are at most 32.

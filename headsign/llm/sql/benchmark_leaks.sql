@@ -24,7 +24,12 @@ WITH texts AS (
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY text_no, unit) AS size FROM units
 ), held AS (
-    SELECT DISTINCT id, shingle FROM shingles WHERE NOT is_item
+    SELECT id, shingle FROM shingles WHERE NOT is_item
+    UNION
+    SELECT id, unnest([array_to_string(words[n:n + width - 1], ' ')
+        FOR n IN range(1, len(words) - width + 2)])
+    FROM split, (SELECT DISTINCT len(words) AS width FROM split WHERE is_item)
+    WHERE NOT is_item AND width BETWEEN 1 AND 4
 ), shares AS (
     SELECT d.id AS doc_id, i.text_no, i.unit, i.size, count(*) AS shared
     FROM held d JOIN items i USING (shingle)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import regex
 
 from headsign.llm import queries
@@ -33,6 +34,10 @@ def shingles(text):
     return shingles_of(terms_of(text), 5)
 
 
+def probes(text):
+    return set().union(*(shingles_of(terms_of(text), width) for width in range(1, 6)))
+
+
 def units(text):
     """The shingles of the whole text, and then those of each passage."""
     return [shingles(text), *(shingles_of(run, 5) for run in shingles_of(terms_of(text), 13))]
@@ -48,7 +53,7 @@ def test_leaks_match_comparing_all_pairs(spark):
     items = list(enumerate([*items, *ODD_TEXTS]))
 
     wanted = [(item_id, units(text)) for item_id, text in items if shingles(text)]
-    held = enumerate(map(shingles, texts))
+    held = enumerate(map(probes, texts))
     pairs = [(n, i, [len(own & s) / len(s) for s in sets]) for n, own in held for i, sets in wanted]
     expected = [(n, item_id, shares[0]) for n, item_id, shares in pairs if max(shares) >= 0.8]
     leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, items * 2, ITEMS))
@@ -65,6 +70,20 @@ def test_a_passage_is_found_wherever_it_lies_in_its_item(spark):
     assert_same_rows(rows_of(leaks.drop("text_hash")), expected)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_inside_a_document(spark, tmp_path):
+    items = [prose(size, size) for size in (1, 2, 3, 4, 20)]
+    forms = [f"{{}} {prose(50, 30)}", f"{prose(51, 9)} {{}}, {prose(52, 9)}", "an {}"]
+    texts = [form.format(item.upper()) for item in items for form in forms]
+    near_misses = [item.replace(" ", " and ") for item in items[1:]] + [f"{items[0]}s"]
+    docs = documents(spark, enumerate(texts + near_misses))
+    benchmark = table(spark, enumerate(items), ITEMS)
+    leaks = find_leaks(docs, benchmark).drop("text_hash")
+    assert rows_of(leaks) == [(n, n // len(forms), 1.0) for n in range(len(texts))]
+    for name, rows in (("documents", docs), ("benchmark", benchmark)):
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    assert_query_matches_sql(spark, queries.benchmark_leaks, str(tmp_path))
+
+
 def test_an_item_in_many_rows_with_odd_ids(spark):
     item, clean = prose(1, 20), prose(2, 20)
     leaking = [(n, f"{n} {item}") for n in range(300)] + [(0, f"0 {item}"), (None, item)]
