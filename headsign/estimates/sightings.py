@@ -61,16 +61,21 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
 
     Those two are null if the visit has no time or poll, or if ``routes`` lacks its route or stop.
     """
-    visits = materialize(
-        calls.withColumn("time", time_at_stop())
+    # One shuffle by route and poll serves both the counting and the grouping by finish.
+    counted = (
+        calls.select(*ROUTE, "stop_code", POLL, time_at_stop().alias("time"), "is_real_time")
+        .repartition(*ROUTE, POLL)
         .groupBy(*VISIT)
         .agg(F.bool_or("is_real_time").alias("tracked"), F.count("*").alias("calls"))
         .join(_usual_branches(routes), [*ROUTE, "stop_code"], "left")
     )
     placeable = none_null([POLL, "time", "branch"])
-    told = materialize(_group_by_finish(visits.where(placeable & F.col("telling"))))
+    grouped = _group_by_finish(counted.withColumn("told", placeable & F.col("telling")), "told")
+    value = F.when(F.col("told"), F.col("value")).alias("value")
+    visits = materialize(grouped.select(*counted.columns, value))
+    told = visits.where(placeable & F.col("telling"))
 
-    shared = visits.where(placeable & ~F.col("telling"))
+    shared = visits.where(placeable & ~F.col("telling")).drop("value")
     due = materialize(
         told.select(*SIGHTING)
         .distinct()
@@ -93,7 +98,7 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
     told, joined, alone, unplaced = (
         part.select(columns) for part in (told, joined, _group_by_finish(alone), unplaced)
     )
-    return materialize(told.union(joined).union(alone).union(unplaced))
+    return told.union(materialize(joined.union(alone).union(unplaced)))
 
 
 def time_at_stop() -> Column:
@@ -111,30 +116,24 @@ def _usual_branches(routes: DataFrame) -> DataFrame:
     return materialize(usual)
 
 
-def _group_by_finish(visits: DataFrame) -> DataFrame:
-    """Add the ``value`` of each visit's vehicle, given its branch.
+def _group_by_finish(visits: DataFrame, *apart: str) -> DataFrame:
+    """Add the ``value`` of each visit's vehicle, within its branch and the columns ``apart``.
 
     Vehicles that run close together fall into one bunch. They keep their order, and the last has
     passed the fewest stops, so a bunch is split by counting each stop's visits from the last.
     """
     longest_gap = SAME_VEHICLE_SECONDS * MICROS_PER_SECOND
     finish = epoch_micros("time") + F.col("micros_to_go")
-    visits = visits.withColumns({"finish": finish, "slot": F.floor(finish / longest_gap)})
-    # No slot has a gap inside, so a busy route's bunches are found on its slots, not its calls.
-    slot = [*BRANCH, POLL, "slot"]
-    in_time = Window.partitionBy(*BRANCH, POLL).orderBy("slot")
-    bunches = (
-        visits.groupBy(slot)
-        .agg(F.min("finish").alias("first"), F.max("finish").alias("last"))
-        .withColumn("after_gap", F.col("first") - F.lag("last").over(in_time) > longest_gap)
-        .select(*slot, F.count_if("after_gap").over(in_time).alias("bunch"))
-    )
-    bunch = [*BRANCH, POLL, "bunch"]
+    # Every window lies within what one poll lists for one branch, so they share a shuffle.
+    in_time = Window.partitionBy(*BRANCH, POLL, *apart).orderBy("finish")
+    bunch = [*BRANCH, POLL, *apart, "bunch"]
     at_stop = Window.partitionBy(*bunch, "stop_code").orderBy(F.desc("finish"))
     # The call nearest the end depends least on the learned times.
     vehicle = Window.partitionBy(*bunch, "place").orderBy("micros_to_go", "finish")
     return (
-        visits.join(bunches, slot)
+        visits.withColumn("finish", finish)
+        .withColumn("after_gap", F.col("finish") - F.lag("finish").over(in_time) > longest_gap)
+        .withColumn("bunch", F.count_if("after_gap").over(in_time))
         .withColumn("place", F.row_number().over(at_stop))
         .withColumn("value", F.first("finish").over(vehicle))
     )

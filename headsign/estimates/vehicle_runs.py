@@ -91,7 +91,8 @@ def reconstruct(calls: DataFrame, routes: DataFrame) -> Reconstruction:
         .groupBy(*SIGHTING)
         .agg(
             F.max("time").alias("last_call"),
-            F.countDistinct("stop_code").alias("stop_count"),
+            # A vehicle has few stops, and a distinct count would shuffle every visit twice.
+            F.size(F.collect_set("stop_code")).cast("bigint").alias("stop_count"),
             F.sum("calls").alias("call_count"),
             F.bool_or("tracked").alias("tracked"),
         )

@@ -13,7 +13,7 @@ from headsign.session import materialize
 from headsign.sources.folder import DataFolder
 from headsign.sources.journeys import journey_calls
 from tests.builders import at, call, frame, responses, timetable_body
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, executed_plan, rows_of, sql_rows
 
 MINUTES_FROM_START = {"GARE": 0, "PARC": 8, "LAC": 15, "PORT": 25}
 # It shares all stops but one with the branch above, and takes longer.
@@ -62,6 +62,22 @@ def test_lateness_and_cancellation(spark):
     assert rows_of(punctuality) == [("A", at(0).date(), 3, 1, 1, 1, 1, 0.0, 240.0)]
 
 
+def test_calls_reach_their_vehicles_through_one_shuffle(spark, monkeypatch):
+    routes, plans = learned(spark, MINUTES_FROM_START), []
+
+    def recorded(df):
+        plans.append(executed_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(sightings, "materialize", recorded)
+    calls = frame(spark, BRONZE_CALLS, still_ahead(1, 0) + still_ahead(2, 0) + still_ahead(9, 0))
+    visits = sightings.assign_sightings(calls, routes)
+    assert rows_of(visits.groupBy("value").count(), "count") == [(4,), (4,), (4,)]
+    grouping = next(plan for plan in plans if "bunch" in plan)
+    assert "is_real_time" in grouping
+    assert grouping.count("Exchange hashpartitioning") == 1
+
+
 def test_runs_on_branches_that_share_stops_are_followed_across_polls(spark):
     chance, calls = random.Random(0), []
     for run in range(40):
