@@ -47,19 +47,19 @@ def expire_facts(warehouse: Warehouse, keep_from: date) -> int:
     """Move the facts that depart before ``keep_from`` to their archive, and return their number."""
     facts, archive = warehouse[FACTS].exclusive(), warehouse[archive_of(FACTS)]
     stored, first_day = facts.read(), date_literal(keep_from)
-    expired, measured = materialize_measured(
-        facts.read(F.col("departure_date") < first_day), facts=F.count("*")
-    )
+    # Published files never change, so this scan needs no copy to outlast the replacement.
+    expired = facts.read(F.col("departure_date") < first_day)
+    count = expired.count()
 
     def unaccounted(kept: DataFrame) -> dict[str, int]:
-        archived = measured["facts"] - archive.unseen(expired).count()
+        archived = count - archive.unseen(expired).count()
         difference = stored.count() - kept.count() - archived
         return {"facts neither kept nor archived": abs(difference)} if difference else {}
 
-    if measured["facts"]:
+    if count:
         archive.append_new(expired)
         facts.replace(stored.where(F.to_date(DEPARTURE) >= first_day), audit=unaccounted)
-    return measured["facts"]
+    return count
 
 
 def _expire_codes(
