@@ -56,7 +56,7 @@ def write_days(warehouse: Warehouse, days_per_pass: int = DAYS_PER_PASS) -> Iter
         prepared = _prepare(warehouse, unpromoted) if unpromoted else None
         for done, day in enumerate(pass_days, start=start + 1):
             if day in unpromoted:
-                silver.append(prepared.where(_polled_on([day])), _label(day))
+                silver.append(prepared.where(_polled_on([day])), _label(day), by_poll=True)
                 yield Write(day, SILVER_CALLS.name, len(days) - done)
             append_facts(warehouse, silver.read_load(_label(day)), _label(day))
             yield Write(day, FACTS.name, len(days) - done)
