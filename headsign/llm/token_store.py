@@ -18,7 +18,7 @@ import json
 import math
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headsign.llm.perfect_hash import PerfectHash, mix
+from headsign.llm.plain_words import PlainWords
 from headsign.llm.tasks import chunks, slices_by_size, with_valid_text
 from headsign.session import materialize
 
@@ -255,33 +256,41 @@ class _Encoder:
         whole, *words = self._encode_each(pa.array(["A b.\n\tc ", "A", "b.", "c"])).to_pylist()
         if by_word and whole != sum(words, []):
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word.")
+        self.plain = PlainWords(self.tokenizer) if PlainWords.suits(definition) else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and how many each has."""
-        if self.by_word:
-            split = pc.ascii_split_whitespace(texts)
-            lists = self._encode_words(split.flatten())
-            borders = lists.offsets.to_numpy()[split.offsets.to_numpy()]
-        else:
-            lists = self._encode_each(texts)
-            borders = lists.offsets.to_numpy()
-        ids = lists.flatten().to_numpy().astype(self.id_type)
+        lists = _by_word(texts, self._encode_words) if self.by_word else self._encode_each(texts)
+        ids, borders = lists.flatten().to_numpy().astype(self.id_type), lists.offsets.to_numpy()
         return np.insert(ids, borders[1:], self.end_id), np.diff(borders).astype(np.int64) + 1
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if self.plain:
+            return _by_word(self.plain.spaced_out(words), self._recall)
+        return self._recall(words)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         if self.words.nbytes + self.ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        coded = words.dictionary_encode()
         # Only this chunk's words go into a hash table, and the remembered ones are looked up in it.
-        codes = pc.index_in(self.words, coded.dictionary)
-        places = np.full(len(coded.dictionary), -1)
+        codes = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
         places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, coded.dictionary.take(new)])
-        self.ids = pa.concat_arrays([self.ids, self._encode_each(coded.dictionary.take(new))])
-        return self.ids.take(places).take(coded.indices)
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.ids = pa.concat_arrays([self.ids, self._encode_new(words.take(new))])
+        return self.ids.take(places)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        if not self.plain:
+            return self._encode_each(words)
+        is_run = self.plain.is_run(words).to_numpy(zero_copy_only=False)
+        runs = self.plain.encode_runs(words.filter(is_run), self.id_type)
+        others = self._encode_each(words.filter(~is_run))
+        places = np.where(is_run, is_run.cumsum(), len(runs) + (~is_run).cumsum()) - 1
+        return pa.concat_arrays([runs, others]).take(places)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         lists = [pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))]
@@ -295,6 +304,14 @@ class _Encoder:
         self.ids = self._encode_each(self.words)
 
 
+def _by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those that ``encode`` gives for the distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    lists = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(lists.offsets.take(split.offsets), lists.flatten())
+
+
 def _first_of_each_id(batches: Batches) -> Iterator[pa.RecordBatch]:
     last = None
     for batch in filter(len, batches):

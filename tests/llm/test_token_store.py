@@ -3,14 +3,16 @@ from __future__ import annotations
 import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from headsign.llm import queries
 from headsign.llm.perfect_hash import PerfectHash
-from headsign.llm.token_store import TokenStore, write_token_store
+from headsign.llm.token_store import TokenStore, _Encoder, write_token_store
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, supplied_texts
 
@@ -22,6 +24,11 @@ def encoded(texts, name=queries.WORD_TOKENIZER):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
+def word_encoder():
+    definition = Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text(encoding="utf-8")
+    return _Encoder(definition, 1, by_word=True)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 65, 50_000])
 def test_the_hash_is_minimal_and_perfect(count):
     keys = np.arange(count, dtype=np.int64) * 2**20 - 7
@@ -66,6 +73,31 @@ def test_words_are_remembered_across_very_long_texts(spark, tmp_path):
         assert np.array_equal(store.get(doc_id), np.append(np.tile(ids[:-1], 6000), 70_000))
 
 
+def test_only_unusual_words_take_the_whole_way_through_the_tokenizer(monkeypatch):
+    encoder, asked = word_encoder(), []
+    encode_each = encoder._encode_each
+
+    def recorded(words):
+        asked.extend(words.to_pylist())
+        return encode_each(words)
+
+    monkeypatch.setattr(encoder, "_encode_each", recorded)
+    texts = ["Étoile, étoile. ÉTOILE it's Straße 车站。"]
+    assert [encoder.encode(pa.array(texts))[0].tolist()] == encoded(texts)
+    assert sorted(filter(None, asked)) == [",", ".", "it's", "。"]
+
+
+def test_words_of_any_characters_get_the_ids_of_the_library():
+    codes = [*range(0x500), *range(0x3000, 0x3004), *range(0x9F90, 0x9FB0), *range(0xFF00, 0xFF20)]
+    chance, characters = random.Random(0), list(map(chr, codes))
+    common = [*"aZéÉßЯ车07.,!-/'<>| ", "'s", "</w>", "<|endoftext|>", "\u0301", "İ", "Σ"]
+    texts = [f"{c} a{c}B {c}{c}. 1{c}," for c in characters]
+    texts += ["".join(chance.choices(common, k=chance.randrange(9))) for _ in range(5000)]
+    texts.append("".join(map(chr, range(0x4E00, 0x9FA6))))
+    ids, lengths = word_encoder().encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, lengths.cumsum()[:-1])] == encoded(texts)
+
+
 def test_an_empty_store_and_misuse(spark, tmp_path):
     docs, tokenizer = documents(spark, [(1, "a")]), queries.tokenizer_file(BYTE_TOKENIZER)
     with pytest.raises(ValueError, match="white space"):
