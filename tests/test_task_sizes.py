@@ -30,6 +30,8 @@ def data(spark, tmp_path):
 def test_tasks_multiply_with_the_input(data, monkeypatch, name):
     monkeypatch.setattr(session, "TASK_BYTES", 2048)
     data.spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    data.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", 1)
+    data.spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 256)
     scan = SCANS[name](data)
     assert scan.rdd.getNumPartitions() > 16
     assert scan.distinct().rdd.getNumPartitions() > 16
