@@ -61,13 +61,14 @@ def assign_sightings(calls: DataFrame, routes: DataFrame) -> DataFrame:
 
     Those two are null if the visit has no time or poll, or if ``routes`` lacks its route or stop.
     """
-    # One shuffle by route and poll serves both the counting and the grouping by finish.
+    # One shuffle by route and poll serves both the counting and the grouping by finish. The lookup
+    # comes first, since it would undo that shuffle once the network is too large to broadcast.
     counted = (
         calls.select(*ROUTE, "stop_code", POLL, time_at_stop().alias("time"), "is_real_time")
+        .join(_usual_branches(routes), [*ROUTE, "stop_code"], "left")
         .repartition(*ROUTE, POLL)
-        .groupBy(*VISIT)
+        .groupBy(*VISIT, "branch", "micros_to_go", "telling")
         .agg(F.bool_or("is_real_time").alias("tracked"), F.count("*").alias("calls"))
-        .join(_usual_branches(routes), [*ROUTE, "stop_code"], "left")
     )
     placeable = none_null([POLL, "time", "branch"])
     grouped = _group_by_finish(counted.withColumn("told", placeable & F.col("telling")), "told")

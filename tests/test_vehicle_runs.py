@@ -78,6 +78,24 @@ def test_calls_reach_their_vehicles_through_one_shuffle(spark, monkeypatch):
     assert grouping.count("Exchange hashpartitioning") == 1
 
 
+def test_a_network_too_large_to_broadcast_costs_the_calls_one_more_shuffle(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    routes = learned(session, MINUTES_FROM_START)
+
+    def recorded(df):
+        plans.append(executed_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(sightings, "materialize", recorded)
+    calls = frame(session, BRONZE_CALLS, still_ahead(1, 0) * 2 + still_ahead(9, 0))
+    visits = sightings.assign_sightings(calls, routes)
+    assert rows_of(visits.groupBy("value").agg(F.sum("calls").alias("n")), "n") == [(4,), (8,)]
+    grouping = next(plan for plan in plans if "bunch" in plan)
+    # The branches take one shuffle, and the calls two.
+    assert grouping.count("Exchange hashpartitioning") == 3
+
+
 def test_runs_on_branches_that_share_stops_are_followed_across_polls(spark):
     chance, calls = random.Random(0), []
     for run in range(40):
