@@ -11,6 +11,7 @@ from headsign.model.tables import BRONZE_CALLS, DIM_LINES, DIM_STOPS, FACTS, POL
 from headsign.operators.constraints import suspected_repeats, violations
 from headsign.plans import backfill, gold
 from headsign.sources import tables
+from headsign.sources.warehouse import Warehouse
 from tests.builders import at, call, frame, line, stop
 from tests.compare import executed_plan, rows_of
 
@@ -81,3 +82,17 @@ def test_a_direction_is_shuffled_once_and_not_once_per_poll(spark):
     assert rows_of(directions, "via", POLL) == [("Lac", at(10))]
     shuffles = [step for step in executed_plan(directions).splitlines() if "Exchange" in step]
     assert shuffles and not any(POLL in step for step in shuffles)
+
+
+def test_calls_kept_together_by_time_are_stored_through_one_shuffle(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(type(spark.range(0)), "hint", lambda _, name, *on: pytest.fail(name))
+    calls = [call("GARE", 60 * hour, poll) for hour in range(96) for poll in (9, 0)]
+    bronze = frame(session, BRONZE_CALLS, [*calls, call(None, 5), call("GARE", 5, None)])
+    first = rules.silver_calls(bronze, by_time=True)
+    stored = Warehouse.scratch(session)[SILVER_CALLS].replace(first, by_time=True).rows
+    assert rows_of(stored) == rows_of(rules.silver_calls(bronze))
+    assert executed_plan(first).count("Exchange") == 1
+    # Five dates in eight tasks: only a border between two tasks cuts a date in two.
+    assert len(stored.inputFiles()) <= 5 + 7
