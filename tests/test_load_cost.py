@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from headsign.model import rules
@@ -96,3 +97,10 @@ def test_calls_kept_together_by_time_are_stored_through_one_shuffle(spark, monke
     assert executed_plan(first).count("Exchange") == 1
     # Five dates in eight tasks: only a border between two tasks cuts a date in two.
     assert len(stored.inputFiles()) <= 5 + 7
+
+
+def test_stored_calls_are_tightly_compressed(spark, warehouse):
+    calls = frame(spark, BRONZE_CALLS, [call("GARE", 10), call("PARC", 14)])
+    (path,) = backfill.backfill_silver_calls(warehouse, calls).rows.inputFiles()
+    stored = pq.read_metadata(path.removeprefix("file://")).row_group(0)
+    assert (stored.num_rows, stored.column(0).compression) == (2, "ZSTD")
