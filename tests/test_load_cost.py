@@ -6,10 +6,12 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from headsign.model import rules
 from headsign.model.tables import BRONZE_CALLS, DIM_LINES, DIM_STOPS, FACTS, POLL, SILVER_CALLS
-from headsign.operators.constraints import suspected_repeats, violations
+from headsign.operators import constraints
+from headsign.operators.constraints import repeated_keys, suspected_repeats, violations
 from headsign.plans import backfill, gold
 from headsign.sources import tables
 from headsign.sources.warehouse import Warehouse
@@ -104,3 +106,18 @@ def test_stored_calls_are_tightly_compressed(spark, warehouse):
     (path,) = backfill.backfill_silver_calls(warehouse, calls).rows.inputFiles()
     stored = pq.read_metadata(path.removeprefix("file://")).row_group(0)
     assert (stored.num_rows, stored.column(0).compression) == (2, "ZSTD")
+
+
+@pytest.mark.parametrize(("second", "broken"), [(1, {"repeated key a, b": 1}), (2, {})])
+def test_only_keys_that_share_a_fingerprint_are_compared_whole(spark, monkeypatch, second, broken):
+    compared = []
+
+    def recorded(df, keys):
+        compared.extend(rows_of(df))
+        return repeated_keys(df, keys)
+
+    monkeypatch.setattr(constraints, "repeated_keys", recorded)
+    monkeypatch.setattr(constraints, "fingerprint", lambda keys, seed=0: F.xxhash64(keys[0]))
+    keys = [("x", 1), ("x", second), ("y", 1), (None, 1), (None, 1)]
+    assert violations(spark.createDataFrame(keys, "a string, b int"), unique=["a", "b"]) == broken
+    assert compared == keys[:2]
