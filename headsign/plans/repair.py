@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headsign.functions.missing import none_null
 from headsign.functions.times import seconds_between
 from headsign.model import rules
 from headsign.model.feeds import FEEDS, LINES, STOPS, TIMETABLE, Feed
 from headsign.model.tables import (
     BRONZE_CALLS,
     CALL_KEY,
+    DEPARTURE,
     DIM_LINES,
     DIM_STOPS,
     FACTS,
@@ -27,7 +29,7 @@ from headsign.model.tables import (
     TableSpec,
 )
 from headsign.operators.constraints import flag_matches
-from headsign.operators.rows import drop_incomplete, keep_last
+from headsign.operators.rows import drop_incomplete, keep_last, side_by_side
 from headsign.operators.running import by_id, by_time, max_before, min_before, with_running
 from headsign.plans import backfill, gold
 from headsign.plans.bronze import load_unread
@@ -122,19 +124,30 @@ def compact_bronze_calls(warehouse: Warehouse) -> Load:
     is published only if it accounts for every bronze row; the bronze table is not touched.
     """
     bronze = warehouse[BRONZE_CALLS].read()
-    first_sighting = F.min(F.struct(F.isnull(POLL).alias("untimed"), POLL, "id", "via"))
-    folded = bronze.groupBy(*CALL_KEY).agg(
-        first_sighting.alias("first"),
-        F.count("*").alias("times_seen"),
-        F.max(POLL).alias("last_seen"),
-    )
+    hour, on_route = rules.departure_hour(), none_null([*BRONZE_CALLS.alike, DEPARTURE])
+    routed = side_by_side(bronze.where(on_route), CALL_KEY, [*BRONZE_CALLS.alike, *hour], hour)
+    # Any number of calls may lack a route or a time, so those are folded before their shuffle.
+    dates = {name: F.to_date(time) for name, time in COMPACTED_CALLS.dates.items()}
+    others = _fold_repeats(bronze.where(~on_route)).withColumns(dates).hint("rebalance", *dates)
+    folded = _fold_repeats(*routed).union(others.drop(*dates))
 
     def unaccounted(written: DataFrame) -> dict[str, int]:
         balance = written.select("times_seen").union(bronze.select(F.lit(-1)))
         difference = balance.agg(F.sum("times_seen")).first()[0]
         return {"rows not accounted for": abs(difference)} if difference else {}
 
-    return warehouse[COMPACTED_CALLS].replace(folded.select("*", "first.*"), audit=unaccounted)
+    return warehouse[COMPACTED_CALLS].replace(folded, audit=unaccounted, by_time=True)
+
+
+def _fold_repeats(calls: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+    """One compacted row per call key. ``marks`` name columns that the key determines."""
+    first_sighting = F.min(F.struct(F.isnull(POLL).alias("untimed"), POLL, "id", "via"))
+    folded = calls.groupBy(*marks, *CALL_KEY).agg(
+        first_sighting.alias("first"),
+        F.count("*").alias("times_seen"),
+        F.max(POLL).alias("last_seen"),
+    )
+    return folded.select("*", "first.*").select(*COMPACTED_CALLS.columns)
 
 
 def _add_newly_described(
