@@ -123,7 +123,7 @@ def drop_nulls_except(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls without exact repeats within a poll; null equals null."""
-    return DataFolder(spark, data_dir).calls.drop("id").distinct()
+    return rules.distinct_calls(DataFolder(spark, data_dir).calls.drop("id"))
 
 
 def keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
