@@ -174,8 +174,8 @@ def keep_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``silver_id`` that a backfill gives each bronze call that it promotes."""
-    promoted = rules.silver_calls(DataFolder(spark, data_dir).calls.drop("via")).select("id", POLL)
-    return number_rows(promoted, "silver_id", rules.silver_id_order())
+    promoted = rules.silver_calls(DataFolder(spark, data_dir).calls.drop("via"), by_route=True)
+    return number_rows(promoted.select("id", POLL), "silver_id", rules.silver_id_order())
 
 
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,19 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from headsign import session
 from headsign.catalog import all_queries
+from headsign.model.tables import BRONZE_CALLS
 from headsign.plain_sql import sql_for
+from headsign.sources.folder import DataFolder
+from tests.builders import call, with_ids, write_parquet
 from tests.compare import assert_same_table, executed_plan, run_sql
 
 
 @pytest.fixture
 def plans(monkeypatch):
-    """Gathers the plan of each write."""
+    """Makes every row group count as large, and gathers the plan of each write."""
+    monkeypatch.setattr(session, "MAX_GROUP_ROWS", 1, raising=False)
     found, write = [], DataFrameWriter.parquet
 
     def recorded(writer, *arguments, **options):
@@ -48,3 +53,16 @@ def assert_query_passes_calls_on(spark, folder, plans, name):
 
 def test_exact_repeats_are_dropped_after_the_shuffle(spark, folders, plans):
     assert_query_passes_calls_on(spark, folders["awkward"], plans, "distinct_rows")
+
+
+@pytest.mark.parametrize(("rows", "large"), [(0, False), (3, False), (4, True)])
+def test_row_groups_are_judged_by_their_rows(spark, tmp_path, monkeypatch, rows, large):
+    monkeypatch.setattr(session, "MAX_GROUP_ROWS", 3)
+    folder = tmp_path / "100% of the history"
+    write_parquet(folder / "raw_calls.parquet", BRONZE_CALLS, with_ids([call("GARE", 10)] * rows))
+    assert session.has_large_row_groups(DataFolder(spark, str(folder)).calls) == large
+
+
+@pytest.mark.parametrize("name", ["assign_ids", "backfill_dim_directions", "join_star"])
+def test_first_sightings_are_chosen_after_the_shuffle(spark, folders, plans, name):
+    assert_query_passes_calls_on(spark, folders["awkward"], plans, name)
