@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ from headsign.operators.constraints import (
     repeated_keys,
     unmatched,
 )
-from headsign.session import materialize
+from headsign.session import key_set, materialize
 
 
 def missing_values(calls: DataFrame, lines: DataFrame, stops: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def dangling_calls(silver_calls: DataFrame, stops: DataFrame, lines: DataFrame)
     ).withColumn("direction_id", rules.direction_id())
     directions = materialize(latest_batch(calls, POLL).select("direction_id").distinct())
     parents = rules.stop_and_line_parents(stops, lines)
-    dangling = unmatched(calls, [*parents, Parent("direction", "direction_id", directions)])
+    parents.append(Parent("direction", "direction_id", directions))
+    # A shuffle by line would leave one task to sort all calls of the busiest line.
+    dangling = unmatched(calls, [replace(parent, keys=key_set(parent.keys)) for parent in parents])
     return dangling.select("call_id", "dimension", "missing_key")
 
 

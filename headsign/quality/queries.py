@@ -29,7 +29,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver calls whose stop, line or direction is missing from its dimension."""
     data = DataFolder(spark, data_dir)
-    silver_calls = rules.silver_calls(data.calls.drop("via"))
+    silver_calls = rules.silver_calls(data.calls.drop("via"), by_route=True)
     return integrity.dangling_calls(silver_calls, *data.stops_and_lines())
 
 

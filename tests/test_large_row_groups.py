@@ -66,3 +66,7 @@ def test_row_groups_are_judged_by_their_rows(spark, tmp_path, monkeypatch, rows,
 @pytest.mark.parametrize("name", ["assign_ids", "backfill_dim_directions", "join_star"])
 def test_first_sightings_are_chosen_after_the_shuffle(spark, folders, plans, name):
     assert_query_passes_calls_on(spark, folders["awkward"], plans, name)
+
+
+def test_foreign_keys_are_checked_without_holding_a_row_group(spark, folders, plans):
+    assert_query_passes_calls_on(spark, folders["awkward"], plans, "check_foreign_keys")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 from headsign import session
 from headsign.model.tables import BRONZE_CALLS, DIM_LINES, DIM_STOPS
 from headsign.operators import constraints
+from headsign.plain_sql import sql_for
 from headsign.plans import backfill, gold
+from headsign.quality.queries import check_foreign_keys
 from headsign.sources.warehouse import Warehouse
 from tests.builders import call, frame, line, stop
-from tests.compare import executed_plan, rows_of
+from tests.compare import assert_same_table, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -66,3 +68,9 @@ def test_known_references_are_shuffled_only_if_the_keys_do_not_fit(
 def test_no_keys_are_broadcast_where_that_is_turned_off(large_network):
     large_network.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     assert not session.is_small_key_set(large_network.sql("SELECT 'GARE' AS stop_code"))
+
+
+def test_dangling_calls_are_found_without_gathering_a_line_in_one_task(large_network, folders):
+    dangling = check_foreign_keys(large_network, folders["awkward"])
+    assert_same_table(dangling, run_sql(folders["awkward"], sql_for(check_foreign_keys)))
+    assert "Exchange hashpartitioning" not in executed_plan(dangling)
