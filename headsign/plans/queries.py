@@ -48,7 +48,7 @@ def backfill_dim_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_direction_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, whether the direction dimension accepts it, and the dimension's size after it."""
-    calls = rules.silver_calls(DataFolder(spark, data_dir).calls)
+    calls = rules.silver_calls(DataFolder(spark, data_dir).calls, by_route=True)
     return backfill.replay_direction_loads(Warehouse.scratch(spark), calls)
 
 

@@ -70,3 +70,13 @@ def test_first_sightings_are_chosen_after_the_shuffle(spark, folders, plans, nam
 
 def test_foreign_keys_are_checked_without_holding_a_row_group(spark, folders, plans):
     assert_query_passes_calls_on(spark, folders["awkward"], plans, "check_foreign_keys")
+
+
+def test_direction_loads_are_replayed_without_holding_a_row_group(spark, folders, plans):
+    assert_query_passes_calls_on(spark, folders["awkward"], plans, "checked_direction_loads")
+
+
+def test_small_row_groups_also_offer_their_directions_by_route(spark, folders, plans, monkeypatch):
+    monkeypatch.setattr(session, "MAX_GROUP_ROWS", 2**20)
+    all_queries()["checked_direction_loads"](spark, folders["awkward"])
+    assert "Exchange hashpartitioning(_alike" in plans[0]
