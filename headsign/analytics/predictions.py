@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headsign.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, minutes
-from headsign.model.rules import MAX_POLL_GAP_MINUTES, clean_calls
+from headsign.model.rules import MAX_POLL_GAP_MINUTES, clean_calls, distinct_calls
 from headsign.model.tables import CALL_KEY, DEPARTURE, POLL, POLL_DATE, ROUTE
 from headsign.operators.batches import batch_series
 from headsign.operators.tracking import follow_chains, match_to_next_step
@@ -25,11 +25,9 @@ def realtime_coverage(calls: DataFrame) -> DataFrame:
     def share(band: Column) -> Column:
         return F.avg(F.when(band, F.col("is_real_time").cast("int")))
 
+    ahead = clean_calls(calls).where(F.col(DEPARTURE) >= F.col(POLL))
     return (
-        clean_calls(calls)
-        .where(F.col(DEPARTURE) >= F.col(POLL))
-        .select(*CALL_KEY, POLL)
-        .distinct()
+        distinct_calls(ahead.select(*CALL_KEY, POLL))
         .groupBy("line_ref", F.to_date(POLL).alias(POLL_DATE))
         .agg(
             F.count("*").alias("call_count"),

@@ -80,3 +80,7 @@ def test_small_row_groups_also_offer_their_directions_by_route(spark, folders, p
     monkeypatch.setattr(session, "MAX_GROUP_ROWS", 2**20)
     all_queries()["checked_direction_loads"](spark, folders["awkward"])
     assert "Exchange hashpartitioning(_alike" in plans[0]
+
+
+def test_coverage_is_counted_without_holding_a_row_group(spark, folders, plans):
+    assert_query_passes_calls_on(spark, folders["awkward"], plans, "realtime_coverage")
