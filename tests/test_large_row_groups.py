@@ -11,9 +11,10 @@ from headsign import session
 from headsign.catalog import all_queries
 from headsign.model.tables import BRONZE_CALLS
 from headsign.plain_sql import sql_for
+from headsign.plans import backfill, gold
 from headsign.sources.folder import DataFolder
 from tests.builders import call, with_ids, write_parquet
-from tests.compare import assert_same_table, executed_plan, run_sql
+from tests.compare import assert_same_table, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -84,3 +85,15 @@ def test_small_row_groups_also_offer_their_directions_by_route(spark, folders, p
 
 def test_coverage_is_counted_without_holding_a_row_group(spark, folders, plans):
     assert_query_passes_calls_on(spark, folders["awkward"], plans, "realtime_coverage")
+
+
+def test_facts_are_loaded_without_sorting_a_row_group(spark, folders, plans, monkeypatch):
+    def newest_facts():
+        warehouse = DataFolder(spark, folders["awkward"]).scratch_warehouse()
+        backfill.backfill_silver_and_dimensions(warehouse)
+        return rows_of(gold.publish_facts(warehouse).rows)
+
+    facts = newest_facts()
+    assert_calls_are_passed_on(plans)
+    monkeypatch.undo()
+    assert facts and facts == newest_facts()

@@ -121,3 +121,20 @@ def test_only_keys_that_share_a_fingerprint_are_compared_whole(spark, monkeypatc
     keys = [("x", 1), ("x", second), ("y", 1), (None, 1), (None, 1)]
     assert violations(spark.createDataFrame(keys, "a string, b int"), unique=["a", "b"]) == broken
     assert compared == keys[:2]
+
+
+def test_calls_are_shuffled_for_numbering_with_their_route_first(spark, warehouse, monkeypatch):
+    numbered, number_rows = [], backfill.number_rows
+
+    def recorded(rows, *arguments, **options):
+        numbered.append(rows.columns)
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(backfill, "number_rows", recorded)
+    monkeypatch.setattr(tables, "number_rows", recorded)
+    for code in ("GARE", "PARC"):
+        backfill.backfill_silver_calls(warehouse, frame(spark, BRONZE_CALLS, [call(code, 10)]))
+    expected = frame(spark, SILVER_CALLS, [call("GARE", 10), call("PARC", 10)])
+    renumbered = expected.withColumn("id", F.expr("id div 10"))
+    assert rows_of(warehouse[SILVER_CALLS].read()) == rows_of(renumbered)
+    assert [names.index("line_ref") < names.index("stop_code") for names in numbered] == [True] * 2
